@@ -5,9 +5,6 @@ as a string, ``"NaN"`` as a double and ``"2025"`` as a time. So lines are read w
 that keeps enough of the JSON value to judge it, and ``typed`` nulls whatever does not fit.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -67,17 +64,10 @@ def typed(wire: Column, field: StructField) -> Column:
             return wire
 
 
-def rejects_a_value(schema: StructType) -> Column:
-    """Whether ``typed`` nulls any top-level wire column that does hold a value."""
-
-    def rejected(field: StructField) -> Column:
-        wire = F.col(field.name)
-        given = wire.isNotNull()
-        if isinstance(field.dataType, StringType):
-            given &= ~F.is_variant_null(wire)
-        return given & typed(wire, field).isNull()
-
-    return reduce(or_, map(rejected, schema))
+def is_given(wire: Column, field: StructField) -> Column:
+    """Whether a field read with the wire schema holds any value other than JSON's null."""
+    is_variant = isinstance(field.dataType, StringType)
+    return wire.isNotNull() & ~F.is_variant_null(wire) if is_variant else wire.isNotNull()
 
 
 def json_type(value: Column) -> Column:

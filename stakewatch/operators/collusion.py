@@ -26,12 +26,10 @@ _MOVE = ["event_time", "game_name", "currency_code", "bet"]
 
 def _shared_moves(bets: DataFrame) -> DataFrame:
     """``player_id``, ``move``, its ``hour`` and its ``crowd``, for moves that several players made."""
-    made = (
-        having(bets, "player_id", *_MOVE)
-        .where(F.col("bet") > 0)
-        .select("player_id", *_MOVE)
-        .distinct()
-    )
+    placed = having(bets, "player_id", *_MOVE).where(F.col("bet") > 0).withColumn("digest", F.xxhash64(*_MOVE))
+    # Most moves occur once. Counting their hashes sheds them cheaply; a collision only keeps a row.
+    repeated = materialize(placed.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    made = placed.join(repeated, "digest", "left_semi").select("player_id", *_MOVE).distinct()
     crowds = made.groupBy(*_MOVE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     return lookup(made, crowds, _MOVE).select(
         "player_id", F.struct(*_MOVE).alias("move"), period_number("event_time", HOUR_SECS).alias("hour"), "crowd"

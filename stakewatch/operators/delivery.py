@@ -107,7 +107,7 @@ def missing_event_ids(bets: DataFrame) -> DataFrame:
         ids,
         ["file_id"],
         ["event_id"],
-        F.coalesce(F.shiftright(event_id, _BLOCK_BITS), F.lit(-(2**63))),
+        F.shiftright(event_id, _BLOCK_BITS),
         sums={"unnumbered_rows": F.col("unnumbered")},
         maxima={"previous_id": event_id},
     )

@@ -42,7 +42,8 @@ def _checks() -> dict[str, Column]:
 def with_failed_checks(bets: DataFrame) -> DataFrame:
     """Add ``failed_checks``: the ways in which an archived bet would distort alerts or reports."""
     failed = F.array(*[F.when(fails, name) for name, fails in _checks().items()])
-    return bets.withColumn("failed_checks", F.array_compact(failed))
+    # Unlike array_compact, this drops the nulls without leaving generated code.
+    return bets.withColumn("failed_checks", F.array_except(failed, F.array(F.lit(None))))
 
 
 def validate(bets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import DAY_SECS, interval, period_number, seconds_between
 
+_FIRST_BLOCK = -(2**63)
+
 
 def over_recent(
     rows: DataFrame,
@@ -55,13 +57,15 @@ def over_preceding(
 ) -> DataFrame:
     """Add sums and maxima over all earlier rows of the key, however far back they lie.
 
-    ``block`` must not fall as ``order`` rises. Each block is scanned on its own and then combined
-    with the totals of the blocks before it. Before a key's first row a sum is 0 and a maximum null.
+    The integer ``block`` must not fall as ``order`` rises; null comes first. Each block is scanned
+    on its own and then combined with the totals of the blocks before it. Before a key's first row
+    a sum is 0 and a maximum null.
     """
     sums, maxima = sums or {}, maxima or {}
     folds = {name: (F.sum, value) for name, value in sums.items()}
     folds |= {name: (F.max, value) for name, value in maxima.items()}
-    blocked = rows.withColumn("_block", block)
+    # A block that cannot be null keeps both uses of ``rows`` alike, so they share its shuffles.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(_FIRST_BLOCK)))
 
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -17,7 +17,7 @@ from stakewatch.functions.money import (
     profit,
     round_money,
 )
-from stakewatch.operators.relational import having, lookup
+from stakewatch.operators.relational import having
 from stakewatch.schemas import BET_FIELDS, MEASURE_FIELDS
 from stakewatch.sources.tables import upsert
 
@@ -115,31 +115,39 @@ def top_games(bets: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def delivery_stats(bets: DataFrame, delivery: Column) -> DataFrame:
-    """One delivery's game statistics, in the layout of the table that ``merge_delivery`` keeps."""
-    return flatten_window(game_stats(bets)).select(
-        "game_name",
-        "window_start",
-        *MEASURE_FIELDS,
-        F.array(delivery).alias("delivered_on"),
-        utc_day("window_start").alias("bet_day"),
+def delivery_stats(bets: DataFrame) -> DataFrame:
+    """Game statistics per day of arrival, in the layout of the table that ``merge_delivery`` keeps."""
+    start = F.col("window.start")
+    return (
+        in_dollars(bets, EUR_ONLY)
+        .groupBy("game_name", event_window(), utc_day("arrived_at").alias("delivery"))
+        .agg(*_measures())
+        .select(
+            "game_name",
+            start.alias("window_start"),
+            *MEASURE_FIELDS,
+            F.array("delivery").alias("delivered_on"),
+            utc_day(start).alias("bet_day"),
+        )
     )
 
 
-def merge_delivery(bets: DataFrame, delivery: Column, path: str) -> None:
-    """Fold one delivery of bets, named by a literal date, into the stored statistics at ``path``.
+def merge_delivery(bets: DataFrame, path: str) -> None:
+    """Fold a delivery, all bets that arrived on one UTC day, into the statistics at ``path``.
 
-    Late bets revise old windows. Each row lists the deliveries that it already contains, so
-    deliveries may come in any order and applying one again changes nothing.
+    Late bets revise old windows. Each row lists the deliveries that it already contains, so they
+    may come in any order or several at once, and applying one again changes nothing.
     """
     keys = ["bet_day", "game_name", "window_start"]
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        applied = stored.where(F.array_contains("delivered_on", delivery)).select(*keys)
+        rows = stored.withColumn("contained", F.col("delivered_on")).unionByName(changes, allowMissingColumns=True)
+        applied = F.array_contains(F.max("contained").over(Window.partitionBy(*keys)), F.col("delivered_on")[0])
         return (
-            stored.unionByName(lookup(changes, applied, keys, "left_anti"))
+            rows.withColumn("is_repeat", F.isnull("contained") & applied.eqNullSafe(True))
+            .where(~F.col("is_repeat"))
             .groupBy(*keys)
-            .agg(*combined_measures(), F.flatten(F.collect_list("delivered_on")).alias("delivered_on"))
+            .agg(*combined_measures(), F.sort_array(F.flatten(F.collect_list("delivered_on"))).alias("delivered_on"))
         )
 
-    upsert(delivery_stats(bets, delivery), path, "bet_day", merge)
+    upsert(delivery_stats(bets), path, "bet_day", merge)

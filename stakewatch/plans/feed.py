@@ -9,7 +9,7 @@ from stakewatch.schemas import BET, BET_FIELDS
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import random_bets
 from stakewatch.sources.json_lines import read_feed_verbatim, write_feed
-from stakewatch.sources.tables import read_stored, read_table
+from stakewatch.sources.tables import read_line_table, read_stored, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.activity import dedup_job
 
@@ -28,7 +28,7 @@ def export_bets_json(spark: SparkSession, data_dir: str, output: str | None = No
 
 def load_bet_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the landing folder into a typed table and a quarantine; return every line's outcome."""
-    bets, quarantine = ingest.load_lines(read_table(spark, data_dir, "bet_lines"), output or new_workspace(spark, "load"))
+    bets, quarantine = ingest.load_lines(read_line_table(spark, data_dir, "bet_lines"), output or new_workspace(spark, "load"))
     broken = quarantine.where(F.col("status") == "broken")
     return bets.unionByName(broken, allowMissingColumns=True).select("file_name", "line_no", "status", *BET_FIELDS)
 
@@ -53,7 +53,7 @@ def merge_landed_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing folder into a copy of the archive and return the bets that were new."""
     bets, archive = read_table(spark, data_dir, "bets"), new_workspace(spark, "archive")
     ingest.append_to_archive(bets, archive)
-    ingest.merge_landed(read_table(spark, data_dir, "bet_lines"), archive)
+    ingest.merge_landed(read_line_table(spark, data_dir, "bet_lines"), archive)
     return ingest.read_archive(spark, archive).where(F.isnull("file_id")).select(*BET_FIELDS, "arrived_at")
 
 
@@ -73,7 +73,7 @@ def stream_dedup_bets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that really arrive each day, which the fixed schema hides."""
-    return delivery.schema_drift(read_table(spark, data_dir, "bet_lines"))
+    return delivery.schema_drift(read_line_table(spark, data_dir, "bet_lines"))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The game report: live and staged, rebuilt from the archive, or kept up to date in a table."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +98,8 @@ def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = replay.by_delivery(bets, utc_day("arrived_at"))
     table = new_workspace(spark, "merged-report")
     for day in arrivals.deliveries:
-        delivery = spark.read.schema(bets.schema).parquet(arrivals.land(day))
-        report.merge_delivery(delivery, F.lit(date.fromisoformat(day)), table)
-    return read_stored(spark, table, report.delivery_stats(bets, F.current_date()).schema).select(
+        report.merge_delivery(spark.read.schema(bets.schema).parquet(arrivals.land(day)), table)
+    return read_stored(spark, table, report.delivery_stats(bets).schema).select(
         "game_name",
         "window_start",
         *MEASURE_FIELDS,

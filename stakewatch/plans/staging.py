@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stakewatch.operators import staging
 from stakewatch.schemas import MEASURE_FIELDS
 from stakewatch.sources.folders import new_workspace
-from stakewatch.sources.tables import read_stored, read_table
+from stakewatch.sources.tables import read_line_table, read_stored
 from stakewatch.streaming import replay
 from stakewatch.streaming.report import current_stats_job, current_stats_rows, join_staged
 from stakewatch.streaming.sinks import to_console
 
 
 def _both_folders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("game_stat_lines", "window_total_lines")]
+    return [read_line_table(spark, data_dir, name) for name in ("game_stat_lines", "window_total_lines")]
 
 
 def stored_report_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stored_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def stored_stats_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per game from stored statistics, for when the bets themselves are gone."""
-    return staging.daily_rollup(staging.current_stats(read_table(spark, data_dir, "game_stat_lines")))
+    return staging.daily_rollup(staging.current_stats(read_line_table(spark, data_dir, "game_stat_lines")))
 
 
 def stored_emission_lag(spark: SparkSession, data_dir: str) -> DataFrame:

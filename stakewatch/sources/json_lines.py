@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stakewatch.functions.clock import TIME_FORMAT
-from stakewatch.functions.json_fields import STRICT_JSON, is_json_object, rejects_a_value, typed, wire_schema
+from stakewatch.functions.json_fields import STRICT_JSON, is_given, is_json_object, typed, wire_schema
 from stakewatch.schemas import BET, BET_FIELDS
 
 _PARSE_ERROR = "_stakewatch_parse_error"
@@ -43,13 +43,19 @@ def parse_lines(lines: DataFrame, schema: StructType = BET) -> DataFrame:
     record = F.from_json("line", wire_schema(schema).add(_PARSE_ERROR, StringType()), options)
     # Behind a generator the line is parsed once, however many later filters use its fields.
     wire = lines.select("*", F.inline_outer(F.array(record)))
-    failed = F.col(_PARSE_ERROR).isNotNull() | ~F.col("line").contains("{")
+    parsed = wire.select(
+        *lines.columns,
+        (F.col(_PARSE_ERROR).isNotNull() | ~F.col("line").contains("{")).alias("_failed"),
+        sum(is_given(F.col(field.name), field).cast("int") for field in schema).alias("_given"),
+        *_typed_columns(schema),
+    )
+    failed, accepted = F.col("_failed"), sum(F.isnotnull(name).cast("int") for name in schema.fieldNames())
     status = (
         F.when(failed & ~is_json_object(F.col("line")), "broken")
-        .when(failed | rejects_a_value(schema), "mistyped")
+        .when(failed | (accepted < F.col("_given")), "mistyped")
         .otherwise("ok")
     )
-    return wire.select(*lines.columns, status.alias("status"), *_typed_columns(schema))
+    return parsed.select(*lines.columns, status.alias("status"), *schema.fieldNames())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

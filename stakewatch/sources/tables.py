@@ -25,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of captured lines, spread over all cores if it is too small to be split.
+
+    Text compresses so well that a file of a few megabytes can hold seconds of parsing.
+    """
+    lines, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_name", "line_no") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job writes. It reads as empty until the first row is stored."""
     stored = spark.read.schema(schema).parquet(folders.create(spark, path))

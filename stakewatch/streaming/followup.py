@@ -2,12 +2,12 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from stakewatch.functions.clock import event_window, period_number, utc_day
+from stakewatch.functions.clock import WINDOW_SECS, event_window, utc_day
 from stakewatch.operators.detector import COUNTRY_RULE, RULE_FLAGS, Countries, count_countries
 from stakewatch.operators.players import attributed
 from stakewatch.operators.triage import alert_tallies
@@ -29,7 +29,8 @@ def with_cooldown(alerts: DataFrame, cooldown_secs: int = 300) -> DataFrame:
 
     # Self-contained, so that it reaches executors on which this package is not installed.
     def notify(_player, chunks, state):
-        new = pd.concat(chunks, ignore_index=True)
+        chunks = list(chunks)
+        new = chunks[0] if len(chunks) == 1 else pd.concat(chunks)
         order = np.argsort(new["start"].to_numpy())
         starts = new["start"].to_numpy()[order]
         quiet_until, held = state.get if state.exists else (int(starts[0]), 0)
@@ -114,34 +115,29 @@ def watchlist_job(
 
 
 def bets_after_alert(
-    bets: DataFrame, hold_secs: int = 60, allowance_secs: int = DETECTOR_ALLOWANCE_SECS
+    bets: DataFrame, hold_windows: int = 12, allowance_secs: int = DETECTOR_ALLOWANCE_SECS
 ) -> DataFrame:
-    """Pair each multi-country alert with the player's bets in the ``hold_secs`` after its window.
+    """Pair each multi-country alert with the player's bets in the ``hold_windows`` after its own.
 
-    The join key holds a period of time as well as the player. That spreads a busy player over many
-    tasks and compares a bet with a handful of alerts only. Both sides leave the state when the
-    watermark shows that they cannot pair any more.
+    An alert puts a hold on each of those windows, and bets join the holds on player and window.
+    That spreads a busy player over many tasks and compares no bet with an alert it does not follow.
+    Bets and holds leave the state when their window closes; all its holds have been placed by then.
     """
     bets = waiting(attributed(bets), allowance_secs)
-    first_period = period_number(F.col("window.end"), hold_secs)
-    alerts = (
+
+    def later_window(step: Column) -> Column:
+        start = F.unix_seconds("window_start") + step * WINDOW_SECS
+        return F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + WINDOW_SECS).alias("end"))
+
+    holds = (
         bets.groupBy("player_id", event_window())
         .agg(count_countries(F.col("country"), Countries.EXACT, streaming=True).alias("country_count"))
         .where(COUNTRY_RULE.is_met(F.col("country_count")))
-        .select(
-            F.col("player_id").alias("alert_player"),
-            F.col("window.start").alias("window_start"),
-            "country_count",
-            F.window_time("window").alias("last_instant"),
-            F.explode(F.array(first_period, first_period + 1)).alias("alert_period"),
-        )
+        .select("player_id", F.col("window.start").alias("window_start"), "country_count")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hold_windows))))
+        .select("player_id", "window_start", "country_count", later_window(F.col("step")).alias("window"))
     )
+    # The time is kept without its watermark, so that a bet is late by its window, as in the detector.
     bet_columns = ["file_id", "event_id", "event_time", "game_name", "bet", "win", "currency_code"]
-    later = bets.select("player_id", *bet_columns, period_number("event_time", hold_secs).alias("period"))
-    pairs = [
-        F.col("alert_player") == F.col("player_id"),
-        F.col("alert_period") == F.col("period"),
-        F.col("event_time") > F.col("last_instant"),
-        F.col("event_time") <= F.col("last_instant") + F.expr(f"INTERVAL {hold_secs} SECONDS"),
-    ]
-    return alerts.join(later, pairs).select("player_id", "window_start", "country_count", *bet_columns)
+    placed = bets.select("player_id", *bet_columns, event_window()).withMetadata("event_time", {})
+    return placed.join(holds, ["player_id", "window"]).select("player_id", "window_start", "country_count", *bet_columns)

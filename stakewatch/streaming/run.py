@@ -19,6 +19,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk, the default manager starts several processes for each file that it renames.
+_LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -27,6 +30,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Every state partition costs a commit per batch, and streams do not coalesce them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
