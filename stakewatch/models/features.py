@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.money import EUR_AND_USD, is_demo
 from stakewatch.operators.collusion import link_counts, mirror_links
-from stakewatch.operators.detector import COUNTRY_COUNT, meets_any, player_windows
+from stakewatch.operators.detector import COUNTRY_COUNT, Countries, meets_any, player_windows
 from stakewatch.operators.players import betting_pace, country_hops
 from stakewatch.operators.relational import having
 
@@ -76,6 +76,7 @@ def alert_features(bets: DataFrame) -> DataFrame:
         F.max("online_time_secs").alias("max_online_secs"),
         F.sum(EUR_AND_USD.dollars("win")).alias("dollar_win"),
         F.count_if(is_demo()).alias("demo_rows"),
+        countries=Countries.UP_TO_TWO,
     )
     figures = [COUNTRY_COUNT, "row_count", "hits", "demo_rows", "bet", "max_bet", "min_bet"]
     figures += ["dollar_win", "win_bet_ratio", "online_time_secs", "max_online_secs"]

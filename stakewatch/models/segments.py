@@ -38,11 +38,10 @@ def segment_players(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
     # Standardising would blow up the summation noise of a feature that is really constant.
     rounded = {f"_{name}": F.round(name, 10) for name in PROFILE}
     points = profiles.withColumns(rounded)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(rounded), outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True),
-            KMeans(featuresCol="_scaled", predictionCol="segment", k=segments, maxIter=100, tol=5e-3, seed=seed),
-        ]
+    # The block solver fails when there are fewer distinct points than segments.
+    means = KMeans(
+        featuresCol="_scaled", predictionCol="segment", k=segments, maxIter=100, tol=5e-3, solver="row", seed=seed
     )
+    scaler = StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(rounded), outputCol="_raw"), scaler, means])
     return pipeline.fit(points).transform(points).select(*profiles.columns, "segment")

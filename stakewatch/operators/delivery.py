@@ -130,7 +130,7 @@ def silences(bets: DataFrame, longer_than_secs: int = 60) -> DataFrame:
     periods = (
         having(bets, "event_time")
         .groupBy(period_number("event_time", longer_than_secs).alias("period"))
-        .agg(F.min("event_time").alias("silence_end"), F.max("event_time").alias("last_time"))
+        .agg(F.max("event_time").alias("last_time"), F.min("event_time").alias("silence_end"))
     )
     neighbours = over_preceding(
         periods, [], ["period"], period_number("silence_end", DAY_SECS), maxima={"silence_start": F.col("last_time")}
