@@ -60,7 +60,7 @@ def rank_unusual(windows: DataFrame, per_day: int = 100) -> DataFrame:
     windows = materialize(windows)
     surprises = []
     for feature, table in learn_surprise(windows).items():
-        by_bin = F.map_from_arrays(F.lit(list(table)).cast("array<bigint>"), F.lit(list(table.values())).cast("array<double>"))
+        by_bin = F.create_map(*[F.lit(value) for entry in table.items() for value in entry]).cast("map<bigint, double>")
         surprises.append(F.struct(by_bin[_bin(feature)].alias("surprise"), F.lit(feature).alias("feature")))
     by_score = Window.partitionBy("bet_day").orderBy(F.desc("score"), "window_start", "player_id")
     return (

@@ -41,16 +41,16 @@ def forecast_last_day(bets: DataFrame, games: DataFrame) -> DataFrame:
     The baseline is the game's own mean for the hour. Without an earlier day there are no rows.
     """
     catalogue = games.select("game_name")
-    hour_number = period_number("event_time", HOUR_SECS)
+    day, hour = period_number("event_time", DAY_SECS), F.pmod(period_number("event_time", HOUR_SECS), _HOURS_PER_DAY)
     counts = materialize(
         having(bets, "event_time")
-        .groupBy("game_name", period_number("event_time", DAY_SECS).alias("day"), F.pmod(hour_number, _HOURS_PER_DAY).alias("hour"))
+        .groupBy("game_name", day.alias("day"), hour.alias("hour"))
         .agg(F.count("*").alias("rows"))
         .join(broadcast_if_small(catalogue), "game_name", "left_semi")
     )
     rows_by_day = dict(counts.groupBy("day").agg(F.sum("rows")).collect())
     *training_days, last_day = sorted(rows_by_day) or [0]
-    training_rows = sum(rows_by_day[day] for day in training_days)
+    training_rows = sum(map(rows_by_day.get, training_days))
 
     def every_hour(days: list[int]) -> DataFrame:
         grid = catalogue.withColumn("day", F.explode(F.lit(days).cast("array<bigint>")))
@@ -61,7 +61,8 @@ def forecast_last_day(bets: DataFrame, games: DataFrame) -> DataFrame:
     weight = _pooled_weight(history, len(training_days), training_rows)
     per_hour = history.groupBy("game_name", "hour").agg(F.sum("rows").alias("rows"))
     own = F.try_divide(F.col("rows"), F.lit(len(training_days)))
-    pooled = F.try_divide(_total("game_name") * _total("hour").cast("double"), F.lit(training_rows * len(training_days)))
+    hour_share = F.try_divide(_total("hour"), F.lit(training_rows))
+    pooled = F.try_divide(_total("game_name"), F.lit(len(training_days))) * hour_share
     forecasts = per_hour.select(
         "game_name", "hour", own.alias("baseline_rows"), ((1 - weight) * own + weight * pooled).alias("forecast_rows")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import HOUR_SECS, period_number
 from stakewatch.operators.graph import both_ways, connected_components, diffuse
-from stakewatch.operators.relational import having, lookup
+from stakewatch.operators.relational import having, join_totals, lookup
 from stakewatch.operators.tuning import FRAUD, latest_verdicts
 from stakewatch.sources.folders import materialize
 
@@ -28,8 +28,8 @@ def _shared_moves(bets: DataFrame) -> DataFrame:
     """``player_id``, ``move``, its ``hour`` and its ``crowd``, for moves that several players made."""
     placed = having(bets, "player_id", *_MOVE).where(F.col("bet") > 0).withColumn("digest", F.xxhash64(*_MOVE))
     # Most moves occur once. Counting their hashes sheds them cheaply; a collision only keeps a row.
-    repeated = materialize(placed.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    made = placed.join(repeated, "digest", "left_semi").select("player_id", *_MOVE).distinct()
+    repeated = placed.groupBy("digest").count().where(F.col("count") > 1)
+    made = join_totals(placed, repeated, ["digest"], "count").select("player_id", *_MOVE).distinct()
     crowds = made.groupBy(*_MOVE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     return lookup(made, crowds, _MOVE).select(
         "player_id", F.struct(*_MOVE).alias("move"), period_number("event_time", HOUR_SECS).alias("hour"), "crowd"
@@ -44,15 +44,24 @@ def _probes(shared: DataFrame) -> DataFrame:
     Adds the player's number of shared ``moves``.
     """
     hours = shared.groupBy("hour").agg(F.max("crowd").alias("peak"))
-    ranked = lookup(shared, hours, ["hour"])
     players = (
-        ranked.groupBy("player_id")
+        lookup(shared, hours, ["hour"])
+        .groupBy("player_id")
         .agg(F.count("*").alias("moves"), F.max(F.struct("peak", "hour"))["hour"].alias("top_hour"))
         .where(F.col("moves") >= LINK_HOURS)
     )
     return lookup(shared, players, ["player_id"]).where(F.col("hour") != F.col("top_hour")).drop("top_hour")
 
 
+def _meetings(visitors: DataFrame, hosts: DataFrame, place: list[str]) -> DataFrame:
+    """The ``busy`` player of each row of ``visitors`` with every quieter player at the same place."""
+    rank = F.struct("moves", "player_id")
+    met = lookup(hosts.select(*place, rank.alias("quiet")), visitors.select(*place, "hour", rank.alias("busy")), place)
+    return met.where(F.col("quiet") < F.col("busy")).select(
+        F.col("quiet.player_id").alias("quiet"), F.col("busy.player_id").alias("busy"), "hour"
+    )
+
+
 def _candidates(probes: DataFrame, small_crowd: int) -> DataFrame:
     """Pairs that share probes in two hours, as ``quiet`` and ``busy`` by their number of moves.
 
@@ -60,30 +69,21 @@ def _candidates(probes: DataFrame, small_crowd: int) -> DataFrame:
     is less work. If the busier of two players met both crowds, the first search finds the pair.
     Otherwise the larger crowd was too big for both, and the second search does.
     """
-    player = F.struct("moves", "player_id")
     meets_crowd = F.col("crowd") <= F.greatest("moves", F.lit(small_crowd))
-
-    def pairs(left: DataFrame, right: DataFrame, on: list[str], *kept: str) -> DataFrame:
-        busy, quiet = left.select(*on, *kept, player.alias("busy")), right.select(*on, player.alias("quiet"))
-        return lookup(quiet, busy, on).where(F.col("quiet") < F.col("busy"))
-
-    in_crowds = (
-        pairs(probes.where(meets_crowd), probes, ["move"], "hour")
+    met_twice = (
+        _meetings(probes.where(meets_crowd), probes, ["move"])
         .groupBy("quiet", "busy")
-        .agg((F.min("hour") < F.max("hour")).alias("twice"))
-        .where("twice")
-        .drop("twice")
+        .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
+        .where(F.col("first_hour") < F.col("last_hour"))
     )
-    others = probes.select(
-        "player_id", F.col("move").alias("other_move"), F.col("hour").alias("other_hour"), F.col("crowd").alias("other_crowd")
+
+    size = F.struct("crowd", "hour")
+    second_moves = probes.select("player_id", F.col("move").alias("second_move"), size.alias("second_size"))
+    double_moves = lookup(probes.where(~meets_crowd), second_moves, ["player_id"]).where(
+        (F.col("second_size") < size) & (F.col("second_size.hour") != F.col("hour"))
     )
-    double_moves = lookup(probes.where(~meets_crowd), others, ["player_id"]).where(
-        F.struct("other_crowd", "other_hour") < F.struct(F.col("crowd").alias("other_crowd"), F.col("hour").alias("other_hour"))
-    ).where(F.col("other_hour") != F.col("hour"))
-    in_double_moves = pairs(double_moves, double_moves, ["move", "other_move"]).select("quiet", "busy")
-    return in_crowds.union(in_double_moves).select(
-        F.col("quiet.player_id").alias("quiet"), F.col("busy.player_id").alias("busy")
-    ).distinct()
+    made_both = _meetings(double_moves, double_moves, ["move", "second_move"])
+    return met_twice.select("quiet", "busy").union(made_both.select("quiet", "busy")).distinct()
 
 
 def mirror_pairs(bets: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFrame:

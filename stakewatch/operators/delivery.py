@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import (
     DAY_SECS,
-    HOUR_SECS,
+    MINUTE_SECS,
     WINDOW_SECS,
     period_number,
     period_start,
@@ -19,7 +19,7 @@ from stakewatch.functions.clock import (
 from stakewatch.functions.json_fields import STRICT_JSON, json_type
 from stakewatch.operators.detector import RULES, Countries, window_figures
 from stakewatch.operators.ordered import over_preceding
-from stakewatch.operators.relational import having, lookup
+from stakewatch.operators.relational import having, join_totals, lookup
 from stakewatch.schemas import BET_FIELDS
 from stakewatch.sources.folders import materialize
 
@@ -66,20 +66,17 @@ def resent_files(bets: DataFrame) -> DataFrame:
     """
     # A hash skips nulls, so which fields are null is hashed as well.
     content = [part for name in BET_FIELDS for part in (F.isnull(name), F.col(name))]
-    halves = {}
-    for salt in (1, 2):
-        row_hash = F.xxhash64(F.lit(salt), *content)
-        halves[f"digest_{salt}"] = F.sum(row_hash.cast("decimal(20, 0)"))
+    digests = {f"digest_{salt}": F.xxhash64(F.lit(salt), *content).cast("decimal(20, 0)") for salt in (1, 2)}
     files = materialize(
         having(bets, "event_time")
         .groupBy("file_id")
         .agg(
             F.min("arrived_at").alias("arrived_at"),
             F.count("*").alias("row_count"),
-            *[digest.alias(name) for name, digest in halves.items()],
+            *[F.sum(digest).alias(name) for name, digest in digests.items()],
         )
     )
-    same_content = ["row_count", *halves]
+    same_content = ["row_count", *digests]
     originals = (
         files.groupBy(*same_content)
         .agg(F.min(F.struct("arrived_at", "file_id")).alias("original"), F.count("*").alias("copies"))
@@ -87,7 +84,7 @@ def resent_files(bets: DataFrame) -> DataFrame:
     )
     delay_micros = F.unix_micros("arrived_at") - F.unix_micros("original.arrived_at")
     return (
-        lookup(files, originals, same_content)
+        join_totals(files, originals, same_content, "copies")
         .where(F.col("file_id") != F.col("original.file_id"))
         .select(
             "file_id",
@@ -151,15 +148,16 @@ def with_overdue(bets: DataFrame) -> DataFrame:
     no longer than ``overdue_secs`` loses the bet. It is null for the very first arrivals.
     """
     timed = having(bets, "event_time")
-    arrivals = timed.groupBy("arrived_at").agg(F.max("event_time").alias("newest"))
+    arrivals = timed.groupBy("arrived_at").agg(F.max("event_time").alias("newest"), F.count("*").alias("rows"))
+    arrivals = materialize(arrivals)
     fronts = over_preceding(
-        arrivals, [], ["arrived_at"], period_number("arrived_at", HOUR_SECS // 6), maxima={"front": F.col("newest")}
+        arrivals, [], ["arrived_at"], period_number("arrived_at", MINUTE_SECS), maxima={"front": F.col("newest")}
     )
     return (
-        lookup(timed, fronts.select("arrived_at", "front"), ["arrived_at"])
+        join_totals(timed, fronts.drop("newest"), ["arrived_at"], "rows")
         .withColumn("window_start", period_start("event_time", WINDOW_SECS))
         .withColumn("overdue_secs", seconds_between("window_start", "front") - WINDOW_SECS)
-        .drop("front")
+        .drop("front", "rows")
     )
 
 
@@ -169,11 +167,8 @@ def _is_lost(allowance_secs: int) -> Column:
 
 def allowance_loss(bets: DataFrame, allowances_secs: Sequence[int] = ALLOWANCES_SECS) -> DataFrame:
     """The bets and windows that a stream would lose under each waiting time."""
-    windows = (
-        with_overdue(bets)
-        .groupBy("window_start")
-        .agg(F.count("*").alias("rows"), *[F.count_if(_is_lost(secs)).alias(f"lost_{secs}") for secs in allowances_secs])
-    )
+    lost_counts = [F.count_if(_is_lost(secs)).alias(f"lost_{secs}") for secs in allowances_secs]
+    windows = with_overdue(bets).groupBy("window_start").agg(F.count("*").alias("rows"), *lost_counts)
 
     def loss(secs: int) -> Column:
         lost = F.col(f"lost_{secs}")

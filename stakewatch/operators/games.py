@@ -27,8 +27,10 @@ def at_dated_rates(bets: DataFrame, rates: DataFrame) -> DataFrame:
     last_day = F.lit(usable.agg(F.max(utc_day("valid_from"))).first()[0]).cast("date")
     valid_to = F.lead("valid_from").over(Window.partitionBy("currency_code").orderBy("valid_from"))
     days = F.sequence(utc_day("valid_from"), F.coalesce(utc_day("valid_to"), last_day))
-    calendar = usable.withColumn("valid_to", valid_to).select(
-        F.col("currency_code").alias("rate_currency"), F.explode(days).alias("rate_day"), "valid_from", "valid_to", "divisor"
+    calendar = (
+        usable.withColumn("valid_to", valid_to)
+        .withColumn("rate_day", F.explode(days))
+        .withColumnRenamed("currency_code", "rate_currency")
     )
     time = F.col("event_time")
     in_force = [
@@ -50,7 +52,11 @@ def daily_report_at_dated_rates(bets: DataFrame, rates: DataFrame) -> DataFrame:
     return (
         at_dated_rates(having(bets, "event_time"), rates)
         .groupBy("game_name", utc_day("event_time").alias("bet_day"))
-        .agg(F.count("*").alias("row_count"), F.count_if(F.isnull("divisor")).alias("unconverted_rows"), *money_totals())
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("divisor")).alias("unconverted_rows"),
+            *money_totals(),
+        )
     )
 
 
@@ -113,9 +119,8 @@ def payout_anomalies(
         .agg(F.count("*").alias("row_count"), (F.sum("win") / F.sum("bet")).alias("payout"))
         .where(F.col("row_count") >= min_rows)
     )
-    baseline = (
-        Window.partitionBy("game_name").orderBy(period_number("hour_start", HOUR_SECS)).rangeBetween(-lookback_hours, -1)
-    )
+    hour_number = period_number("hour_start", HOUR_SECS)
+    baseline = Window.partitionBy("game_name").orderBy(hour_number).rangeBetween(-lookback_hours, -1)
     spread = F.col("_spread")
     scorable = (F.col("baseline_hours") >= min_hours) & (spread > 1e-9)
     return (

@@ -192,25 +192,24 @@ def machine_paced(bets: DataFrame, min_gaps: int = 30, min_regularity: float = 0
     return betting_pace(bets).where((F.col("gap_count") >= min_gaps) & (F.col("regularity") >= min_regularity))
 
 
+def with_account_state(rows: DataFrame, accounts: DataFrame, time: str) -> DataFrame:
+    """Add the account change that was in force for the row's player at ``time``, or nulls."""
+    return as_of(rows, accounts, key="player_id", event_time=time, change_time="changed_at", change_order="change_id")
+
+
 def blocked_bets(bets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account change that blocked a player: the bets placed while it was in force."""
     is_blocked = F.col("status").isin(*BLOCKED_STATUSES)
-    ever_blocked = accounts.where(is_blocked).select("player_id").distinct()
     seconds = (
-        lookup(in_dollars(attributed(bets)), ever_blocked, _PLAYER, "left_semi")
+        in_dollars(attributed(bets))
         .groupBy("player_id", "event_time")
         .agg(F.count("*").alias("rows"), F.sum("bet").alias("bet"))
     )
-    with_account = as_of(
-        materialize(seconds),
-        accounts.drop("home_country"),
-        key="player_id",
-        event_time="event_time",
-        change_time="changed_at",
-        change_order="change_id",
-    )
+    ever_blocked = accounts.where(is_blocked).select("player_id").distinct()
+    suspect = materialize(lookup(seconds, ever_blocked, _PLAYER, "left_semi"))
     return (
-        with_account.where(is_blocked)
+        with_account_state(suspect, accounts, "event_time")
+        .where(is_blocked)
         .groupBy("change_id", "player_id", "status")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stakewatch.sources.folders import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 
+# A key with more rows than this is hot. Only so many of the hottest are broadcast.
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 10_000
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null."""
@@ -32,6 +38,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Inner join of ``rows`` with one row of ``totals`` per key, whose ``size`` counts those rows.
+
+    The hottest keys are joined by broadcast, so their rows are never brought together. All other
+    keys are joined by shuffle. Adaptive execution alone would be slow to see a group of copies,
+    since it goes by compressed bytes.
+    """
+    largest = Observation()
+    totals = materialize(totals.observe(largest, F.max(size).alias("size")))
+    if (largest.get["size"] or 0) <= HOT_KEY_ROWS:
+        return lookup(rows, totals, keys)
+    hot = F.broadcast(totals.where(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
+    others = lookup(rows, hot, keys, "left_anti")
+    return lookup(others, totals, keys).union(lookup(rows, hot, keys))
+
+
 def keep_newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``, where null is least.
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import event_window, utc_day
 from stakewatch.functions.money import in_dollars
-from stakewatch.operators.detector import COUNTRY_COUNT, ONLINE_RULE, RATIO_RULE, Countries, count_countries, player_windows
+from stakewatch.operators.detector import (
+    COUNTRY_COUNT,
+    ONLINE_RULE,
+    RATIO_RULE,
+    Countries,
+    count_countries,
+    player_windows,
+)
 from stakewatch.operators.players import attributed
 
 # 2**14 registers: 0.8% standard error in at most 16 KB.
@@ -22,7 +29,9 @@ def estimated_countries(bets: DataFrame) -> DataFrame:
     """
     country = F.col("country")
     estimate = F.greatest(count_countries(country, Countries.ESTIMATED), count_countries(country, Countries.UP_TO_TWO))
-    windows = bets.groupBy("player_id", event_window()).agg(F.count("*").alias("row_count"), estimate.alias(COUNTRY_COUNT))
+    windows = bets.groupBy("player_id", event_window()).agg(
+        F.count("*").alias("row_count"), estimate.alias(COUNTRY_COUNT)
+    )
     return windows.select(
         "player_id",
         F.col("window.start").alias("window_start"),

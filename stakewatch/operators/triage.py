@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import WINDOW_SECS, period_start, utc_hour
 from stakewatch.operators.detector import RULE_FLAGS, RULES, any_flag, flagged_windows, judged_windows
-from stakewatch.operators.ordered import as_of, sessions
-from stakewatch.operators.relational import having, lookup
+from stakewatch.operators.ordered import sessions
+from stakewatch.operators.players import with_account_state
+from stakewatch.operators.relational import having, join_totals
 from stakewatch.schemas import BET_FIELDS
 from stakewatch.sources.folders import materialize
 
@@ -52,16 +53,14 @@ def evidence(bets: DataFrame) -> DataFrame:
     """Every bet that lies in an alert, unchanged, with the alert's rules and size."""
     alerts = flagged_windows(bets).withColumnRenamed("row_count", "alert_rows")
     rows = _with_window_start(bets.select(*BET_FIELDS, "file_id"))
-    return lookup(rows, alerts, _ALERT_KEY).select(*rows.columns, *RULE_FLAGS, "alert_rows")
+    return join_totals(rows, alerts, _ALERT_KEY, "alert_rows").select(*rows.columns, *RULE_FLAGS, "alert_rows")
 
 
 def alerts_with_account(bets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Alerts with the account as it stood at the window's start, and the bets from abroad."""
     bets = having(bets, "player_id")
     alerts = materialize(flagged_windows(bets, F.count("country").alias("located_rows")))
-    with_account = as_of(
-        alerts, accounts, key="player_id", event_time="window_start", change_time="changed_at", change_order="change_id"
-    )
+    with_account = with_account_state(alerts, accounts, "window_start")
     # Counting per country first makes the join one to one, however many bets a window holds.
     per_country = (
         _with_window_start(having(bets, "country"))

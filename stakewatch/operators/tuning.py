@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import event_window
@@ -38,34 +40,32 @@ def threshold_backtest(
 
     Each setting is a column of one aggregation, so the windows are neither copied nor read again.
     """
-    limits_by_rule = dict(zip(RULES, (ratio_limits, country_limits, online_limits)))
-    met = {
-        f"{rule.name}_{index}": replace(rule, limit=limit).is_met()
-        for rule, limits in limits_by_rule.items()
-        for index, limit in enumerate(limits)
+    grid = (ratio_limits, country_limits, online_limits)
+    settings = list(product(*grid))
+
+    # A window's level under a rule is the number of that rule's limits which it is above.
+    levels = {
+        f"{rule.name}_level": sum(replace(rule, limit=limit).is_met().cast("int") for limit in limits)
+        for rule, limits in zip(RULES, grid)
     }
-    settings = list(product(*[enumerate(limits) for limits in limits_by_rule.values()]))
 
-    def alerts_under(setting):
-        (ratio, _), (country, _), (online, _) = setting
-        return F.count_if(F.col(f"ratio_{ratio}") | F.col(f"country_{country}") | F.col(f"online_{online}"))
+    def alerts_under(setting: tuple) -> Column:
+        above = [F.col(level) > sorted(limits).index(limit) for level, limits, limit in zip(levels, grid, setting)]
+        return F.count_if(reduce(or_, above))
 
     per_player = (
         player_windows(bets)
-        .withColumns(met)
+        .withColumns(levels)
         .groupBy("player_id")
-        .agg(F.count("*").alias("windows"), *[alerts_under(s).alias(f"alerts_{n}") for n, s in enumerate(settings)])
+        .agg(F.count("*").alias("windows"), F.array(*map(alerts_under, settings)).alias("alerts"))
     )
 
-    def summary(number, setting):
-        (_, ratio), (_, country), (_, online) = setting
-        alerts = F.col(f"alerts_{number}")
+    def summary(number: int, setting: tuple) -> Column:
+        alerts = F.col("alerts")[number]
         return F.struct(
-            F.lit(float(ratio)).alias("ratio_limit"),
-            F.lit(country).alias("country_limit"),
-            F.lit(online).alias("online_limit"),
+            *[F.lit(limit).alias(f"{rule.name}_limit") for rule, limit in zip(RULES, setting)],
             F.coalesce(F.sum(alerts), F.lit(0)).alias("alert_count"),
-            F.count_if((alerts > 0) & F.col("player_id").isNotNull()).alias("player_count"),
+            F.count_if((alerts > 0) & F.isnotnull("player_id")).alias("player_count"),
             F.try_divide(F.sum(alerts), F.sum("windows")).alias("alert_share"),
         )
 
@@ -83,7 +83,7 @@ def rule_precision(bets: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     fraud, clear = F.col("label") == FRAUD, F.col("label") == CLEAR
 
-    def matrix(name, flagged):
+    def matrix(name: str, flagged: Column) -> Column:
         return F.struct(
             F.lit(name).alias("rule_name"),
             F.count_if(flagged & fraud).alias("flagged_fraud"),

@@ -28,7 +28,8 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_with_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the account's state at that moment and its bets from outside the home country."""
-    return triage.alerts_with_account(read_table(spark, data_dir, "bets"), read_table(spark, data_dir, "player_accounts"))
+    accounts = read_table(spark, data_dir, "player_accounts")
+    return triage.alerts_with_account(read_table(spark, data_dir, "bets"), accounts)
 
 
 def alert_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def export_bets_json(spark: SparkSession, data_dir: str, output: str | None = No
 
 def load_bet_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the landing folder into a typed table and a quarantine; return every line's outcome."""
-    bets, quarantine = ingest.load_lines(read_line_table(spark, data_dir, "bet_lines"), output or new_workspace(spark, "load"))
+    lines = read_line_table(spark, data_dir, "bet_lines")
+    bets, quarantine = ingest.load_lines(lines, output or new_workspace(spark, "load"))
     broken = quarantine.where(F.col("status") == "broken")
     return bets.unionByName(broken, allowMissingColumns=True).select("file_name", "line_no", "status", *BET_FIELDS)
 

@@ -10,7 +10,8 @@ from stakewatch.streaming import replay
 
 def game_report_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily money per game at the exchange rate in force at each bet."""
-    return games.daily_report_at_dated_rates(read_table(spark, data_dir, "bets"), read_table(spark, data_dir, "fx_rates"))
+    rates = read_table(spark, data_dir, "fx_rates")
+    return games.daily_report_at_dated_rates(read_table(spark, data_dir, "bets"), rates)
 
 
 def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

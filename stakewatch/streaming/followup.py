@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -124,20 +124,18 @@ def bets_after_alert(
     Bets and holds leave the state when their window closes; all its holds have been placed by then.
     """
     bets = waiting(attributed(bets), allowance_secs)
-
-    def later_window(step: Column) -> Column:
-        start = F.unix_seconds("window_start") + step * WINDOW_SECS
-        return F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + WINDOW_SECS).alias("end"))
-
+    start = F.unix_seconds("window_start") + F.col("step") * WINDOW_SECS
+    held = F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + WINDOW_SECS).alias("end"))
     holds = (
         bets.groupBy("player_id", event_window())
         .agg(count_countries(F.col("country"), Countries.EXACT, streaming=True).alias("country_count"))
         .where(COUNTRY_RULE.is_met(F.col("country_count")))
         .select("player_id", F.col("window.start").alias("window_start"), "country_count")
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hold_windows))))
-        .select("player_id", "window_start", "country_count", later_window(F.col("step")).alias("window"))
+        .select("player_id", "window_start", "country_count", held.alias("window"))
     )
     # The time is kept without its watermark, so that a bet is late by its window, as in the detector.
     bet_columns = ["file_id", "event_id", "event_time", "game_name", "bet", "win", "currency_code"]
     placed = bets.select("player_id", *bet_columns, event_window()).withMetadata("event_time", {})
-    return placed.join(holds, ["player_id", "window"]).select("player_id", "window_start", "country_count", *bet_columns)
+    pairs = placed.join(holds, ["player_id", "window"])
+    return pairs.select("player_id", "window_start", "country_count", *bet_columns)
