@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 
 from stakewatch.functions.clock import WINDOW_SECS, event_window
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
-from stakewatch.operators.detector import Countries
+from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
 from stakewatch.plans import catalogue
 from stakewatch.session import build_session
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import PLAYERS, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
-from stakewatch.streaming.detector import DETECTOR_ALLOWANCE_SECS, detector_job
+from stakewatch.streaming.detector import detector_job
 from stakewatch.streaming.monitor import run_until_stopped
 from stakewatch.streaming.report import REPORT_ALLOWANCE_SECS, StagedReport
 from stakewatch.streaming.run import run_available

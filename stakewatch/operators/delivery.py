@@ -1,10 +1,6 @@
-"""Health of the feed: changing fields, repeated files, lost lines, outages and late bets."""
+"""Health of the feed: changing fields, repeats, lost lines, outages and rushes."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import (
@@ -17,14 +13,12 @@ from stakewatch.functions.clock import (
     utc_day,
 )
 from stakewatch.functions.json_fields import STRICT_JSON, json_type
-from stakewatch.operators.detector import RULES, Countries, window_figures
+from stakewatch.operators.detector import would_alert
 from stakewatch.operators.ordered import over_preceding
 from stakewatch.operators.relational import having, join_totals, lookup
 from stakewatch.schemas import BET_FIELDS
 from stakewatch.sources.folders import materialize
 
-ALLOWANCES_SECS = (0, 5, 10, 30, 60, 300, 3_600, 86_400)
-
 # A file's ids are put in order in blocks of 2**16.
 _BLOCK_BITS = 16
 
@@ -141,67 +135,50 @@ def silences(bets: DataFrame, longer_than_secs: int = 60) -> DataFrame:
     ).where(F.col("silence_secs") > longer_than_secs)
 
 
-def with_overdue(bets: DataFrame) -> DataFrame:
-    """Add ``window_start`` and ``overdue_secs``: how far the feed had passed the bet's window.
+def rushes(bets: DataFrame, factor: float = 10) -> DataFrame:
+    """Unbroken runs of minutes with over ``factor`` times the bets of their day's median minute.
 
-    The feed's front is the newest bet among all that arrived strictly earlier. A stream that waits
-    no longer than ``overdue_secs`` loses the bet. It is null for the very first arrivals.
+    The median is over the minutes that have a bet. ``peak_per_second`` is what streams must keep up with.
     """
-    timed = having(bets, "event_time")
-    arrivals = timed.groupBy("arrived_at").agg(F.max("event_time").alias("newest"), F.count("*").alias("rows"))
-    arrivals = materialize(arrivals)
-    fronts = over_preceding(
-        arrivals, [], ["arrived_at"], period_number("arrived_at", MINUTE_SECS), maxima={"front": F.col("newest")}
+    minutes = (
+        having(bets, "event_time")
+        .groupBy(F.unix_seconds("event_time").alias("second"))
+        .count()
+        .groupBy(F.floor(F.col("second") / MINUTE_SECS).alias("minute"))
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("peak"))
     )
+    day = F.floor(F.col("minute") / (DAY_SECS // MINUTE_SECS))
+    usual = F.median("rows").over(Window.partitionBy(day))
+    busy = materialize(minutes.withColumn("usual", usual).where(F.col("rows") > factor * F.col("usual")))
+    # Consecutive minutes share the difference between their own number and their place in the list.
+    numbered = over_preceding(busy, [], ["minute"], day, sums={"place": F.lit(1)})
     return (
-        join_totals(timed, fronts.drop("newest"), ["arrived_at"], "rows")
-        .withColumn("window_start", period_start("event_time", WINDOW_SECS))
-        .withColumn("overdue_secs", seconds_between("window_start", "front") - WINDOW_SECS)
-        .drop("front", "rows")
-    )
-
-
-def _is_lost(allowance_secs: int) -> Column:
-    return F.coalesce(F.col("overdue_secs") >= allowance_secs, F.lit(False))
-
-
-def allowance_loss(bets: DataFrame, allowances_secs: Sequence[int] = ALLOWANCES_SECS) -> DataFrame:
-    """The bets and windows that a stream would lose under each waiting time."""
-    lost_counts = [F.count_if(_is_lost(secs)).alias(f"lost_{secs}") for secs in allowances_secs]
-    windows = with_overdue(bets).groupBy("window_start").agg(F.count("*").alias("rows"), *lost_counts)
-
-    def loss(secs: int) -> Column:
-        lost = F.col(f"lost_{secs}")
-        return F.struct(
-            F.lit(secs).alias("allowance_secs"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-            F.coalesce(F.sum(lost), F.lit(0)).alias("lost_rows"),
-            F.try_divide(F.sum(lost), F.sum("rows")).alias("lost_share"),
-            F.count_if(lost > 0).alias("windows_hit"),
+        numbered.groupBy((F.col("minute") - F.col("place")).alias("run"))
+        .agg(
+            F.timestamp_seconds(F.min("minute") * MINUTE_SECS).alias("rush_start"),
+            F.timestamp_seconds((F.max("minute") + 1) * MINUTE_SECS).alias("rush_end"),
+            F.sum("rows").alias("row_count"),
+            F.max("peak").alias("peak_per_second"),
         )
+        .drop("run")
+    )
 
-    return windows.agg(F.array(*map(loss, allowances_secs)).alias("losses")).select(F.inline("losses"))
-
-
-def late_alert_changes(bets: DataFrame, allowance_secs: int = 5) -> DataFrame:
-    """Player windows that a live detector judges differently because it lost late bets."""
-    late = _is_lost(allowance_secs)
-
-    def is_alert(only: Column | None) -> Column:
-        figures = window_figures(countries=Countries.UP_TO_TWO, only=only)
-        return reduce(or_, [rule.is_met(figures[rule.figure]) for rule in RULES])
 
+def repeat_alert_changes(bets: DataFrame) -> DataFrame:
+    """Player windows that the detector judges differently because some bets were delivered twice."""
     verdicts = (
-        with_overdue(bets)
-        .groupBy("player_id", "window_start")
+        having(bets, "event_time")
+        .groupBy(*BET_FIELDS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("player_id", period_start("event_time", WINDOW_SECS).alias("window_start"))
         .agg(
-            is_alert(None).alias("in_hindsight"),
-            is_alert(~late).alias("live"),
-            F.count("*").alias("row_count"),
-            F.count_if(late).alias("late_rows"),
+            would_alert(F.col("copies")).alias("as_delivered"),
+            would_alert().alias("without_repeats"),
+            F.sum("copies").alias("row_count"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
         )
     )
-    effect = F.when(F.col("in_hindsight"), "missed").otherwise("spurious")
-    return verdicts.where(F.col("in_hindsight") != F.col("live")).select(
-        "player_id", "window_start", effect.alias("effect"), "row_count", "late_rows"
+    effect = F.when(F.col("as_delivered"), "spurious").otherwise("missed")
+    return verdicts.where(F.col("as_delivered") != F.col("without_repeats")).select(
+        "player_id", "window_start", effect.alias("effect"), "row_count", "repeated_rows"
     )

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import event_window, flatten_window
 from stakewatch.functions.money import EUR_ONLY, Conversion, exceeds, ratio
 
+# How long, in event time, the live detector waits for late bets.
+DETECTOR_ALLOWANCE_SECS = 5
+
 COUNTRY_COUNT = "bets_made_from_countries_count"
 FIGURES = [COUNTRY_COUNT, "win", "bet", "online_time_secs", "win_bet_ratio"]
 
@@ -73,20 +76,21 @@ def window_figures(
     countries: Countries = Countries.EXACT,
     *,
     streaming: bool = False,
-    only: Column | None = None,
+    weight: Column | None = None,
 ) -> dict[str, Column]:
-    """The aggregates that rules can judge, over all of a group's bets or ``only`` some.
+    """The aggregates that rules can judge. A row counts ``weight`` times, or not at all if null.
 
     Unless USD is kept, wins count only in EUR while stakes of all currencies add up unconverted.
     """
 
     def counted(value: Column) -> Column:
-        return value if only is None else F.when(only, value)
+        return value if weight is None else value * weight
 
+    country = F.col("country") if weight is None else F.when(weight.isNotNull(), F.col("country"))
     win = F.sum(counted(conversion.dollars("win")))
     bet = F.sum(counted(conversion.dollars("bet") if conversion.keep_usd else F.col("bet")))
     return {
-        COUNTRY_COUNT: count_countries(counted(F.col("country")), countries, streaming),
+        COUNTRY_COUNT: count_countries(country, countries, streaming),
         "win": win,
         "bet": bet,
         "online_time_secs": F.sum(counted(F.col("online_time_secs"))),
@@ -113,6 +117,12 @@ def meets_any(rules: Sequence[Rule] = RULES) -> Column:
     return reduce(or_, [rule.is_met() for rule in rules])
 
 
+def would_alert(weight: Column | None = None) -> Column:
+    """Aggregate: whether a window's bets meet a standard rule when each counts ``weight`` times."""
+    figures = window_figures(countries=Countries.UP_TO_TWO, weight=weight)
+    return reduce(or_, [rule.is_met(figures[rule.figure]) for rule in RULES])
+
+
 def with_flags(windows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add one boolean column per rule."""
     return windows.withColumns({rule.flag: rule.is_met() for rule in rules})

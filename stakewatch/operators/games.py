@@ -1,10 +1,19 @@
 """The house's view of its games: money, exposure, payouts and catalogue limits, in dollars."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import HOUR_SECS, WINDOW_SECS, period_number, period_start, utc_day, utc_hour
-from stakewatch.functions.money import exceeds, in_dollars, is_demo, money_totals, profit, round_money, settled
+from stakewatch.functions.money import (
+    DEMO_SUFFIX,
+    exceeds,
+    in_dollars,
+    is_demo,
+    money_totals,
+    profit,
+    round_money,
+    settled,
+)
 from stakewatch.operators.relational import broadcast_if_small, having, keep_newest
 
 ROLLUP_GRAINS = {
@@ -73,7 +82,7 @@ def profit_rollup(bets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), *money_totals())
     )
 
-    def grouping_id(grouped):
+    def grouping_id(grouped: tuple[str, ...]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name not in grouped)
 
     grain_names = F.create_map(
@@ -167,6 +176,29 @@ def return_check(bets: DataFrame, games: DataFrame, tolerance: float = 0.05) ->
     )
 
 
+def name_variants(bets: DataFrame, games: DataFrame) -> DataFrame:
+    """Played names that differ from a listed game or its demo only in case, padding or Unicode form.
+
+    The report gives each such name rows of its own, which hides part of the game's money.
+    """
+
+    def loosely(name: str) -> Column:
+        return F.collate(F.trim(name), "UNICODE_CI").alias("loose_name")
+
+    proper = games.select(
+        F.explode(F.array("game_name", F.concat("game_name", F.lit(DEMO_SUFFIX)))).alias("proper_name")
+    )
+    played = (
+        in_dollars(having(bets, "game_name"))
+        .groupBy("game_name")
+        .agg(F.count("*").alias("row_count"), F.sum("bet").alias("total_bet"))
+    )
+    misspelt = played.join(proper, F.col("game_name") == F.col("proper_name"), "left_anti")
+    listed = proper.groupBy(loosely("proper_name")).agg(F.min("proper_name").alias("proper_name"))
+    matched = misspelt.select("*", loosely("game_name")).join(listed, "loose_name")
+    return matched.select("game_name", "proper_name", "row_count", "total_bet")
+
+
 def stake_limit_breaches(bets: DataFrame, games: DataFrame) -> DataFrame:
     """Positive stakes outside their game's limits. Needs no state, so ``bets`` may be a stream."""
     limits = broadcast_if_small(games.select("game_name", "min_stake", "max_stake"))

@@ -197,26 +197,38 @@ def with_account_state(rows: DataFrame, accounts: DataFrame, time: str) -> DataF
     return as_of(rows, accounts, key="player_id", event_time=time, change_time="changed_at", change_order="change_id")
 
 
+def _stakes_per_second(bets: DataFrame) -> DataFrame:
+    """However much a player bets, they bring at most one row per second into a join."""
+    seconds = in_dollars(attributed(bets)).groupBy("player_id", "event_time")
+    return seconds.agg(F.count("*").alias("rows"), F.sum("bet").alias("bet"))
+
+
+def _span_of_seconds() -> list[Column]:
+    return [
+        F.sum("rows").alias("row_count"),
+        F.min("event_time").alias("first_bet_time"),
+        F.max("event_time").alias("last_bet_time"),
+        F.sum("bet").alias("total_bet"),
+    ]
+
+
 def blocked_bets(bets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account change that blocked a player: the bets placed while it was in force."""
     is_blocked = F.col("status").isin(*BLOCKED_STATUSES)
-    seconds = (
-        in_dollars(attributed(bets))
-        .groupBy("player_id", "event_time")
-        .agg(F.count("*").alias("rows"), F.sum("bet").alias("bet"))
-    )
     ever_blocked = accounts.where(is_blocked).select("player_id").distinct()
-    suspect = materialize(lookup(seconds, ever_blocked, _PLAYER, "left_semi"))
+    seconds = materialize(lookup(_stakes_per_second(bets), ever_blocked, _PLAYER, "left_semi"))
+    blocked = with_account_state(seconds, accounts, "event_time").where(is_blocked)
+    return blocked.groupBy("change_id", "player_id", "status").agg(*_span_of_seconds())
+
+
+def unregistered_play(bets: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per player: the real-money bets placed before their account's first dated change, or without one."""
+    opened = accounts.groupBy("player_id").agg(F.min("changed_at").alias("opened_at"))
     return (
-        with_account_state(suspect, accounts, "event_time")
-        .where(is_blocked)
-        .groupBy("change_id", "player_id", "status")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.min("event_time").alias("first_bet_time"),
-            F.max("event_time").alias("last_bet_time"),
-            F.sum("bet").alias("total_bet"),
-        )
+        lookup(_stakes_per_second(bets.where(~is_demo())), opened, _PLAYER, "left")
+        .where(F.isnull("opened_at") | (F.col("event_time") < F.col("opened_at")))
+        .groupBy("player_id", "opened_at")
+        .agg(*_span_of_seconds())
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import WINDOW_SECS, event_window, flatten_window, utc_day
 from stakewatch.functions.money import EUR_AND_USD
 from stakewatch.operators import detector, sketches, tuning
+from stakewatch.operators.detector import Countries
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.json_lines import stream_json
 from stakewatch.sources.tables import read_stored, read_table, replace_table
@@ -19,14 +20,19 @@ from stakewatch.streaming.sinks import to_table
 DRILL_STOP = datetime(2025, 3, 15, 18, tzinfo=timezone.utc)
 
 
-def suspicious_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the landing folder through the live detector and return the alerts that it printed."""
+def suspicious_activity_job(spark: SparkSession, data_dir: str, countries: Countries = Countries.EXACT) -> DataFrame:
+    """Replay the landing folder through the live detector and return the alerts that it raised."""
     landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
     bets, work = stream_json(spark, landing.source), new_workspace(spark, "detector")
-    replay.play(detector_job(bets, work, f"{work}/alerts"), landing)
+    replay.play(detector_job(bets, work, f"{work}/alerts", countries=countries), landing)
     return read_stored(spark, f"{work}/alerts", stamped(alert_stream(bets)).schema)
 
 
+def suspicious_activity_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live detector with countries counted by a sketch, so that state per window has a fixed size."""
+    return suspicious_activity_job(spark, data_dir, Countries.ESTIMATED)
+
+
 def suspicious_activity_restart(spark: SparkSession, data_dir: str, stop_at: datetime = DRILL_STOP) -> DataFrame:
     """Stop the detector mid-stream and resume it, to show that no alert is lost or repeated."""
     work = new_workspace(spark, "detector-restart")

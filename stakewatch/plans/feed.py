@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.functions.money import EUR_AND_USD, EUR_ONLY
-from stakewatch.operators import delivery, ingest
+from stakewatch.operators import delivery, ingest, lateness
 from stakewatch.schemas import BET, BET_FIELDS
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import random_bets
@@ -92,11 +92,26 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.silences(read_table(spark, data_dir, "bets"))
 
 
+def feed_rushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rushes of ten times the usual traffic with their peak rate, to size the live jobs by."""
+    return delivery.rushes(read_table(spark, data_dir, "bets"))
+
+
+def repeated_bet_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that exist, or are missed, only because bets were written twice or sent again."""
+    return delivery.repeat_alert_changes(read_table(spark, data_dir, "bets"))
+
+
+def window_closing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long alerts really wait for the bet that closes their window."""
+    return lateness.closing_delay(read_table(spark, data_dir, "bets"))
+
+
 def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bets each waiting time, from none to a day, would lose."""
-    return delivery.allowance_loss(read_table(spark, data_dir, "bets"))
+    return lateness.allowance_loss(read_table(spark, data_dir, "bets"))
 
 
 def late_data_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that the live detector misses, or raises wrongly, because it drops late bets."""
-    return delivery.late_alert_changes(read_table(spark, data_dir, "bets"))
+    return lateness.late_alert_changes(read_table(spark, data_dir, "bets"))

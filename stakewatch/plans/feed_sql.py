@@ -102,6 +102,41 @@ FROM (
 )
 WHERE silence_secs > 60"""
 
+FEED_RUSHES = f"""
+WITH seconds AS (SELECT date_trunc('second', event_time) AS moment, count(*) AS n FROM {TIMED} GROUP BY moment),
+busy AS (
+    SELECT date_trunc('minute', moment) AS minute_start, sum(n) AS minute_rows, max(n) AS peak
+    FROM seconds GROUP BY minute_start
+    QUALIFY minute_rows > 10 * median(minute_rows) OVER (PARTITION BY minute_start::DATE)
+),
+marked AS (
+    SELECT *, minute_start - INTERVAL 1 MINUTE IS DISTINCT FROM lag(minute_start) OVER (ORDER BY minute_start) AS begins
+    FROM busy
+)
+SELECT min(minute_start) AS rush_start, max(minute_start) + INTERVAL 1 MINUTE AS rush_end,
+    sum(minute_rows)::BIGINT AS row_count, max(peak) AS peak_per_second
+FROM (SELECT *, sum(begins::INT) OVER (ORDER BY minute_start) AS rush FROM marked) GROUP BY rush"""
+
+REPEATED_BET_ALERT_CHANGES = f"""
+WITH once_each AS (SELECT DISTINCT {NINE_FIELDS}, window_start FROM {TIMED})
+SELECT raw.player_id, raw.window_start, CASE WHEN raw.is_alert THEN 'spurious' ELSE 'missed' END AS effect,
+    raw.row_count, raw.row_count - clean.row_count AS repeated_rows
+FROM {player_windows(TIMED)} raw
+JOIN {player_windows('once_each')} clean
+    ON raw.player_id IS NOT DISTINCT FROM clean.player_id AND raw.window_start = clean.window_start
+WHERE raw.is_alert <> clean.is_alert"""
+
+WINDOW_CLOSING_DELAY = f"""
+WITH windows AS (SELECT DISTINCT window_start, window_start + INTERVAL 5 SECOND AS window_end FROM {TIMED}),
+onwards AS (SELECT DISTINCT event_time, min(arrived_at) OVER (ORDER BY event_time DESC) AS first_arrival FROM {TIMED}),
+delays AS (
+    SELECT window_start, date_diff('microsecond', window_end, first_arrival) / 1e6 AS delay_secs
+    FROM windows ASOF LEFT JOIN onwards ON window_end + INTERVAL 5 SECOND <= event_time
+)
+SELECT date_trunc('hour', window_start) AS hour_start, count(*) AS window_count,
+    count(*) - count(delay_secs) AS open_windows, avg(delay_secs) AS mean_delay_secs, max(delay_secs) AS max_delay_secs
+FROM delays GROUP BY hour_start"""
+
 _OVERDUE = f"""(
     SELECT *, date_diff(
         'second',

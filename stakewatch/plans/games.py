@@ -34,6 +34,11 @@ def game_return_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.return_check(read_table(spark, data_dir, "bets"), read_table(spark, data_dir, "games"))
 
 
+def game_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt names of listed games, and the bets that the report splits off under them."""
+    return games.name_variants(read_table(spark, data_dir, "bets"), read_table(spark, data_dir, "games"))
+
+
 def stream_stake_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each incoming bet against its game's stake limits and append the breaches at once."""
     bets, archive = replay.table_in_place(spark, data_dir, "bets")

@@ -70,6 +70,13 @@ SELECT coalesce(p.game_name, g.game_name) AS game_name, family, target_return, c
     END AS status
 FROM played p FULL JOIN games g ON p.game_name = g.game_name"""
 
+GAME_NAME_VARIANTS = f"""
+WITH proper AS (SELECT unnest([game_name, game_name || '-demo']) AS name FROM games),
+played AS (SELECT game_name, count(*) AS row_count, sum(bet) AS total_bet FROM {converted('bets')} GROUP BY game_name)
+SELECT game_name, min(name) AS proper_name, row_count, total_bet
+FROM played JOIN proper ON lower(nfc_normalize(trim(game_name, ' '))) = lower(nfc_normalize(trim(name, ' ')))
+WHERE game_name NOT IN (SELECT name FROM proper) GROUP BY game_name, row_count, total_bet"""
+
 STREAM_STAKE_LIMIT_BREACHES = f"""
 SELECT file_id, event_id, event_time, player_id, game_name, bet AS stake,
     CASE WHEN round(bet, 6) > max_stake THEN max_stake ELSE min_stake END AS stake_limit,

@@ -38,6 +38,12 @@ def blocked_account_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.blocked_bets(read_table(spark, data_dir, "bets"), read_table(spark, data_dir, "player_accounts"))
 
 
+def unregistered_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who bet real money before their account was opened, or without any."""
+    accounts = read_table(spark, data_dir, "player_accounts")
+    return players.unregistered_play(read_table(spark, data_dir, "bets"), accounts)
+
+
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's activity, money and countries, as background for an investigation."""
     return players.player_summary(read_table(spark, data_dir, "bets"))

@@ -67,6 +67,14 @@ FROM {_IN_DOLLARS} b ASOF JOIN states s ON b.player_id = s.player_id AND event_t
 WHERE status IN ('suspended', 'self_excluded', 'closed')
 GROUP BY change_id, s.player_id, status"""
 
+UNREGISTERED_PLAY = f"""
+SELECT player_id, opened_at, count(*) AS row_count, min(event_time) AS first_bet_time,
+    max(event_time) AS last_bet_time, sum(bet) AS total_bet
+FROM {_IN_DOLLARS}
+LEFT JOIN (SELECT player_id, min(changed_at) AS opened_at FROM {ACCOUNTS} GROUP BY player_id) USING (player_id)
+WHERE (game_name IS NULL OR game_name NOT LIKE '%-demo') AND (opened_at IS NULL OR event_time < opened_at)
+GROUP BY player_id, opened_at"""
+
 PLAYER_SUMMARY = f"""
 WITH favourites AS (
     SELECT player_id, game_name AS favourite_game FROM {ATTRIBUTED} WHERE game_name IS NOT NULL

@@ -32,7 +32,7 @@ _REPORT_INPUT = ["event_time", "game_name", "bet", "win", "currency_code"]
 
 
 def game_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the landing folder through the report's three stages and return what it printed."""
+    """Replay the landing folder through the report's three stages and return the joined rows."""
     landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
     staged = StagedReport(new_workspace(spark, "report"))
     output = f"{staged.state_dir}/report"

@@ -16,7 +16,7 @@ def _both_folders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def stored_report_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report's last stage alone over stored lines, and return the rows that it printed."""
+    """Run the report's last stage alone over stored lines, and return the joined rows."""
     stats, totals = (replay.lines_in_time_order(lines, "prev_window.end") for lines in _both_folders(spark, data_dir))
     rows, work = join_staged(spark, stats.source, totals.source), new_workspace(spark, "report-join")
     replay.play([to_console(rows, f"{work}/checkpoint", f"{work}/report")], stats, totals)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stakewatch.functions.clock import emission_stamp, flatten_window, interval
 from stakewatch.functions.money import EUR_ONLY, Conversion
 from stakewatch.operators.detector import (
+    DETECTOR_ALLOWANCE_SECS,
     FIGURES,
     RULES,
     Countries,
@@ -22,9 +23,6 @@ from stakewatch.operators.detector import (
 )
 from stakewatch.streaming.sinks import to_console
 
-# How long, in event time, the detector waits for late bets.
-DETECTOR_ALLOWANCE_SECS = 5
-
 
 def waiting(bets: DataFrame, allowance_secs: int = DETECTOR_ALLOWANCE_SECS) -> DataFrame:
     """Keep windows open until the stream is ``allowance_secs`` past them."""

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stakewatch.functions.clock import WINDOW_SECS, event_window, utc_day
-from stakewatch.operators.detector import COUNTRY_RULE, RULE_FLAGS, Countries, count_countries
+from stakewatch.operators.detector import COUNTRY_RULE, DETECTOR_ALLOWANCE_SECS, RULE_FLAGS, Countries, count_countries
 from stakewatch.operators.players import attributed
 from stakewatch.operators.triage import alert_tallies
 from stakewatch.sources import folders
 from stakewatch.sources.tables import upsert
-from stakewatch.streaming.detector import DETECTOR_ALLOWANCE_SECS, waiting
+from stakewatch.streaming.detector import waiting
 from stakewatch.streaming.sinks import each_batch, to_table
 
 WATCHLIST_BUCKETS = 8

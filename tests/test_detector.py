@@ -60,6 +60,12 @@ def test_reasons(cases, countries):
     assert reasons_by_player(player_windows(cases, countries=countries)) == expected
 
 
+def test_only_the_sketch_can_take_two_countries_for_one(spark):
+    bets = frame(spark, [bet(country="ES"), bet(country="KR")])
+    flagged = {method for method in Countries if reasons_by_player(player_windows(bets, countries=method))}
+    assert flagged == {Countries.EXACT, Countries.UP_TO_TWO}
+
+
 def test_reasons_with_usd_kept(cases):
     expected = {name: reasons for name, (_, _, reasons) in CASES.items() if reasons}
     assert reasons_by_player(player_windows(cases, conversion=EUR_AND_USD)) == expected

@@ -9,6 +9,7 @@ import pytest
 from stakewatch.operators import sketches
 from stakewatch.plans import detection, games, players
 from stakewatch.plans.common_sql import ATTRIBUTED, TIMED, converted, player_windows
+from stakewatch.plans.detection_sql import SUSPICIOUS_ACTIVITY_JOB
 from stakewatch.streaming import activity, replay
 from tests.builders import DAY, bet, frame
 from tests.compare import run_sql
@@ -54,6 +55,14 @@ def test_country_estimate_ignores_repeats_and_order(spark):
     assert first == second == pytest.approx(3_000, rel=0.1)
 
 
+def test_the_detector_with_a_sketch_misses_almost_no_alert_and_invents_none(spark, sample_dir):
+    alerts = detection.suspicious_activity_estimated(spark, sample_dir)
+    found = set(map(tuple, alerts.selectExpr("player_id", "unix_seconds(window_start)").collect()))
+    truth = set(exact(sample_dir, f"SELECT player_id, epoch(window_start) FROM ({SUSPICIOUS_ACTIVITY_JOB})"))
+    assert found <= truth
+    assert len(found) >= 0.99 * len(truth)
+
+
 def test_active_players_per_day_and_week(spark, data_dir):
     truth = exact(
         data_dir,
