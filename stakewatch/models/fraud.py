@@ -52,6 +52,16 @@ def train(features: DataFrame, reviews: DataFrame, *, trees: int = 100, depth: i
     return Pipeline(stages=[assembler, forest]).fit(examples)
 
 
+def publish(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model and return the saved copy, which is the one to score with.
+
+    A model fresh from training carries a summary that holds the session, and that cannot always be
+    sent to executors.
+    """
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """The keys of ``features`` with ``held_out`` and a ``score`` from 0 to 1. Works on streams."""
     scored = model.transform(features)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.sources.folders import materialize
@@ -45,11 +45,11 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: s
     keys are joined by shuffle. Adaptive execution alone would be slow to see a group of copies,
     since it goes by compressed bytes.
     """
-    largest = Observation()
-    totals = materialize(totals.observe(largest, F.max(size).alias("size")))
-    if (largest.get["size"] or 0) <= HOT_KEY_ROWS:
+    totals = materialize(totals)
+    hot = totals.where(F.col(size) > HOT_KEY_ROWS)
+    if hot.isEmpty():
         return lookup(rows, totals, keys)
-    hot = F.broadcast(totals.where(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
+    hot = F.broadcast(hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
     others = lookup(rows, hot, keys, "left_anti")
     return lookup(others, totals, keys).union(lookup(rows, hot, keys))
 

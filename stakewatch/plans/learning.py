@@ -1,6 +1,5 @@
 """Jobs that learn from the archive."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.models import anomalies, features, forecast, fraud, segments
@@ -19,8 +18,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str, output: str | None = No
     """
     output, reviews = output or new_workspace(spark, "fraud-model"), read_table(spark, data_dir, "player_reviews")
     players = materialize(features.player_features(read_table(spark, data_dir, "bets")))
-    model = fraud.train(players, reviews)
-    model.save(f"{output}/model")
+    model = fraud.publish(fraud.train(players, reviews), f"{output}/model")
     scores = fraud.score(model, players)
     fraud.held_out_quality(scores, reviews).write.json(f"{output}/quality")
     return scores.join(latest_verdicts(reviews), "player_id", "left").select("player_id", "label", "held_out", "score")
@@ -28,12 +26,12 @@ def fraud_classifier(spark: SparkSession, data_dir: str, output: str | None = No
 
 def stream_alert_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on past alerts, save the model at ``output/model``, then score alerts as they stream."""
-    saved = f"{output or new_workspace(spark, 'alert-model')}/model"
+    output, reviews = output or new_workspace(spark, "alert-model"), read_table(spark, data_dir, "player_reviews")
     past_alerts = materialize(features.alert_features(attributed(read_table(spark, data_dir, "bets"))))
-    fraud.train(past_alerts, read_table(spark, data_dir, "player_reviews"), trees=40).save(saved)
+    model = fraud.publish(fraud.train(past_alerts, reviews, trees=40), f"{output}/model")
     bets, archive = replay.archive_in_time_order(spark, data_dir)
     live_alerts = features.alert_features(waiting(attributed(bets)))
-    return replay.into_table(fraud.score(PipelineModel.load(saved), live_alerts), archive)
+    return replay.into_table(fraud.score(model, live_alerts), archive)
 
 
 def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:

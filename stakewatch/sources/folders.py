@@ -18,6 +18,12 @@ def create(spark: SparkSession, path: str) -> str:
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder."""
     file_system, location = _locate(spark, source)
@@ -25,13 +31,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders under ``path``, sorted as text."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds, sorted; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders under ``path``, sorted as text."""
+    return [name.removeprefix(f"{column}=") for name in names_in(spark, path) if name.startswith(f"{column}=")]
 
 
 def is_local(spark: SparkSession) -> bool:

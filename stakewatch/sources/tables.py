@@ -2,13 +2,14 @@
 
 Stored tables are plain partitioned Parquet that any reader can open. They are only ever written
 with Spark's dynamic partition overwrite: new files are staged first and swapped in when all tasks
-have succeeded, so a lost executor leaves the table as it was, and nothing in the table's folder
-other than its own partitions is touched.
+have succeeded, so a lost executor leaves the table as it was. Only a table's own partitions are
+ever replaced: a folder that holds anything else under their names is refused.
 """
 
+import zlib
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,8 +42,19 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return stored.select(*declared.fieldNames())
 
 
+def _claim(rows: DataFrame, path: str, partition: str) -> None:
+    """Mark a new folder as the table of such rows, so that a mistaken path can destroy nothing."""
+    spark, columns = rows.sparkSession, ",".join(sorted(rows.columns))
+    mark = f"{path}/_stakewatch-{zlib.crc32(columns.encode()):08x}"
+    if not folders.exists(spark, mark):
+        if folders.partition_values(spark, path, partition):
+            raise FileExistsError(f"{path} holds another table")
+        folders.create(spark, mark)
+
+
 def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions that ``rows`` has values for; keep the others."""
+    _claim(rows, path, partition)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition).parquet(path)
 
@@ -53,16 +65,13 @@ def replace_table(rows: DataFrame, path: str, partition: str) -> DataFrame:
     ``partition`` names a non-null column with few, plain values, such as a date.
     """
     spark = rows.sparkSession
-    stale = set(folders.partition_values(spark, path, partition))
-    if not stale:
-        overwrite_partitions(rows, path, partition)
-    else:
-        written = Observation()
-        values = F.collect_set(F.col(partition).cast("string")).alias("values")
-        overwrite_partitions(rows.observe(written, values), path, partition)
-        nothing = rows.drop(partition).limit(0)
-        for value in stale.difference(written.get["values"]):
-            nothing.write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+    partitions = [f"{path}/{partition}={value}" for value in folders.partition_values(spark, path, partition)]
+    before = {folder: folders.names_in(spark, folder) for folder in partitions}
+    overwrite_partitions(rows, path, partition)
+    # Every write names its files anew, so a partition that looks the same has no rows any more.
+    for folder, files in before.items():
+        if files and folders.names_in(spark, folder) == files:
+            rows.drop(partition).limit(0).write.mode("overwrite").parquet(folder)
     return read_stored(spark, path, rows.schema)
 
 

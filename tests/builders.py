@@ -25,7 +25,13 @@ SCHEMAS = {
     "bet_lines": {"file_name": _TEXT, "line_no": _INT, "arrived_at": _TIME, "line": _TEXT},
     "game_stat_lines": _LINE,
     "window_total_lines": _LINE,
-    "player_accounts": {"change_id": _INT, "player_id": _TEXT, "changed_at": _TIME, "home_country": _TEXT, "status": _TEXT},
+    "player_accounts": {
+        "change_id": _INT,
+        "player_id": _TEXT,
+        "changed_at": _TIME,
+        "home_country": _TEXT,
+        "status": _TEXT,
+    },
     "player_reviews": {"review_id": _INT, "player_id": _TEXT, "reviewed_at": _TIME, "verdict": _TEXT},
     "games": {"game_name": _TEXT, "family": _TEXT, "min_stake": _REAL, "max_stake": _REAL, "target_return": _REAL},
     "fx_rates": {"rate_id": _INT, "currency_code": _TEXT, "valid_from": _TIME, "divisor": _REAL},
@@ -122,7 +128,8 @@ def _odd_bets(dice: random.Random) -> list[dict]:
     rows += [bet(2 * HOUR + 1_800 * step, player_id="marathon", file_id=501) for step in range(12)]
     rows += [bet(-DAY + 500, player_id="53", game_name="keno-demo"), bet(900, player_id="53", game_name="keno")]
     rows += [bet(602, player_id="20", bet=0.5)] * 60 + dice.sample(rows, 80)
-    rows += [row | {"file_id": row["file_id"] + 1_000, "arrived_at": at(DAY + 5_000)} for row in rows if row["file_id"] < 6]
+    resent = [row for row in rows if row["file_id"] < 6]
+    rows += [row | {"file_id": row["file_id"] + 1_000, "arrived_at": at(DAY + 5_000)} for row in resent]
     return rows + [bet(None) | dict.fromkeys(BET_FIELDS)]
 
 
@@ -150,8 +157,8 @@ def _odd_staging(dice: random.Random, with_games: bool) -> list[dict]:
         fields = {"event_time": f"{start + timedelta(seconds=dice.choice([-1, 20, 20, 90])):%Y-%m-%d %H:%M:%S}"}
         if with_games:
             amount = float(dice.randint(1, 3))
-            fields |= {"game_name": dice.choice(["poker", "faro"]), "profit": amount, "bet_count": 2, "total_bet": amount}
-            fields |= {"max_bet": amount, "min_bet": -amount, "win_count": 0}
+            fields |= {"game_name": dice.choice(["poker", "faro"]), "profit": amount, "bet_count": 2}
+            fields |= {"total_bet": amount, "max_bet": amount, "min_bet": -amount, "win_count": 0}
         else:
             fields["profit_total"] = float(dice.randint(2, 5))
         fields = {name: value for name, value in fields.items() if dice.random() > 0.1}
@@ -169,30 +176,27 @@ def odd_tables() -> dict[str, list[dict]]:
     dice = random.Random(11)
     bets = _odd_bets(dice)
     landed = dice.sample(bets, 300) + _odd_bets(dice)[:900]
-    change_times = [None, at(-9 * DAY), at(0), at(0), at(600), at(HOUR + 3), at(DAY)]
-    statuses = ["active", "active", "suspended", "self_excluded", "closed", None]
+    lines = [
+        (f"{row['file_id']}.txt", number, row["arrived_at"], _damaged(dice, feed_line(row)))
+        for number, row in enumerate(landed)
+    ]
+    stat_lines, total_lines = _odd_staging(dice, with_games=True), _odd_staging(dice, with_games=False)
+    account_choices = (
+        _PLAYERS[:-2],
+        [None, at(-9 * DAY), at(0), at(0), at(600), at(HOUR + 3), at(DAY)],
+        ["FR", "US", None],
+        ["active", "active", "suspended", "self_excluded", "closed", None],
+    )
+    accounts = [(number, *map(dice.choice, account_choices)) for number in dice.sample(range(100), 40)]
+    review_choices = ([*_PLAYERS, "robot", "absent"], [at(3 * DAY), at(4 * DAY)], ["fraud", "clear", None])
+    reviews = [(number, *map(dice.choice, review_choices)) for number in range(30)]
     return {
         "bets": bets,
-        "bet_lines": _records(
-            "bet_lines",
-            *[(f"{row['file_id']}.txt", n, row["arrived_at"], _damaged(dice, feed_line(row))) for n, row in enumerate(landed)],
-        ),
-        "game_stat_lines": _odd_staging(dice, with_games=True),
-        "window_total_lines": _odd_staging(dice, with_games=False),
-        "player_accounts": _records(
-            "player_accounts",
-            *[
-                (n, dice.choice(_PLAYERS[:-2]), dice.choice(change_times), dice.choice(["FR", "US", None]), dice.choice(statuses))
-                for n in dice.sample(range(100), 40)
-            ],
-        ),
-        "player_reviews": _records(
-            "player_reviews",
-            *[
-                (n, dice.choice([*_PLAYERS, "robot", "absent"]), at(dice.choice([3, 4]) * DAY), dice.choice(["fraud", "clear", None]))
-                for n in range(30)
-            ],
-        ),
+        "bet_lines": _records("bet_lines", *lines),
+        "game_stat_lines": stat_lines,
+        "window_total_lines": total_lines,
+        "player_accounts": _records("player_accounts", *accounts),
+        "player_reviews": _records("player_reviews", *reviews),
         "games": _records(
             "games",
             ("poker", "cards", 1.0, 50.0, 0.95),

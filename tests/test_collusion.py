@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ def pairs_by_brute_force(rows):
 @pytest.mark.parametrize("small_crowd", [0, 8, 1_000])
 def test_pairs_are_exact_whichever_search_finds_them(spark, small_crowd):
     dice = random.Random(5)
+    stakes = [1.0] * 6 + [2.0, 3.0]
     rows = [
-        bet(HOUR * dice.randrange(7) + dice.choice([0, 0, 1]), player_id=f"p{player}", bet=dice.choice([1.0] * 6 + [2.0, 3.0]))
+        bet(HOUR * dice.randrange(7) + dice.choice([0, 0, 1]), player_id=f"p{player}", bet=dice.choice(stakes))
         for player in range(90)
         for _ in range(dice.choice([3, 4, 5, 8]) if player > 1 else 150)
     ]
@@ -63,7 +65,7 @@ def test_diffusion_takes_exactly_the_given_steps(spark):
         neighbours[b].append(a)
     values = base = {node: float(node == "a") for node in neighbours}
     for _ in range(7):
-        values = {node: 0.2 * base[node] + 0.8 * sum(values[n] for n in near) / len(near) for node, near in neighbours.items()}
+        values = {node: 0.2 * base[node] + 0.8 * fmean(map(values.get, near)) for node, near in neighbours.items()}
     seeds = spark.createDataFrame([("a",), ("unlinked",)], "node string")
     found = graph.diffuse(spark.createDataFrame(links, "a string, b string"), seeds, steps=7, damping=0.8)
     assert {row.node: row.value for row in found.collect()} == pytest.approx(values)

@@ -33,7 +33,7 @@ CASES = {
     "zero stake": ([{"bet": 0.0, "win": 5.0}], [], []),
     "stakes that cancel": ([{"bet": 0.1, "win": 5.0}, {"bet": 0.2}, {"bet": -0.3}], [], []),
     "time at the limit": ([{"online_time_secs": 9_000, **USD}] * 2, [], []),
-    "time above the limit": ([{"online_time_secs": 9_000, **USD}, {"online_time_secs": 9_001, **USD}], [ONLINE], [ONLINE]),
+    "time above the limit": ([{"online_time_secs": secs, **USD} for secs in (9_000, 9_001)], [ONLINE], [ONLINE]),
     "two countries": ([USD, {**USD, "country": "UK"}], [COUNTRY], [COUNTRY]),
     "two spellings": ([{}, {"country": "fr"}], [COUNTRY], [COUNTRY]),
     "missing country": ([{}, {"country": None}], [], []),
@@ -73,7 +73,8 @@ def test_reasons_with_usd_kept(cases):
 
 def test_callers_can_bring_their_own_rules(cases):
     busy = Rule("busy", "three_bets", "row_count", 2)
-    assert set(reasons_by_player(player_windows(cases), [busy])) == {"ratio at the limit but for noise", "stakes that cancel"}
+    expected = {name: ["three_bets"] for name, (bets, _, _) in CASES.items() if len(bets) == 3}
+    assert reasons_by_player(player_windows(cases), [busy]) == expected != {}
 
 
 def test_a_higher_country_limit_counts_in_full(spark):
@@ -105,7 +106,7 @@ def test_conversion_relabels_what_it_converts(spark):
     bets = frame(spark, [bet(bet=3.0, currency_code=code) for code in ("EUR", "USD", " EUR", None)])
 
     def converted(keep_usd):
-        return [tuple(row) for row in in_dollars(bets, Conversion(keep_usd, 1.5)).select("bet", "currency_code").collect()]
+        return in_dollars(bets, Conversion(keep_usd, 1.5)).select("bet", "currency_code").collect()
 
     assert converted(keep_usd=False) == [(2.0, "USD")] + [(None, None)] * 3
     assert converted(keep_usd=True) == [(2.0, "USD"), (3.0, "USD")] + [(None, None)] * 2

@@ -100,7 +100,8 @@ def test_ids_that_are_not_plain_numbers_are_left_out_of_an_export(spark, tmp_pat
 
 
 def test_drift_reports_types_as_written_and_counts_empty_objects(spark):
-    lines = ['{"bet": "1", "x": [1], "y": {"bet": 1}}', '{"bet": 1.5, "x": null, "y": false}', "{}", '{"bet": 2}', '{"bet": 1', "3"]
-    found = {(row.field_name, row.json_type): row.line_share for row in delivery.schema_drift(captured(spark, lines)).collect()}
+    objects = ['{"bet": "1", "x": [1], "y": {"bet": 1}}', '{"bet": 1.5, "x": null, "y": false}', "{}", '{"bet": 2}']
+    drift = delivery.schema_drift(captured(spark, [*objects, '{"bet": 1', "3"]))
+    found = {(row.field_name, row.json_type): row.line_share for row in drift.collect()}
     once = [("bet", "string"), ("x", "array"), ("y", "object"), ("x", "null"), ("y", "boolean")]
     assert found == {("bet", "number"): 0.5, **dict.fromkeys(once, 0.25)}

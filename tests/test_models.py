@@ -74,8 +74,10 @@ def test_alert_scores_cover_every_closed_alert_and_rank_frauds_first(spark, larg
 def test_segments_are_compact_and_settled(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = learning.player_segments(spark, data_dir)
-    profiles = f"""SELECT player_id, ln(count(*)) AS log_rows, ln(avg(bet)) AS log_stake, avg((win > bet)::INT) AS hit_rate,
-        ln(1 + count(DISTINCT country)) AS log_countries FROM {converted('bets')}
+    profiles = f"""
+        SELECT player_id, ln(count(*)) AS log_rows, ln(avg(bet)) AS log_stake, avg((win > bet)::INT) AS hit_rate,
+            ln(1 + count(DISTINCT country)) AS log_countries
+        FROM {converted('bets')}
         WHERE player_id IS NOT NULL AND bet > 0 AND win IS NOT NULL GROUP BY player_id HAVING count(*) >= 5"""
     assert_same_rows(result.drop("segment"), run_sql(data_dir, profiles))
 
@@ -96,7 +98,8 @@ def test_segments_are_compact_and_settled(spark, request, tables):
 
 def test_fewer_kinds_of_players_than_segments(spark):
     rows = [bet(player_id=player, bet=stake) for player, stake in (("a", 1.0), ("b", 1.0), ("c", 50.0))] * 5
-    found = dict(segments.segment_players(segments.player_profiles(frame(spark, rows))).select("player_id", "segment").collect())
+    segmented = segments.segment_players(segments.player_profiles(frame(spark, rows)))
+    found = dict(segmented.select("player_id", "segment").collect())
     assert found["a"] == found["b"] != found["c"]
 
 
@@ -120,7 +123,7 @@ def test_forecast_is_no_worse_than_the_hourly_mean(spark, request, tables):
 
 def test_forecast_does_not_look_at_its_own_day(spark, odd_dir):
     games = read_table(spark, odd_dir, "games")
-    history = [bet(day * DAY + hour * HOUR, game_name=game) for day, hour, game in [(0, 1, "poker"), (1, 2, "faro"), (2, 1, "faro")]]
+    history = [bet(HOUR), bet(DAY + 2 * HOUR, game_name="faro"), bet(2 * DAY + HOUR, game_name="faro")]
 
     def forecasts(last_day):
         result = forecast.forecast_last_day(frame(spark, history + last_day), games)
@@ -139,7 +142,8 @@ def test_planted_oddities_rank_first_unless_a_rule_caught_them(spark):
         bet(7_200, player_id="5", bet=5.0, win=9_000.0),
         bet(7_300, player_id="6", bet=None, win=None, online_time_secs=None),
     ]
-    ranked = anomalies.rank_unusual(anomalies.window_features(frame(spark, usual + planted)), per_day=5).orderBy("place").collect()
+    windows = anomalies.window_features(frame(spark, usual + planted))
+    ranked = anomalies.rank_unusual(windows, per_day=5).orderBy("place").collect()
     assert [row.place for row in ranked] == [1, 2, 3, 4, 5]
     assert {row.player_id for row in ranked[:3]} == {"3", "4", "6"}
     assert at(7_200).timestamp() not in {row.window_start.timestamp() for row in ranked}

@@ -28,7 +28,7 @@ def rows(spark, points):
 
 
 def values_of(points, key, low, high):
-    return [value for other, position, value in points if other == key and low <= position <= high and value is not None]
+    return [value for other, at, value in points if other == key and low <= at <= high and value is not None]
 
 
 @pytest.mark.parametrize("block_size", [10, 37, 10_000])
@@ -58,11 +58,12 @@ def test_preceding_sums_and_maxima(rows, points, block_size):
 @pytest.mark.parametrize("block_secs", [3, 50])
 def test_as_of(spark, rows, points, block_secs):
     dice = random.Random(4)
-    times = [None, *range(-100, 300, 25)]
-    changes = [(dice.choice(["hot", "sparse", "idle"]), dice.choice(times), n, dice.choice(["a", "b", None])) for n in range(60)]
+    keys, times, states = ["hot", "sparse", "idle"], [None, *range(-100, 300, 25)], ["a", "b", None]
+    changes = [(dice.choice(keys), dice.choice(times), number, dice.choice(states)) for number in range(60)]
+    log = spark.createDataFrame(changes, "key string, at long, id long, state string")
     result = ordered.as_of(
         rows.withColumn("time", F.timestamp_seconds("position")),
-        spark.createDataFrame(changes, "key string, at long, id long, state string").withColumn("at", F.timestamp_seconds("at")),
+        log.withColumn("at", F.timestamp_seconds("at")),
         key="key",
         event_time="time",
         change_time="at",
@@ -71,7 +72,7 @@ def test_as_of(spark, rows, points, block_secs):
     )
 
     def in_force(key, position):
-        known = [change[1:] for change in changes if change[0] == key and change[1] is not None and change[1] <= position]
+        known = [(at, *rest) for other, at, *rest in changes if other == key and at is not None and at <= position]
         return max(known, default=(None, None, None))[1:]
 
     assert result.count() == len(points)

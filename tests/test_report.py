@@ -23,7 +23,7 @@ def test_each_amount_is_divided_before_it_is_summed(spark):
 def test_a_game_without_eur_bets_keeps_an_empty_row(spark):
     bets = frame(spark, [bet(bet=11.0, win=22.0), bet(game_name="faro", currency_code="USD", win=4.0)])
     faro = by_game(report.game_report(bets))["faro"]
-    assert [faro[name] for name in MEASURE_FIELDS] == [0 if name.endswith("_count") else None for name in MEASURE_FIELDS]
+    assert {name: faro[name] for name in MEASURE_FIELDS if faro[name] is not None} == {"bet_count": 0, "win_count": 0}
     assert faro.profit_total == pytest.approx(10)
     assert by_game(report.game_report(bets, EUR_AND_USD))["faro"].profit_total == pytest.approx(4)
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from stakewatch.operators.relational import broadcast_if_small, lookup
+from stakewatch.operators.relational import broadcast_if_small, join_totals, lookup
 from stakewatch.plans import catalogue
 from stakewatch.sources.json_lines import parse_lines
 from stakewatch.sources.tables import read_table
@@ -47,6 +47,16 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, capsys):
         assert joined.count() == 60_000
 
 
+def test_the_rows_of_a_hot_key_stay_in_the_tasks_that_read_them(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 1_000)
+    rows = spark.range(90_000, numPartitions=8).select(key.alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_totals(rows, rows.groupBy("key").count(), ["key"], "count")
+        placed = joined.groupBy("count", F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()
+    assert sum(row.rows for row in placed) == 90_000
+    assert [row.rows for row in placed if row["count"] == 30_000] == [3_750] * 8
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(100, True), (99, False)])
 def test_a_catalogue_is_broadcast_only_up_to_its_bound(spark, capsys, max_rows, is_broadcast):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

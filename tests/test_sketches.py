@@ -33,10 +33,8 @@ def assert_near_rank(estimate, ordered, fraction, slack):
 def test_country_estimates_are_close_and_never_hide_a_second_country(spark, data_dir):
     estimated = detection.approx_player_countries(spark, data_dir)
     estimated = estimated.selectExpr("player_id", "unix_seconds(window_start)", *estimated.columns[2:]).collect()
-    truth = exact(
-        data_dir,
-        f"SELECT player_id, epoch(window_start), row_count, bets_made_from_countries_count FROM {player_windows(TIMED)}",
-    )
+    columns = "player_id, epoch(window_start), row_count, bets_made_from_countries_count"
+    truth = exact(data_dir, f"SELECT {columns} FROM {player_windows(TIMED)}")
     truth = {(player, start): rest for player, start, *rest in truth}
     assert len(estimated) == len(truth)
     close = []
@@ -66,7 +64,9 @@ def test_the_detector_with_a_sketch_misses_almost_no_alert_and_invents_none(spar
 def test_active_players_per_day_and_week(spark, data_dir):
     truth = exact(
         data_dir,
-        f"""WITH days AS (SELECT game_name, event_time::DATE AS bet_day, player_id, count(*) AS n FROM {ATTRIBUTED} GROUP BY ALL)
+        f"""WITH days AS (
+            SELECT game_name, event_time::DATE AS bet_day, player_id, count(*) AS n FROM {ATTRIBUTED} GROUP BY ALL
+        )
         SELECT d.game_name, d.bet_day, sum(n) FILTER (p.bet_day = d.bet_day)::BIGINT,
             count(*) FILTER (p.bet_day = d.bet_day), count(DISTINCT player_id)
         FROM (SELECT DISTINCT game_name, bet_day FROM days) d

@@ -112,7 +112,8 @@ def test_the_detector_resumes_open_windows_and_reads_no_file_twice(bench):
 
 def test_the_staged_report_resumes_ignores_strays_and_forgets_closed_windows(bench):
     staged = StagedReport(bench.state)
-    bench.run(staged.job(bench.bets, bench.output), [bet(0, bet=1.1), bet(0, bet=2.2, game_name="faro"), bet(100, bet=1.1)])
+    first_file = [bet(0, bet=1.1), bet(0, bet=2.2, game_name="faro"), bet(100, bet=1.1)]
+    bench.run(staged.job(bench.bets, bench.output), first_file)
 
     committed = [part for part in (bench.root / "state" / "game_stats").glob("part-*") if part.stat().st_size]
     line = json.loads(committed[0].read_text().splitlines()[0])
@@ -135,9 +136,10 @@ def test_the_staged_report_resumes_ignores_strays_and_forgets_closed_windows(ben
 
 
 def test_a_report_batch_that_runs_twice_is_stored_once(bench):
-    bench.run(direct_report_job(bench.bets, bench.output, bench.checkpoint), [bet(0), bet(0, game_name="faro"), bet(60)])
+    job = direct_report_job(bench.bets, bench.output, bench.checkpoint)
+    bench.run(job, [bet(0), bet(0, game_name="faro"), bet(60)])
     bench.forget_last_commit(batch=1)
-    log = bench.run(direct_report_job(bench.bets, bench.output, bench.checkpoint))
+    log = bench.run(job)
     assert [record.batch_id for record in log] == [1]
     assert bench.rows("window_start", "game_name") == [(0, "faro"), (0, "poker")]
 
@@ -178,7 +180,8 @@ def test_the_watchlist_counts_a_repeated_batch_once(bench):
 
 def test_the_cooldown_is_remembered_across_a_restart(bench):
     for times in ([0, 100, 200], [295, 300, 595, 900, 2_000]):
-        bench.run(followup.cooldown_job(flag_stream(bench.bets), bench.state, bench.output), [win(secs) for secs in times])
+        job = followup.cooldown_job(flag_stream(bench.bets), bench.state, bench.output)
+        bench.run(job, [win(secs) for secs in times])
     assert bench.rows("window_start", "held_back") == [(0, 0), (300, 3), (900, 1)]
 
 

@@ -30,6 +30,17 @@ def test_replacing_a_table_empties_stale_partitions_and_spares_other_files(spark
     assert (tmp_path / "_notes.txt").exists()
 
 
+def test_a_table_that_something_else_wrote_is_never_overwritten(spark, tmp_path):
+    rows, foreign, own = spark.createDataFrame([("a", 1, 1)], SCHEMA), str(tmp_path / "foreign"), str(tmp_path / "own")
+    rows.write.partitionBy("day").parquet(foreign)
+    replace_table(rows, own, "day")
+    with pytest.raises(FileExistsError):
+        upsert(rows.withColumn("version", F.lit(2)), foreign, "day", newest)
+    with pytest.raises(FileExistsError):
+        replace_table(rows.drop("version"), own, "day")
+    assert content(spark.read.parquet(foreign)) == content(spark.read.parquet(own)) == [("a", 1, 1)]
+
+
 def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], SCHEMA)
     replace_table(rows, str(tmp_path), "day")
