@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.operators.relational import lookup
-from stakewatch.operators.tuning import CLEAR, FRAUD, latest_verdicts
+from stakewatch.operators.verdicts import CLEAR, FRAUD, latest_verdicts
 from stakewatch.sources.folders import materialize
 
 log = logging.getLogger(__name__)

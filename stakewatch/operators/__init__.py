@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. They know nothing about where their input lives."""
+"""Transformations of DataFrames, and the merges that keep stored tables current."""

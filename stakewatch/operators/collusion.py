@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import HOUR_SECS, period_number
 from stakewatch.operators.graph import both_ways, connected_components, diffuse
 from stakewatch.operators.relational import having, join_totals, lookup
-from stakewatch.operators.tuning import FRAUD, latest_verdicts
+from stakewatch.operators.verdicts import FRAUD, latest_verdicts
 from stakewatch.sources.folders import materialize
 
 LINK_HOURS = 3
@@ -62,8 +62,27 @@ def _meetings(visitors: DataFrame, hosts: DataFrame, place: list[str]) -> DataFr
     )
 
 
+def _double_moves(crowded: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each crowded move of a player with each of their smaller probes in another hour.
+
+    In a tight ring the same players share many second moves, and would be paired for each of them.
+    Where that outweighs pairing the crowd once, ``second_move`` is blanked, which does just that.
+    """
+    size = F.struct("crowd", "hour")
+    smaller = probes.select("player_id", F.col("move").alias("second_move"), size.alias("second_size"))
+    doubles = materialize(
+        lookup(crowded, smaller, ["player_id"])
+        .where((F.col("second_size") < size) & (F.col("second_size.hour") != F.col("hour")))
+        .drop("second_size")
+    )
+    work = doubles.groupBy("move", "crowd", "second_move").count().groupBy("move", "crowd")
+    tight = work.agg((F.sum(F.pow("count", 2)) > F.pow("crowd", 2)).alias("is_tight")).drop("crowd")
+    second_move = F.when(~F.col("is_tight"), F.col("second_move"))
+    return lookup(doubles, tight, ["move"]).withColumn("second_move", second_move).distinct()
+
+
 def _candidates(probes: DataFrame, small_crowd: int) -> DataFrame:
-    """Pairs that share probes in two hours, as ``quiet`` and ``busy`` by their number of moves.
+    """Every pair that shares probes in two hours, as ``quiet`` and ``busy`` by their number of moves.
 
     A player either meets the crowd of a move or combines the move with their other moves, whichever
     is less work. If the busier of two players met both crowds, the first search finds the pair.
@@ -75,15 +94,13 @@ def _candidates(probes: DataFrame, small_crowd: int) -> DataFrame:
         .groupBy("quiet", "busy")
         .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
         .where(F.col("first_hour") < F.col("last_hour"))
+        .select("quiet", "busy")
     )
-
-    size = F.struct("crowd", "hour")
-    second_moves = probes.select("player_id", F.col("move").alias("second_move"), size.alias("second_size"))
-    double_moves = lookup(probes.where(~meets_crowd), second_moves, ["player_id"]).where(
-        (F.col("second_size") < size) & (F.col("second_size.hour") != F.col("hour"))
-    )
-    made_both = _meetings(double_moves, double_moves, ["move", "second_move"])
-    return met_twice.select("quiet", "busy").union(made_both.select("quiet", "busy")).distinct()
+    crowded = probes.where(~meets_crowd)
+    if crowded.isEmpty():
+        return met_twice
+    doubles = _double_moves(crowded, probes)
+    return met_twice.union(_meetings(doubles, doubles, ["move", "second_move"]).drop("hour")).distinct()
 
 
 def mirror_pairs(bets: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFrame:

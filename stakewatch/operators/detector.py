@@ -56,7 +56,8 @@ class Countries(Enum):
     EXACT = "exact"
     # HyperLogLog++ at 5% error, in fixed memory per group.
     ESTIMATED = "estimated"
-    # 2 stands for two or more. It is all that the standard rule asks, and saves a shuffle.
+    # 2 stands for two or more, told by 64-bit hashes. That is all the standard rule asks, and it
+    # saves a shuffle.
     UP_TO_TWO = "up_to_two"
 
 

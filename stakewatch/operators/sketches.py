@@ -5,46 +5,40 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import event_window, utc_day
+from stakewatch.functions.clock import WINDOW_SECS, period_start, utc_day
 from stakewatch.functions.money import in_dollars
-from stakewatch.operators.detector import (
-    COUNTRY_COUNT,
-    ONLINE_RULE,
-    RATIO_RULE,
-    Countries,
-    count_countries,
-    player_windows,
-)
+from stakewatch.operators.detector import COUNTRY_COUNT, COUNTRY_RULE, ONLINE_RULE, RATIO_RULE, player_windows
 from stakewatch.operators.players import attributed
+from stakewatch.operators.relational import having
 
-# 2**14 registers: 0.8% standard error in at most 16 KB.
+# Neither sketch outgrows 16 KB. 2**10 hashes give a standard error of 3.1%, 2**14 registers 0.8%.
+_COUNTRY_SKETCH_BITS = 10
 _PLAYER_SKETCH_BITS = 14
 
 
+def _hashed(name: str) -> Column:
+    """Sketches ignore empty text, which here is a value like any other."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
+
+
 def estimated_countries(bets: DataFrame) -> DataFrame:
     """Per player and window, the estimated number of countries.
 
-    A sketch can take two countries for one, which is the very case the rule is about. So the
-    estimate is never allowed below the exact "none, one or several".
+    A theta sketch keeps the least hashes, so it is exact for the small counts that decide the rule.
+    HyperLogLog can take two countries for one.
     """
-    country = F.col("country")
-    estimate = F.greatest(count_countries(country, Countries.ESTIMATED), count_countries(country, Countries.UP_TO_TWO))
-    windows = bets.groupBy("player_id", event_window()).agg(
-        F.count("*").alias("row_count"), estimate.alias(COUNTRY_COUNT)
-    )
-    return windows.select(
-        "player_id",
-        F.col("window.start").alias("window_start"),
-        "row_count",
-        COUNTRY_COUNT,
-        (F.col(COUNTRY_COUNT) > 1).alias("multiple_countries"),
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(_hashed("country"), _COUNTRY_SKETCH_BITS))
+    return (
+        having(bets, "event_time")
+        .groupBy("player_id", period_start("event_time", WINDOW_SECS).alias("window_start"))
+        .agg(F.count("*").alias("row_count"), estimate.alias(COUNTRY_COUNT))
+        .withColumn("multiple_countries", COUNTRY_RULE.is_met())
     )
 
 
 def daily_player_sketches(bets: DataFrame) -> DataFrame:
     """One mergeable HyperLogLog sketch of ``players`` per game and day."""
-    # The sketch ignores empty text, but an empty id is a player like any other.
-    sketch = F.hll_sketch_agg(F.xxhash64("player_id"), _PLAYER_SKETCH_BITS)
+    sketch = F.hll_sketch_agg(_hashed("player_id"), _PLAYER_SKETCH_BITS)
     return (
         attributed(bets)
         .groupBy("game_name", utc_day("event_time").alias("bet_day"))

@@ -19,15 +19,8 @@ from stakewatch.operators.detector import (
     player_windows,
     window_figures,
 )
-from stakewatch.operators.relational import having, keep_newest
-
-FRAUD, CLEAR = "fraud", "clear"
-
-
-def latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """Each player's ``label``: the verdict of their latest closed review."""
-    latest = keep_newest(having(reviews, "verdict"), ["player_id"], ["reviewed_at", "review_id"])
-    return latest.select("player_id", F.col("verdict").alias("label"))
+from stakewatch.operators.relational import having
+from stakewatch.operators.verdicts import CLEAR, FRAUD, latest_verdicts
 
 
 def threshold_backtest(

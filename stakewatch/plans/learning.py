@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.models import anomalies, features, forecast, fraud, segments
 from stakewatch.operators.players import attributed
-from stakewatch.operators.tuning import latest_verdicts
+from stakewatch.operators.verdicts import latest_verdicts
 from stakewatch.sources.folders import materialize, new_workspace
 from stakewatch.sources.tables import read_table
 from stakewatch.streaming import replay

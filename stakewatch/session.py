@@ -8,6 +8,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Several streams side by side need more than the 100 compiled classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

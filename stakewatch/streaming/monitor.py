@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stakewatch.streaming.run import running
+from stakewatch.streaming.sinks import stage_name
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def _record(stage: str, progress) -> BatchRecord:
 
 
 class Monitor:
-    """Follows running queries. A stage is known by the last part of its checkpoint folder."""
+    """Follows running queries, and remembers which of their batches it has logged."""
 
     def __init__(self, queries: Sequence[StreamingQuery]):
         self._queries = queries
@@ -79,7 +80,7 @@ class Monitor:
             # An idle query also reports progress, under the number of the batch still to come.
             if "addBatch" in progress.durationMs and progress.batchId > self._last_logged[query.id]:
                 self._last_logged[query.id] = progress.batchId
-                yield _record(query.name.rsplit("/", 1)[-1], progress)
+                yield _record(stage_name(query.name), progress)
 
 
 def run_until_stopped(spark: SparkSession, *stages: DataStreamWriter, poll_secs: float = 2.0) -> None:

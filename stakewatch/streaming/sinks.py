@@ -1,5 +1,6 @@
 """Where streams end. Every sink resumes from its checkpoint and repeats no row after a failure."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,14 @@ from stakewatch.sources.tables import overwrite_partitions, read_stored
 
 CONSOLE_ROWS = 10
 
+# Stages print from threads of their own.
+_CONSOLE = threading.Lock()
+
+
+def stage_name(checkpoint: str) -> str:
+    """A query is named after its checkpoint folder, and shown by the last part of that."""
+    return checkpoint.rstrip("/").rsplit("/", 1)[-1]
+
 
 def _writer(rows: DataFrame, checkpoint: str, mode: str = "append") -> DataStreamWriter:
     return rows.writeStream.queryName(checkpoint).outputMode(mode).option("checkpointLocation", checkpoint)
@@ -46,11 +55,16 @@ def to_console(
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         if output:
             store_batch(batch, batch_id, output)
-            batch = read_stored(batch.sparkSession, f"{output}/batch_id={batch_id}", batch.schema)
-        print(f"Batch: {batch_id}")
-        # Ranking visits every partition, which stateful streams need in order to commit.
-        batch.orderBy("window_start").show(max_rows, truncate=False)
+            batch = read_stored(spark, f"{output}/batch_id={batch_id}", batch.schema)
+        # Ranking visits every partition, which stateful streams need in order to commit. The row
+        # beyond the limit lets the table say that there are more.
+        first = batch.orderBy("window_start").limit(max_rows + 1).toArrow()
+        if first.num_rows:
+            with _CONSOLE:
+                print(f"{stage_name(checkpoint)}, batch {batch_id}")
+                spark.createDataFrame(first).show(max_rows, truncate=False)
 
     return each_batch(rows, checkpoint, show)

@@ -49,6 +49,13 @@ def test_vast_crowds_are_searched_without_pairing_everyone(spark):
     assert collusion.mirror_pairs(bets).count() == 30_000
 
 
+def test_a_tight_ring_is_linked_throughout(spark):
+    rows = [bet(hour * HOUR, player_id=f"ring{player}") for player in range(60) for hour in range(20)]
+    rows += [bet(hour * HOUR, player_id="visitor") for hour in (3, 4)]
+    found = collusion.mirror_pairs(frame(spark, rows)).groupBy("mirrored_bets").count().collect()
+    assert found == [(20, 60 * 59 // 2)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     names = [f"{number:03}" for number in random.Random(6).sample(range(1_000), 400)]
     chain, hub, cycle = names[:300], names[300:395], names[395:]
