@@ -7,19 +7,20 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from stakewatch.functions.clock import WINDOW_SECS, event_window
+from stakewatch.functions.clock import WINDOW_SECS, event_window, interval
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
 from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
 from stakewatch.plans import catalogue
 from stakewatch.session import build_session
 from stakewatch.sources.folders import new_workspace
-from stakewatch.sources.generator import PLAYERS, random_bets
+from stakewatch.sources.generator import PLAYERS, SECS_BETWEEN_FILES, random_bet_stream, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
 from stakewatch.streaming.detector import detector_job
 from stakewatch.streaming.monitor import run_until_stopped
 from stakewatch.streaming.report import REPORT_ALLOWANCE_SECS, StagedReport
 from stakewatch.streaming.run import run_available
+from stakewatch.streaming.sinks import to_feed
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +58,14 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    start = args.start if args.start.tzinfo else args.start.replace(tzinfo=timezone.utc)
-    write_feed(random_bets(spark, args.count, seed=args.seed, start=start, players=args.players), args.folder, "append")
+    draws = {"seed": args.seed, "players": args.players}
+    if args.per_second:
+        # The sink's record of written files lives in the folder, so its checkpoint belongs there too.
+        feed = to_feed(random_bet_stream(spark, args.per_second, **draws), args.folder, f"{args.folder}/_generator")
+        run_until_stopped(spark, feed.trigger(processingTime=interval(SECS_BETWEEN_FILES)))
+    else:
+        start = args.start if args.start.tzinfo else args.start.replace(tzinfo=timezone.utc)
+        write_feed(random_bets(spark, args.count, start=start, **draws), args.folder, "append")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     generate = commands.add_parser("generate", help="add random bets to a folder, in the feed's format")
     generate.set_defaults(action=_generate)
     generate.add_argument("folder")
-    generate.add_argument("--count", type=int, default=400)
+    amount = generate.add_mutually_exclusive_group()
+    amount.add_argument("--count", type=int, default=400, help="write this many at once (default: %(default)s)")
+    amount.add_argument("--per-second", type=int, help="keep writing at this rate; needs a folder of its own")
     generate.add_argument("--players", type=int, default=PLAYERS)
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument(

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakewatch.functions.clock import period_start
 from stakewatch.functions.money import DEMO_SUFFIX
 
 # The shape of the demo feed: its games, markets, value ranges and pace.
@@ -22,25 +23,15 @@ SECS_BETWEEN_FILES = 2
 DEFAULT_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def random_bets(
-    spark: SparkSession,
-    count: int,
-    *,
-    seed: int = 0,
-    start: datetime = DEFAULT_START,
-    games: Sequence[str] = GAMES,
-    players: int = PLAYERS,
-    partitions: int | None = None,
-) -> DataFrame:
-    """``count`` bets with ids from 0 and independent uniform fields.
+def _draw(events: DataFrame, seed: int, games: Sequence[str], players: int) -> DataFrame:
+    """Give each ``event_id`` and ``event_time`` the other seven fields, independent and uniform.
 
     Every draw is a hash of the seed, the field and the id. A seed therefore gives the same rows
     however the work is split and however often a task is retried, which ``rand`` does not.
     """
-    event_id = F.col("id")
 
     def uniform(field: str) -> Column:
-        bits = F.xxhash64(F.lit(seed).cast("long"), F.lit(field), event_id)
+        bits = F.xxhash64(F.lit(seed).cast("long"), F.lit(field), "event_id")
         return F.shiftrightunsigned(bits, 11) / float(2**53)
 
     def below(field: str, bound: int) -> Column:
@@ -53,11 +44,10 @@ def random_bets(
         return F.lit(list(choices))[below(field, len(choices))]
 
     countries, currencies = zip(*MARKETS)
-    offset = F.floor(event_id / BETS_PER_FILE) * SECS_BETWEEN_FILES + event_id % BETS_PER_FILE
     suffix = F.when(uniform("demo") < DEMO_SHARE, DEMO_SUFFIX).otherwise("")
-    return spark.range(0, count, numPartitions=partitions).select(
-        event_id.alias("event_id"),
-        F.timestamp_seconds(offset + int(start.timestamp())).alias("event_time"),
+    return events.select(
+        "event_id",
+        "event_time",
         below("player", players).cast("string").alias("player_id"),
         amount("bet", *BET_RANGE).alias("bet"),
         F.concat(pick("game", games), suffix).alias("game_name"),
@@ -66,3 +56,31 @@ def random_bets(
         below("online", ONLINE_SECS_BELOW).alias("online_time_secs"),
         pick("market", currencies).alias("currency_code"),
     )
+
+
+def random_bets(
+    spark: SparkSession,
+    count: int,
+    *,
+    seed: int = 0,
+    start: datetime = DEFAULT_START,
+    games: Sequence[str] = GAMES,
+    players: int = PLAYERS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``count`` random bets with ids from 0, timed from ``start`` at the demo feed's pace."""
+    event_id = F.col("id")
+    offset = F.floor(event_id / BETS_PER_FILE) * SECS_BETWEEN_FILES + event_id % BETS_PER_FILE
+    events = spark.range(0, count, numPartitions=partitions).select(
+        event_id.alias("event_id"), F.timestamp_seconds(offset + int(start.timestamp())).alias("event_time")
+    )
+    return _draw(events, seed, games, players)
+
+
+def random_bet_stream(
+    spark: SparkSession, per_second: int, *, seed: int = 0, games: Sequence[str] = GAMES, players: int = PLAYERS
+) -> DataFrame:
+    """An endless stream of ``per_second`` random bets, timed by the clock."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+    events = ticks.select(F.col("value").alias("event_id"), period_start("timestamp", 1).alias("event_time"))
+    return _draw(events, seed, games, players)

@@ -12,6 +12,8 @@ from stakewatch.functions.clock import TIME_FORMAT
 from stakewatch.functions.json_fields import STRICT_JSON, is_given, is_json_object, typed, wire_schema
 from stakewatch.schemas import BET, BET_FIELDS
 
+FEED_OPTIONS = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
+
 _PARSE_ERROR = "_stakewatch_parse_error"
 
 # Ids that the feed's numeric player_id can carry.
@@ -76,14 +78,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_feed(bets: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write bets as the feed does: UTC text for the time, and ``player_id`` as a JSON integer.
+def as_feed(bets: DataFrame) -> DataFrame:
+    """The nine fields with ``player_id`` as a number, to be written with ``FEED_OPTIONS``.
 
-    An id that is not a number cannot be carried by that format and is left out.
+    An id that is not a number cannot be carried by the feed's format and is left out.
     """
     player_id = F.when(F.col("player_id").rlike(_NUMERIC_ID), F.col("player_id").cast("long"))
-    feed = bets.select(*BET_FIELDS).withColumn("player_id", player_id)
-    feed.write.mode(mode).options(timestampFormat=TIME_FORMAT, timeZone="UTC").json(folder)
+    return bets.select(*BET_FIELDS).withColumn("player_id", player_id)
+
+
+def write_feed(bets: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write bets as JSON lines the way the feed does."""
+    as_feed(bets).write.mode(mode).options(**FEED_OPTIONS).json(folder)
 
 
 def read_feed_verbatim(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from stakewatch.streaming.sinks import to_table
 
 # Bounds the state of a replay: a larger table is streamed in several slices of time.
 ROWS_PER_CORE_AND_BATCH = 2_000_000
+MAX_SLICES = 1_000
 
 
 @dataclass(frozen=True)
@@ -55,21 +56,20 @@ def by_delivery(rows: DataFrame, delivery: Column, *, text_column: str | None =
     return Replay(spark, f"{landed}/*", root, tuple(folders.partition_values(spark, f"{root}/waiting", "delivery")))
 
 
-def _slices_needed(rows: DataFrame, rows_per_batch: int | None) -> int:
-    rows_per_batch = rows_per_batch or ROWS_PER_CORE_AND_BATCH * rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(rows.count() / rows_per_batch)
+def _slices_needed(rows: DataFrame) -> int:
+    # Counted first, so that a cluster that grows on demand has its executors when they are counted.
+    count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(count / (ROWS_PER_CORE_AND_BATCH * cores)), MAX_SLICES)
 
 
-def in_time_order(
-    rows: DataFrame, time: Column, *, text_column: str | None = None, rows_per_batch: int | None = None
-) -> Replay:
+def _by_time_slice(rows: DataFrame, time: Column, slices: int, text_column: str | None = None) -> Replay:
     """Deliver ``rows`` in slices of ``time`` of about equal size, so that no row is late."""
-    slices = _slices_needed(rows, rows_per_batch)
     if slices <= 1:
         return by_delivery(rows, F.lit(0), text_column=text_column)
     timed = rows.withColumn("_secs", F.coalesce(F.unix_seconds(time), F.lit(0)).cast("double"))
     sliced = QuantileDiscretizer(numBuckets=slices, inputCol="_secs", outputCol="_slice").fit(timed).transform(timed)
-    return by_delivery(sliced, F.format_string("%08d", F.col("_slice").cast("int")), text_column=text_column)
+    return by_delivery(sliced, F.format_string("%04d", F.col("_slice").cast("int")), text_column=text_column)
 
 
 def table_in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Replay]:
@@ -79,21 +79,20 @@ def table_in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[DataF
     return replay.stream(read_table(spark, data_dir, name)), replay
 
 
-def archive_in_time_order(
-    spark: SparkSession, data_dir: str, rows_per_batch: int | None = None
-) -> tuple[DataFrame, Replay]:
+def archive_in_time_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Replay]:
     """Stream the ``bets`` table so that no row is late. It is copied only if it needs slicing."""
     bets = read_table(spark, data_dir, "bets")
-    if _slices_needed(bets, rows_per_batch) <= 1:
+    slices = _slices_needed(bets)
+    if slices <= 1:
         return table_in_place(spark, data_dir, "bets")
-    replay = in_time_order(bets, F.col("event_time"), rows_per_batch=rows_per_batch)
+    replay = _by_time_slice(bets, F.col("event_time"), slices)
     return replay.stream(bets), replay
 
 
-def lines_in_time_order(lines: DataFrame, time_field: str = "event_time", rows_per_batch: int | None = None) -> Replay:
+def lines_in_time_order(lines: DataFrame, time_field: str = "event_time") -> Replay:
     """Lay captured JSON lines out as text files again, so that none is late by ``time_field``."""
     time = parse_time(F.get_json_object("line", f"$.{time_field}"))
-    return in_time_order(lines, time, text_column="line", rows_per_batch=rows_per_batch)
+    return _by_time_slice(lines, time, _slices_needed(lines), text_column="line")
 
 
 def in_two_runs(lines: DataFrame, stop_at: datetime) -> list[Replay]:

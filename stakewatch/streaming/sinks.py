@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stakewatch.sources.json_lines import FEED_OPTIONS, as_feed
 from stakewatch.sources.tables import overwrite_partitions, read_stored
 
 CONSOLE_ROWS = 10
@@ -34,6 +35,11 @@ def to_json_folder(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWri
     return _writer(rows, checkpoint).format("json").options(path=path, timeZone="UTC")
 
 
+def to_feed(bets: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+    """Append bets to a folder in the feed's format. Its readers never see half a file."""
+    return to_json_folder(as_feed(bets), folder, checkpoint).options(**FEED_OPTIONS)
+
+
 def each_batch(
     rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:

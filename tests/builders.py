@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -38,6 +39,18 @@ SCHEMAS = {
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold for one block only."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def at(secs: float) -> datetime:
     """The moment ``secs`` after the midnight that all test times count from."""
     return MIDNIGHT + timedelta(seconds=secs)

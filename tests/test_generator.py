@@ -1,12 +1,16 @@
 """The random feed has the distributions that it claims, and depends on its seed alone."""
 
 import math
+import time
 
 import pytest
 
 from stakewatch.plans.feed import generate_bets
-from stakewatch.sources.generator import GAMES, random_bets
+from stakewatch.sources.generator import GAMES, random_bet_stream, random_bets
+from stakewatch.sources.json_lines import read_json
 from stakewatch.sources.tables import read_table
+from stakewatch.streaming.run import running
+from stakewatch.streaming.sinks import to_feed
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +63,14 @@ def test_the_seed_decides_and_the_split_does_not(spark):
         return sorted(random_bets(spark, 200, seed=seed, partitions=partitions).collect())
 
     assert rows(1, 1) == rows(1, 7) != rows(2, 7)
+
+
+def test_the_live_feed_draws_the_same_bets_on_the_clock(spark, tmp_path):
+    started, feed = time.time(), str(tmp_path / "feed")
+    with running(spark, to_feed(random_bet_stream(spark, 50, seed=3), feed, f"{feed}/_generator")) as (query,):
+        while query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+            time.sleep(0.2)
+    written = read_json(spark, feed)
+    assert all(started - 1 <= row.event_time.timestamp() <= time.time() for row in written.collect())
+    expected = random_bets(spark, written.count(), seed=3).drop("event_time").collect()
+    assert sorted(written.drop("event_time").collect()) == expected != []

@@ -2,8 +2,11 @@
 
 import pytest
 
+from stakewatch.operators import relational
 from stakewatch.plans import catalogue
+from stakewatch.sources.tables import read_table, table_path
 from stakewatch.streaming import replay
+from tests.builders import settings
 from tests.compare import assert_same_rows, run_sql, statement_of
 
 PLANS = catalogue()
@@ -18,14 +21,25 @@ def test_plan_matches_its_sql(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql_on_odd_rows_in_several_batches(spark, odd_dir, name, monkeypatch):
+def test_plan_matches_its_sql_on_odd_rows_with_hot_keys_in_several_batches(spark, odd_dir, name, monkeypatch):
     rows_per_batch = 150 if name == "stored_report_join" else 1_000
     monkeypatch.setattr(replay, "ROWS_PER_CORE_AND_BATCH", rows_per_batch / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(relational, "MAX_HOT_KEYS", 20)
     expected = run_sql(odd_dir, statement_of(PLANS[name]))
     assert expected.num_rows > 0
     assert_same_rows(PLANS[name](spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_alert_cooldown", "stored_stats_upsert", "suspicious_activity_job"])
+def test_tables_may_be_folders_of_files(spark, odd_dir, tmp_path, name):
+    for table in ("bets", "bet_lines", "game_stat_lines"):
+        read_table(spark, odd_dir, table).repartition(3).write.parquet(table_path(str(tmp_path), table))
+    # Small Arrow batches also make a busy player's alerts reach the cooldown in several chunks.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(PLANS[name](spark, str(tmp_path)), run_sql(odd_dir, statement_of(PLANS[name])))
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_runs_on_empty_tables(spark, empty_dir, name):
     result, statement = PLANS[name](spark, empty_dir), statement_of(PLANS[name])

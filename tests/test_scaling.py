@@ -1,7 +1,6 @@
 """Properties of physical plans on which the jobs' behaviour at scale rests."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,21 +9,11 @@ from stakewatch.operators.relational import broadcast_if_small, join_totals, loo
 from stakewatch.plans import catalogue
 from stakewatch.sources.json_lines import parse_lines
 from stakewatch.sources.tables import read_table
+from tests.builders import settings
 
 PLANS = catalogue()
 
 
-@contextmanager
-def settings(spark, values):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def final_plan(spark, capsys, rows):
     """The plan that adaptive execution ended up running."""
     rows.collect()

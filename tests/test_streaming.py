@@ -17,7 +17,7 @@ from stakewatch.streaming.monitor import Monitor, run_until_stopped
 from stakewatch.streaming.report import StagedReport, direct_report_job, live_totals_job, upsert_current_stats
 from stakewatch.streaming.run import STREAM_DEFAULTS, drain, run_available, running
 from stakewatch.streaming.sinks import to_table
-from tests.builders import DAY, HOUR, bet, frame, land, secs_of
+from tests.builders import DAY, HOUR, bet, frame, land, secs_of, settings
 
 
 def win(secs, **fields):
@@ -65,11 +65,10 @@ class Bench:
 
 @pytest.fixture
 def bench(spark, tmp_path):
-    provider = "spark.sql.streaming.stateStore.providerClass"
     # Reading state back needs the same provider that wrote it.
-    spark.conf.set(provider, STREAM_DEFAULTS[provider])
-    yield Bench(spark, tmp_path)
-    spark.conf.unset(provider)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {provider: STREAM_DEFAULTS[provider]}):
+        yield Bench(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -218,10 +217,9 @@ def test_one_failing_stage_stops_all(bench):
 
 def test_stream_defaults_yield_to_the_session_and_do_not_stay(bench):
     setting, other = list(STREAM_DEFAULTS)[1:3]
-    bench.spark.conf.set(setting, "false")
-    bench.run([to_table(bench.bets, bench.output, bench.checkpoint)])
-    assert [bench.spark.conf.get(key, None) for key in (setting, other)] == ["false", None]
-    bench.spark.conf.unset(setting)
+    with settings(bench.spark, {setting: "false"}):
+        bench.run([to_table(bench.bets, bench.output, bench.checkpoint)])
+        assert [bench.spark.conf.get(key, None) for key in (setting, other)] == ["false", None]
 
 
 def test_monitoring_logs_every_batch_of_every_stage(spark, odd_dir):
