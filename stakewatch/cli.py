@@ -65,7 +65,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
         run_until_stopped(spark, feed.trigger(processingTime=interval(SECS_BETWEEN_FILES)))
     else:
         start = args.start if args.start.tzinfo else args.start.replace(tzinfo=timezone.utc)
-        write_feed(random_bets(spark, args.count, start=start, **draws), args.folder, "append")
+        write_feed(random_bets(spark, args.count, start=start, **draws), args.folder, append=True)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import utc_day
 from stakewatch.operators.relational import having, lookup
-from stakewatch.schemas import BET, BET_FIELDS
+from stakewatch.schemas import ARCHIVE, BET_FIELDS
 from stakewatch.sources.folders import materialize
 from stakewatch.sources.json_lines import parse_lines
-from stakewatch.sources.tables import read_stored, split_into_tables
+from stakewatch.sources.stored import split_into_tables
+from stakewatch.sources.tables import read_appended
 
 
 def load_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +61,7 @@ def append_to_archive(bets: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive at ``path``, with its ``bet_day``."""
-    return read_stored(spark, path, f"{BET.toDDL()}, file_id bigint, arrived_at timestamp, bet_day date")
+    return read_appended(spark, path, ARCHIVE)
 
 
 def merge_landed(lines: DataFrame, path: str) -> None:

@@ -19,7 +19,7 @@ from stakewatch.functions.money import (
 )
 from stakewatch.operators.relational import having
 from stakewatch.schemas import BET_FIELDS, MEASURE_FIELDS
-from stakewatch.sources.tables import upsert
+from stakewatch.sources.stored import upsert
 
 REPORT_COLUMNS = ["window_start", "window_end", "game_name", *MEASURE_FIELDS]
 

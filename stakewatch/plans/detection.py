@@ -11,7 +11,8 @@ from stakewatch.operators import detector, sketches, tuning
 from stakewatch.operators.detector import Countries
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.json_lines import stream_json
-from stakewatch.sources.tables import read_stored, read_table, replace_table
+from stakewatch.sources.stored import replace_table
+from stakewatch.sources.tables import read_appended, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.detector import alert_stream, detector_job, flag_stream, stamped
 from stakewatch.streaming.sinks import to_table
@@ -25,7 +26,7 @@ def suspicious_activity_job(spark: SparkSession, data_dir: str, countries: Count
     landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
     bets, work = stream_json(spark, landing.source), new_workspace(spark, "detector")
     replay.play(detector_job(bets, work, f"{work}/alerts", countries=countries), landing)
-    return read_stored(spark, f"{work}/alerts", stamped(alert_stream(bets)).schema)
+    return read_appended(spark, f"{work}/alerts", stamped(alert_stream(bets)).schema)
 
 
 def suspicious_activity_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def suspicious_activity_restart(spark: SparkSession, data_dir: str, stop_at: dat
     for run, landing in enumerate(replay.in_two_runs(read_table(spark, data_dir, "bet_lines"), stop_at), start=1):
         alerts = flag_stream(stream_json(spark, landing.source)).withColumn("closed_in_run", F.lit(run))
         replay.play([to_table(alerts, f"{work}/alerts", f"{work}/checkpoint")], landing)
-    return read_stored(spark, f"{work}/alerts", alerts.schema)
+    return read_appended(spark, f"{work}/alerts", alerts.schema)
 
 
 def suspicious_activity_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

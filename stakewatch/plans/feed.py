@@ -9,7 +9,7 @@ from stakewatch.schemas import BET, BET_FIELDS
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import random_bets
 from stakewatch.sources.json_lines import read_feed_verbatim, write_feed
-from stakewatch.sources.tables import read_line_table, read_stored, read_table
+from stakewatch.sources.tables import read_appended, read_line_table, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.activity import dedup_job
 
@@ -69,7 +69,7 @@ def stream_dedup_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     bets, archive = replay.archive_in_time_order(spark, data_dir)
     work = new_workspace(spark, "dedup")
     replay.play(dedup_job(bets, f"{work}/bets", f"{work}/checkpoint"), archive)
-    return read_stored(spark, f"{work}/bets", BET)
+    return read_appended(spark, f"{work}/bets", BET)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

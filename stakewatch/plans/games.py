@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.operators import games, players, sketches
 from stakewatch.sources.folders import new_workspace
-from stakewatch.sources.tables import read_table, replace_table
+from stakewatch.sources.stored import replace_table
+from stakewatch.sources.tables import read_table
 from stakewatch.streaming import replay
 
 

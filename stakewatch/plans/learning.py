@@ -14,7 +14,7 @@ from stakewatch.streaming.detector import waiting
 def fraud_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from verdicts which behaviour means fraud, and score every player.
 
-    The model is saved at ``output/model`` and its quality on held-out players at ``output/quality``.
+    The model goes to ``output/model`` and its held-out quality to ``output/quality``; both must be new.
     """
     output, reviews = output or new_workspace(spark, "fraud-model"), read_table(spark, data_dir, "player_reviews")
     players = materialize(features.player_features(read_table(spark, data_dir, "bets")))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.operators import players
 from stakewatch.sources.folders import new_workspace
-from stakewatch.sources.tables import read_stored, read_table
+from stakewatch.sources.stored import read_current
+from stakewatch.sources.tables import read_table
 from stakewatch.streaming import activity, replay
 
 
@@ -65,4 +66,4 @@ def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
     bets, archive = replay.archive_in_time_order(spark, data_dir)
     work = new_workspace(spark, "heavy-players")
     replay.play(activity.heavy_players_job(bets, f"{work}/days", f"{work}/checkpoint"), archive)
-    return activity.heavy_player_list(read_stored(spark, f"{work}/days", activity.daily_heavy_players(bets).schema))
+    return activity.heavy_player_list(read_current(spark, f"{work}/days", activity.daily_heavy_players(bets).schema))

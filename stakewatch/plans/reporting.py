@@ -14,7 +14,8 @@ from stakewatch.plans.detection import DRILL_STOP
 from stakewatch.schemas import MEASURE_FIELDS, STAGED_GAME_STATS, STAGED_WINDOW_TOTAL
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.json_lines import read_json, stream_json
-from stakewatch.sources.tables import read_stored, read_table, replace_table
+from stakewatch.sources.stored import read_current, replace_table
+from stakewatch.sources.tables import read_appended, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.detector import detector_job, waiting
 from stakewatch.streaming.monitor import BATCH_RECORD_SCHEMA, Monitor
@@ -37,7 +38,7 @@ def game_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = StagedReport(new_workspace(spark, "report"))
     output = f"{staged.state_dir}/report"
     replay.play(staged.job(stream_json(spark, landing.source), output), landing)
-    return read_stored(spark, output, staged.rows(spark).schema)
+    return read_appended(spark, output, staged.rows(spark).schema)
 
 
 def game_stats_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def game_report_restart(spark: SparkSession, data_dir: str, stop_at: datetime =
         bets, rows = stream_json(spark, landing.source), staged.rows(spark).withColumn("closed_in_run", F.lit(run))
         join_stage = to_table(rows, output, staged.checkpoint("report"))
         replay.play([staged.stats_stage(bets), staged.totals_stage(bets), join_stage], landing)
-    return read_stored(spark, output, rows.schema).select(
+    return read_appended(spark, output, rows.schema).select(
         "window_start", "game_name", "bet_count", "total_bet", "profit", "profit_total", "closed_in_run"
     )
 
@@ -81,7 +82,7 @@ def stream_report_all_currencies(spark: SparkSession, data_dir: str) -> DataFram
     bets, archive = replay.archive_in_time_order(spark, data_dir)
     work = new_workspace(spark, "direct-report")
     replay.play(direct_report_job(bets, f"{work}/report", f"{work}/checkpoint", EUR_AND_USD), archive)
-    return read_stored(spark, f"{work}/report", report.game_report(bets).schema)
+    return read_appended(spark, f"{work}/report", report.game_report(bets).schema)
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_workspace(spark, "merged-report")
     for day in arrivals.deliveries:
         report.merge_delivery(spark.read.schema(bets.schema).parquet(arrivals.land(day)), table)
-    return read_stored(spark, table, report.delivery_stats(bets).schema).select(
+    return read_current(spark, table, report.delivery_stats(bets).schema).select(
         "game_name",
         "window_start",
         *MEASURE_FIELDS,
@@ -113,7 +114,7 @@ def stream_live_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     bets, archive = replay.archive_in_time_order(spark, data_dir)
     work = new_workspace(spark, "live-totals")
     replay.play(live_totals_job(bets, f"{work}/totals", f"{work}/checkpoint"), archive)
-    return read_stored(spark, f"{work}/totals", hourly_totals(bets).schema).drop("bet_day")
+    return read_current(spark, f"{work}/totals", hourly_totals(bets).schema).drop("bet_day")
 
 
 def stream_live_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:

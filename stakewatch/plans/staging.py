@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stakewatch.operators import staging
 from stakewatch.schemas import MEASURE_FIELDS
 from stakewatch.sources.folders import new_workspace
-from stakewatch.sources.tables import read_line_table, read_stored
+from stakewatch.sources.stored import read_current
+from stakewatch.sources.tables import read_appended, read_line_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.report import current_stats_job, current_stats_rows, join_staged
 from stakewatch.streaming.sinks import to_console
@@ -20,7 +21,7 @@ def stored_report_join(spark: SparkSession, data_dir: str) -> DataFrame:
     stats, totals = (replay.lines_in_time_order(lines, "prev_window.end") for lines in _both_folders(spark, data_dir))
     rows, work = join_staged(spark, stats.source, totals.source), new_workspace(spark, "report-join")
     replay.play([to_console(rows, f"{work}/checkpoint", f"{work}/report")], stats, totals)
-    return read_stored(spark, f"{work}/report", rows.schema)
+    return read_appended(spark, f"{work}/report", rows.schema)
 
 
 def stored_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def stored_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, folder = replay.table_in_place(spark, data_dir, "game_stat_lines")
     work = new_workspace(spark, "current-stats")
     replay.play(current_stats_job(lines, f"{work}/stats", f"{work}/checkpoint"), folder)
-    table = read_stored(spark, f"{work}/stats", current_stats_rows(lines).schema)
+    table = read_current(spark, f"{work}/stats", current_stats_rows(lines).schema)
     return table.select(*staging.STATS_KEY, *MEASURE_FIELDS, "event_time", "file_name")
 
 

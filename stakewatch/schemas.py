@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -29,6 +30,11 @@ BET = _struct(
 )
 BET_FIELDS = BET.fieldNames()
 
+# A bet in an archive that is partitioned by day, with the file that brought it.
+ARCHIVE = _struct(
+    **{field.name: field.dataType for field in BET}, file_id=LongType(), arrived_at=TimestampType(), bet_day=DateType()
+)
+
 # What the report says about one game in one window.
 GAME_MEASURES = _struct(
     profit=DoubleType(),

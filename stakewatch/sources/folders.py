@@ -31,17 +31,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names of what a folder holds, sorted; none if it does not exist."""
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that this run has made itself."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    file_system.delete(location, True)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders under ``path``, sorted as text."""
-    return [name.removeprefix(f"{column}=") for name in names_in(spark, path) if name.startswith(f"{column}=")]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def is_local(spark: SparkSession) -> bool:

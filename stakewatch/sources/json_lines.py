@@ -87,9 +87,9 @@ def as_feed(bets: DataFrame) -> DataFrame:
     return bets.select(*BET_FIELDS).withColumn("player_id", player_id)
 
 
-def write_feed(bets: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write bets as JSON lines the way the feed does."""
-    as_feed(bets).write.mode(mode).options(**FEED_OPTIONS).json(folder)
+def write_feed(bets: DataFrame, folder: str, *, append: bool = False) -> None:
+    """Write bets as JSON lines the way the feed does, into a new folder unless ``append`` is set."""
+    as_feed(bets).write.mode("append" if append else "errorifexists").options(**FEED_OPTIONS).json(folder)
 
 
 def read_feed_verbatim(spark: SparkSession, folder: str) -> DataFrame:

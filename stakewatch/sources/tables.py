@@ -1,16 +1,6 @@
-"""Parquet tables: the input tables, and the partitioned tables that jobs rebuild or upsert.
+"""The input tables, and the Parquet folders that jobs append to."""
 
-Stored tables are plain partitioned Parquet that any reader can open. They are only ever written
-with Spark's dynamic partition overwrite: new files are staged first and swapped in when all tasks
-have succeeded, so a lost executor leaves the table as it was. Only a table's own partitions are
-ever replaced: a folder that holds anything else under their names is refused.
-"""
-
-import zlib
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stakewatch.sources import folders
@@ -35,76 +25,6 @@ def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return lines.repartition(cores, "file_name", "line_no") if lines.rdd.getNumPartitions() < cores else lines
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A table that a job writes. It reads as empty until the first row is stored."""
-    stored = spark.read.schema(schema).parquet(folders.create(spark, path))
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return stored.select(*declared.fieldNames())
-
-
-def _claim(rows: DataFrame, path: str, partition: str) -> None:
-    """Mark a new folder as the table of such rows, so that a mistaken path can destroy nothing."""
-    spark, columns = rows.sparkSession, ",".join(sorted(rows.columns))
-    mark = f"{path}/_stakewatch-{zlib.crc32(columns.encode()):08x}"
-    if not folders.exists(spark, mark):
-        if folders.partition_values(spark, path, partition):
-            raise FileExistsError(f"{path} holds another table")
-        folders.create(spark, mark)
-
-
-def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions that ``rows`` has values for; keep the others."""
-    _claim(rows, path, partition)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(path)
-
-
-def replace_table(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Make the table at ``path`` hold exactly ``rows``, and return it as stored.
-
-    ``partition`` names a non-null column with few, plain values, such as a date.
-    """
-    spark = rows.sparkSession
-    partitions = [f"{path}/{partition}={value}" for value in folders.partition_values(spark, path, partition)]
-    before = {folder: folders.names_in(spark, folder) for folder in partitions}
-    overwrite_partitions(rows, path, partition)
-    # Every write names its files anew, so a partition that looks the same has no rows any more.
-    for folder, files in before.items():
-        if files and folders.names_in(spark, folder) == files:
-            rows.drop(partition).limit(0).write.mode("overwrite").parquet(folder)
-    return read_stored(spark, path, rows.schema)
-
-
-def split_into_tables(rows: DataFrame, root: str, **conditions: Column) -> dict[str, DataFrame]:
-    """Rebuild one table per condition, at ``root/table=<name>``, in a single pass over ``rows``."""
-    names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    routed = rows.withColumn("table", F.explode(names)).where(F.col("table").isNotNull())
-    replace_table(routed, root, "table")
-    return {name: read_stored(rows.sparkSession, f"{root}/table={name}", rows.schema) for name in conditions}
-
-
-def upsert(
-    changes: DataFrame,
-    path: str,
-    partition: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Merge ``changes`` into the table at ``path``, reading and writing only the partitions hit.
-
-    ``merge(stored, changes)`` gives the new content of those partitions. It must be idempotent,
-    because a batch that failed half-way is applied again.
-    """
-    spark = changes.sparkSession
-    changes.persist()
-    try:
-        touched = {value for (value,) in changes.select(F.col(partition).cast("string")).distinct().collect()}
-        if not touched:
-            return
-        existing = touched.intersection(folders.partition_values(spark, path, partition))
-        stored = changes.limit(0)
-        if existing:
-            reader = spark.read.schema(changes.schema).option("basePath", path)
-            stored = reader.parquet(*[f"{path}/{partition}={value}" for value in sorted(existing)])
-        overwrite_partitions(merge(stored, changes).hint("rebalance", partition), path, partition)
-    finally:
-        changes.unpersist()
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder that a job appends to. It reads as empty until the first row is there."""
+    return spark.read.schema(schema).parquet(folders.create(spark, path)).select(*schema.fieldNames())

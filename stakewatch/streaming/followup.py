@@ -12,7 +12,7 @@ from stakewatch.operators.detector import COUNTRY_RULE, DETECTOR_ALLOWANCE_SECS,
 from stakewatch.operators.players import attributed
 from stakewatch.operators.triage import alert_tallies
 from stakewatch.sources import folders
-from stakewatch.sources.tables import upsert
+from stakewatch.sources.stored import upsert
 from stakewatch.streaming.detector import waiting
 from stakewatch.streaming.sinks import each_batch, to_table
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stakewatch.functions.json_fields import parse_time
 from stakewatch.sources import folders
-from stakewatch.sources.tables import read_stored, read_table, table_path
+from stakewatch.sources.tables import read_appended, read_table, table_path
 from stakewatch.streaming.run import drain, running
 from stakewatch.streaming.sinks import to_table
 
@@ -53,7 +53,8 @@ def by_delivery(rows: DataFrame, delivery: Column, *, text_column: str | None =
     writer = rows.select(*content, delivery.alias("delivery")).write.partitionBy("delivery")
     writer.format("text" if text_column else "parquet").save(f"{root}/waiting")
     landed = folders.create(spark, f"{root}/landed")
-    return Replay(spark, f"{landed}/*", root, tuple(folders.partition_values(spark, f"{root}/waiting", "delivery")))
+    waiting = folders.matching(spark, f"{root}/waiting/delivery=*")
+    return Replay(spark, f"{landed}/*", root, tuple(folder.rsplit("=", 1)[1] for folder in waiting))
 
 
 def _slices_needed(rows: DataFrame) -> int:
@@ -116,4 +117,4 @@ def into_table(rows: DataFrame, *replays: Replay) -> DataFrame:
     """Append a stream over ``replays`` to a new table, to the end, and return what it holds."""
     work = folders.new_workspace(rows.sparkSession, "stream")
     play([to_table(rows, f"{work}/rows", f"{work}/checkpoint")], *replays)
-    return read_stored(rows.sparkSession, f"{work}/rows", rows.schema)
+    return read_appended(rows.sparkSession, f"{work}/rows", rows.schema)

@@ -1,14 +1,14 @@
 """Where streams end. Every sink resumes from its checkpoint and repeats no row after a failure."""
 
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stakewatch.sources import folders
 from stakewatch.sources.json_lines import FEED_OPTIONS, as_feed
-from stakewatch.sources.tables import overwrite_partitions, read_stored
 
 CONSOLE_ROWS = 10
 
@@ -47,9 +47,20 @@ def each_batch(
     return _writer(rows, checkpoint, mode).foreachBatch(handle)
 
 
-def store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Keep a micro-batch in a partition of its own, so that a repeat replaces it."""
-    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+def store_batch(batch: DataFrame, batch_id: int, path: str) -> str:
+    """Add a micro-batch to a Parquet folder as a partition of its own, unless it is there already.
+
+    It is written under a name that readers ignore and then renamed, so it appears whole or not at all.
+    """
+    spark, folder = batch.sparkSession, f"{path}/batch_id={batch_id}"
+    if folders.exists(spark, folder):
+        # A stateful stream must still compute the batch, to bring its state up to date.
+        batch.write.format("noop").mode("append").save()
+    else:
+        draft = f"{path}/_draft-{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(draft)
+        folders.move(spark, draft, folder)
+    return folder
 
 
 def to_console(
@@ -63,8 +74,7 @@ def to_console(
     def show(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if output:
-            store_batch(batch, batch_id, output)
-            batch = read_stored(spark, f"{output}/batch_id={batch_id}", batch.schema)
+            batch = spark.read.schema(batch.schema).parquet(store_batch(batch, batch_id, output))
         # Ranking visits every partition, which stateful streams need in order to commit. The row
         # beyond the limit lets the table say that there are more.
         first = batch.orderBy("window_start").limit(max_rows + 1).toArrow()

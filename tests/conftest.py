@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # Half an hour off UTC and with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("stakewatch-tests", "local[*]", **settings)
+    # A task gets two attempts, so that tests can let the first one die.
+    session = build_session("stakewatch-tests", "local[*, 2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -8,6 +8,7 @@ from stakewatch.plans.detection import suspicious_activity_backfill
 from stakewatch.plans.reporting import game_report_backfill
 from stakewatch.schemas import MEASURE_FIELDS
 from stakewatch.sources.generator import random_bets
+from stakewatch.sources.stored import read_current
 from tests.builders import DAY, at, bet, frame, write_tables
 
 
@@ -50,7 +51,7 @@ def test_a_backfill_replaces_what_an_earlier_one_stored(spark, tmp_path_factory,
     after = write_tables(tmp_path_factory.mktemp("after"), {"bets": [bet(10, win=9.0)]})
     assert backfill(spark, before, output).count() == 2
     assert backfill(spark, after, output).count() == 1
-    assert spark.read.parquet(output).count() == 1
+    assert read_current(spark, output).count() == 1
 
 
 def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
@@ -58,7 +59,7 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
     second = [bet(1, bet=3.3, arrived_at=at(DAY)), bet(DAY)]
     for delivery in (second, first, second, first + second):
         report.merge_delivery(frame(spark, delivery), str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
+    stored = read_current(spark, str(tmp_path))
     assert stored.count() == 3
     revised = by_game(stored.where("bet_day = '2025-03-15'"))["poker"]
     assert (revised.bet_count, revised.avg_bet, revised.max_bet) == pytest.approx((2, 2, 3))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stakewatch.operators.detector import flagged_windows
 from stakewatch.plans.reporting import stream_live_monitoring
 from stakewatch.sources.json_lines import stream_json
+from stakewatch.sources.stored import read_current
 from stakewatch.streaming import activity, followup
 from stakewatch.streaming.detector import alert_stream, detector_job, flag_stream
 from stakewatch.streaming.monitor import Monitor, run_until_stopped
@@ -46,8 +47,9 @@ class Bench:
                 drain(queries)
             return Monitor(queries).poll()
 
-    def rows(self, *columns):
-        rows = self.spark.read.parquet(self.output).select(*columns).collect()
+    def rows(self, *columns, upserted=False):
+        table = read_current(self.spark, self.output) if upserted else self.spark.read.parquet(self.output)
+        rows = table.select(*columns).collect()
         return sorted(tuple(secs_of(value) if isinstance(value, datetime) else value for value in row) for row in rows)
 
     def state_rows(self, checkpoint=None, **options):
@@ -146,7 +148,7 @@ def test_a_report_batch_that_runs_twice_is_stored_once(bench):
 def test_live_totals_follow_each_batch_and_survive_its_repeat(bench):
     def run(*files):
         bench.run(live_totals_job(bench.bets, bench.output, bench.checkpoint), *files)
-        return bench.rows("hour_start", "row_count")
+        return bench.rows("hour_start", "row_count", upserted=True)
 
     assert run([bet(0), bet(HOUR)]) == [(0, 1), (HOUR, 1)]
     assert run([bet(1), bet(DAY)]) == [(0, 2), (HOUR, 1), (DAY, 1)]
@@ -163,14 +165,15 @@ def test_an_older_staged_line_never_replaces_a_newer_one(bench):
     newer = lines("a", event_time="2025-03-15 00:09:00", bet_count=2)
     for batch in (lines("b", event_time="2025-03-15 00:01:00", profit=1.0), newer, lines("z", profit=3.0), newer):
         upsert_current_stats(batch, bench.output)
-    assert bench.rows("file_name", "profit", "bet_count") == [("a", None, 2)]
+    assert bench.rows("file_name", "profit", "bet_count", upserted=True) == [("a", None, 2)]
 
 
 def test_the_watchlist_counts_a_repeated_batch_once(bench):
     first, second = [win(0), win(0, player_id="8")], [win(10), win(DAY), win(DAY, player_id="9")]
     for batch in (first, first, second, second):
         followup.upsert_watchlist(flagged_windows(frame(bench.spark, batch)), bench.output)
-    assert bench.rows("player_id", "alert_count", "ratio_alerts", "first_alert", "last_alert", "alert_days") == [
+    columns = ["player_id", "alert_count", "ratio_alerts", "first_alert", "last_alert", "alert_days"]
+    assert bench.rows(*columns, upserted=True) == [
         ("7", 3, 3, 0, DAY, 2),
         ("8", 1, 1, 0, 0, 1),
         ("9", 1, 1, DAY, DAY, 1),

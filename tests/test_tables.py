@@ -7,55 +7,79 @@ from pyspark.sql import functions as F
 
 from stakewatch.operators import ingest
 from stakewatch.operators.relational import keep_newest
-from stakewatch.sources import folders
-from stakewatch.sources.tables import read_table, replace_table, upsert
+from stakewatch.sources import folders, stored
+from stakewatch.sources.stored import read_current, replace_table, superseded, upsert
+from stakewatch.sources.tables import read_table
 from tests.builders import at, bet, feed_line, frame
 
-SCHEMA = "key string, version int, day int"
+
+def table(spark, *rows):
+    return spark.createDataFrame(rows, "key string, revision int, day int")
 
 
 def content(rows):
-    return sorted(map(tuple, rows.select("key", "version", "day").collect()))
+    return sorted(map(tuple, rows.collect()))
+
+
+def newest(old, changes):
+    return keep_newest(old.unionByName(changes), ["day", "key"], ["revision"])
+
 
+def files_under(folder):
+    return {path for path in folder.rglob("*") if path.is_file()}
 
-def newest(stored, changes):
-    return keep_newest(stored.unionByName(changes), ["day", "key"], ["version"])
 
+def test_a_rebuild_replaces_all_partitions(spark, tmp_path):
+    replace_table(table(spark, ("a", 1, 1), ("b", 1, 2)), str(tmp_path), "day")
+    assert content(replace_table(table(spark, ("c", 1, 2)), str(tmp_path), "day")) == [("c", 1, 2)]
+    assert content(replace_table(table(spark), str(tmp_path), "day")) == []
 
-def test_replacing_a_table_empties_stale_partitions_and_spares_other_files(spark, tmp_path):
-    (tmp_path / "_notes.txt").write_text("not part of the table")
-    replace_table(spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], SCHEMA), str(tmp_path), "day")
-    assert content(replace_table(spark.createDataFrame([("c", 1, 2)], SCHEMA), str(tmp_path), "day")) == [("c", 1, 2)]
-    assert content(replace_table(spark.createDataFrame([], SCHEMA), str(tmp_path), "day")) == []
-    assert (tmp_path / "_notes.txt").exists()
 
+def test_nothing_that_another_run_wrote_is_ever_removed(spark, tmp_path, monkeypatch):
+    table(spark, ("foreign", 1, 1)).write.mode("append").partitionBy("day").parquet(str(tmp_path))
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(stored, "_THIS_RUN", "earlier")
+        replace_table(table(spark, ("a", 1, 1)), str(tmp_path), "day")
+    before = files_under(tmp_path)
+    for revision in (2, 3):
+        upsert(table(spark, ("a", revision, 1)), str(tmp_path), "day", newest)
+    assert content(replace_table(table(spark, ("b", 1, 1)), str(tmp_path), "day")) == [("b", 1, 1)]
+    assert before <= files_under(tmp_path)
+    assert any("earlier" in folder for folder in superseded(spark, str(tmp_path)))
 
-def test_a_table_that_something_else_wrote_is_never_overwritten(spark, tmp_path):
-    rows, foreign, own = spark.createDataFrame([("a", 1, 1)], SCHEMA), str(tmp_path / "foreign"), str(tmp_path / "own")
-    rows.write.partitionBy("day").parquet(foreign)
-    replace_table(rows, own, "day")
-    with pytest.raises(FileExistsError):
-        upsert(rows.withColumn("version", F.lit(2)), foreign, "day", newest)
-    with pytest.raises(FileExistsError):
-        replace_table(rows.drop("version"), own, "day")
-    assert content(spark.read.parquet(foreign)) == content(spark.read.parquet(own)) == [("a", 1, 1)]
 
+def test_a_run_keeps_only_the_last_of_the_copies_that_it_has_superseded(spark, tmp_path):
+    replace_table(table(spark, ("a", 0, 1), ("b", 0, 2)), str(tmp_path), "day")
+    for revision in range(1, 5):
+        reader = read_current(spark, str(tmp_path))
+        upsert(table(spark, ("a", revision, 1)), str(tmp_path), "day", newest)
+        assert content(reader) == [("a", revision - 1, 1), ("b", 0, 2)]
+    assert len(superseded(spark, str(tmp_path))) == 1
+    assert len(list(tmp_path.glob("version=*"))) == 3
 
-def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, tmp_path):
-    rows = spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], SCHEMA)
+
+def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, tmp_path):
+    rows = table(spark, ("a", 1, 1), ("b", 1, 2))
     replace_table(rows, str(tmp_path), "day")
-    failing = rows.withColumn("version", F.when(F.col("day") == 2, F.raise_error("task lost")).otherwise(2))
+    failing = rows.withColumn("revision", F.when(F.col("day") == 2, F.raise_error("task lost")).otherwise(2))
     with pytest.raises(Exception, match="task lost"):
         replace_table(failing, str(tmp_path), "day")
-    assert content(spark.read.parquet(str(tmp_path))) == content(rows)
+    table(spark, ("c", 1, 1)).write.partitionBy("day").parquet(str(tmp_path / "version=0000000003-rebuild-killed"))
+    assert content(read_current(spark, str(tmp_path))) == content(rows)
+    assert content(replace_table(table(spark, ("d", 1, 1)), str(tmp_path), "day")) == [("d", 1, 1)]
+
+
+def test_a_write_can_be_tried_again_by_the_run_in_which_it_failed(spark, tmp_path):
+    with pytest.raises(Exception, match="task lost"):
+        replace_table(table(spark, ("a", 1, 1)).where(F.raise_error("task lost").cast("boolean")), str(tmp_path), "day")
+    assert content(replace_table(table(spark, ("a", 1, 1)), str(tmp_path), "day")) == [("a", 1, 1)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    upsert(spark.createDataFrame([("a", 2, 1), ("b", 1, 1), ("c", 1, 2)], SCHEMA), str(tmp_path), "day", newest)
-    untouched = sorted((tmp_path / "day=2").iterdir())
-    upsert(spark.createDataFrame([("a", 1, 1), ("b", 3, 1), ("d", 1, 3)], SCHEMA), str(tmp_path), "day", newest)
-    assert content(spark.read.parquet(str(tmp_path))) == [("a", 2, 1), ("b", 3, 1), ("c", 1, 2), ("d", 1, 3)]
-    assert sorted((tmp_path / "day=2").iterdir()) == untouched
+def test_an_upsert_writes_only_the_partitions_it_touches(spark, tmp_path):
+    upsert(table(spark, ("a", 2, 1), ("b", 1, 1), ("c", 1, 2)), str(tmp_path), "day", newest)
+    upsert(table(spark, ("a", 1, 1), ("b", 3, 1), ("d", 1, 3)), str(tmp_path), "day", newest)
+    assert content(read_current(spark, str(tmp_path))) == [("a", 2, 1), ("b", 3, 1), ("c", 1, 2), ("d", 1, 3)]
+    assert len(list(tmp_path.glob("*/day=2"))) == 1
 
 
 def test_merging_the_same_lines_again_inserts_nothing(spark, tmp_path):
