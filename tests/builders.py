@@ -185,8 +185,8 @@ def _records(table: str, *rows: tuple) -> list[dict]:
     return [dict(zip(SCHEMAS[table], row)) for row in rows]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    dice = random.Random(11)
+def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
+    dice = random.Random(seed)
     bets = _odd_bets(dice)
     landed = dice.sample(bets, 300) + _odd_bets(dice)[:900]
     lines = [

@@ -7,6 +7,7 @@ import pytest
 from stakewatch.operators import delivery, ingest
 from stakewatch.schemas import BET_FIELDS, STAGED_WINDOW_TOTAL
 from stakewatch.sources.json_lines import parse_lines, read_json, read_lines, write_feed
+from stakewatch.sources.stored import read_current
 from tests.builders import at, bet, feed_line, frame, secs_of
 
 MIDNIGHT = at(0).timestamp()
@@ -83,6 +84,7 @@ def test_loading_a_folder_quarantines_lines_by_file_and_number(spark, tmp_path):
         ("a.txt", 3, "mistyped", '{"bet": "x", "win": 2}'),
         ("b.txt", 1, "broken", "junk"),
     ]
+    assert read_current(spark, str(tmp_path / "out"), only=["quarantine"]).count() == 3
 
 
 def test_exported_bets_are_in_the_feed_format_and_read_back_unchanged(spark, tmp_path):

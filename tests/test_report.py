@@ -1,7 +1,9 @@
 """The game report on cases worked out by hand, and its stored forms."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from stakewatch.functions.clock import flatten_window
 from stakewatch.functions.money import EUR_AND_USD
 from stakewatch.operators import report
 from stakewatch.plans.detection import suspicious_activity_backfill
@@ -9,7 +11,7 @@ from stakewatch.plans.reporting import game_report_backfill
 from stakewatch.schemas import MEASURE_FIELDS
 from stakewatch.sources.generator import random_bets
 from stakewatch.sources.stored import read_current
-from tests.builders import DAY, at, bet, frame, write_tables
+from tests.builders import DAY, at, bet, frame, secs_of, write_tables
 
 
 def by_game(rows):
@@ -44,6 +46,15 @@ def test_games_add_up_to_the_totals_taken_from_the_bets(spark):
         assert row.bet_count == 0 or row.min_bet - 1e-9 <= row.avg_bet <= row.max_bet + 1e-9
 
 
+def test_joining_stored_statistics_and_totals_gives_the_report(spark):
+    bets = frame(spark, [bet(0, bet=1.1), bet(1, bet=2.2, game_name=None), bet(5, currency_code="USD")])
+    stats = flatten_window(report.game_stats(bets)).withColumn("event_time", F.lit(at(20)))
+    totals = flatten_window(report.window_totals(bets)).withColumn("event_time", F.lit(at(99)))
+    joined = report.join_window_totals(stats, totals)
+    assert set(joined.drop("event_time").collect()) == set(report.game_report(bets).collect())
+    assert {secs_of(row.event_time) for row in joined.collect()} == {20}
+
+
 @pytest.mark.parametrize("backfill", [game_report_backfill, suspicious_activity_backfill])
 def test_a_backfill_replaces_what_an_earlier_one_stored(spark, tmp_path_factory, backfill):
     output = str(tmp_path_factory.mktemp("table"))
