@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,9 +75,21 @@ def new_scratch(spark: SparkSession) -> str:
     return path
 
 
+def _through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts lineage and outlives any executor."""
-    spark = rows.sparkSession
-    path = f"{new_scratch(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through(rows, new_scratch(rows.sparkSession))
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but for one block only, so that a stream leaves nothing per batch."""
+    folder = new_workspace(rows.sparkSession, "scratch")
+    try:
+        yield _through(rows, folder)
+    finally:
+        remove(rows.sparkSession, folder)

@@ -112,11 +112,8 @@ def upsert(changes: DataFrame, path: str, partition: str, merge: Callable[[DataF
     ``merge(stored, changes)`` gives the new content of those partitions. It must be idempotent,
     because a stream that stops right after the write applies the same batch again.
     """
-    changes.persist()
-    try:
-        touched = {value for (value,) in changes.select(F.col(partition).cast("string")).distinct().collect()}
+    with folders.briefly_materialized(changes) as batch:
+        touched = {value for (value,) in batch.select(F.col(partition).cast("string")).distinct().collect()}
         if touched:
-            stored = read_current(changes.sparkSession, path, changes.schema, only=touched)
-            replace_partitions(merge(stored, changes).hint("rebalance", partition), path, partition)
-    finally:
-        changes.unpersist()
+            stored = read_current(batch.sparkSession, path, batch.schema, only=touched)
+            replace_partitions(merge(stored, batch).hint("rebalance", partition), path, partition)

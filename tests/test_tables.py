@@ -109,6 +109,13 @@ def test_intermediates_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+def test_a_brief_intermediate_is_gone_after_its_block(spark):
+    with folders.briefly_materialized(spark.range(3, numPartitions=1)) as rows:
+        (file,) = rows.inputFiles()
+        assert rows.count() == 3
+    assert not folders.exists(spark, file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
