@@ -26,6 +26,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file, which must not exist yet, and return its path."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder."""
     file_system, location = _locate(spark, source)
