@@ -1,25 +1,22 @@
 """Cheap signs of junk in a text, the labellers that vote on them, and hashed features for a scorer."""
 
-import re
-import struct
 import zlib
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-from stakewatch.llm.ragged import Memo, Ragged, per_word, split_words
+from stakewatch.llm.ragged import Ragged, code_points_that, split_words
 
 GOOD, ABSTAIN, JUNK = range(3)
 
-_WORD = np.dtype([(name, "<u4") for name in ("identity", "shape")] + [(name, "<u2") for name in (
-    "chars", "letters", "capitals", "symbols", "loud", "sentence_end")])
-# Signs that ordinary prose uses.
-_PUNCTUATION = set(".,;:!?'\"()-–—’‘“”„«»¿¡…/、。，！？")
-_SENTENCE_ENDS = tuple(".?!。！？")
-_LOUD = re.compile(r"([^\w\s.])\1")
-_RUN = re.compile(r"(.)\1{3,}")
+# Kinds of characters, and the signs that ordinary prose uses.
+_LOWER, _UPPER, _CASELESS, _DIGIT, _SPACE, _SENTENCE_END, _PUNCTUATION, _SYMBOL = range(8)
+_SENTENCE_ENDS, _OTHER_PUNCTUATION = ".?!。！？।؟", ",;:'\"()-–—’‘“”„«»¿¡…/、，：「」،"
+# Combining accents, and the Indic and Thai blocks, whose vowel signs are no letters to Unicode.
+_LETTER_MARKS = slice(0x300, 0x370), slice(0x900, 0xE80)
+_PLACE_WEIGHTS = np.random.default_rng(0).integers(1 << 32, size=64, dtype=np.uint32)
 # Ordinary words added to every share's base, so that a few words never look extreme.
 _PRIOR_WORDS, _WORD_LENGTH = 6, 5
 _BINS = 12
@@ -52,22 +49,73 @@ LABELLERS = (
 )
 
 
-def _describe(chunk: str) -> bytes:
-    records = []
-    for word in chunk.split():
-        letters = "".join(filter(str.isalpha, word))
-        shape = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
-        symbols = sum(not char.isalnum() and char not in _PUNCTUATION for char in word)
-        counts = len(word), len(letters), sum(map(str.isupper, letters)), symbols
-        hashes = zlib.crc32((letters.lower() or word).encode()), zlib.crc32(_RUN.sub(r"\1\1\1\1", shape).encode())
-        flags = bool(_LOUD.search(word)), word.endswith(_SENTENCE_ENDS)
-        records.append(struct.pack("<2I6H", *hashes, *(min(count, 0xFFFF) for count in counts), *flags))
-    return b"".join(records)
+@cache
+def _kinds() -> np.ndarray:
+    tests = {"lower": _LOWER, "upper": _UPPER, "alpha": _CASELESS, "numeric": _DIGIT, "space": _SPACE}
+    kinds = np.select(list(map(code_points_that, tests)), list(tests.values()), _SYMBOL).astype(np.uint8)
+    for block in _LETTER_MARKS:
+        kinds[block][kinds[block] == _SYMBOL] = _CASELESS
+    kinds[list(map(ord, _SENTENCE_ENDS))] = _SENTENCE_END
+    kinds[list(map(ord, _OTHER_PUNCTUATION))] = _PUNCTUATION
+    return kinds
+
+
+def _describe(words: Ragged) -> dict[str, np.ndarray]:
+    """Counts and hashes for each of ``words``, which are rows of code points."""
+    points, lengths, firsts = words.values, words.lengths, words.starts[:-1]
+    kinds = _kinds().take(points)
+    is_letter, places = kinds <= _CASELESS, np.arange(len(points)) - np.repeat(firsts, lengths)
+    is_echo = (points == np.roll(points, 1)) & (places > 0) & (kinds >= _SENTENCE_END) & (points != ord("."))
+    flags = {
+        "chars": kinds != _SPACE,
+        "letters": is_letter,
+        "capitals": kinds == _UPPER,
+        "caseless": kinds == _CASELESS,
+        "symbols": kinds == _SYMBOL,
+        "echoes": is_echo,
+        "sentence_ends": kinds == _SENTENCE_END,
+    }
+    counts = {name: words.sums(flag).astype(np.int32) for name, flag in flags.items()}
+    # A word's identity ignores the case of Latin letters, and the signs after them.
+    spelled = (points | 0x20) * (is_letter | (places == 0)) * _PLACE_WEIGHTS.take(places & 63)
+    # Its shape is how it starts and ends, with letters and digits reduced to their kind.
+    outline = np.append(np.where(kinds <= _DIGIT, kinds, points), np.uint32(0))
+    shape = np.minimum(counts["letters"], 5).astype(np.uint32)
+    for place in (firsts, *(np.maximum(words.starts[1:] - back, firsts) for back in (1, 2, 3))):
+        shape = (shape * np.uint32(0x9E3779B1) >> np.uint32(3)) + outline[place]
+    return counts | {"identity": words.sums(spelled), "shape": shape}
+
+
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts, as places in a table of facts about each distinct word."""
+
+    places: Ragged
+    facts: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Words":
+        words, starts = split_words(texts)
+        encoded = words.dictionary_encode()
+        facts = _describe(Ragged.of_code_points(encoded.dictionary))
+        places = Ragged(encoded.indices.to_numpy().astype(np.intp), starts)
+        real = facts["chars"].take(places.values) > 0
+        return cls(Ragged.of_lengths(places.values[real], places.sums(real).astype(np.int64)), facts)
+
+    @property
+    def counts(self) -> np.ndarray:
+        return self.places.lengths
+
+    def each(self, fact: str) -> Ragged:
+        return Ragged(self.facts[fact].take(self.places.values), self.places.starts)
+
+    def total(self, per_distinct_word: np.ndarray) -> np.ndarray:
+        return self.places.sums(per_distinct_word.take(self.places.values))
 
 
 def _like_earlier(words: Ragged, distance: int) -> np.ndarray:
     """Whether each word equals the one ``distance`` before it in its own text."""
-    identity = words.values["identity"]
+    identity = words.values
     alike = np.zeros(len(identity), bool)
     alike[distance:] = identity[distance:] == identity[:-distance]
     for place in range(distance):
@@ -82,41 +130,36 @@ class Profiler:
     labellers: tuple[Labeller, ...] = LABELLERS
     buckets: int = 1 << 16
 
-    @cached_property
-    def _memo(self) -> Memo:
-        return per_word(_describe)
-
-    def words(self, texts: pa.Array) -> Ragged:
-        return self._memo.expand(*split_words(texts), _WORD)
-
     @staticmethod
-    def signals(words: Ragged) -> dict[str, np.ndarray]:
+    def signals(words: Words) -> dict[str, np.ndarray]:
         """Shares from 0 to 1 per text. Higher is more like junk."""
-        each, total = words.values, words.sums
-        count, letters = words.lengths + _PRIOR_WORDS, np.ascontiguousarray(each["letters"])
-        like_last, like_last_but_one = _like_earlier(words, 1), _like_earlier(words, 2)
+        facts, total, identities = words.facts, words.total, words.each("identity")
+        count, letters = words.counts + _PRIOR_WORDS, facts["letters"]
+        like_last, like_last_but_one = _like_earlier(identities, 1), _like_earlier(identities, 2)
+        # Function words are short in scripts with case. For the others, length says nothing.
+        is_short = (letters > 0) & ((letters <= 3) | (facts["caseless"] > 0))
         return {
-            "symbol_chars": total(each["symbols"]) / (total(each["chars"]) + _PRIOR_WORDS * _WORD_LENGTH),
-            "words_with_symbols": total(each["symbols"] > 0) / count,
+            "symbol_chars": total(facts["symbols"]) / (total(facts["chars"]) + _PRIOR_WORDS * _WORD_LENGTH),
+            "words_with_symbols": total(facts["symbols"] > 0) / count,
             "words_without_letters": total(letters == 0) / count,
-            "capitals": total(each["capitals"]) / (total(letters) + _PRIOR_WORDS * _WORD_LENGTH),
-            "loud_words": total(each["loud"]) / count,
-            "words_like_the_last": total(like_last) / count,
-            "words_like_the_last_but_one": total(like_last_but_one) / count,
-            "words_in_runs": total(like_last & like_last_but_one) / count,
-            "lack_of_short_words": 1 - (total((letters > 0) & (letters <= 3)) + _PRIOR_WORDS / 2) / count,
-            "lack_of_sentence_ends": 1 - (total(each["sentence_end"]) + 1) / count,
+            "capitals": total(facts["capitals"]) / (total(letters) + _PRIOR_WORDS * _WORD_LENGTH),
+            "loud_words": total(facts["echoes"] > 0) / count,
+            "words_like_the_last": identities.sums(like_last) / count,
+            "words_like_the_last_but_one": identities.sums(like_last_but_one) / count,
+            "words_in_runs": identities.sums(like_last & like_last_but_one) / count,
+            "lack_of_short_words": 1 - (total(is_short) + _PRIOR_WORDS / 2) / count,
+            "lack_of_sentence_ends": 1 - (total(facts["sentence_ends"] > 0) + 1) / count,
         }
 
     def patterns(self, signals: dict[str, np.ndarray]) -> np.ndarray:
         """All labellers' votes on a text as the digits of one number in base 3."""
         return sum(labeller.votes(signals) * 3**place for place, labeller in enumerate(self.labellers))
 
-    def features(self, words: Ragged, signals: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def features(self, words: Words, signals: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Hash buckets: per word those of its shape and of the step to it, per text those of its binned signals."""
-        shapes = np.ascontiguousarray(words.values["shape"])
+        shapes = words.each("shape").values
         before = np.roll(shapes, 1)
-        before[words.starts[:-1][words.lengths > 0]] = 0
+        before[words.places.starts[:-1][words.counts > 0]] = 0
         steps = (before * np.uint32(0x9E3779B1) + shapes) >> np.uint32(7)
         binned = [
             zlib.crc32(name.encode()) + np.floor(np.sqrt(values) * _BINS).astype(np.int64) for name, values in signals.items()

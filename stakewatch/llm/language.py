@@ -1,7 +1,7 @@
 """Language identification by averaged subword embeddings and a linear softmax (Joulin et al., 2017).
 
 Spark draws passages from a bounded sample of labelled documents, evenly over the languages. The
-model is fitted to them by stochastic gradient descent, calibrated on passages of other documents,
+model is fitted to them by stochastic gradient descent, calibrated on other whole documents,
 and broadcast. Prediction reads whole texts and does not shuffle.
 """
 
@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.ragged import Memo, Ragged, spans, split_words
+from stakewatch.llm.ragged import Memo, Ragged, spans, split_clauses
 from stakewatch.llm.runtime import column, cuts, model_udf, sampled, with_fields
 
 UNDETERMINED = "und"
 
 _GRAM_SIZES = (2, 3, 4, 5)
-_MAX_LANGUAGES = 2_000
+_MAX_LANGUAGES, _MIN_DOCUMENTS_TO_SPARE = 2_000, 20
 _PASSAGE_WORDS, _PASSAGE_CHARS, _PASSAGES_PER_DOCUMENT = 24, 400, 64
 _BATCH, _LEARNING_RATE = 32, 0.3
 _CHARS_AT_ONCE = 1 << 15
@@ -32,8 +32,9 @@ _PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
 def _letters(text: str) -> str:
     """The runs of letters in ``text``, in lower case and each between two spaces."""
     text = unicodedata.normalize("NFC", text).lower()
-    if not text.isalpha():
-        text = "".join(char if unicodedata.category(char)[0] in "LM" else " " for char in text)
+    if text.isalpha():
+        return f" {text} "
+    text = "".join(char if unicodedata.category(char)[0] in "LM" else " " for char in text)
     return "".join(f" {word} " for word in text.split() if any(map(str.isalpha, word)))
 
 
@@ -90,13 +91,20 @@ class LanguageModel:
 
         return Memo(totals)
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        words, starts = split_words(texts)
+    def _text_totals(self, texts: pa.Array) -> np.ndarray:
+        words, starts = split_clauses(texts)
         encoded = words.dictionary_encode()
         per_word = np.frombuffer(b"".join(self._memo(encoded.dictionary)), np.float32)
         occurrences = Ragged(encoded.indices.to_numpy().astype(np.intp), starts)
         rows = np.ascontiguousarray(per_word.reshape(-1, len(self.embeddings) + 1).T)
-        totals = np.array([occurrences.sums(row.take(occurrences.values)) for row in rows])
+        return np.array([occurrences.sums(row.take(occurrences.values)) for row in rows])
+
+    def text_logits(self, texts: pa.Array) -> pa.Array:
+        logits = self.logits(self._text_totals(texts))
+        return Ragged(logits.ravel(), np.arange(len(texts) + 1) * len(self.languages)).to_lists()
+
+    def predict(self, texts: pa.Array) -> pa.Array:
+        totals = self._text_totals(texts)
         known = (totals[-1] > 0) & bool(self.languages)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if known.any():
@@ -110,7 +118,7 @@ class LanguageModel:
 def _passages(count: int, texts: pa.Array) -> pa.Array:
     """Per text, up to ``count`` runs of words, of mixed lengths and from anywhere in it."""
     drawn = []
-    for text in texts.to_pylist():
+    for text in texts.fill_null("").to_pylist():
         words, draw = text.split(), np.random.default_rng(zlib.crc32(text.encode()))
         lengths = np.minimum(draw.integers(1, _PASSAGE_WORDS + 1, min(count, len(words))), len(words))
         starts = draw.integers(0, len(words) - lengths + 1)
@@ -137,12 +145,18 @@ def _descend(model: LanguageModel, passages: list[str], targets: np.ndarray, ste
     return replace(model, embeddings=np.ascontiguousarray(embeddings.T), weights=weights)
 
 
-def _calibrate(model: LanguageModel, passages: list[str], targets: np.ndarray, precision: float) -> LanguageModel:
-    """Choose the likeliest temperature, then the lowest score above which ``precision`` holds."""
-    logits = model.logits(model.totals(passages))
-    temperatures = np.geomspace(0.25, 8, 41)
-    losses = [-np.log(_softmax(logits / t)[np.arange(len(targets)), targets] + 1e-12).sum() for t in temperatures]
-    temperature = float(temperatures[np.argmin(losses)])
+def _calibrate(model: LanguageModel, aside: DataFrame, max_texts: int, precision: float) -> LanguageModel:
+    """Choose the likeliest temperature, then the lowest score from which ``precision`` holds."""
+    of_text = model_udf(aside.sparkSession, replace(model), LanguageModel.text_logits, "array<double>")
+    known = aside.where(F.col("label").isin(*model.languages) & F.col("text").rlike(r"\p{L}"))
+    seen = sorted(known.select("label", of_text("text")).limit(max_texts).collect())
+    if not seen:
+        return model
+    logits, targets = np.array([row[1] for row in seen]), np.searchsorted(model.languages, [row[0] for row in seen])
+    # As in Platt's scaling, the labels are softened, so that a few right answers do not mean certainty.
+    soft = (np.eye(len(model.languages))[targets] * len(seen) + 1 / len(model.languages)) / (len(seen) + 1)
+    temperatures = np.geomspace(1 / 8, 8, 49)
+    temperature = float(min(temperatures, key=lambda t: -(soft * np.log(_softmax(logits / t) + 1e-300)).sum()))
     scores = _softmax(logits / temperature).max(axis=1)
     order = np.argsort(-scores, kind="stable")
     precise = np.cumsum(logits.argmax(axis=1)[order] == targets[order]) >= precision * np.arange(1, len(order) + 1)
@@ -157,6 +171,7 @@ def train_language_model(
     label_column: str = "lang",
     id_column: str = "doc_id",
     max_passages: int = 24_000,
+    max_texts: int = 2_000,
     buckets: int = 1 << 16,
     dimensions: int = 16,
     steps: int = 2_000,
@@ -166,42 +181,37 @@ def train_language_model(
     """Fit a model to at most ``max_passages`` short passages of the labelled ``docs``.
 
     Each language gets an equal share of them, so rare ones are learned too. The id only draws the
-    sample. A tenth of the texts is set aside to calibrate the scores, and to find the score from which
-    ``precision`` of the predictions are right. Rows without a label or a letter teach nothing, and
-    without any other row the model knows no language.
+    sample. A tenth of the documents of each common language is set aside; at most ``max_texts`` of those
+    calibrate the scores, and give the score from which ``precision`` of the predictions are right. Rows
+    without a label or a letter teach nothing, and without any other row the model knows no language.
     """
-    rows = docs.select(
-        column(id_column).alias("id"), column(text_column).alias("text"), column(label_column).cast("string").alias("label")
-    ).where(F.col("label").isNotNull() & F.col("text").isNotNull())
+    text, label = F.make_valid_utf8(column(text_column)), column(label_column).cast("string")
+    rows = docs.select(column(id_column).alias("id"), text.alias("text"), label.alias("label")).dropna(subset="label")
     sizes = dict(rows.groupBy("label").count().limit(_MAX_LANGUAGES + 1).collect())
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"{label_column} holds more than {_MAX_LANGUAGES} languages")
-    examples = []
-    if sizes:
-        share = max(1, max_passages // len(sizes))
-        each = min(_PASSAGES_PER_DOCUMENT, math.ceil(share / min(sizes.values())))
-        size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("label")]
-        chosen = rows.where(sampled(F.col("id"), size, share))
-        wanted = F.greatest(F.floor(share / size), F.lit(1)).cast("int")
-        passages = model_udf(docs.sparkSession, each, _passages, "array<string>")(F.make_valid_utf8("text"))
-        drawn = chosen.select(F.xxhash64("text").alias("key"), "label", F.slice(passages, 1, wanted).alias("passages"))
-        drawn = drawn.select("key", "label", F.explode("passages").alias("passage"))
-        examples = sorted(map(tuple, drawn.where(F.col("passage").rlike(r"\p{L}")).limit(max_passages).collect()))
-
-    languages = tuple(sorted({label for _, label, _ in examples}))
+    blank = LanguageModel((), np.zeros((dimensions, buckets), np.float32), np.zeros((dimensions, 0), np.float32))
+    if not sizes:
+        return blank
+
+    share = max(1, max_passages // len(sizes))
+    size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("label")]
+    is_aside = (size >= _MIN_DOCUMENTS_TO_SPARE) & (F.pmod(F.hash("id"), F.lit(10)) == 0)
+    most = min(_PASSAGES_PER_DOCUMENT, math.ceil(share / min(sizes.values())))
+    passages = model_udf(docs.sparkSession, most, _passages, "array<string>")("text")
+    wanted = F.slice(passages, 1, F.greatest(F.floor(share / size), F.lit(1)).cast("int"))
+    drawn = rows.where(~is_aside & sampled(F.col("id"), size, share)).select("label", F.explode(wanted).alias("passage"))
+    examples = sorted(drawn.where(F.col("passage").rlike(r"\p{L}")).limit(max_passages).collect())
+    if not examples:
+        return blank
+
+    languages, targets = np.unique([row.label for row in examples], return_inverse=True)
     draw = np.random.default_rng(seed)
     weights = draw.normal(size=(dimensions, len(languages))).astype(np.float32)
-    model = LanguageModel(languages, np.zeros((dimensions, buckets), np.float32), weights)
-
-    def split(part: list[tuple]) -> tuple[list[str], np.ndarray]:
-        return [passage for *_, passage in part], np.searchsorted(languages, [label for _, label, _ in part])
-
-    taught = {label for key, label, _ in examples if key % 10}
-    aside = [example for example in examples if example[0] % 10 == 0 and example[1] in taught]
-    fitted = [example for example in examples if example[0] % 10 or example[1] not in taught]
-    if fitted:
-        model = _descend(model, *split(fitted), steps, draw)
-    return _calibrate(model, *split(aside), precision) if aside else model
+    model = replace(blank, languages=tuple(languages.tolist()), weights=weights)
+    model = _descend(model, [row.passage for row in examples], targets, steps, draw)
+    aside = rows.where(is_aside & sampled(F.col("id"), sum(sizes.values()), 10 * max_texts))
+    return _calibrate(model, aside, max_texts, precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

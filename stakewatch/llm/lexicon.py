@@ -11,7 +11,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from stakewatch.llm.ragged import Memo, per_word, split_words
+from stakewatch.llm.ragged import Memo, per_word, split_clauses
 
 # Everyday insults in English, German, French and Spanish. A final * stands for any ending.
 INSULTS = (
@@ -37,6 +37,7 @@ _SUBSTITUTES = str.maketrans("034578@$!", "oeastbasi")
 
 # Signs belong to a word only before one of its letters, so that "what!!" keeps its ending.
 _WORD = re.compile(r"\$?[^\W_](?:[@$!]{0,2}[^\W_])*")
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _AMBIGUOUS_LETTERS = 6
 # Added to a text's length, so that one hit does not condemn a very short text.
 LENGTH_PRIOR = 50
@@ -47,6 +48,8 @@ def fold(text: str) -> str:
 
     Accents stay, because they tell words apart. So does the digit 1, which may be an i or an l.
     """
+    if _PLAIN.fullmatch(text):
+        return text.lower() + " "
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text).translate(_HOMOGLYPHS)
         text = "".join(char for char in text if unicodedata.category(char) not in ("Cf", "Mn"))
@@ -93,7 +96,7 @@ class Lexicon:
 
     def folded(self, texts: pa.Array) -> list[str]:
         """Each text folded, with a space before its first word."""
-        return [" " + row.tobytes().decode() for row in self._memo.expand(*split_words(texts), np.uint8).rows()]
+        return [" " + row.tobytes().decode() for row in self._memo.expand(*split_clauses(texts), np.uint8).rows()]
 
     def matches(self, folded: str) -> list[tuple[int, str]]:
         """Position and term of every match that lies in no exception phrase."""

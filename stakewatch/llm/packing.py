@@ -2,10 +2,13 @@
 
 Groups of pieces are packed on their own by best fit, longest first. Sequences that come out nearly
 full are final. The others are items of the next round, in fewer groups, and so on up a tree.
+What stays underfull after a round is repacked piece by piece, where that saves a sequence.
 """
 
+import itertools
 import math
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -17,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stakewatch.llm.ragged import Memo, Ragged, spans, split_words
+from stakewatch.llm.ragged import Memo, Ragged, spans, split_clauses
 from stakewatch.llm.runtime import column, model_udf, ship
 from stakewatch.sources.folders import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-_WORDS_AT_ONCE = 4_096
-# A round that takes less than this share of the rows out of the tree is the last.
+_WORDS_AT_ONCE = 1_000
+_DIVIDER = b"\x01"
+# A round that leaves not even this share fewer open sequences is the last.
 _MIN_PROGRESS = 0.01
 
 
@@ -43,22 +47,32 @@ class _Cutter:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(lambda words: list(self._encode(words)))
+        return Memo(lambda units: list(self._encode_words(units)) if self.goes_by_word else self._encode(units))
 
-    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Many words go as one text with dividers between them, because each call has its price."""
+        divider = np.frombuffer(self._encode([_DIVIDER])[0], np.uint32)
         for start in range(0, len(words), _WORDS_AT_ONCE):
-            texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_AT_ONCE]]
-            for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+            some = words[start : start + _WORDS_AT_ONCE]
+            (ids,) = self._encode([(b" %b " % _DIVIDER).join(some)])
+            places = (4 * np.flatnonzero(np.isin(np.frombuffer(ids, np.uint32), divider))).tolist()
+            if len(divider) == 1 and len(places) == len(some) - 1:
+                yield from (ids[before + 4 : after] for before, after in zip([-4, *places], [*places, len(ids)]))
+            else:
+                yield from self._encode(some)
 
     @cached_property
-    def ignores_space(self) -> bool:
+    def goes_by_word(self) -> bool:
         """Whether a text's ids are those of its words, so that each distinct word is encoded only once."""
-        probe = " One  two,\nit's\t3 4 \r\n"
-        return b"".join(self._encode([probe.encode()])) == b"".join(self._encode(probe.encode().split()))
+        probe = " One  two,\nit's\tU.S. 3 4. \r\n"
+        return self._encode([probe.encode()])[0] == b"".join(self._encode(split_clauses(pa.array([probe]))[0].to_pylist()))
 
     def pieces(self, texts: pa.Array) -> pa.Array:
-        units = split_words(texts) if self.ignores_space else (texts.fill_null(""), np.arange(len(texts) + 1))
+        units = split_clauses(texts) if self.goes_by_word else (texts.fill_null(""), np.arange(len(texts) + 1))
         tokens = self._memo.expand(*units, "<u4")
         ids = Ragged.of_lengths(np.insert(tokens.values, tokens.starts[1:], self.end_id), tokens.lengths + 1)
         counts = -(-ids.lengths // self.capacity)
@@ -118,19 +132,24 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _merge(rows: pa.Table, capacity: int) -> pa.Table:
-    """Pack the sequences in ``rows`` as items, and move their pieces along."""
+def _merge(rows: pa.Table, length_column: str, capacity: int, full: int) -> pa.Table:
+    """Pack the sequences in ``rows`` as items, and move their pieces along.
+
+    Sequences that are still not ``full`` are then taken apart, if their pieces fit into fewer.
+    """
     names, first, item = np.unique(rows["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
-    sizes = rows["sequence_length"].to_numpy()[first]
-    bins, offsets = best_fit(sizes, capacity)
-    placed = {
-        "sequence_id": names[bins][item],
-        "offset": rows["offset"].to_numpy() + offsets[item],
-        "sequence_length": np.bincount(bins, sizes).astype(np.int64)[bins][item],
-    }
+    lengths = np.maximum(rows[length_column].fill_null(0).to_numpy().astype(np.int64), 0)
+    bins, shifts = best_fit(rows["sequence_length"].to_numpy()[first], capacity)
+    bins, offsets = bins[item], rows["offset"].to_numpy() + shifts[item]
+    loose = np.flatnonzero(np.bincount(bins, lengths)[bins] < full)
+    again, at = best_fit(lengths[loose], capacity)
+    before, (after, number) = np.unique(bins[loose]), np.unique(again, return_inverse=True)
+    if len(after) < len(before):
+        bins[loose], offsets[loose] = before[number], at
+    placed = {"sequence_id": names[bins], "offset": offsets, "sequence_length": np.bincount(bins, lengths)[bins]}
     for name, values in placed.items():
-        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values))
-    return rows.remove_column(rows.num_columns - 1)
+        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values.astype(np.int64)))
+    return rows
 
 
 def pack(
@@ -146,7 +165,7 @@ def pack(
     A sequence's pieces lie gapless from offset 0 and add up to at most ``capacity``. A task packs about
     ``group_rows`` rows at a time, drawn evenly from the whole input. A sequence is final once it is
     filled to the share ``nearly_full``, when one group holds all that are not, or when a round hardly
-    finishes any. Other columns travel along, so drop wide ones and join them back if they are large.
+    lessens them. Other columns travel along, so drop wide ones and join them back if they are large.
 
     Equal and repeated rows are placed one by one. A null or negative length takes no room, a piece longer
     than ``capacity`` is a sequence of its own, and an empty table gives no rows.
@@ -156,15 +175,21 @@ def pack(
     start = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "sequence_length": size}
     # Stored at once, so that the ids above never change when a task is run again.
     placed = materialize(pieces.withColumns(start))
-    is_final = F.col("sequence_length") >= math.ceil(nearly_full * capacity)
-    finished, level, count = [], 0, placed.where(~is_final).count()
-    while count:
-        finished.append(placed.where(is_final))
-        groups = math.ceil(count / group_rows)
+    full, key = math.ceil(nearly_full * capacity), "_" * max(map(len, placed.columns)) + "group"
+    is_final = F.col("sequence_length") >= full
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _merge(rows.drop_columns(key), length_column, capacity, full)
+
+    finished, items_before = [], math.inf
+    for level in itertools.count():
+        rows, items = placed.where(~is_final).agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+        if not 0 < items <= (1 - _MIN_PROGRESS) * items_before:
+            break
+        groups, items_before = math.ceil(rows / group_rows), items
         group = F.pmod(F.xxhash64("sequence_id", F.lit(level)), F.lit(groups))
-        key = "_" * max(map(len, placed.columns)) + "group"
-        grouped = placed.where(~is_final).withColumn(key, group).groupBy(key)
-        placed = materialize(grouped.applyInArrow(lambda rows: _merge(rows, capacity), placed.schema))
-        remaining = 0 if groups == 1 else placed.where(~is_final).count()
-        level, count = level + 1, remaining if remaining <= (1 - _MIN_PROGRESS) * count else 0
+        finished.append(placed.where(is_final))
+        placed = materialize(placed.where(~is_final).withColumn(key, group).groupBy(key).applyInArrow(merge, placed.schema))
+        if groups == 1:
+            break
     return reduce(DataFrame.union, finished, placed)

@@ -9,13 +9,11 @@ is a function from state to state of a small automaton. Composing functions is a
 states follow from a prefix scan that doubles its reach with each pass over the array.
 """
 
-import sys
-import unicodedata
 from functools import cache
 
 import numpy as np
 
-from stakewatch.llm.ragged import Ragged
+from stakewatch.llm.ragged import Ragged, code_points_that
 
 # Classes. A white space that ends its run before a word is a LEAD if it is U+0020, and else a BREAK.
 LETTER, NUMBER, OTHER, SPACE, LEAD, BREAK, SHORT_QUOTE, LONG_QUOTE = range(8)
@@ -76,8 +74,7 @@ _automaton = cache(_Automaton)
 
 @cache
 def _class_table() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.uint8([kinds.get(unicodedata.category(chr(point))[0], OTHER) for point in range(sys.maxunicode + 1)])
+    table = np.select([code_points_that("alpha"), code_points_that("numeric")], [LETTER, NUMBER], OTHER).astype(np.uint8)
     table[_WHITE_SPACE] = SPACE
     return table
 

@@ -6,7 +6,7 @@ The resulting posterior labels train a linear scorer on hashed features, which a
 documents on which the heuristics abstain or disagree. No step shuffles a text.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.heuristics import GOOD, JUNK, Profiler
+from stakewatch.llm.heuristics import GOOD, JUNK, Profiler, Words
 from stakewatch.llm.ragged import Ragged
 from stakewatch.llm.runtime import column, model_udf, sampled, with_fields
 
-# What a labeller is expected to vote (good, abstain, junk) on good text and on junk. One kind of
-# junk trips only a few labellers. This counts as a hundredth of the corpus and names the classes.
-_EXPECTED_VOTES = np.array([[0.9, 0.09, 0.01], [0.5, 0.15, 0.35]])
-_PRIOR_SHARE, _PRIOR_DOCUMENTS = 0.01, 20
+# What a labeller is expected to vote (good, abstain, junk) on good text, on junk, and on the kind of junk
+# that it is made for. This weighs as a small share of the corpus, and tells the classes apart by name.
+_ON_GOOD, _ON_JUNK, _ON_OWN_JUNK = (0.9, 0.09, 0.01), (0.6, 0.15, 0.25), (0.01, 0.04, 0.95)
+_PRIOR_SHARE, _PRIOR_DOCUMENTS, _EXPECTED_GOOD = 0.002, 5, 0.8
 # There are 3^labellers patterns at most, and their counts are collected.
 _MAX_LABELLERS = 12
 _EM_STEPS, _DESCENT_STEPS, _LEARNING_RATE, _SHRINKAGE = 100, 150, 0.1, 1e-5
@@ -31,39 +31,62 @@ _EXAMPLE = "struct<pattern: long, buckets: array<int>, values: array<float>>"
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``votes[c, l, v]`` is the probability that labeller ``l`` votes ``v`` on good text (0) or junk (1)."""
+    """A mixture of good text (class 0) and of one or more kinds of junk, with their ``shares`` of the corpus.
+
+    ``votes[c, l, v]`` is the probability that labeller ``l`` votes ``v`` in class ``c``. Labellers that
+    overlap fire together on one kind of junk and not on the next, which a single junk class cannot say.
+    """
 
     votes: np.ndarray
-    junk_share: float
+    shares: np.ndarray
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, labellers: int) -> "LabelModel":
-        """Estimate the labellers' behaviour from how often each pattern of votes occurs."""
-        cast = np.eye(3)[cls._digits(patterns, labellers)]
-        prior = _PRIOR_SHARE * counts.sum() + _PRIOR_DOCUMENTS
-        model = cls(np.repeat(_EXPECTED_VOTES[:, None], labellers, axis=1), 0.2)
+        """Estimate the labellers' behaviour from how often each pattern of votes occurs.
+
+        A labeller gets a kind of junk of its own only if that explains the votes clearly better.
+        """
+        cast, prior = cls._cast(patterns, labellers), _PRIOR_SHARE * counts.sum() + _PRIOR_DOCUMENTS
+        expected = [np.tile(_ON_GOOD, (labellers, 1)), np.tile(_ON_JUNK, (labellers, 1))]
+        best, likelihood = cls._maximise(np.array(expected), cast, counts, prior)
+        for own in np.eye(labellers, dtype=bool):
+            kind = np.where(own[:, None], _ON_OWN_JUNK, _ON_JUNK)
+            model, greater = cls._maximise(np.array([*expected, kind]), cast, counts, prior)
+            if greater > likelihood + prior:
+                best, likelihood, expected = model, greater, [*expected, kind]
+        return best
+
+    @classmethod
+    def _maximise(cls, expected: np.ndarray, cast: np.ndarray, counts: np.ndarray, prior: float) -> tuple["LabelModel", float]:
+        """The model that expectation-maximisation reaches from the ``expected`` votes, and its log-likelihood."""
+        kinds = len(expected) - 1
+        model = start = cls(expected, np.append(_EXPECTED_GOOD, np.full(kinds, (1 - _EXPECTED_GOOD) / kinds)))
         for _ in range(_EM_STEPS):
-            good = model.chance_of_good(patterns)
-            shares = np.stack([good, 1 - good]) * counts
-            seen = np.einsum("cp,plv->clv", shares, cast) + prior * _EXPECTED_VOTES[:, None]
-            model = cls(seen / seen.sum(axis=2, keepdims=True), (shares[1].sum() + 1) / (counts.sum() + 5))
-        return model
+            joint = model._joint(cast)
+            documents = joint * (counts / joint.sum(axis=1))[:, None]
+            votes = (documents.T @ cast).reshape(expected.shape) + prior * expected
+            shares = documents.sum(axis=0) + prior * start.shares
+            model = cls(votes / votes.sum(axis=2, keepdims=True), shares / shares.sum())
+        return model, float(counts @ np.log(model._joint(cast).sum(axis=1)))
 
     @staticmethod
-    def _digits(patterns: np.ndarray, labellers: int) -> np.ndarray:
-        return patterns[:, None] // 3 ** np.arange(labellers) % 3
+    def _cast(patterns: np.ndarray, labellers: int) -> np.ndarray:
+        """Per pattern, a 1 for each labeller's vote."""
+        return np.eye(3)[patterns[:, None] // 3 ** np.arange(labellers) % 3].reshape(len(patterns), 3 * labellers)
+
+    def _joint(self, cast: np.ndarray) -> np.ndarray:
+        return np.exp(cast @ np.log(self.votes).reshape(len(self.votes), -1).T) * self.shares
 
     def chance_of_good(self, patterns: np.ndarray) -> np.ndarray:
         """The posterior label of each pattern."""
-        labellers = self.votes.shape[1]
-        evidence = np.log(self.votes[0] / self.votes[1])[np.arange(labellers), self._digits(patterns, labellers)]
-        return _sigmoid(evidence.sum(axis=1) + np.log((1 - self.junk_share) / self.junk_share))
+        joint = self._joint(self._cast(patterns, self.votes.shape[1]))
+        return joint[:, 0] / joint.sum(axis=1)
 
     @property
     def accuracies(self) -> np.ndarray:
         """Per labeller, the estimated share of its votes that are right, abstentions aside."""
-        joint = self.votes * np.array([1 - self.junk_share, self.junk_share])[:, None, None]
-        return (joint[0, :, GOOD] + joint[1, :, JUNK]) / joint[:, :, [GOOD, JUNK]].sum(axis=(0, 2))
+        joint = self.votes * self.shares[:, None, None]
+        return (joint[0, :, GOOD] + joint[1:, :, JUNK].sum(axis=0)) / joint[:, :, [GOOD, JUNK]].sum(axis=(0, 2))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -79,31 +102,31 @@ class QualityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        words = self.profiler.words(texts)
+        words = Words.of(texts)
         of_words, of_text = self.profiler.features(words, self.profiler.signals(words))
-        mean = words.sums(self.weights.take(of_words)).sum(axis=0) / np.maximum(words.lengths, 1)
-        return pa.array(_sigmoid(mean + self.weights[of_text].sum(axis=0)) * (words.lengths > 0))
+        mean = words.places.sums(self.weights.take(of_words)).sum(axis=0) / np.maximum(words.counts, 1)
+        return pa.array(_sigmoid(mean + self.weights[of_text].sum(axis=0)) * (words.counts > 0))
 
 
 def _patterns(profiler: Profiler, texts: pa.Array) -> pa.Array:
-    words = profiler.words(texts)
-    return pa.array(profiler.patterns(profiler.signals(words)), pa.int64(), mask=words.lengths == 0)
+    words = Words.of(texts)
+    return pa.array(profiler.patterns(profiler.signals(words)), pa.int64(), mask=words.counts == 0)
 
 
 def _examples(profiler: Profiler, texts: pa.Array) -> pa.Array:
     """Per text, its pattern of votes and a sparse vector of its heaviest features."""
-    words = profiler.words(texts)
+    words = Words.of(texts)
     signals = profiler.signals(words)
     of_words, of_text = profiler.features(words, signals)
-    keys, counts = np.unique(words.owners * profiler.buckets + of_words, return_counts=True)
+    keys, counts = np.unique(words.places.owners * profiler.buckets + of_words, return_counts=True)
     owners, buckets = np.divmod(keys, profiler.buckets)
-    values = np.concatenate([counts / words.lengths[owners], np.ones(of_text.size)])
+    values = np.concatenate([counts / words.counts[owners], np.ones(of_text.size)])
     owners = np.concatenate([owners, np.tile(np.arange(len(texts)), len(of_text))])
     order = np.lexsort((-values, owners))
     order = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < _MAX_FEATURES_PER_EXAMPLE]
     lengths = np.bincount(owners[order], minlength=len(texts))
     fields = [
-        pa.array(profiler.patterns(signals), pa.int64(), mask=words.lengths == 0),
+        pa.array(profiler.patterns(signals), pa.int64(), mask=words.counts == 0),
         Ragged.of_lengths(np.append(buckets, of_text)[order].astype(np.int32), lengths).to_lists(),
         Ragged.of_lengths(values[order].astype(np.float32), lengths).to_lists(),
     ]
@@ -143,7 +166,7 @@ def train_quality_model(
     """
     if not 0 < len(profiler.labellers) <= _MAX_LABELLERS:
         raise ValueError(f"there must be 1 to {_MAX_LABELLERS} labellers")
-    spark, profiler = docs.sparkSession, replace(profiler)
+    spark = docs.sparkSession
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     pattern = model_udf(spark, profiler, _patterns, "long")
     tallies = texts.groupBy(pattern("text").alias("pattern")).count().collect()

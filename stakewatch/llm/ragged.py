@@ -1,13 +1,16 @@
 """A batch of texts as one flat array, and per-word work done once per distinct word."""
 
+import itertools
+import sys
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 128 << 20
 _ENTRY_OVERHEAD = 130
 
 
@@ -26,6 +29,16 @@ class Ragged(NamedTuple):
         content = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
         return cls(content.view(dtype), (edges - edges[0]) // np.dtype(dtype).itemsize)
 
+    @classmethod
+    def of_code_points(cls, texts: pa.Array) -> "Ragged":
+        """Texts as rows of code points. Bytes that are no UTF-8 become U+FFFD."""
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
+        points = cls.of_bytes(texts).values.tobytes().decode().encode("utf-32-le")
+        return cls.of_lengths(np.frombuffer(points, "<u4"), pc.utf8_length(texts).fill_null(0).to_numpy())
+
     @classmethod
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
@@ -67,7 +80,10 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Remembers the bytes that ``compute`` gives for each key of a list. It starts over when full."""
+    """Remembers the bytes that ``compute`` gives for each key of a list.
+
+    When full it keeps its older half, since the words that turn up first tend to be the common ones.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], list[bytes]]):
         self._compute, self._known, self._size = compute, {}, 0
@@ -77,7 +93,8 @@ class Memo:
         values = list(map(self._known.get, keys))
         missing = [place for place, value in enumerate(values) if value is None]
         if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
+            self._known = dict(itertools.islice(self._known.items(), len(self._known) // 2))
+            self._size = sum(map(len, itertools.chain(self._known, self._known.values()))) + _ENTRY_OVERHEAD * len(self._known)
         for place, value in zip(missing, self._compute([keys[place] for place in missing])):
             values[place] = self._known[keys[place]] = value
             self._size += len(keys[place]) + len(value) + _ENTRY_OVERHEAD
@@ -104,3 +121,28 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     starts = lists.offsets.to_numpy()
     return lists.flatten(), starts - starts[0]
+
+
+def split_clauses(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``, but a full stop or comma that ends a word after an ASCII letter is a word too.
+
+    That leaves a third fewer distinct words.
+    """
+    words, starts = split_words(texts)
+    content = Ragged.of_bytes(words)
+    long_enough = np.flatnonzero(content.lengths > 1)
+    last = content.starts[long_enough + 1] - 1
+    sign, letter = content.values[last], content.values[last - 1] | 0x20
+    cut = ((sign == ord(".")) | (sign == ord(","))) & (letter >= ord("a")) & (letter <= ord("z"))
+    edges = np.insert(content.starts, long_enough[cut] + 1, last[cut])
+    return Ragged(content.values, edges).to_binary(), starts + np.searchsorted(long_enough[cut], starts)
+
+
+@cache
+def code_points_that(test: str) -> np.ndarray:
+    """For every code point, whether Arrow's ``utf8_is_<test>`` holds, such as ``alpha`` or ``upper``."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[0xD800:0xE000] = 0
+    content = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    chars = Ragged(content, np.append(np.flatnonzero((content & 0xC0) != 0x80), len(content))).to_binary()
+    return pc.call_function(f"utf8_is_{test}", [chars.cast(pa.string())]).to_numpy(zero_copy_only=False)
