@@ -29,6 +29,8 @@ _WORDS_AT_ONCE = 1_000
 _DIVIDER = b"\x01"
 # A round that leaves not even this share fewer open sequences is the last.
 _MIN_PROGRESS = 0.01
+# Further up the tree, a group may hold this many times the rows of one at the bottom.
+_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -163,9 +165,10 @@ def pack(
     """Add ``sequence_id``, ``offset`` and ``sequence_length`` to ``pieces``, in place of columns so named.
 
     A sequence's pieces lie gapless from offset 0 and add up to at most ``capacity``. A task packs about
-    ``group_rows`` rows at a time, drawn evenly from the whole input. A sequence is final once it is
-    filled to the share ``nearly_full``, when one group holds all that are not, or when a round hardly
-    lessens them. Other columns travel along, so drop wide ones and join them back if they are large.
+    ``group_rows`` items at a time, drawn evenly from the whole input: pieces at first, and then sequences
+    with at most eight times as many pieces in all. A sequence is final once it is filled to the share
+    ``nearly_full``, when one group holds all that are not, or when a round hardly lessens them. Other
+    columns travel along, so drop wide ones and join them back if they are large.
 
     Equal and repeated rows are placed one by one. A null or negative length takes no room, a piece longer
     than ``capacity`` is a sequence of its own, and an empty table gives no rows.
@@ -186,7 +189,7 @@ def pack(
         rows, items = placed.where(~is_final).agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
         if not 0 < items <= (1 - _MIN_PROGRESS) * items_before:
             break
-        groups, items_before = math.ceil(rows / group_rows), items
+        groups, items_before = math.ceil(max(items, rows / _FAN_IN) / group_rows), items
         group = F.pmod(F.xxhash64("sequence_id", F.lit(level)), F.lit(groups))
         finished.append(placed.where(is_final))
         placed = materialize(placed.where(~is_final).withColumn(key, group).groupBy(key).applyInArrow(merge, placed.schema))
