@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.functions.clock import DAY_SECS
 from stakewatch.operators import staging
 from stakewatch.schemas import MEASURE_FIELDS
 from stakewatch.sources.folders import new_workspace
@@ -11,6 +12,9 @@ from stakewatch.streaming import replay
 from stakewatch.streaming.report import current_stats_job, current_stats_rows, join_staged
 from stakewatch.streaming.sinks import to_console
 
+# Staged lines are few for the time that they span, so their replay takes longer slices than that of bets.
+STAGED_SLICE_SECS = 90 * DAY_SECS
+
 
 def _both_folders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_line_table(spark, data_dir, name) for name in ("game_stat_lines", "window_total_lines")]
@@ -18,7 +22,8 @@ def _both_folders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def stored_report_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report's last stage alone over stored lines, and return the joined rows."""
-    stats, totals = (replay.lines_in_time_order(lines, "prev_window.end") for lines in _both_folders(spark, data_dir))
+    captured = _both_folders(spark, data_dir)
+    stats, totals = (replay.lines_in_time_order(lines, "prev_window.end", STAGED_SLICE_SECS) for lines in captured)
     rows, work = join_staged(spark, stats.source, totals.source), new_workspace(spark, "report-join")
     replay.play([to_console(rows, f"{work}/checkpoint", f"{work}/report")], stats, totals)
     return read_appended(spark, f"{work}/report", rows.schema)

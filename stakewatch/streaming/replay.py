@@ -4,25 +4,26 @@ A table is cut into *deliveries* in one pass. Each delivery is then moved into a
 whole, and the job takes it in before the next one lands. Rows are neither changed nor added.
 """
 
-import math
 from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import zip_longest
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stakewatch.functions.clock import DAY_SECS, period_number
 from stakewatch.functions.json_fields import parse_time
 from stakewatch.sources import folders
 from stakewatch.sources.tables import read_appended, read_table, table_path
 from stakewatch.streaming.run import drain, running
 from stakewatch.streaming.sinks import to_table
 
-# Bounds the state of a replay: a larger table is streamed in several slices of time.
-ROWS_PER_CORE_AND_BATCH = 2_000_000
-MAX_SLICES = 1_000
+# A replay takes one slice of event time per micro-batch, so the slice's length bounds its state. This
+# session setting overrides the length for every replay; choose it by the feed's volume.
+SLICE_SETTING = "spark.stakewatch.replay.sliceSecs"
+SLICE_SECS = 7 * DAY_SECS
+
+_UNDATED = "undated"
 
 
 @dataclass(frozen=True)
@@ -57,20 +58,14 @@ def by_delivery(rows: DataFrame, delivery: Column, *, text_column: str | None =
     return Replay(spark, f"{landed}/*", root, tuple(folder.rsplit("=", 1)[1] for folder in waiting))
 
 
-def _slices_needed(rows: DataFrame) -> int:
-    # Counted first, so that a cluster that grows on demand has its executors when they are counted.
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(math.ceil(count / (ROWS_PER_CORE_AND_BATCH * cores)), MAX_SLICES)
-
-
-def _by_time_slice(rows: DataFrame, time: Column, slices: int, text_column: str | None = None) -> Replay:
-    """Deliver ``rows`` in slices of ``time`` of about equal size, so that no row is late."""
-    if slices <= 1:
-        return by_delivery(rows, F.lit(0), text_column=text_column)
-    timed = rows.withColumn("_secs", F.coalesce(F.unix_seconds(time), F.lit(0)).cast("double"))
-    sliced = QuantileDiscretizer(numBuckets=slices, inputCol="_secs", outputCol="_slice").fit(timed).transform(timed)
-    return by_delivery(sliced, F.format_string("%04d", F.col("_slice").cast("int")), text_column=text_column)
+def _by_time_slice(rows: DataFrame, time: Column, slice_secs: int, text_column: str | None = None) -> Replay:
+    """Deliver ``rows`` in slices of ``time``, so that none is late. Rows without a time come with the first."""
+    number = period_number(time, int(rows.sparkSession.conf.get(SLICE_SETTING, None) or slice_secs))
+    delivery = F.when(number >= 0, F.format_string("%012d", number)).otherwise(_UNDATED)
+    replay = by_delivery(rows, delivery, text_column=text_column)
+    if _UNDATED in replay.deliveries:
+        replay.land(_UNDATED)
+    return replace(replay, deliveries=tuple(name for name in replay.deliveries if name != _UNDATED))
 
 
 def table_in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Replay]:
@@ -80,20 +75,17 @@ def table_in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[DataF
     return replay.stream(read_table(spark, data_dir, name)), replay
 
 
-def archive_in_time_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Replay]:
-    """Stream the ``bets`` table so that no row is late. It is copied only if it needs slicing."""
+def archive_in_time_order(spark: SparkSession, data_dir: str, slice_secs: int = SLICE_SECS) -> tuple[DataFrame, Replay]:
+    """Stream the ``bets`` table so that no row is late."""
     bets = read_table(spark, data_dir, "bets")
-    slices = _slices_needed(bets)
-    if slices <= 1:
-        return table_in_place(spark, data_dir, "bets")
-    replay = _by_time_slice(bets, F.col("event_time"), slices)
+    replay = _by_time_slice(bets, F.col("event_time"), slice_secs)
     return replay.stream(bets), replay
 
 
-def lines_in_time_order(lines: DataFrame, time_field: str = "event_time") -> Replay:
+def lines_in_time_order(lines: DataFrame, time_field: str = "event_time", slice_secs: int = SLICE_SECS) -> Replay:
     """Lay captured JSON lines out as text files again, so that none is late by ``time_field``."""
     time = parse_time(F.get_json_object("line", f"$.{time_field}"))
-    return _by_time_slice(lines, time, _slices_needed(lines), text_column="line")
+    return _by_time_slice(lines, time, slice_secs, text_column="line")
 
 
 def in_two_runs(lines: DataFrame, stop_at: datetime) -> list[Replay]:
@@ -103,13 +95,19 @@ def in_two_runs(lines: DataFrame, stop_at: datetime) -> list[Replay]:
 
 
 def play(stages: list[DataStreamWriter], *replays: Replay) -> None:
-    """Run a job over replays, one delivery of each at a time, and stop when all are through."""
-    steps = list(zip_longest(*[replay.deliveries for replay in replays])) or [()]
+    """Run a job over replays, whose deliveries of the same name land together, and stop when all are through."""
+
+    def land(delivery: str | None) -> None:
+        for replay in replays:
+            if delivery in replay.deliveries:
+                replay.land(delivery)
+
+    first, *later = sorted({delivery for replay in replays for delivery in replay.deliveries}) or [None]
+    land(first)
     with running(replays[0].spark, *stages) as queries:
-        for deliveries in steps:
-            for replay, delivery in zip(replays, deliveries):
-                if delivery is not None:
-                    replay.land(delivery)
+        drain(queries)
+        for delivery in later:
+            land(delivery)
             drain(queries)
 
 

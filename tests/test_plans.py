@@ -6,7 +6,7 @@ from stakewatch.operators import relational
 from stakewatch.plans import catalogue
 from stakewatch.sources.tables import read_table, table_path
 from stakewatch.streaming import replay
-from tests.builders import settings
+from tests.builders import DAY, settings
 from tests.compare import assert_same_rows, run_sql, statement_of
 
 PLANS = catalogue()
@@ -22,13 +22,17 @@ def test_plan_matches_its_sql(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql_on_odd_rows_with_hot_keys_in_several_batches(spark, odd_dir, name, monkeypatch):
-    rows_per_batch = 150 if name == "stored_report_join" else 1_000
-    monkeypatch.setattr(replay, "ROWS_PER_CORE_AND_BATCH", rows_per_batch / spark.sparkContext.defaultParallelism)
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(relational, "MAX_HOT_KEYS", 20)
     expected = run_sql(odd_dir, statement_of(PLANS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(PLANS[name](spark, odd_dir), expected)
+    with settings(spark, {replay.SLICE_SETTING: str(DAY)}):
+        assert_same_rows(PLANS[name](spark, odd_dir), expected)
+
+
+def test_a_replay_takes_one_delivery_per_slice_of_time(spark, sample_dir):
+    assert len(replay.archive_in_time_order(spark, sample_dir)[1].deliveries) == 3
+    assert len(replay.archive_in_time_order(spark, sample_dir, DAY)[1].deliveries) >= 14
 
 
 @pytest.mark.parametrize("name", ["stream_alert_cooldown", "stored_stats_upsert", "suspicious_activity_job"])

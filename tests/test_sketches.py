@@ -10,7 +10,7 @@ from stakewatch.operators import sketches
 from stakewatch.plans import detection, games, players
 from stakewatch.plans.common_sql import ATTRIBUTED, TIMED, converted, player_windows
 from stakewatch.plans.detection_sql import SUSPICIOUS_ACTIVITY_JOB
-from stakewatch.streaming import activity, replay
+from stakewatch.streaming import activity
 from tests.builders import DAY, bet, frame
 from tests.compare import run_sql
 
@@ -110,13 +110,11 @@ def test_rule_limits_stand_near_their_rank(spark, data_dir):
             assert_near_rank(limit, values, 1 - per_mille / 1_000, count / 5_000)
 
 
-def test_heavy_players_are_all_found_over_several_batches(spark, data_dir, monkeypatch):
+def test_heavy_players_are_all_found_over_several_batches(spark, data_dir):
     counts = exact(data_dir, f"SELECT event_time::DATE, player_id, count(*) FROM {ATTRIBUTED} GROUP BY ALL")
     day_rows = defaultdict(int)
     for day, _, rows in counts:
         day_rows[day] += rows
-    per_core = sum(day_rows.values()) / 2.5 / spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(replay, "ROWS_PER_CORE_AND_BATCH", per_core)
     listed = {(day, player): rest for day, player, *rest in players.approx_heavy_players(spark, data_dir).collect()}
     assert listed
     for day, player, rows in counts:
