@@ -56,7 +56,8 @@ def validate(bets: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
 
 def append_to_archive(bets: DataFrame, path: str) -> None:
     """Add rows to an archive that is partitioned by the day of the bet."""
-    bets.withColumn("bet_day", utc_day("event_time")).write.mode("append").partitionBy("bet_day").parquet(path)
+    by_day = bets.withColumn("bet_day", utc_day("event_time")).hint("rebalance", "bet_day")
+    by_day.write.mode("append").partitionBy("bet_day").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

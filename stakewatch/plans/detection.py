@@ -12,7 +12,7 @@ from stakewatch.operators.detector import Countries
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.json_lines import stream_json
 from stakewatch.sources.stored import replace_table
-from stakewatch.sources.tables import read_appended, read_table
+from stakewatch.sources.tables import read_appended, read_line_table, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.detector import alert_stream, detector_job, flag_stream, stamped
 from stakewatch.streaming.sinks import to_table
@@ -23,7 +23,7 @@ DRILL_STOP = datetime(2025, 3, 15, 18, tzinfo=timezone.utc)
 
 def suspicious_activity_job(spark: SparkSession, data_dir: str, countries: Countries = Countries.EXACT) -> DataFrame:
     """Replay the landing folder through the live detector and return the alerts that it raised."""
-    landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
+    landing = replay.lines_in_time_order(read_line_table(spark, data_dir, "bet_lines"))
     bets, work = stream_json(spark, landing.source), new_workspace(spark, "detector")
     replay.play(detector_job(bets, work, f"{work}/alerts", countries=countries), landing)
     return read_appended(spark, f"{work}/alerts", stamped(alert_stream(bets)).schema)
@@ -43,11 +43,13 @@ def suspicious_activity_restart(spark: SparkSession, data_dir: str, stop_at: dat
     return read_appended(spark, f"{work}/alerts", alerts.schema)
 
 
-def suspicious_activity_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def suspicious_activity_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: str | None = None
+) -> DataFrame:
     """Rebuild the table of alerts from the whole archive, late bets included."""
     alerts = flatten_window(detector.alerts_with_reasons(detector.player_windows(read_table(spark, data_dir, "bets"))))
     by_day = alerts.withColumn("bet_day", utc_day("window_start")).hint("rebalance", "bet_day")
-    return replace_table(by_day, output or new_workspace(spark, "alerts"), "bet_day").drop("bet_day")
+    return replace_table(by_day, output or new_workspace(spark, "alerts"), "bet_day", view).drop("bet_day")
 
 
 def suspicious_activity_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from stakewatch.sources.folders import is_local
-
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -12,11 +10,15 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For checkpoints on a local disk, where the default manager starts several processes for each file that it renames.
+LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def build_session(name: str = "stakewatch", master: str | None = None, **settings: str) -> SparkSession:
     """Get or start a session that shows times in UTC. Without ``master``, the launcher decides."""
     builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | settings)
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -56,18 +56,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every machine can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave that unset. It gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not is_local(spark):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stakewatch-"))
     return context.getCheckpointDir()

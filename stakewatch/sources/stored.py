@@ -4,6 +4,9 @@ Every write adds a ``version=...`` folder, which counts once it is marked comple
 newest complete copy of each partition since the last rebuild, so a write that fails at any point
 changes nothing and readers never see half of one. A table has one writer at a time.
 
+The versions lie in a folder that Spark's readers skip, so a plain read of the table's path fails
+instead of mixing them. Read it with ``read_current``, or through the view that a rebuild publishes.
+
 A run tidies up the copies that it wrote itself. What earlier runs left is listed by ``superseded``
 and is the operator's to remove.
 """
@@ -17,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from stakewatch.sources import folders
 
-_COMPLETE = "_complete"
+FILES_PER_PARTITION = 8
+
+_HIDDEN, _COMPLETE = "_versions", "_complete"
 _REBUILD, _UPDATE = "rebuild", "update"
 _THIS_RUN = uuid.uuid4().hex[:12]
 
@@ -26,8 +31,9 @@ Versions = dict[str, list[str]]
 
 def _versions(spark: SparkSession, path: str) -> Versions:
     """The table's version folders, oldest first, with the names that each holds."""
-    versions = {folder.rsplit("/", 1)[1]: [] for folder in folders.matching(spark, f"{path}/version=*")}
-    for entry in folders.matching(spark, f"{path}/version=*/*"):
+    pattern = f"{path}/{_HIDDEN}/version=*"
+    versions = {folder.rsplit("/", 1)[1]: [] for folder in folders.matching(spark, pattern)}
+    for entry in folders.matching(spark, f"{pattern}/*"):
         version, name = entry.split("/")[-2:]
         versions.setdefault(version, []).append(name)
     return versions
@@ -50,7 +56,7 @@ def _current(versions: Versions) -> set[str]:
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The partition folders that are no longer part of the table at ``path``."""
     versions = _versions(spark, path)
-    return [f"{path}/{copy}" for copy in sorted(set(_copies(versions)) - _current(versions))]
+    return [f"{path}/{_HIDDEN}/{copy}" for copy in sorted(set(_copies(versions)) - _current(versions))]
 
 
 def read_current(
@@ -58,8 +64,8 @@ def read_current(
 ) -> DataFrame:
     """The table at ``path``, or ``only`` its partitions with these values. Empty tables need ``schema``."""
     current = sorted(_current(_versions(spark, path)))
-    chosen = [f"{path}/{copy}" for copy in current if only is None or copy.rsplit("=", 1)[1] in only]
-    reader = spark.read.option("basePath", path)
+    chosen = [f"{path}/{_HIDDEN}/{copy}" for copy in current if only is None or copy.rsplit("=", 1)[1] in only]
+    reader = spark.read.option("basePath", f"{path}/{_HIDDEN}")
     if schema is None:
         return reader.parquet(*chosen).drop("version")
     if not chosen:
@@ -67,11 +73,11 @@ def read_current(
     return reader.schema(schema).parquet(*chosen).select(*schema.fieldNames())
 
 
-def _add_version(rows: DataFrame, path: str, partition: str, kind: str) -> None:
+def _add_version(rows: DataFrame, path: str, partition: str, kind: str) -> str:
     spark = rows.sparkSession
     earlier = _versions(spark, path)
     number = max((int(version.removeprefix("version=").split("-")[0]) for version in earlier), default=0) + 1
-    folder = f"{path}/version={number:010}-{kind}-{_THIS_RUN}"
+    folder = f"{path}/{_HIDDEN}/version={number:010}-{kind}-{_THIS_RUN}"
     rows.write.partitionBy(partition).parquet(folder)
     folders.create(spark, f"{folder}/{_COMPLETE}")
 
@@ -82,7 +88,8 @@ def _add_version(rows: DataFrame, path: str, partition: str, kind: str) -> None:
             own = set(_copies({version: names}))
             is_spent = _UPDATE in version and own.isdisjoint(in_use)
             for unused in [version] if is_spent else own - in_use:
-                folders.remove(spark, f"{path}/{unused}")
+                folders.remove(spark, f"{path}/{_HIDDEN}/{unused}")
+    return folder
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
@@ -93,10 +100,21 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     _add_version(rows, path, partition, _UPDATE)
 
 
-def replace_table(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Make the table at ``path`` hold exactly ``rows``, and return it as stored."""
-    _add_version(rows, path, partition, _REBUILD)
-    return read_current(rows.sparkSession, path, rows.schema)
+def replace_table(rows: DataFrame, path: str, partition: str, view: str | None = None) -> DataFrame:
+    """Make the table at ``path`` hold exactly ``rows``, and return it as stored.
+
+    The catalogue's ``view``, if one is named, is then pointed at the new rows.
+    """
+    spark, folder = rows.sparkSession, _add_version(rows, path, partition, _REBUILD)
+    if view:
+        is_filled = bool(folders.matching(spark, f"{folder}/{partition}=*"))
+        kinds = {f"`{field.name}`": field.dataType.simpleString() for field in rows.schema}
+        columns = ", ".join(
+            f"CAST({name if is_filled else 'NULL'} AS {kind}) AS {name}" for name, kind in kinds.items()
+        )
+        source = f"FROM parquet.`{folder}`" if is_filled else "WHERE false"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {source}")
+    return read_current(spark, path, rows.schema)
 
 
 def split_into_tables(rows: DataFrame, root: str, **conditions: Column) -> dict[str, DataFrame]:
@@ -106,14 +124,22 @@ def split_into_tables(rows: DataFrame, root: str, **conditions: Column) -> dict[
     return {name: read_current(rows.sparkSession, root, rows.schema, only=[name]) for name in conditions}
 
 
-def upsert(changes: DataFrame, path: str, partition: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def upsert(
+    changes: DataFrame,
+    path: str,
+    partition: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    files: int = FILES_PER_PARTITION,
+) -> None:
     """Merge ``changes`` into the table at ``path``, reading and writing only the partitions hit.
 
     ``merge(stored, changes)`` gives the new content of those partitions. It must be idempotent,
-    because a stream that stops right after the write applies the same batch again.
+    because a stream that stops right after the write applies the same batch again. A partition gets
+    at most ``files`` files, also behind a stateful stream, where adaptive execution is off.
     """
     with folders.briefly_materialized(changes) as batch:
         touched = {value for (value,) in batch.select(F.col(partition).cast("string")).distinct().collect()}
         if touched:
-            stored = read_current(batch.sparkSession, path, batch.schema, only=touched)
-            replace_partitions(merge(stored, batch).hint("rebalance", partition), path, partition)
+            merged = merge(read_current(batch.sparkSession, path, batch.schema, only=touched), batch)
+            spread = F.pmod(F.xxhash64(*merged.columns), F.lit(files))
+            replace_partitions(merged.repartition(partition, spread), path, partition)

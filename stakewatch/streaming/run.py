@@ -6,8 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stakewatch.sources.folders import is_local
-
 _STORE = "spark.sql.streaming.stateStore"
 
 # Used unless the session says otherwise. State lives in RocksDB, so that a rush or a backlog cannot
@@ -19,18 +17,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk, the default manager starts several processes for each file that it renames.
-_LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need only hold until then."""
-    defaults = dict(STREAM_DEFAULTS)
-    if is_local(spark):
-        # Every state partition costs a commit per batch, and streams do not coalesce them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
+    # Every state partition costs a commit per batch and streams do not coalesce them, so one per core.
+    defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from stakewatch.session import build_session
+from stakewatch.session import LOCAL_DISK, build_session
 from tests import builders
 
 
@@ -11,13 +11,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC and with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     # A task gets two attempts, so that tests can let the first one die.
-    session = build_session("stakewatch-tests", "local[*, 2]", **settings)
+    session = build_session("stakewatch-tests", "local[*, 2]", **LOCAL_DISK, **settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

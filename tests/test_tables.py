@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stakewatch.operators import ingest
@@ -10,7 +11,7 @@ from stakewatch.operators.relational import keep_newest
 from stakewatch.sources import folders, stored
 from stakewatch.sources.stored import read_current, replace_table, superseded, upsert
 from stakewatch.sources.tables import read_table
-from tests.builders import at, bet, feed_line, frame
+from tests.builders import at, bet, feed_line, frame, settings
 
 
 def table(spark, *rows):
@@ -35,6 +36,21 @@ def test_a_rebuild_replaces_all_partitions(spark, tmp_path):
     assert content(replace_table(table(spark), str(tmp_path), "day")) == []
 
 
+def test_a_plain_read_cannot_mix_versions_and_the_view_follows_each_rebuild(spark, tmp_path):
+    for rows in ([("a", 1, 1)], [], [("a", 2, 1), ("b", 1, 2)]):
+        replace_table(table(spark, *rows), str(tmp_path), "day", view="rebuilt")
+        assert content(spark.table("rebuilt")) == rows
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_an_upsert_writes_few_files_without_adaptive_execution(spark, tmp_path):
+    rows = spark.range(2_000).selectExpr("string(id) AS key", "1 AS revision", "int(id % 3) AS day")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        upsert(rows, str(tmp_path), "day", newest, files=2)
+    assert 3 <= len(list(tmp_path.rglob("*.parquet"))) <= 6
+
+
 def test_nothing_that_another_run_wrote_is_ever_removed(spark, tmp_path, monkeypatch):
     table(spark, ("foreign", 1, 1)).write.mode("append").partitionBy("day").parquet(str(tmp_path))
     with monkeypatch.context() as earlier_run:
@@ -55,7 +71,7 @@ def test_a_run_keeps_only_the_last_of_the_copies_that_it_has_superseded(spark, t
         upsert(table(spark, ("a", revision, 1)), str(tmp_path), "day", newest)
         assert content(reader) == [("a", revision - 1, 1), ("b", 0, 2)]
     assert len(superseded(spark, str(tmp_path))) == 1
-    assert len(list(tmp_path.glob("version=*"))) == 3
+    assert len(list(tmp_path.glob("_versions/version=*"))) == 3
 
 
 def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, tmp_path):
@@ -64,7 +80,8 @@ def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, tmp_
     failing = rows.withColumn("revision", F.when(F.col("day") == 2, F.raise_error("task lost")).otherwise(2))
     with pytest.raises(Exception, match="task lost"):
         replace_table(failing, str(tmp_path), "day")
-    table(spark, ("c", 1, 1)).write.partitionBy("day").parquet(str(tmp_path / "version=0000000003-rebuild-killed"))
+    killed = tmp_path / "_versions" / "version=0000000003-rebuild-killed"
+    table(spark, ("c", 1, 1)).write.partitionBy("day").parquet(str(killed))
     assert content(read_current(spark, str(tmp_path))) == content(rows)
     assert content(replace_table(table(spark, ("d", 1, 1)), str(tmp_path), "day")) == [("d", 1, 1)]
 
@@ -79,7 +96,7 @@ def test_an_upsert_writes_only_the_partitions_it_touches(spark, tmp_path):
     upsert(table(spark, ("a", 2, 1), ("b", 1, 1), ("c", 1, 2)), str(tmp_path), "day", newest)
     upsert(table(spark, ("a", 1, 1), ("b", 3, 1), ("d", 1, 3)), str(tmp_path), "day", newest)
     assert content(read_current(spark, str(tmp_path))) == [("a", 2, 1), ("b", 3, 1), ("c", 1, 2), ("d", 1, 3)]
-    assert len(list(tmp_path.glob("*/day=2"))) == 1
+    assert len(list(tmp_path.glob("_versions/*/day=2"))) == 1
 
 
 def test_merging_the_same_lines_again_inserts_nothing(spark, tmp_path):
