@@ -6,7 +6,6 @@ from stakewatch.operators import triage
 from stakewatch.operators.detector import flagged_windows
 from stakewatch.operators.players import attributed
 from stakewatch.sources.folders import new_workspace
-from stakewatch.sources.stored import read_current
 from stakewatch.sources.tables import read_appended, read_table
 from stakewatch.streaming import followup, replay
 from stakewatch.streaming.detector import flag_stream
@@ -51,7 +50,7 @@ def stream_watchlist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     bets, archive = replay.archive_in_time_order(spark, data_dir)
     alerts, work = flag_stream(attributed(bets)), new_workspace(spark, "watchlist")
     replay.play(followup.watchlist_job(alerts, f"{work}/watchlist", f"{work}/checkpoint"), archive)
-    return read_current(spark, f"{work}/watchlist", followup.watchlist_rows(alerts).schema).drop("bucket")
+    return followup.read_watchlist(spark, f"{work}/watchlist")
 
 
 def stream_bets_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:

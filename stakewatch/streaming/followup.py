@@ -1,56 +1,65 @@
 """What happens to alerts once they are raised: notifications, the watchlist and payout holds."""
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from stakewatch.functions.clock import WINDOW_SECS, event_window, utc_day
+from stakewatch.functions.clock import WINDOW_SECS, event_window, seconds_between, utc_day
 from stakewatch.operators.detector import COUNTRY_RULE, DETECTOR_ALLOWANCE_SECS, RULE_FLAGS, Countries, count_countries
 from stakewatch.operators.players import attributed
 from stakewatch.operators.triage import alert_tallies
 from stakewatch.sources import folders
-from stakewatch.sources.stored import upsert
+from stakewatch.sources.stored import read_current, replace_table
 from stakewatch.streaming.detector import waiting
-from stakewatch.streaming.sinks import each_batch, to_table
+from stakewatch.streaming.sinks import each_batch, store_batch, to_table
 
-WATCHLIST_BUCKETS = 8
+# These are part of a stream's state, so they must stay as they were at its first start.
+COOLDOWN_BUCKETS = 64
+HOLD_SALTS = 16
 
+BATCHES_PER_COMPACTION = 100
 
-def with_cooldown(alerts: DataFrame, cooldown_secs: int = 300) -> DataFrame:
+
+def with_cooldown(alerts: DataFrame, cooldown_secs: int = 300, buckets: int = COOLDOWN_BUCKETS) -> DataFrame:
     """Pass on a player's alert only if none was passed on in the last ``cooldown_secs``.
 
     ``held_back`` counts the alerts withheld since the previous one. Each choice depends on the one
-    before, which no aggregate can express, so the last choice is kept as two numbers per player.
-    A call sees at most one row per window that closed in its batch, however much the player bets.
+    before, which no aggregate can express. So players are hashed into ``buckets``, and one call per
+    bucket and batch walks through their alerts, of which a player has at most one per window. A player
+    whose wait is over and who has nothing held back is forgotten.
     """
 
     # Self-contained, so that it reaches executors on which this package is not installed.
-    def notify(_player, chunks, state):
-        chunks = list(chunks)
-        new = chunks[0] if len(chunks) == 1 else pd.concat(chunks)
-        order = np.argsort(new["start"].to_numpy())
-        starts = new["start"].to_numpy()[order]
-        quiet_until, held = state.get if state.exists else (int(starts[0]), 0)
-        sent, held_before, position = [], [], 0
-        while (due := max(position, int(np.searchsorted(starts, quiet_until)))) < len(starts):
-            sent.append(order[due])
-            held_before.append(held + due - position)
-            quiet_until, held, position = int(starts[due]) + cooldown_secs, 0, due + 1
-        state.update((quiet_until, held + len(starts) - position))
+    def notify(_bucket, chunks, state):
+        new = pd.concat(chunks).sort_values("start")
+        known = {player: (until, held) for player, until, held in zip(*state.get)} if state.exists else {}
+        sent, held_before = [], []
+        for row, (player, start) in enumerate(zip(new["player_id"].tolist(), new["start"].tolist())):
+            quiet_until, held = known.get(player, (start, 0))
+            if start < quiet_until:
+                known[player] = quiet_until, held + 1
+            else:
+                known[player] = start + cooldown_secs, 0
+                sent.append(row)
+                held_before.append(held)
+        newest = new["start"].max()
+        waiting_players = [(player, until, held) for player, (until, held) in known.items() if held or until > newest]
+        state.update(tuple([player[field] for player in waiting_players] for field in range(3)))
         if sent:
-            yield new.take(sent).assign(held_back=held_before)
+            yield new.take(sent).drop(columns="bucket").assign(held_back=held_before)
 
     flags = ", ".join(f"{flag} boolean" for flag in RULE_FLAGS)
+    bucket = F.pmod(F.xxhash64("player_id"), F.lit(buckets))
     notified = (
-        alerts.select("player_id", F.unix_seconds("window_start").alias("start"), *RULE_FLAGS)
-        .groupBy("player_id")
+        alerts.select(bucket.alias("bucket"), "player_id", F.unix_seconds("window_start").alias("start"), *RULE_FLAGS)
+        .groupBy("bucket")
         .applyInPandasWithState(
             notify,
             outputStructType=f"player_id string, start bigint, {flags}, held_back bigint",
-            stateStructType="quiet_until bigint, held bigint",
+            stateStructType="players array<string>, quiet_until array<bigint>, held array<bigint>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -72,70 +81,87 @@ def cooldown_job(alerts: DataFrame, state_dir: str, output: str, cooldown_secs:
     ]
 
 
-def watchlist_rows(alerts: DataFrame, buckets: int = WATCHLIST_BUCKETS) -> DataFrame:
-    """One row per flagged player, in the layout of the watchlist table."""
-    return alerts.groupBy("player_id").agg(
-        *[F.sum(value).alias(name) for name, value in alert_tallies().items()],
-        F.min("window_start").alias("first_alert"),
-        F.max("window_start").alias("last_alert"),
-        F.count_distinct(utc_day("window_start")).alias("alert_days"),
-        F.pmod(F.hash("player_id"), F.lit(buckets)).alias("bucket"),
+def _tallies(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in alert_tallies()],
+        F.min("first_alert").alias("first_alert"),
+        F.max("last_alert").alias("last_alert"),
+        F.count("*").alias("rows"),
     )
 
 
-def upsert_watchlist(alerts: DataFrame, path: str, buckets: int = WATCHLIST_BUCKETS) -> None:
-    """Add one batch of alerts to the watchlist, whose ``buckets`` must never change.
+def _daily_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """Per player and day, the tallies of the last compaction and of all batches since."""
+    counts = ", ".join(f"{name} bigint" for name in alert_tallies())
+    columns = f"player_id string, bet_day date, {counts}, first_alert timestamp, last_alert timestamp"
+    compacted = read_current(spark, path, StructType.fromDDL(f"{columns}, last_batch bigint"))
+    (last_batch,) = compacted.select("last_batch").first() or (-1,)
+    batches = folders.matching(spark, f"{path}/_changes/batch_id=*")
+    newer = [folder for folder in batches if int(folder.rsplit("=", 1)[1]) > last_batch]
+    rows = compacted.drop("last_batch")
+    if newer:
+        rows = rows.union(spark.read.schema(columns).parquet(*newer))
+    return _tallies(rows, "player_id", "bet_day").drop("rows")
 
-    Windows close in order. So a batch that does not lie after a player's last alert has been added
-    before, and only its first day can already be among the player's days.
-    """
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        def side(rows, name):
-            return rows.select("player_id", "bucket", F.struct("*").alias(name))
+def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """The watchlist at ``path``: one row per flagged player."""
+    return _tallies(_daily_watchlist(spark, path), "player_id").withColumnRenamed("rows", "alert_days")
+
 
-        both = side(stored, "old").join(side(changes, "new"), ["player_id", "bucket"], "full")
-        old, new = F.col("old"), F.col("new")
-        same_day = (utc_day(old.last_alert) == utc_day(new.first_alert)).cast("long")
-        added = new.withField("first_alert", old.first_alert)
-        added = added.withField("alert_days", old.alert_days + new.alert_days - same_day)
-        for name in alert_tallies():
-            added = added.withField(name, old[name] + new[name])
-        merged = F.when(new.first_alert > old.last_alert, added).otherwise(F.coalesce(old, new))
-        return both.select(merged.alias("row")).select("row.*")
+def upsert_watchlist(alerts: DataFrame, batch_id: int, path: str, compact_every: int = BATCHES_PER_COMPACTION) -> None:
+    """Add one batch of alerts to the watchlist, unless that batch is in it already.
 
-    upsert(watchlist_rows(alerts, buckets), path, "bucket", merge)
+    Only the batch's own players are written, and a read merges them with their earlier rows. Every
+    ``compact_every`` batches that merge is stored, so that a read never has more to do.
+    """
+    start = F.col("window_start")
+    changes = alerts.withColumns(
+        {**alert_tallies(), "bet_day": utc_day(start), "first_alert": start, "last_alert": start}
+    )
+    store_batch(_tallies(changes, "player_id", "bet_day").drop("rows"), batch_id, f"{path}/_changes")
+    if (batch_id + 1) % compact_every == 0:
+        replace_table(
+            _daily_watchlist(alerts.sparkSession, path).withColumn("last_batch", F.lit(batch_id)), path, "last_batch"
+        )
 
 
 def watchlist_job(
-    alerts: DataFrame, path: str, checkpoint: str, buckets: int = WATCHLIST_BUCKETS
+    alerts: DataFrame, path: str, checkpoint: str, compact_every: int = BATCHES_PER_COMPACTION
 ) -> list[DataStreamWriter]:
     """Keep the watchlist at ``path`` up to date with a stream of flagged windows."""
-    return [each_batch(alerts, checkpoint, lambda batch, _: upsert_watchlist(batch, path, buckets))]
+    return [each_batch(alerts, checkpoint, lambda batch, number: upsert_watchlist(batch, number, path, compact_every))]
 
 
 def bets_after_alert(
-    bets: DataFrame, hold_windows: int = 12, allowance_secs: int = DETECTOR_ALLOWANCE_SECS
+    bets: DataFrame, hold_secs: int = 60, allowance_secs: int = DETECTOR_ALLOWANCE_SECS, salts: int = HOLD_SALTS
 ) -> DataFrame:
-    """Pair each multi-country alert with the player's bets in the ``hold_windows`` after its own.
+    """Pair each multi-country alert with the player's bets in the ``hold_secs`` after its window.
 
-    An alert puts a hold on each of those windows, and bets join the holds on player and window.
-    That spreads a busy player over many tasks and compares no bet with an alert it does not follow.
-    Bets and holds leave the state when their window closes; all its holds have been placed by then.
+    Time is cut into blocks of that length, and an alert puts a hold on the one or two that it reaches
+    into. Bets join the holds on player, block and one of ``salts``, for each of which a hold is copied.
+    A bet's salt comes from its values and from the part of the input that it was read in, so that even
+    copies of one bet are spread, and in the same way if a task runs again. Bets and holds leave the
+    state when their block closes; all its holds have been placed by then.
     """
     bets = waiting(attributed(bets), allowance_secs)
-    start = F.unix_seconds("window_start") + F.col("step") * WINDOW_SECS
-    held = F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + WINDOW_SECS).alias("end"))
+    first_held = F.unix_seconds("window_start") + WINDOW_SECS
+    reached = F.sequence(F.floor(first_held / hold_secs), F.ceil(first_held / hold_secs))
+    start = F.col("block") * hold_secs
+    block = F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + hold_secs).alias("end"))
     holds = (
         bets.groupBy("player_id", event_window())
         .agg(count_countries(F.col("country"), Countries.EXACT, streaming=True).alias("country_count"))
         .where(COUNTRY_RULE.is_met(F.col("country_count")))
         .select("player_id", F.col("window.start").alias("window_start"), "country_count")
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hold_windows))))
-        .select("player_id", "window_start", "country_count", held.alias("window"))
+        .withColumn("block", F.explode(reached))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .select("player_id", "window_start", "country_count", block.alias("window"), "salt")
     )
-    # The time is kept without its watermark, so that a bet is late by its window, as in the detector.
     bet_columns = ["file_id", "event_id", "event_time", "game_name", "bet", "win", "currency_code"]
-    placed = bets.select("player_id", *bet_columns, event_window()).withMetadata("event_time", {})
-    pairs = placed.join(holds, ["player_id", "window"])
-    return pairs.select("player_id", "window_start", "country_count", *bet_columns)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *bet_columns), F.lit(salts))
+    placed = bets.withColumn("salt", salt).select("player_id", *bet_columns, "salt", event_window(hold_secs))
+    # The time is kept without its watermark, so that a bet is late only once its block has closed.
+    pairs = placed.withMetadata("event_time", {}).join(holds, ["player_id", "window", "salt"])
+    is_held = (seconds_between("window_start", "event_time") - WINDOW_SECS).between(0, hold_secs - 1)
+    return pairs.where(is_held).select("player_id", "window_start", "country_count", *bet_columns)

@@ -9,17 +9,17 @@ from stakewatch.operators import report
 from stakewatch.operators.players import attributed
 from stakewatch.plans import alerts_sql, feed_sql, reporting_sql
 from stakewatch.schemas import BET
-from stakewatch.sources.stored import read_current, replace_table
+from stakewatch.sources.stored import replace_table
 from stakewatch.sources.tables import read_appended, read_table
 from stakewatch.streaming import activity, followup, replay
 from stakewatch.streaming.detector import flag_stream
+from tests.builders import DAY
 from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
-def dying(spark, monkeypatch):
+def dying(spark):
     """Makes the first attempt of every task that passes on the given rows die after a few of them."""
-    monkeypatch.setattr(replay, "ROWS_PER_CORE_AND_BATCH", 1_500 / spark.sparkContext.defaultParallelism)
     retries = spark.sparkContext.accumulator(0)
 
     def wrap(rows: DataFrame) -> DataFrame:
@@ -47,13 +47,13 @@ def test_a_rebuild(spark, odd_dir, tmp_path, dying):
 
 
 def test_an_upsert_behind_stream_state(spark, odd_dir, tmp_path, dying):
-    bets, archive = replay.archive_in_time_order(spark, odd_dir)
+    bets, archive = replay.archive_in_time_order(spark, odd_dir, DAY)
     alerts, table = dying(flag_stream(attributed(bets))), str(tmp_path / "watchlist")
-    replay.play(followup.watchlist_job(alerts, table, str(tmp_path / "checkpoint")), archive)
-    assert_same_rows(read_current(spark, table).drop("bucket"), run_sql(odd_dir, alerts_sql.STREAM_WATCHLIST_UPSERT))
+    replay.play(followup.watchlist_job(alerts, table, str(tmp_path / "checkpoint"), compact_every=4), archive)
+    assert_same_rows(followup.read_watchlist(spark, table), run_sql(odd_dir, alerts_sql.STREAM_WATCHLIST_UPSERT))
 
 
 def test_deduplication(spark, odd_dir, tmp_path, dying):
-    bets, archive = replay.archive_in_time_order(spark, odd_dir)
+    bets, archive = replay.archive_in_time_order(spark, odd_dir, DAY)
     replay.play(activity.dedup_job(dying(bets), str(tmp_path / "bets"), str(tmp_path / "checkpoint")), archive)
     assert_same_rows(read_appended(spark, str(tmp_path / "bets"), BET), run_sql(odd_dir, feed_sql.STREAM_DEDUP_BETS))
