@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from stakewatch.functions.clock import WINDOW_SECS, event_window, interval
+from stakewatch.functions.clock import WINDOW_SECS, event_window
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
 from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
@@ -17,7 +17,8 @@ from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import PLAYERS, SECS_BETWEEN_FILES, random_bet_stream, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
 from stakewatch.streaming.detector import detector_job
-from stakewatch.streaming.monitor import run_until_stopped
+from stakewatch.streaming.monitor import counted, run_until_stopped
+from stakewatch.streaming.replay import SLICE_SETTING
 from stakewatch.streaming.report import REPORT_ALLOWANCE_SECS, StagedReport
 from stakewatch.streaming.run import run_available
 from stakewatch.streaming.sinks import to_feed
@@ -34,8 +35,7 @@ _LIVE_COMMANDS = {
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     state = args.state or new_workspace(spark, args.command)
     log.info("state is kept in %s; pass it as --state to resume", state)
-    limits = {"maxBytesPerTrigger": args.max_batch_bytes} if args.max_batch_bytes else {}
-    bets = stream_json(spark, args.source, **limits)
+    bets = counted(stream_json(spark, args.source, maxBytesPerTrigger=str(args.max_batch_bytes)), args.window)
     conversion = Conversion(args.keep_usd, args.eur_divisor)
 
     def output(name: str) -> str | None:
@@ -53,8 +53,12 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
             countries=Countries.ESTIMATED if args.estimate_countries else Countries.EXACT,
         )
     if args.command != "detect":
-        stages += StagedReport(state, conversion, args.window, args.report_wait).job(bets, output("report"))
-    (run_available if args.once else run_until_stopped)(spark, *stages)
+        report = StagedReport(state, conversion, args.window, args.report_wait, args.retention)
+        stages += report.job(bets, output("report"))
+    if args.once:
+        run_available(spark, *stages)
+    else:
+        run_until_stopped(spark, *stages, trigger_secs=args.trigger)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,7 +66,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.per_second:
         # The sink's record of written files lives in the folder, so its checkpoint belongs there too.
         feed = to_feed(random_bet_stream(spark, args.per_second, **draws), args.folder, f"{args.folder}/_generator")
-        run_until_stopped(spark, feed.trigger(processingTime=interval(SECS_BETWEEN_FILES)))
+        run_until_stopped(spark, feed, trigger_secs=SECS_BETWEEN_FILES)
     else:
         start = args.start if args.start.tzinfo else args.start.replace(tzinfo=timezone.utc)
         write_feed(random_bets(spark, args.count, start=start, **draws), args.folder, append=True)
@@ -74,6 +78,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.slice:
+        spark.conf.set(SLICE_SETTING, args.slice)
     result = catalogue()[args.job](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
@@ -92,13 +98,15 @@ def _add_live_command(commands, name: str, purpose: str) -> None:
     option("--window", type=int, default=WINDOW_SECS, metavar="SECS", help="window length (default: %(default)s)")
     option("--keep-usd", action="store_true", help="count USD amounts as well as EUR amounts")
     option("--eur-divisor", type=float, default=EUR_DIVISOR, help="EUR over this is dollars (default: %(default)s)")
-    option("--max-batch-bytes", metavar="BYTES", help="bound a micro-batch when catching up")
+    option("--trigger", type=int, default=2, metavar="SECS", help="least time between batches (default: %(default)s)")
+    option("--max-batch-bytes", type=int, default=4 << 30, help="bound on a batch's input (default: %(default)s)")
     wait = {"type": int, "metavar": "SECS", "help": "event time to wait for late bets (default: %(default)s)"}
     if name != "report":
         option("--detector-wait", default=DETECTOR_ALLOWANCE_SECS, **wait)
         option("--estimate-countries", action="store_true", help="count countries with a fixed-size sketch")
     if name != "detect":
         option("--report-wait", default=REPORT_ALLOWANCE_SECS, **wait)
+        option("--retention", type=int, metavar="SECS", help="how long staged files stay listed (default: for ever)")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalogue(), metavar="JOB", help="a name from 'list'")
     run.add_argument("data_dir")
     run.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
+    run.add_argument("--slice", type=int, metavar="SECS", help="event time per micro-batch of a replayed stream")
 
     commands.add_parser("list", help="list the ready-made jobs")
     return parser

@@ -1,6 +1,7 @@
 """The game report: live and staged, rebuilt from the archive, or kept up to date in a table."""
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from stakewatch.schemas import MEASURE_FIELDS, STAGED_GAME_STATS, STAGED_WINDOW_
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.json_lines import read_json, stream_json
 from stakewatch.sources.stored import read_current, replace_table
-from stakewatch.sources.tables import read_appended, read_table
+from stakewatch.sources.tables import read_appended, read_line_table, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.detector import detector_job, waiting
-from stakewatch.streaming.monitor import BATCH_RECORD_SCHEMA, Monitor
+from stakewatch.streaming.monitor import BATCH_RECORD_SCHEMA, Monitor, counted
 from stakewatch.streaming.report import (
     REPORT_ALLOWANCE_SECS,
     StagedReport,
@@ -34,7 +35,7 @@ _REPORT_INPUT = ["event_time", "game_name", "bet", "win", "currency_code"]
 
 def game_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landing folder through the report's three stages and return the joined rows."""
-    landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
+    landing = replay.lines_in_time_order(read_line_table(spark, data_dir, "bet_lines"))
     staged = StagedReport(new_workspace(spark, "report"))
     output = f"{staged.state_dir}/report"
     replay.play(staged.job(stream_json(spark, landing.source), output), landing)
@@ -43,7 +44,7 @@ def game_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_stats_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report's first stage alone and read back the game statistics that it committed."""
-    landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
+    landing = replay.lines_in_time_order(read_line_table(spark, data_dir, "bet_lines"))
     staged = StagedReport(new_workspace(spark, "game-stats"))
     replay.play([staged.stats_stage(stream_json(spark, landing.source))], landing)
     return with_window_bounds(read_json(spark, staged.stats_folder, STAGED_GAME_STATS))
@@ -51,7 +52,7 @@ def game_stats_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_totals_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report's second stage alone and read back the window totals that it committed."""
-    landing = replay.lines_in_time_order(read_table(spark, data_dir, "bet_lines"))
+    landing = replay.lines_in_time_order(read_line_table(spark, data_dir, "bet_lines"))
     staged = StagedReport(new_workspace(spark, "window-totals"))
     replay.play([staged.totals_stage(stream_json(spark, landing.source))], landing)
     return with_window_bounds(read_json(spark, staged.totals_folder, STAGED_WINDOW_TOTAL))
@@ -70,11 +71,13 @@ def game_report_restart(spark: SparkSession, data_dir: str, stop_at: datetime =
     )
 
 
-def game_report_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def game_report_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: str | None = None
+) -> DataFrame:
     """Rebuild the report table from the whole archive, late bets included."""
     rows = report.game_report(read_table(spark, data_dir, "bets"))
     by_day = rows.withColumn("bet_day", utc_day("window_start")).hint("rebalance", "bet_day")
-    return replace_table(by_day, output or new_workspace(spark, "report"), "bet_day").drop("bet_day")
+    return replace_table(by_day, output or new_workspace(spark, "report"), "bet_day", view).drop("bet_day")
 
 
 def stream_report_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +123,21 @@ def stream_live_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector and the report side by side on the landing folder as it filled, day by day.
 
-    Returns the log: one row per stage and micro-batch, with its delay and the late rows it dropped.
+    Returns the log: one row per stage and micro-batch, with the late bets that it dropped. Its delay is
+    measured as if the day's last file had just arrived.
     """
-    landing = replay.by_delivery(read_table(spark, data_dir, "bet_lines"), utc_day("arrived_at"), text_column="line")
-    bets, work = stream_json(spark, landing.source), new_workspace(spark, "live")
+    lines, day = read_table(spark, data_dir, "bet_lines"), utc_day("arrived_at")
+    landing = replay.by_delivery(lines, day, text_column="line")
+    last_arrivals = dict(lines.groupBy(day.cast("string")).agg(F.max(F.unix_micros("arrived_at"))).collect())
+    bets, work = counted(stream_json(spark, landing.source)), new_workspace(spark, "live")
     records = []
     with running(spark, *detector_job(bets, work), *StagedReport(work).job(bets)) as queries:
         monitor = Monitor(queries)
-        for day in landing.deliveries:
-            landing.land(day)
+        for delivery in landing.deliveries:
+            clock_offset = timedelta(microseconds=last_arrivals[delivery] - time.time_ns() // 1_000)
+            landing.land(delivery)
             drain(queries)
-            records += monitor.poll()
+            records += monitor.poll(clock_offset)
     return spark.createDataFrame(records, BATCH_RECORD_SCHEMA)
 
 

@@ -4,29 +4,36 @@ import json
 import logging
 import time
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stakewatch.functions.clock import WINDOW_SECS, interval, period_number
 from stakewatch.streaming.run import running
 from stakewatch.streaming.sinks import stage_name
 
 log = logging.getLogger(__name__)
 
 BATCH_RECORD_SCHEMA = (
-    "stage string, batch_id bigint, started_at timestamp, batch_secs double, input_rows bigint, "
-    "dropped_rows bigint, watermark timestamp, newest_event timestamp, delay_secs double"
+    "stage string, batch_id bigint, started_at timestamp, batch_secs double, input_rows bigint, dropped_rows bigint, "
+    "watermark timestamp, newest_event timestamp, watermark_lag_secs double, delay_secs double"
 )
 
+# Bets are counted exactly in batches of up to this many windows, which is nearly six days of them.
+MAX_COUNTED_WINDOWS = 100_000
+_COUNTS = "bets_per_window"
+
 
 class BatchRecord(NamedTuple):
     """How one micro-batch of one stage went.
 
-    ``dropped_rows`` is Spark's count of rows refused for a closed window. It is taken after partial
-    aggregation, so late bets of the same group and task count as one. ``delay_secs`` runs from the
-    batch's newest event to the end of the batch.
+    ``dropped_rows`` counts the rows refused because their window had closed. A stage that aggregates
+    needs its bets ``counted`` for that; Spark alone counts a group of late bets as one row.
+    ``watermark_lag_secs`` runs from the watermark to the batch's newest event, and ``delay_secs`` from
+    that event to the end of the batch.
     """
 
     stage: str
@@ -37,36 +44,60 @@ class BatchRecord(NamedTuple):
     dropped_rows: int
     watermark: datetime | None
     newest_event: datetime | None
+    watermark_lag_secs: float | None
     delay_secs: float | None
 
 
-def _record(stage: str, progress) -> BatchRecord:
+def counted(bets: DataFrame, window_secs: int = WINDOW_SECS) -> DataFrame:
+    """The same stream, whose batches also report their number of bets per window end to the monitor."""
+    window_end = (period_number("event_time", window_secs) + 1) * window_secs
+    sizes = F.lit(MAX_COUNTED_WINDOWS), F.lit(2 * MAX_COUNTED_WINDOWS)
+    counts = F.call_function("approx_top_k", window_end, *sizes)
+    return bets.observe(_COUNTS, F.to_json(counts).alias("counts"))
+
+
+def _dropped_rows(progress, closed_up_to: datetime | None) -> int:
+    groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    if not groups or _COUNTS not in progress.observedMetrics:
+        return groups
+    # Bets without a time are listed without an item.
+    windows = [window for window in json.loads(progress.observedMetrics[_COUNTS]["counts"]) if "item" in window]
+    return max(groups, sum(window["count"] for window in windows if window["item"] <= closed_up_to.timestamp()))
+
+
+def _record(stage: str, progress, earlier_watermark: datetime | None, clock_offset: timedelta) -> BatchRecord:
     times = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()}
     started_at, batch_secs = datetime.fromisoformat(progress.timestamp), progress.batchDuration / 1_000
-    newest = times.get("max")
+    newest, watermark = times.get("max"), times.get("watermark")
+    has_moved = newest and watermark and watermark.timestamp() > 0
     return BatchRecord(
         stage=stage,
         batch_id=progress.batchId,
         started_at=started_at,
         batch_secs=batch_secs,
         input_rows=progress.numInputRows,
-        dropped_rows=sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
-        watermark=times.get("watermark"),
+        # A batch refuses the windows that the batch before it has emitted.
+        dropped_rows=_dropped_rows(progress, earlier_watermark or watermark),
+        watermark=watermark,
         newest_event=newest,
-        delay_secs=(started_at - newest).total_seconds() + batch_secs if newest else None,
+        watermark_lag_secs=(newest - watermark).total_seconds() if has_moved else None,
+        delay_secs=(started_at + clock_offset - newest).total_seconds() + batch_secs if newest else None,
     )
 
 
 class Monitor:
-    """Follows running queries, and remembers which of their batches it has logged."""
+    """Follows running queries, and remembers the last batch that it has logged of each."""
 
     def __init__(self, queries: Sequence[StreamingQuery]):
         self._queries = queries
-        self._last_logged = {query.id: -1 for query in queries}
+        self._last_logged: dict[str, BatchRecord] = {}
+
+    def poll(self, clock_offset: timedelta = timedelta()) -> list[BatchRecord]:
+        """Log and return the batches finished since the last call; raise if a query has failed.
 
-    def poll(self) -> list[BatchRecord]:
-        """Log and return the batches finished since the last call; raise if a query has failed."""
-        records = [record for query in self._queries for record in self._new_batches(query)]
+        A replay passes the ``clock_offset`` from now to the moment at which its input had arrived.
+        """
+        records = [record for query in self._queries for record in self._new_batches(query, clock_offset)]
         for record in records:
             level = logging.WARNING if record.dropped_rows else logging.INFO
             log.log(level, json.dumps(record._asdict(), default=str))
@@ -75,16 +106,25 @@ class Monitor:
                 raise failure
         return records
 
-    def _new_batches(self, query: StreamingQuery) -> Iterator[BatchRecord]:
+    def _new_batches(self, query: StreamingQuery, clock_offset: timedelta) -> Iterator[BatchRecord]:
         for progress in query.recentProgress:
+            last = self._last_logged.get(query.id)
             # An idle query also reports progress, under the number of the batch still to come.
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_logged[query.id]:
-                self._last_logged[query.id] = progress.batchId
-                yield _record(stage_name(query.name), progress)
+            if "addBatch" in progress.durationMs and (last is None or progress.batchId > last.batch_id):
+                record = _record(stage_name(query.name), progress, last and last.watermark, clock_offset)
+                self._last_logged[query.id] = record
+                yield record
 
 
-def run_until_stopped(spark: SparkSession, *stages: DataStreamWriter, poll_secs: float = 2.0) -> None:
-    """Run the stages side by side until one ends. A failure stops them all and is raised."""
+def run_until_stopped(
+    spark: SparkSession, *stages: DataStreamWriter, trigger_secs: int | None = None, poll_secs: float = 2.0
+) -> None:
+    """Run the stages side by side until one ends. A failure stops them all and is raised.
+
+    With ``trigger_secs``, a stage starts a batch at most that often, and so writes fewer and larger files.
+    """
+    if trigger_secs:
+        stages = [stage.trigger(processingTime=interval(trigger_secs)) for stage in stages]
     with running(spark, *stages) as queries:
         monitor = Monitor(queries)
         while all(query.isActive for query in queries):

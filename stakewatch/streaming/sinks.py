@@ -30,9 +30,14 @@ def to_table(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     return _writer(rows, checkpoint).format("parquet").option("path", path)
 
 
-def to_json_folder(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Append JSON lines to a folder, without null fields and with times in UTC."""
-    return _writer(rows, checkpoint).format("json").options(path=path, timeZone="UTC")
+def to_json_folder(rows: DataFrame, path: str, checkpoint: str, retention_secs: int | None = None) -> DataStreamWriter:
+    """Append JSON lines to a folder, without null fields and with times in UTC.
+
+    With ``retention_secs``, older files leave the folder's log of committed files, so that the log stays
+    small. They are not deleted, but Spark's readers no longer see them.
+    """
+    retention = {"retention": f"{retention_secs}s"} if retention_secs else {}
+    return _writer(rows, checkpoint).format("json").options(path=path, timeZone="UTC", **retention)
 
 
 def to_feed(bets: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:

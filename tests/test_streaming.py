@@ -2,22 +2,24 @@
 
 import json
 import re
+import time
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from stakewatch.operators.detector import flagged_windows
+from stakewatch.operators.detector import RULE_FLAGS, flagged_windows
 from stakewatch.plans.reporting import stream_live_monitoring
 from stakewatch.sources.json_lines import stream_json
 from stakewatch.sources.stored import read_current
 from stakewatch.streaming import activity, followup
 from stakewatch.streaming.detector import alert_stream, detector_job, flag_stream
-from stakewatch.streaming.monitor import Monitor, run_until_stopped
+from stakewatch.streaming.monitor import Monitor, counted, run_until_stopped
 from stakewatch.streaming.report import StagedReport, direct_report_job, live_totals_job, upsert_current_stats
 from stakewatch.streaming.run import STREAM_DEFAULTS, drain, run_available, running
-from stakewatch.streaming.sinks import to_table
+from stakewatch.streaming.sinks import each_batch, to_json_folder, to_table
 from tests.builders import DAY, HOUR, bet, frame, land, secs_of, settings
 
 
@@ -168,16 +170,23 @@ def test_an_older_staged_line_never_replaces_a_newer_one(bench):
     assert bench.rows("file_name", "profit", "bet_count", upserted=True) == [("a", None, 2)]
 
 
-def test_the_watchlist_counts_a_repeated_batch_once(bench):
-    first, second = [win(0), win(0, player_id="8")], [win(10), win(DAY), win(DAY, player_id="9")]
-    for batch in (first, first, second, second):
-        followup.upsert_watchlist(flagged_windows(frame(bench.spark, batch)), bench.output)
-    columns = ["player_id", "alert_count", "ratio_alerts", "first_alert", "last_alert", "alert_days"]
-    assert bench.rows(*columns, upserted=True) == [
-        ("7", 3, 3, 0, DAY, 2),
-        ("8", 1, 1, 0, 0, 1),
-        ("9", 1, 1, DAY, DAY, 1),
-    ]
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_the_watchlist_counts_a_repeated_batch_once(bench, compact_every):
+    batches = [[win(0), win(0, player_id="8")], [win(10), win(DAY)], [win(DAY, player_id="9")]]
+    for number in (0, 0, 1, 1, 2, 2):
+        followup.upsert_watchlist(
+            flagged_windows(frame(bench.spark, batches[number])), number, bench.output, compact_every
+        )
+    watchlist = followup.read_watchlist(bench.spark, bench.output).collect()
+    found = [(*row[:3], secs_of(row.first_alert), secs_of(row.last_alert), row.alert_days) for row in watchlist]
+    assert sorted(found) == [("7", 3, 3, 0, DAY, 2), ("8", 1, 1, 0, 0, 1), ("9", 1, 1, DAY, DAY, 1)]
+
+
+def test_a_watchlist_batch_writes_only_its_own_players(bench):
+    for number, rows in enumerate([[win(0, player_id=str(player)) for player in range(500)], [win(10)]]):
+        before = set(bench.root.rglob("*.parquet"))
+        followup.upsert_watchlist(flagged_windows(frame(bench.spark, rows)), number, bench.output)
+    assert sum(pq.read_metadata(file).num_rows for file in set(bench.root.rglob("*.parquet")) - before) == 1
 
 
 def test_the_cooldown_is_remembered_across_a_restart(bench):
@@ -187,6 +196,16 @@ def test_the_cooldown_is_remembered_across_a_restart(bench):
     assert bench.rows("window_start", "held_back") == [(0, 0), (300, 3), (900, 1)]
 
 
+def test_the_cooldown_forgets_idle_players_unless_it_holds_something_back(bench):
+    alerts = bench.bets.select(
+        "player_id", F.col("event_time").alias("window_start"), *[F.lit(True).alias(f) for f in RULE_FLAGS]
+    )
+    job = [to_table(followup.with_cooldown(alerts, buckets=1), bench.output, bench.checkpoint)]
+    bench.run(job, [bet(0, player_id=str(player)) for player in range(50)] + [bet(5)], [bet(300, player_id="new")])
+    (state,) = bench.spark.read.format("statestore").load(bench.checkpoint).select("value.groupState.players").collect()
+    assert sorted(state.players) == ["7", "new"]
+
+
 def test_copies_in_later_batches_are_dropped_until_the_bet_is_forgotten(bench):
     first, other = bet(0, country=None), bet(0, country=None, event_id=1)
     for files in ([[first, first], [first, other]], [[other, bet(1_000)]]):
@@ -203,6 +222,17 @@ def test_holds_pair_across_batches_and_leave_no_state_behind(bench):
     assert [bench.state_rows(joinSide=side) for side in ("left", "right")] == [1, 0]
 
 
+@pytest.mark.parametrize("are_copies", [False, True])
+def test_a_hot_player_and_window_is_spread_over_the_join(bench, are_copies):
+    for part in range(8):
+        land(bench.folder, [bet(7, event_id=0 if are_copies else 100 * part + number) for number in range(100)])
+    pairs = followup.bets_after_alert(bench.bets.withColumn("file_id", F.lit(1)))
+    bench.run([to_table(pairs, bench.output, bench.checkpoint)], [bet(0), bet(4, country="US"), bet(12)])
+    assert len(bench.rows("event_time")) == 801
+    held = bench.spark.read.format("statestore").option("joinSide", "left").load(bench.checkpoint)
+    assert held.groupBy("partition_id").count().agg(F.max("count")).first()[0] <= 403
+
+
 def test_a_gap_of_exactly_half_an_hour_continues_a_session(bench):
     job = [to_table(activity.player_sessions(bench.bets), bench.output, bench.checkpoint)]
     bench.run(job, [bet(0)], [bet(1_800)], [bet(3_601)], [bet(3_601 + 1_805, player_id="8")])
@@ -225,9 +255,45 @@ def test_stream_defaults_yield_to_the_session_and_do_not_stay(bench):
         assert [bench.spark.conf.get(key, None) for key in (setting, other)] == ["false", None]
 
 
+def test_every_late_bet_is_counted(bench):
+    bets = counted(bench.bets)
+    job = [*detector_job(bets, bench.state), *StagedReport(bench.state).job(bets)]
+    log = bench.run(job, [bet(0), bet(100)], [bet(1)] * 500 + [bet(96), bet(None)], [bet(92)] * 3)
+    dropped = {stage: sum(r.dropped_rows for r in log if r.stage == stage) for stage in {r.stage for r in log}}
+    assert dropped == {"detector": 503, "game_stats": 500, "window_totals": 500, "report": 0}
+
+
+def test_a_trigger_spaces_the_batches(bench):
+    land(bench.folder, [bet(0)])
+    land(bench.folder, [bet(1)])
+    land(bench.folder, [bet(2)])
+    started = []
+
+    def note(_batch, number):
+        started.append(time.time())
+        if number == 2:
+            raise RuntimeError("enough")
+
+    one_by_one = stream_json(bench.spark, str(bench.folder), maxBytesPerTrigger="1")
+    with pytest.raises(StreamingQueryException, match="enough"):
+        run_until_stopped(bench.spark, each_batch(one_by_one, bench.checkpoint, note), trigger_secs=3, poll_secs=0.1)
+    assert started[2] - started[0] > 2
+
+
+def test_staged_files_leave_the_log_after_their_retention(bench):
+    with settings(bench.spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        for secs in (0, 1):
+            time.sleep(3 * secs)
+            land(bench.folder, [bet(secs)])
+            bench.run([to_json_folder(bench.bets, bench.output, bench.checkpoint, retention_secs=3)])
+        assert bench.spark.read.json(bench.output).count() == 1
+
+
 def test_monitoring_logs_every_batch_of_every_stage(spark, odd_dir):
     log = stream_live_monitoring(spark, odd_dir).toPandas().groupby("stage")
     assert set(log.groups) == {"detector", "game_stats", "window_totals", "report"}
     assert all(sorted(batches) == list(range(len(batches))) for _, batches in log["batch_id"])
     assert log["input_rows"].sum()["detector"] == log["input_rows"].sum()["game_stats"] > 1_000
     assert log["dropped_rows"].sum()["detector"] > 0 == log["dropped_rows"].sum()["report"]
+    assert log["delay_secs"].max().abs().max() < 7 * DAY
+    assert log["watermark_lag_secs"].max()["detector"] > 0
