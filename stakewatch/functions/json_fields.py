@@ -24,6 +24,7 @@ _NUMERIC_TEXT_FIELDS = ("player_id",)
 
 _PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _OFFSET_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_MINUTE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def wire_schema(schema: StructType) -> StructType:
@@ -40,7 +41,8 @@ def _wire_type(kind: DataType) -> DataType:
 def parse_time(text: Column) -> Column:
     """Plain UTC text or ISO 8601 with an offset as a timestamp; anything else is null."""
     zoned = F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")))
-    return zoned.when(text.rlike(_OFFSET_TIME), text).try_cast("timestamp")
+    with_seconds = F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6))
+    return zoned.when(text.rlike(_OFFSET_TIME), text).when(text.rlike(_MINUTE_TIME), with_seconds).try_cast("timestamp")
 
 
 def typed(wire: Column, field: StructField) -> Column:
@@ -52,7 +54,9 @@ def typed(wire: Column, field: StructField) -> Column:
         case StringType():
             written_as = F.schema_of_variant(wire)
             if field.name in _NUMERIC_TEXT_FIELDS:
-                fits = written_as.isin("STRING", "BIGINT") | written_as.like("DECIMAL(__,0)")
+                # An integer reads as a decimal only if it is too long for a bigint; 12.0 does so too.
+                is_long_integer = written_as.like("DECIMAL(__,0)") & F.isnull(wire.cast("string").try_cast("long"))
+                fits = written_as.isin("STRING", "BIGINT") | is_long_integer
             else:
                 fits = written_as == "STRING"
             return F.when(fits, wire.cast("string"))

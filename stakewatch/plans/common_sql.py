@@ -61,7 +61,9 @@ def json_field(path: str, kind: str) -> str:
         return rf"""CASE
             WHEN regexp_full_match({text}, '{day} {time}') THEN try_cast({text} AS TIMESTAMP)
             WHEN regexp_full_match({text}, '{day}T{time}(\.\d+)?(Z|[+-]\d\d:\d\d)')
-            THEN {utc(f'try_cast({text} AS TIMESTAMPTZ)')} END"""
+            THEN {utc(f'try_cast({text} AS TIMESTAMPTZ)')}
+            WHEN regexp_full_match({text}, '{day}T\d\d:\d\d(Z|[+-]\d\d:\d\d)')
+            THEN {utc(f"try_cast({text}[:16] || ':00' || {text}[17:] AS TIMESTAMPTZ)")} END"""
     integers = "'BIGINT', 'UBIGINT'"
     accepted = {"BIGINT": integers, "DOUBLE": f"{integers}, 'DOUBLE'", "VARCHAR": "'VARCHAR'"}[kind]
     if path == "player_id":

@@ -4,13 +4,14 @@ A line that is not a complete JSON object is *broken* and has no fields. A field
 is *mistyped*: it becomes null and the rest of its line survives. Unknown fields are ignored.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stakewatch.functions.clock import TIME_FORMAT
 from stakewatch.functions.json_fields import STRICT_JSON, is_given, is_json_object, typed, wire_schema
 from stakewatch.schemas import BET, BET_FIELDS
+from stakewatch.sources.folders import materialize
 
 FEED_OPTIONS = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
 
@@ -63,19 +64,24 @@ def parse_lines(lines: DataFrame, schema: StructType = BET) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text of a landing folder as ``file_name``, ``line_no``, ``arrived_at`` and ``line``.
 
-    Numbering lines means reading each file in one piece, which suits the feed's small files.
+    A large file is read in splits. Each numbers its own lines, and is then told how many came before.
     """
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        spark.read.text(folder, wholetext=True)
-        .select("_metadata.file_name", "_metadata.file_modification_time", F.posexplode(lines))
-        .select(
-            "file_name",
-            (F.col("pos") + 1).cast("long").alias("line_no"),
-            F.col("file_modification_time").alias("arrived_at"),
-            F.col("col").alias("line"),
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n").select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            "_metadata.file_name",
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.monotonically_increasing_id().alias("position"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
+    split = ["file_path", "file_block_start"]
+    splits = lines.groupBy(*split).agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+    shifts = splits.select(*split, (before + 1 - F.col("first")).alias("shift"))
+    line_no = F.col("position") + F.col("shift")
+    return lines.join(shifts, split).select("file_name", line_no.alias("line_no"), "arrived_at", "line")
 
 
 def as_feed(bets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from stakewatch.operators import delivery, ingest
 from stakewatch.schemas import BET_FIELDS, STAGED_WINDOW_TOTAL
 from stakewatch.sources.json_lines import parse_lines, read_json, read_lines, write_feed
 from stakewatch.sources.stored import read_current
-from tests.builders import at, bet, feed_line, frame, secs_of
+from tests.builders import at, bet, feed_line, frame, secs_of, settings
 
 MIDNIGHT = at(0).timestamp()
 
@@ -21,6 +21,7 @@ LINES = {
     '{"event_time": "2025-03-15 00:00:07"}': ("ok", {"event_time": MIDNIGHT + 7}),
     '{"event_time": "2025-03-15T03:00:00.000+03:00"}': ("ok", {"event_time": MIDNIGHT}),
     '{"event_time": "2025-03-15T00:00:00Z"}': ("ok", {"event_time": MIDNIGHT}),
+    '{"event_time": "2025-03-15T01:00+01:00"}': ("ok", {"event_time": MIDNIGHT}),
     '{"Bet": 1, "client": {"bet": 2}, "country": null, "win": null}': ("ok", {}),
     "{}": ("ok", {}),
     '{"bet": "7.5", "win": 1}': ("mistyped", {"win": 1.0}),
@@ -31,6 +32,8 @@ LINES = {
     '{"online_time_secs": 12.5, "event_id": 3}': ("mistyped", {"event_id": 3}),
     '{"country": 33, "game_name": "33"}': ("mistyped", {"game_name": "33"}),
     '{"player_id": 1.5}': ("mistyped", {}),
+    '{"player_id": 12.0}': ("mistyped", {}),
+    '{"player_id": 1234567890.0}': ("mistyped", {}),
     '{"event_time": "2025-02-30 00:00:00"}': ("mistyped", {}),
     '{"event_time": "14/03/2025 00:05"}': ("mistyped", {}),
     '{"event_time": "2025"}': ("mistyped", {}),
@@ -107,3 +110,11 @@ def test_drift_reports_types_as_written_and_counts_empty_objects(spark):
     found = {(row.field_name, row.json_type): row.line_share for row in drift.collect()}
     once = [("bet", "string"), ("x", "array"), ("y", "object"), ("x", "null"), ("y", "boolean")]
     assert found == {("bet", "number"): 0.5, **dict.fromkeys(once, 0.25)}
+
+
+def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):
+    texts = [f"line\r{number}" if number % 7 else "" for number in range(500)]
+    (tmp_path / "large.txt").write_bytes("\r\n".join(texts).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = read_lines(spark, str(tmp_path)).select("line_no", "line").collect()
+    assert sorted(map(tuple, lines)) == list(enumerate(texts, 1))
