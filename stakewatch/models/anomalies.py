@@ -41,13 +41,13 @@ def window_features(bets: DataFrame) -> DataFrame:
 
 
 def _bin(feature: str) -> Column:
-    return F.floor(signed_log(F.col(feature)) / _BIN_WIDTH)
+    return F.when(F.isnotnull(feature), F.floor(signed_log(F.col(feature)) / _BIN_WIDTH))
 
 
 def learn_surprise(windows: DataFrame) -> dict[str, dict[int, float]]:
-    """Per feature and occupied bin, the negative log of its share of all windows."""
+    """Per feature and occupied bin, the negative log of its share of the windows that have the feature."""
     bins = F.array(*[F.struct(F.lit(feature).alias("feature"), _bin(feature).alias("bin")) for feature in FEATURES])
-    counts = windows.select(F.inline(bins)).groupBy("feature", "bin").count()
+    counts = windows.select(F.inline(bins)).dropna().groupBy("feature", "bin").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("feature"))
     model = {feature: {} for feature in FEATURES}
     for feature, number, surprise in counts.select("feature", "bin", -F.log(share)).collect():
@@ -55,24 +55,25 @@ def learn_surprise(windows: DataFrame) -> dict[str, dict[int, float]]:
     return model
 
 
-def rank_unusual(windows: DataFrame, per_day: int = 100) -> DataFrame:
-    """Each day's most surprising windows among those not caught, with their rarest feature."""
+def score_unusual(windows: DataFrame) -> DataFrame:
+    """Every window that no rule caught, with its ``score`` and its rarest feature. A null is no surprise."""
     windows = materialize(windows)
     surprises = []
     for feature, table in learn_surprise(windows).items():
         by_bin = F.create_map(*[F.lit(value) for entry in table.items() for value in entry]).cast("map<bigint, double>")
-        surprises.append(F.struct(by_bin[_bin(feature)].alias("surprise"), F.lit(feature).alias("feature")))
-    by_score = Window.partitionBy("bet_day").orderBy(F.desc("score"), "window_start", "player_id")
-    return (
-        windows.where(~F.col("caught"))
-        .withColumns(
-            {
-                "bet_day": utc_day("window_start"),
-                "score": sum(part["surprise"] for part in surprises),
-                "rarest_feature": F.greatest(*surprises)["feature"],
-            }
-        )
-        .withColumn("place", F.row_number().over(by_score))
-        .where(F.col("place") <= per_day)
-        .select("bet_day", "place", "player_id", "window_start", "score", "rarest_feature", *FEATURES)
+        surprise = F.coalesce(by_bin[_bin(feature)], F.lit(0.0))
+        surprises.append(F.struct(surprise.alias("surprise"), F.lit(feature).alias("feature")))
+    return windows.where(~F.col("caught")).select(
+        utc_day("window_start").alias("bet_day"),
+        "player_id",
+        "window_start",
+        sum(part["surprise"] for part in surprises).alias("score"),
+        F.greatest(*surprises)["feature"].alias("rarest_feature"),
+        *FEATURES,
     )
+
+
+def most_unusual(scored: DataFrame, per_day: int) -> DataFrame:
+    """Each day's ``per_day`` highest scores with their ``place``. Each task sends on only its own best."""
+    by_score = Window.partitionBy("bet_day").orderBy(F.desc("score"), "window_start", "player_id")
+    return scored.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= per_day)

@@ -44,6 +44,7 @@ def game_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_last_day(read_table(spark, data_dir, "bets"), read_table(spark, data_dir, "games"))
 
 
-def learned_window_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's hundred most unusual player windows among those that no fixed rule catches."""
-    return anomalies.rank_unusual(anomalies.window_features(attributed(read_table(spark, data_dir, "bets"))))
+def learned_window_anomalies(spark: SparkSession, data_dir: str, per_day: int | None = None) -> DataFrame:
+    """How unusual each player window is that no fixed rule catches, or each day's ``per_day`` most unusual."""
+    scored = anomalies.score_unusual(anomalies.window_features(attributed(read_table(spark, data_dir, "bets"))))
+    return scored if per_day is None else anomalies.most_unusual(scored, per_day)

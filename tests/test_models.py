@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from stakewatch.models import anomalies, forecast, fraud, segments
+from stakewatch.models import anomalies, features, forecast, fraud, segments
+from stakewatch.operators.players import attributed
 from stakewatch.plans import learning
 from stakewatch.plans.common_sql import ALERTS, ATTRIBUTED, LABELS, TIMED, closed, converted
 from stakewatch.sources.tables import read_table
@@ -143,15 +144,26 @@ def test_planted_oddities_rank_first_unless_a_rule_caught_them(spark):
         bet(7_300, player_id="6", bet=None, win=None, online_time_secs=None),
     ]
     windows = anomalies.window_features(frame(spark, usual + planted))
-    ranked = anomalies.rank_unusual(windows, per_day=5).orderBy("place").collect()
+    scored = anomalies.score_unusual(windows)
+    ranked = anomalies.most_unusual(scored, per_day=5).orderBy("place").collect()
     assert [row.place for row in ranked] == [1, 2, 3, 4, 5]
-    assert {row.player_id for row in ranked[:3]} == {"3", "4", "6"}
-    assert at(7_200).timestamp() not in {row.window_start.timestamp() for row in ranked}
+    assert {row.window_start.timestamp() for row in ranked[:2]} == {at(7_000).timestamp(), at(7_100).timestamp()}
+    scores = {row.window_start.timestamp(): row.score for row in scored.collect()}
+    assert len(scores) == 603 and at(7_200).timestamp() not in scores
+    assert scores[at(7_300).timestamp()] == min(scores.values())
 
 
-def test_every_day_gets_its_ranking(spark, sample_dir):
+def test_every_uncaught_window_is_scored_and_every_day_can_be_ranked(spark, sample_dir):
+    uncaught = anomalies.window_features(attributed(read_table(spark, sample_dir, "bets"))).where("NOT caught")
+    assert learning.learned_window_anomalies(spark, sample_dir).where("score >= 0").count() == uncaught.count()
     days = defaultdict(list)
-    for row in learning.learned_window_anomalies(spark, sample_dir).orderBy("place").collect():
+    for row in learning.learned_window_anomalies(spark, sample_dir, per_day=100).orderBy("place").collect():
         days[row.bet_day].append(row.score)
     assert len(days) == 14
     assert all(len(scores) == 100 and scores == sorted(scores, reverse=True) for scores in days.values())
+
+
+def test_alert_features_tell_two_countries_from_many(spark):
+    rows = [bet(0, player_id=str(count), country=f"C{number}") for count in (2, 20) for number in range(count)]
+    counts = features.alert_features(frame(spark, rows)).select(F.round(F.expm1("bets_made_from_countries_count")))
+    assert sorted(count for (count,) in counts.collect()) == [2, 20]
