@@ -222,14 +222,20 @@ def blocked_bets(bets: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def unregistered_play(bets: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per player: the real-money bets placed before their account's first dated change, or without one."""
-    opened = accounts.groupBy("player_id").agg(F.min("changed_at").alias("opened_at"))
-    return (
-        lookup(_stakes_per_second(bets.where(~is_demo())), opened, _PLAYER, "left")
-        .where(F.isnull("opened_at") | (F.col("event_time") < F.col("opened_at")))
-        .groupBy("player_id", "opened_at")
-        .agg(*_span_of_seconds())
+    """Per player: the real-money bets that no account covers, and the ``reason``.
+
+    That is ``no_account``, ``before_opening`` (of the account's first dated change) or
+    ``undated_account``, where the account exists but nothing says since when.
+    """
+    opened = accounts.groupBy("player_id").agg(F.min("changed_at").alias("opened_at"), F.count("*").alias("changes"))
+    reason = (
+        F.when(F.isnull("changes"), "no_account")
+        .when(F.isnull("opened_at"), "undated_account")
+        .when(F.col("event_time") < F.col("opened_at"), "before_opening")
     )
+    seconds = lookup(_stakes_per_second(bets.where(~is_demo() & (F.col("bet") > 0))), opened, _PLAYER, "left")
+    uncovered = having(seconds.withColumn("reason", reason), "reason")
+    return uncovered.groupBy("player_id", "reason", "opened_at").agg(*_span_of_seconds())
 
 
 def player_summary(bets: DataFrame) -> DataFrame:

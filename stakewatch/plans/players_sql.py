@@ -1,6 +1,6 @@
 """What the player plans return, in DuckDB SQL."""
 
-from stakewatch.plans.common_sql import ACCOUNTS, ATTRIBUTED, MONEY, NINE_FIELDS, closed, converted
+from stakewatch.plans.common_sql import ACCOUNTS, ATTRIBUTED, MONEY, NINE_FIELDS, closed, converted, dollars
 
 _IN_DOLLARS = converted(ATTRIBUTED)
 
@@ -68,12 +68,16 @@ WHERE status IN ('suspended', 'self_excluded', 'closed')
 GROUP BY change_id, s.player_id, status"""
 
 UNREGISTERED_PLAY = f"""
-SELECT player_id, opened_at, count(*) AS row_count, min(event_time) AS first_bet_time,
-    max(event_time) AS last_bet_time, sum(bet) AS total_bet
-FROM {_IN_DOLLARS}
-LEFT JOIN (SELECT player_id, min(changed_at) AS opened_at FROM {ACCOUNTS} GROUP BY player_id) USING (player_id)
-WHERE (game_name IS NULL OR game_name NOT LIKE '%-demo') AND (opened_at IS NULL OR event_time < opened_at)
-GROUP BY player_id, opened_at"""
+SELECT player_id,
+    CASE WHEN changes IS NULL THEN 'no_account' WHEN opened_at IS NULL THEN 'undated_account'
+        ELSE 'before_opening' END AS reason,
+    opened_at, count(*) AS row_count, min(event_time) AS first_bet_time,
+    max(event_time) AS last_bet_time, sum({dollars("bet")}) AS total_bet
+FROM {ATTRIBUTED}
+LEFT JOIN (SELECT player_id, min(changed_at) AS opened_at, count(*) AS changes FROM {ACCOUNTS} GROUP BY player_id)
+    USING (player_id)
+WHERE bet > 0 AND (game_name IS NULL OR game_name NOT LIKE '%-demo') AND (opened_at IS NULL OR event_time < opened_at)
+GROUP BY ALL"""
 
 PLAYER_SUMMARY = f"""
 WITH favourites AS (
