@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.functions.money import EUR_AND_USD, EUR_ONLY
-from stakewatch.operators import delivery, ingest, lateness
+from stakewatch.operators import delivery, drift, housekeeping, ingest, lateness
 from stakewatch.schemas import BET, BET_FIELDS
-from stakewatch.sources.folders import new_workspace
+from stakewatch.sources.folders import new_scratch, new_workspace
 from stakewatch.sources.generator import random_bets
 from stakewatch.sources.json_lines import read_feed_verbatim, write_feed
 from stakewatch.sources.tables import read_appended, read_line_table, read_table
@@ -50,10 +50,14 @@ def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_landed_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landing folder into a copy of the archive and return the bets that were new."""
-    bets, archive = read_table(spark, data_dir, "bets"), new_workspace(spark, "archive")
-    ingest.append_to_archive(bets, archive)
+def merge_landed_bets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the landing folder into a copy of the archive and return the bets that were new.
+
+    The copy is made at ``output`` unless it is there already. Without ``output`` it goes when the application ends.
+    """
+    archive = output or new_scratch(spark)
+    if ingest.read_archive(spark, archive).isEmpty():
+        ingest.append_to_archive(read_table(spark, data_dir, "bets"), archive)
     ingest.merge_landed(read_line_table(spark, data_dir, "bet_lines"), archive)
     return ingest.read_archive(spark, archive).where(F.isnull("file_id")).select(*BET_FIELDS, "arrived_at")
 
@@ -115,3 +119,24 @@ def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that the live detector misses, or raises wrongly, because it drops late bets."""
     return lateness.late_alert_changes(read_table(spark, data_dir, "bets"))
+
+
+def bet_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's amounts, online times, games, countries and currencies are from the week before."""
+    return drift.distribution_drift(read_table(spark, data_dir, "bets"))
+
+
+def compact_landed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pack the landing folder's tiny files into a verified daily archive, and return its manifest."""
+    return housekeeping.compact_landed(
+        read_table(spark, data_dir, "bet_lines"), output or new_workspace(spark, "landed")
+    )
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the archive without the identity of players who closed their account, unless they are frauds."""
+    accounts, reviews = (read_table(spark, data_dir, name) for name in ("player_accounts", "player_reviews"))
+    players = housekeeping.players_to_erase(accounts, reviews)
+    return housekeeping.erase_players(
+        read_table(spark, data_dir, "bets"), players, output or new_workspace(spark, "erasure")
+    )

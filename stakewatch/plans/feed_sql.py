@@ -162,3 +162,55 @@ FROM {player_windows(TIMED)} whole
 LEFT JOIN {player_windows('in_time')} live
     ON whole.player_id IS NOT DISTINCT FROM live.player_id AND whole.window_start = live.window_start
 WHERE whole.is_alert <> coalesce(live.is_alert, false)"""
+
+BET_DISTRIBUTION_DRIFT = f"""
+WITH fields AS (
+    SELECT event_time::DATE AS bet_day, unnest([
+        {{'field_name': 'bet', 'number': round({dollars("bet")}, 6) + 0.0, 'text': NULL}},
+        {{'field_name': 'win', 'number': round({dollars("win")}, 6) + 0.0, 'text': NULL}},
+        {{'field_name': 'online_time_secs', 'number': online_time_secs::DOUBLE, 'text': NULL}},
+        {{'field_name': 'game_name', 'number': NULL, 'text': game_name}},
+        {{'field_name': 'country', 'number': NULL, 'text': country}},
+        {{'field_name': 'currency_code', 'number': NULL, 'text': currency_code}}
+    ], recursive := true) FROM {TIMED}
+), counts AS (
+    SELECT days.bet_day, field_name, number, text, count(*) FILTER (fields.bet_day = days.bet_day) AS own,
+        count(*) FILTER (fields.bet_day < days.bet_day) AS earlier
+    FROM (SELECT DISTINCT bet_day FROM fields) days JOIN fields ON days.bet_day - fields.bet_day BETWEEN 0 AND 7
+    GROUP BY ALL
+), totals AS (
+    SELECT bet_day, field_name, sum(own)::BIGINT AS row_count,
+        coalesce(sum(own) FILTER (number IS NOT NULL OR text IS NOT NULL), 0)::BIGINT AS day_values,
+        coalesce(sum(earlier) FILTER (number IS NOT NULL OR text IS NOT NULL), 0)::BIGINT AS baseline_values
+    FROM counts GROUP BY ALL
+), gaps AS (
+    SELECT bet_day, field_name, text, abs(
+        sum(own) OVER up_to / nullif(day_values, 0) - sum(earlier) OVER up_to / nullif(baseline_values, 0)) AS gap
+    FROM counts JOIN totals USING (bet_day, field_name) WHERE number IS NOT NULL OR text IS NOT NULL
+    WINDOW up_to AS (PARTITION BY bet_day, field_name, text ORDER BY number)
+)
+SELECT * FROM totals LEFT JOIN (
+    SELECT bet_day, field_name, CASE WHEN count(text) > 0 THEN sum(gap) / 2 ELSE max(gap) END AS distance
+    FROM gaps GROUP BY bet_day, field_name
+) USING (bet_day, field_name)"""
+
+COMPACT_LANDED_FILES = f"""
+SELECT file_name, min({utc("arrived_at")})::DATE AS arrival_day, count(*) AS line_count,
+    sum(strlen(line) + 1)::BIGINT AS byte_count, sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS checksum
+FROM bet_lines GROUP BY file_name"""
+
+ERASE_CLOSED_ACCOUNTS = f"""
+WITH accounts AS (
+    SELECT trim(player_id, ' ') AS bare_id, status FROM player_accounts WHERE changed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY bare_id ORDER BY changed_at DESC, change_id DESC) = 1
+), verdicts AS (
+    SELECT trim(player_id, ' ') AS bare_id, verdict FROM player_reviews WHERE verdict IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY bare_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+), leaving AS (
+    SELECT bare_id FROM accounts LEFT JOIN verdicts USING (bare_id)
+    WHERE status = 'closed' AND verdict IS DISTINCT FROM 'fraud'
+)
+SELECT archive.* REPLACE (
+    if(bare_id IS NULL, player_id, NULL) AS player_id, if(bare_id IS NULL, country, NULL) AS country
+), bare_id IS NOT NULL AS erased
+FROM {ARCHIVE} archive LEFT JOIN leaving ON trim(player_id, ' ') = bare_id"""
