@@ -94,7 +94,7 @@ class LanguageModel:
     def _text_totals(self, texts: pa.Array) -> np.ndarray:
         words, starts = split_clauses(texts)
         encoded = words.dictionary_encode()
-        per_word = np.frombuffer(b"".join(self._memo(encoded.dictionary)), np.float32)
+        per_word = Ragged.of_bytes(self._memo(encoded.dictionary), np.float32).values
         occurrences = Ragged(encoded.indices.to_numpy().astype(np.intp), starts)
         rows = np.ascontiguousarray(per_word.reshape(-1, len(self.embeddings) + 1).T)
         return np.array([occurrences.sums(row.take(occurrences.values)) for row in rows])
@@ -122,19 +122,23 @@ def _passages(count: int, texts: pa.Array) -> pa.Array:
         words, draw = text.split(), np.random.default_rng(zlib.crc32(text.encode()))
         lengths = np.minimum(draw.integers(1, _PASSAGE_WORDS + 1, min(count, len(words))), len(words))
         starts = draw.integers(0, len(words) - lengths + 1)
-        drawn.append([" ".join(words[start : start + length])[:_PASSAGE_CHARS] for start, length in zip(starts, lengths)])
+        runs = (words[start : start + length] for start, length in zip(starts, lengths))
+        drawn.append([" ".join(run)[:_PASSAGE_CHARS] for run in runs])
     return pa.array(drawn, pa.list_(pa.string()))
 
 
 def _descend(model: LanguageModel, passages: list[str], targets: np.ndarray, steps: int, draw) -> LanguageModel:
     """Mini-batch gradient descent on the cross-entropy, at a rate that falls linearly to zero."""
-    runs = [subwords(passages[start : start + 1_000], model.embeddings.shape[1]) for start in range(0, len(passages), 1_000)]
-    grams = Ragged.of_lengths(*(np.concatenate(parts) for parts in zip(*((run.values, run.lengths) for run in runs))))
+    buckets = model.embeddings.shape[1]
+    runs = [subwords(passages[start : start + 1_000], buckets) for start in range(0, len(passages), 1_000)]
+    values, sizes = zip(*((run.values, run.lengths) for run in runs))
+    grams = Ragged.of_lengths(np.concatenate(values), np.concatenate(sizes))
     embeddings, weights, lengths = np.ascontiguousarray(model.embeddings.T), model.weights.copy(), grams.lengths
     for step in range(steps):
         batch = draw.integers(len(passages), size=_BATCH)
         used, at = np.unique(grams.values[spans(grams.starts[batch], lengths[batch])], return_inverse=True)
-        counts = np.bincount(np.repeat(np.arange(_BATCH), lengths[batch]) * len(used) + at, minlength=_BATCH * len(used))
+        cells = np.repeat(np.arange(_BATCH), lengths[batch]) * len(used) + at
+        counts = np.bincount(cells, minlength=_BATCH * len(used))
         shares = (counts.reshape(_BATCH, -1) / np.maximum(lengths[batch], 1)[:, None]).astype(np.float32)
         hidden = shares @ embeddings[used]
         error = _softmax(hidden @ weights)
@@ -200,7 +204,8 @@ def train_language_model(
     most = min(_PASSAGES_PER_DOCUMENT, math.ceil(share / min(sizes.values())))
     passages = model_udf(docs.sparkSession, most, _passages, "array<string>")("text")
     wanted = F.slice(passages, 1, F.greatest(F.floor(share / size), F.lit(1)).cast("int"))
-    drawn = rows.where(~is_aside & sampled(F.col("id"), size, share)).select("label", F.explode(wanted).alias("passage"))
+    chosen = rows.where(~is_aside & sampled(F.col("id"), size, share))
+    drawn = chosen.select("label", F.explode(wanted).alias("passage"))
     examples = sorted(drawn.where(F.col("passage").rlike(r"\p{L}")).limit(max_passages).collect())
     if not examples:
         return blank

@@ -7,26 +7,20 @@ What stays underfull after a round is repacked piece by piece, where that saves
 
 import itertools
 import math
-import os
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from pathlib import Path
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from stakewatch.llm.ragged import Memo, Ragged, spans, split_clauses
+from stakewatch.llm.ragged import Ragged, spans
 from stakewatch.llm.runtime import column, model_udf, ship
+from stakewatch.llm.tokenizing import BatchTokenizer
 from stakewatch.sources.folders import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-_WORDS_AT_ONCE = 1_000
-_DIVIDER = b"\x01"
 # A round that leaves not even this share fewer open sequences is the last.
 _MIN_PROGRESS = 0.01
 # Further up the tree, a group may hold this many times the rows of one at the bottom.
@@ -35,47 +29,12 @@ _FAN_IN = 8
 
 @dataclass(frozen=True)
 class _Cutter:
-    definition: str
+    tokenizer: BatchTokenizer
     capacity: int
     end_id: int
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(lambda units: list(self._encode_words(units)) if self.goes_by_word else self._encode(units))
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """Many words go as one text with dividers between them, because each call has its price."""
-        divider = np.frombuffer(self._encode([_DIVIDER])[0], np.uint32)
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
-            (ids,) = self._encode([(b" %b " % _DIVIDER).join(some)])
-            places = (4 * np.flatnonzero(np.isin(np.frombuffer(ids, np.uint32), divider))).tolist()
-            if len(divider) == 1 and len(places) == len(some) - 1:
-                yield from (ids[before + 4 : after] for before, after in zip([-4, *places], [*places, len(ids)]))
-            else:
-                yield from self._encode(some)
-
-    @cached_property
-    def goes_by_word(self) -> bool:
-        """Whether a text's ids are those of its words, so that each distinct word is encoded only once."""
-        probe = " One  two,\nit's\tU.S. 3 4. \r\n"
-        return self._encode([probe.encode()])[0] == b"".join(self._encode(split_clauses(pa.array([probe]))[0].to_pylist()))
-
     def pieces(self, texts: pa.Array) -> pa.Array:
-        units = split_clauses(texts) if self.goes_by_word else (texts.fill_null(""), np.arange(len(texts) + 1))
-        tokens = self._memo.expand(*units, "<u4")
+        tokens = self.tokenizer.encode(texts)
         ids = Ragged.of_lengths(np.insert(tokens.values, tokens.starts[1:], self.end_id), tokens.lengths + 1)
         counts = -(-ids.lengths // self.capacity)
         number = spans(np.zeros_like(counts), counts)
@@ -104,11 +63,10 @@ def cut_documents(
     A null or empty text is one piece that holds only ``end_id``. Null ids and repeated rows pass like
     any others, other columns are ignored, and an empty table gives no rows.
     """
-    cutter = _Cutter(Path(tokenizer_path).read_text(encoding="utf-8"), capacity, end_id)
+    cutter = _Cutter(BatchTokenizer.from_file(tokenizer_path), capacity, end_id)
     pieces = model_udf(docs.sparkSession, cutter, _Cutter.pieces, _PIECES)
-    return docs.select(column(id_column), pieces(column(text_column)).alias("_pieces")).select(
-        column(id_column), F.inline("_pieces")
-    )
+    cut = docs.select(column(id_column), pieces(column(text_column)).alias("_pieces"))
+    return cut.select(column(id_column), F.inline("_pieces"))
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +150,9 @@ def pack(
         groups, items_before = math.ceil(max(items, rows / _FAN_IN) / group_rows), items
         group = F.pmod(F.xxhash64("sequence_id", F.lit(level)), F.lit(groups))
         finished.append(placed.where(is_final))
-        placed = materialize(placed.where(~is_final).withColumn(key, group).groupBy(key).applyInArrow(merge, placed.schema))
+        placed = materialize(
+            placed.where(~is_final).withColumn(key, group).groupBy(key).applyInArrow(merge, placed.schema)
+        )
         if groups == 1:
             break
     return reduce(DataFrame.union, finished, placed)

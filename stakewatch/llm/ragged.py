@@ -1,6 +1,5 @@
 """A batch of texts as one flat array, and per-word work done once per distinct word."""
 
-import itertools
 import sys
 from collections.abc import Callable
 from functools import cache
@@ -10,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_BYTES = 128 << 20
-_ENTRY_OVERHEAD = 130
+MEMO_BYTES, MEMO_ENTRIES, _SLOT_BITS = 48 << 20, 1_500_000, 22
+_IS_SIGN = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 
 class Ragged(NamedTuple):
@@ -79,31 +78,72 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+class _Shelf:
+    """Byte strings in buffers of a fixed size. Row 0 is empty and stands for none."""
+
+    def __init__(self):
+        self.data, self.offsets = np.empty(MEMO_BYTES, np.uint8), np.zeros(MEMO_ENTRIES + 1, np.int32)
+
+    def put(self, row: int, strings: Ragged) -> None:
+        start = self.offsets[row]
+        self.data[start : start + len(strings.values)] = strings.values
+        self.offsets[row : row + len(strings.starts)] = start + strings.starts
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), MEMO_ENTRIES, buffers).take(rows)
+
+
+def _slots(keys: Ragged) -> np.ndarray:
+    """A hash of each key's length and of its first and last eight bytes."""
+    padded = np.append(keys.values, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).take(np.minimum(keys.lengths, 8))
+    first, last = eights[keys.starts[:-1]] & masks, eights[np.maximum(keys.starts[1:] - 8, keys.starts[:-1])] & masks
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + keys.lengths.astype(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(29) ^ last) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 class Memo:
-    """Remembers the bytes that ``compute`` gives for each key of a list.
+    """Remembers the bytes that ``compute`` gives for each key of a list, in arrays of a fixed size.
 
-    When full it keeps its older half, since the words that turn up first tend to be the common ones.
+    A key is found by its hash and then compared in full. The first key to claim a slot keeps it, and a
+    full memo forgets its newer half, since the words that turn up first tend to be the common ones.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], list[bytes]]):
-        self._compute, self._known, self._size = compute, {}, 0
-
-    def __call__(self, distinct: pa.Array) -> list[bytes]:
-        keys = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        if self._size > MEMO_BYTES:
-            self._known = dict(itertools.islice(self._known.items(), len(self._known) // 2))
-            self._size = sum(map(len, itertools.chain(self._known, self._known.values()))) + _ENTRY_OVERHEAD * len(self._known)
-        for place, value in zip(missing, self._compute([keys[place] for place in missing])):
-            values[place] = self._known[keys[place]] = value
-            self._size += len(keys[place]) + len(value) + _ENTRY_OVERHEAD
-        return values
+        self._compute, self._keys, self._values = compute, _Shelf(), _Shelf()
+        self._rows, self._used = np.zeros(1 << _SLOT_BITS, np.int32), 1
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        distinct = distinct.cast(pa.binary())
+        slots = _slots(Ragged.of_bytes(distinct))
+        rows = self._rows.take(slots)
+        is_known = (rows > 0) & pc.equal(self._keys.take(rows), distinct).to_numpy(zero_copy_only=False)
+        known, new = self._values.take(rows[is_known]), distinct.filter(~is_known)
+        computed = pa.array(self._compute(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        is_free = rows[~is_known] == 0
+        self._remember(slots[~is_known][is_free], new.filter(is_free), computed.filter(is_free))
+        places = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([known, computed]).take(places)
+
+    def _remember(self, slots: np.ndarray, keys: pa.Array, values: pa.Array) -> None:
+        added = [(self._keys, Ragged.of_bytes(keys)), (self._values, Ragged.of_bytes(values))]
+        has_room = all(len(strings.values) <= MEMO_BYTES - shelf.offsets[self._used] for shelf, strings in added)
+        if has_room and self._used + len(slots) <= MEMO_ENTRIES:
+            for shelf, strings in added:
+                shelf.put(self._used, strings)
+            self._rows[slots] = np.arange(self._used, self._used + len(slots))
+            self._used += len(slots)
+        else:
+            self._used = (self._used + 1) // 2
+            self._rows[self._rows >= self._used] = 0
 
     def expand(self, pieces: pa.Array, starts: np.ndarray, dtype) -> Ragged:
         """Replace each of ``pieces`` by its bytes, read as ``dtype``, and join them into rows at ``starts``."""
         encoded = pieces.dictionary_encode()
-        replaced = Ragged.of_bytes(pa.array(self(encoded.dictionary), pa.large_binary()).take(encoded.indices), dtype)
+        replaced = Ragged.of_bytes(self(encoded.dictionary).cast(pa.large_binary()).take(encoded.indices), dtype)
         return Ragged(replaced.values, replaced.starts[starts])
 
 
@@ -124,18 +164,24 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def split_clauses(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Like ``split_words``, but a full stop or comma that ends a word after an ASCII letter is a word too.
+    """Like ``split_words``, but up to three signs that end a word after a Latin letter are a word of their own.
 
-    That leaves a third fewer distinct words.
+    That leaves far fewer distinct words.
     """
     words, starts = split_words(texts)
     content = Ragged.of_bytes(words)
-    long_enough = np.flatnonzero(content.lengths > 1)
-    last = content.starts[long_enough + 1] - 1
-    sign, letter = content.values[last], content.values[last - 1] | 0x20
-    cut = ((sign == ord(".")) | (sign == ord(","))) & (letter >= ord("a")) & (letter <= ord("z"))
-    edges = np.insert(content.starts, long_enough[cut] + 1, last[cut])
-    return Ragged(content.values, edges).to_binary(), starts + np.searchsorted(long_enough[cut], starts)
+    data, lengths = content.values, content.lengths
+    signed = np.flatnonzero(lengths > 1)
+    signed = signed[_IS_SIGN.take(data.take(content.starts[1:][signed] - 1))]
+    first, cut = content.starts[signed], content.starts[signed + 1] - 1
+    for _ in range(2):
+        cut -= _IS_SIGN.take(data.take(cut - 1)) & (cut - 1 > first)
+    last, lower = data.take(cut - 1), data.take(cut - 1) | 0x20
+    # The accented letters of Latin-1 share their first byte with only the signs for times and divide.
+    is_accented = (cut - 1 > first) & (data.take(cut - 2) == 0xC3) & (last != 0x97) & (last != 0xB7)
+    after_letter = ((lower >= ord("a")) & (lower <= ord("z"))) | is_accented
+    edges = np.insert(content.starts, signed[after_letter] + 1, cut[after_letter])
+    return Ragged(data, edges).to_binary(), starts + np.searchsorted(signed[after_letter], starts)
 
 
 @cache

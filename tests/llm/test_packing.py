@@ -43,6 +43,8 @@ def test_best_fit_takes_the_tightest_bin():
 def test_pieces_hold_the_tokenizer_s_ids(spark, tokenizer_dir, name):
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(random.Random(7), 30_000), "x" * 5_000, "same", "same"]
     texts += ["It's é İ ΟΔΟΣ. x\x1cy \x01 a\x01b <|endoftext|>, 3.14, it's. !. 's, 日本語。 🙂, ́a"]
+    signs = "abtheingÉéßµªÿ×÷.,!#$'<1 \u0301"
+    texts += ["".join(random.Random(24).choices(signs, k=50_000)), "a" * 47 + " " + "é" * 25 + " " + "b" * 49]
     docs = documents(spark, texts).selectExpr("*", "1 AS ids", "2 AS piece")
     pieces = packing.cut_documents(docs, f"{tokenizer_dir}/{name}", 64)
     assert sorted(map(tuple, pieces.collect())) == expected_pieces(f"{tokenizer_dir}/{name}", enumerate(texts), 64)
@@ -58,7 +60,9 @@ def test_small_groups_are_merged_up_the_tree(spark):
 
 
 def test_pieces_that_never_share_a_sequence_end_the_rounds(spark):
-    assert count_sequences(packing.pack(spark.range(200).selectExpr("6 AS length"), 10, group_rows=20).collect(), 10) == 200
+    assert count_sequences(
+        packing.pack(spark.range(200).selectExpr("6 AS length"), 10, group_rows=20).collect(), 10
+    ) == 200
 
 
 def test_odd_rows(spark):
