@@ -61,7 +61,8 @@ def infer_wrappers(pages: DataFrame, *, url_column: str = "url", html_column: st
     rows = pages.select(host_of(column(url_column)).alias("host"), F.make_valid_utf8(column(html_column)).alias("html"))
     wrappers = rows.dropna().mapInArrow(_partial_wrappers, schema)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_merged_wrappers, schema)
+        by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
+        wrappers = by_host.mapInArrow(_merged_wrappers, schema)
     return wrappers
 
 

@@ -162,6 +162,7 @@ class Profiler:
         before[words.places.starts[:-1][words.counts > 0]] = 0
         steps = (before * np.uint32(0x9E3779B1) + shapes) >> np.uint32(7)
         binned = [
-            zlib.crc32(name.encode()) + np.floor(np.sqrt(values) * _BINS).astype(np.int64) for name, values in signals.items()
+            zlib.crc32(name.encode()) + np.floor(np.sqrt(values) * _BINS).astype(np.int64)
+            for name, values in signals.items()
         ]
         return np.stack([shapes, steps]) % np.uint32(self.buckets), np.array(binned) % self.buckets

@@ -172,14 +172,19 @@ def similar_documents(
     nodes = materialize(
         members.where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.min(F.struct(F.col("id").alias("node"), "version", "words", "signature")).alias("first"), F.count("*"))
-        .select("digest", "first.*", F.col("count(1)").alias("copies"))
+        .agg(
+            F.min(F.struct(F.col("id").alias("node"), "version", "words", "signature")).alias("first"),
+            F.count("*").alias("copies"),
+        )
+        .select("digest", "first.*", "copies")
     )
 
     band_bytes = 2 * band_size
     keys = [F.xxhash64(F.lit(b), F.substring("signature", b * band_bytes + 1, band_bytes)) for b in range(bands)]
     entries = nodes.select(
-        "node", F.greatest("words", F.lit(_MIN_LOAD)).alias("load"), F.posexplode(F.array(*keys)).alias("band", "bucket")
+        "node",
+        F.greatest("words", F.lit(_MIN_LOAD)).alias("load"),
+        F.posexplode(F.array(*keys)).alias("band", "bucket"),
     )
     shared = lookup(entries, links.bucket_blocks(entries, block_words), ["bucket"])
     # Different texts under one id each keep only the buckets of their own signature.

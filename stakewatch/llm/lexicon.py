@@ -80,10 +80,11 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Finds each pattern with its length and the terms that it spells. An exception is the term None."""
         meanings = {}
-        for term, is_exception in [*((term, False) for term in self.terms), *((term, True) for term in self.exceptions)]:
-            for pattern in _patterns(term):
-                meanings.setdefault(pattern, []).append(None if is_exception else term)
+        for phrase, term in [*zip(self.terms, self.terms), *((phrase, None) for phrase in self.exceptions)]:
+            for pattern in _patterns(phrase):
+                meanings.setdefault(pattern, []).append(term)
         automaton = ahocorasick.Automaton()
         for pattern, terms in meanings.items():
             automaton.add_word(pattern, (len(pattern), terms))

@@ -74,7 +74,7 @@ _automaton = cache(_Automaton)
 
 @cache
 def _class_table() -> np.ndarray:
-    table = np.select([code_points_that("alpha"), code_points_that("numeric")], [LETTER, NUMBER], OTHER).astype(np.uint8)
+    table = np.uint8(np.select([code_points_that("alpha"), code_points_that("numeric")], [LETTER, NUMBER], OTHER))
     table[_WHITE_SPACE] = SPACE
     return table
 

@@ -57,7 +57,9 @@ class LabelModel:
         return best
 
     @classmethod
-    def _maximise(cls, expected: np.ndarray, cast: np.ndarray, counts: np.ndarray, prior: float) -> tuple["LabelModel", float]:
+    def _maximise(
+        cls, expected: np.ndarray, cast: np.ndarray, counts: np.ndarray, prior: float
+    ) -> tuple["LabelModel", float]:
         """The model that expectation-maximisation reaches from the ``expected`` votes, and its log-likelihood."""
         kinds = len(expected) - 1
         model = start = cls(expected, np.append(_EXPECTED_GOOD, np.full(kinds, (1 - _EXPECTED_GOOD) / kinds)))
@@ -170,7 +172,8 @@ def train_quality_model(
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     pattern = model_udf(spark, profiler, _patterns, "long")
     tallies = texts.groupBy(pattern("text").alias("pattern")).count().collect()
-    patterns, counts = np.array(sorted(tuple(row) for row in tallies if row.pattern is not None), np.int64).reshape(-1, 2).T
+    voted = sorted(tuple(row) for row in tallies if row.pattern is not None)
+    patterns, counts = np.array(voted, np.int64).reshape(-1, 2).T
     label_model = LabelModel.fit(patterns, counts, len(profiler.labellers))
 
     example = model_udf(spark, profiler, _examples, _EXAMPLE)
@@ -188,9 +191,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     It depends on the whole text and on nothing else, so equal texts score alike. Being short or long
     is no fault, but a null or blank text scores 0. Other columns stay, and an empty table stays empty.
     """
-    return docs.withColumn("score", model_udf(docs.sparkSession, model, QualityModel.scores, "double")(column(text_column)))
+    score = model_udf(docs.sparkSession, model, QualityModel.scores, "double")
+    return docs.withColumn("score", score(column(text_column)))
 
 
 def drop_junk(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
     """The rows that score at least ``threshold``, unchanged. Null and blank texts go."""
-    return docs.where(model_udf(docs.sparkSession, model, QualityModel.scores, "double")(column(text_column)) >= threshold)
+    score = model_udf(docs.sparkSession, model, QualityModel.scores, "double")
+    return docs.where(score(column(text_column)) >= threshold)

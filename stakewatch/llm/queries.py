@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.llm import bpe, embedding_dedup, extraction, jaccard, language, nearest, packing, quality, toxicity, warc
+from stakewatch.llm import (
+    bpe,
+    embedding_dedup,
+    extraction,
+    jaccard,
+    language,
+    nearest,
+    packing,
+    quality,
+    toxicity,
+    warc,
+)
 from stakewatch.llm.vectors import squared_norm
 from stakewatch.sources import folders
 from stakewatch.sources.tables import read_table

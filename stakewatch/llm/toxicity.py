@@ -25,6 +25,7 @@ _MIN_WEIGHT = 0.2
 _BANDS, _BAND_SIZE = 16, 4
 # The share of labels that the curve is allowed to contradict.
 _LABEL_NOISE = 0.01
+_SCORES = "struct<score: double, terms: array<string>>"
 
 
 def _fold_all(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
@@ -32,7 +33,8 @@ def _fold_all(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
 
 
 def _terms_in(lexicon: Lexicon, folded: pa.Array) -> pa.Array:
-    return pa.array([list({term for _, term in lexicon.matches(text)}) for text in folded.to_pylist()], pa.list_(pa.string()))
+    terms = [list({term for _, term in lexicon.matches(text)}) for text in folded.to_pylist()]
+    return pa.array(terms, pa.list_(pa.string()))
 
 
 def _densities(lexicon: Lexicon, folded: pa.Array) -> pa.Array:
@@ -73,7 +75,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, lexicon: Le
     folded = model_udf(spark, lexicon, _fold_all, "string")
     examples = materialize(
         docs.join(F.broadcast(chosen), "id").select(
-            F.xxhash64("id", "text").alias("key"), "toxic", sketch("text")["signature"].alias("signature"), folded("text").alias("folded")
+            F.xxhash64("id", "text").alias("key"),
+            "toxic",
+            sketch("text")["signature"].alias("signature"),
+            folded("text").alias("folded"),
         )
     )
     drawn = examples.select("key", "toxic", "signature").distinct().limit(max_examples).toArrow().sort_by("key")
@@ -149,7 +154,8 @@ def learn_lexicon(
     counts = _counts(examples.select("toxic", F.explode(terms_in("folded")).alias("term"))).collect()
     learned = {term: evidence.weight(toxic, clean, priors[term]) for term, toxic, clean in counts}
     weights = {**start.terms, **{term: weight * start.terms.get(term, 1.0) for term, weight in learned.items()}}
-    lexicon = replace(start, terms={term: w for term, w in sorted(weights.items()) if learned.get(term, 1) >= _MIN_WEIGHT})
+    kept = sorted(term for term in weights if learned.get(term, 1) >= _MIN_WEIGHT)
+    lexicon = replace(start, terms={term: weights[term] for term in kept})
 
     density = model_udf(spark, replace(lexicon), _densities, "double")
     seen = examples.select(density("folded").alias("density"), "toxic").limit(max_examples).toArrow().sort_by("density")
@@ -163,11 +169,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), text_column: s
     the weight of the hits per word; a null or empty text, like any without a hit, scores 0. Other
     columns stay, except that the two new ones replace any so named. An empty table stays empty.
     """
-    scores = model_udf(docs.sparkSession, replace(lexicon), _scores, "struct<score: double, terms: array<string>>")
+    scores = model_udf(docs.sparkSession, replace(lexicon), _scores, _SCORES)
     return with_fields(docs, scores(column(text_column)), "score", "terms")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
     """The rows that score below ``threshold``, unchanged. Null and empty texts stay."""
-    scores = model_udf(docs.sparkSession, replace(lexicon), _scores, "struct<score: double, terms: array<string>>")
+    scores = model_udf(docs.sparkSession, replace(lexicon), _scores, _SCORES)
     return docs.where(scores(column(text_column))["score"] < threshold)

@@ -181,8 +181,10 @@ def _segments(files: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for fields, block in warc_format.parse(content):
                 if number := fields.get("warc-segment-number"):
                     origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
-                    yield origin, _number(number), _number(fields.get("warc-segment-total-length")), block, *_head(fields)
+                    total = _number(fields.get("warc-segment-total-length"))
+                    yield origin, _number(number), total, block, *_head(fields)
         except warc_format.DamagedArchive:
+            # The pass over whole records reports the file.
             continue
 
 
@@ -198,10 +200,8 @@ def _reassembled(segments: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         complete = total is not None and list(blocks) == list(range(1, len(blocks) + 1))
         block = b"".join(blocks.values())
         for head, copies in (heads or {(None, None, origin, "continuation", None, None, None): 1}).items():
-            if complete and len(block) == total:
-                yield from itertools.repeat(_decoded(block, *head), copies)
-            else:
-                yield from itertools.repeat(_failed(head[2:], "wrong_length" if complete else "missing_segment"), copies)
+            fault = "missing_segment" if not complete else "wrong_length" if len(block) != total else None
+            yield from itertools.repeat(_failed(head[2:], fault) if fault else _decoded(block, *head), copies)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

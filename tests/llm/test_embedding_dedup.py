@@ -8,7 +8,9 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 
 def classes(spark, rows, **options):
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS node", "0 AS digest", "0 AS kept")
-    return sorted(map(tuple, near_duplicate_vectors(table, within="label", **options).collect()), key=lambda r: r[0] or -1)
+    return sorted(
+        map(tuple, near_duplicate_vectors(table, within="label", **options).collect()), key=lambda r: r[0] or -1
+    )
 
 
 def unit(vectors):

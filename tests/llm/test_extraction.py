@@ -23,8 +23,11 @@ def infer(*pages):
 
 
 def test_mismatches_become_slots_options_and_repeats():
-    wrapper = infer("<h2>Shop</h2><h1>A</h1><ul><li>x<li>y</ul>", "<h2>Shop</h2><pre>sale</pre><h1>B</h1><ul><li>z</ul>")
-    assert wrapper.expression() == "<body><h2>#same</h2>(<pre>#same</pre>)?<h1>#text</h1><ul>(<li>#text</li>)+</ul></body>"
+    wrapper = infer(
+        "<h2>Shop</h2><h1>A</h1><ul><li>x<li>y</ul>", "<h2>Shop</h2><pre>sale</pre><h1>B</h1><ul><li>z</ul>"
+    )
+    expected = "<body><h2>#same</h2>(<pre>#same</pre>)?<h1>#text</h1><ul>(<li>#text</li>)+</ul></body>"
+    assert wrapper.expression() == expected
     assert Term.loads(wrapper.dumps()) == wrapper
     alternating = infer("<dt>a<dd>b<dt>c<dd>d", "<dd>e<dt>f").expression()
     assert alternating == "<body>((<dt>#text</dt>)?(<dd>#text</dd>)?)+</body>"
@@ -33,7 +36,10 @@ def test_mismatches_become_slots_options_and_repeats():
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
     draw = random.Random(20)
     for _ in range(300):
-        pages = ["".join(f"<h{level}></h{level}>" for level in draw.choices(range(1, 7), k=draw.randint(0, 5))) for _ in range(4)]
+        pages = [
+            "".join(f"<h{level}></h{level}>" for level in draw.choices(range(1, 7), k=draw.randint(0, 5)))
+            for _ in range(4)
+        ]
         merged = infer(*pages[:2]).absorb(infer(*pages[2:]))
         assert all(re.fullmatch(merged.expression(), f"<body>{page}</body>") for page in pages), pages
 
@@ -43,9 +49,15 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
     [
         ("<p>a<b>b</b>c<br>d<p>e &amp;\n &lt;f&gt;&nbsp;&#233;", "abc d e & <f> é"),
         ('<script>s="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2</p>', "1 < 2"),
-        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x</p><footer>tags</footer></article>", "T x"),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x</p><footer>tags</footer></article>",
+            "T x",
+        ),
         ('<main><p>a</p><div class="reader-comments"><p>long comment</p></div><p hidden>b<form>c</form></main>', "a"),
-        ('<form><div class="has-sidebar"><h1>T</h1><p>the <a href="x">whole</a> article</div></form>', "T the whole article"),
+        (
+            '<form><div class="has-sidebar"><h1>T</h1><p>the <a href="x">whole</a> article</div></form>',
+            "T the whole article",
+        ),
         ("<div>" * 5_000 + "deep", "deep"),
         ("cut off <a href='x", "cut off"),
         ("&#" + "9" * 5_000 + ";", "�"),
@@ -60,22 +72,30 @@ def unmarked_page(draw):
     """A page whose markup does not say what is what, and its article."""
     blocks = [prose(draw, 5), *(prose(draw, 40) for _ in range(draw.randint(1, 5)))]
     links = "".join(f'<a href="/{number}">{prose(draw, 2)}</a>' for number in range(4))
-    remarks = "".join(f'<div class="r"><div class="u">{prose(draw, 1)}</div><p>{prose(draw, 50)}</div>' for _ in range(3))
+    remarks = "".join(
+        f'<div class="r"><div class="u">{prose(draw, 1)}</div><p>{prose(draw, 50)}</div>' for _ in range(3)
+    )
     body = [f"<h1>{blocks[0]}</h1>", *(f"<p>{block}</p>" for block in blocks[1:])]
     body.insert(2, '<div class="q">Sign up for our letter.</div>')
     notice = '<div class="n">We store small files.</div>' * (draw.random() < 0.5)
     page = f'{notice}<div class="a">{links}</div><div class="w"><div class="b">{"".join(body)}</div>'
-    return f'{page}<div class="c">{remarks}</div><div class="d">{prose(draw, 20)}</div></div><div>(c)</div>', " ".join(blocks)
+    page += f'<div class="c">{remarks}</div><div class="d">{prose(draw, 20)}</div></div><div>(c)</div>'
+    return page, " ".join(blocks)
 
 
 def test_the_site_tells_article_from_template(spark):
     draw = random.Random(21)
     pages, articles = zip(*(unmarked_page(draw) for _ in range(60)))
-    rows = [(number, f"https://{'Hot' if number % 3 else 'other'}.example.com/{number}", page) for number, page in enumerate(pages)]
+    rows = [
+        (number, f"https://{'Hot' if number % 3 else 'other'}.example.com/{number}", page)
+        for number, page in enumerate(pages)
+    ]
     table = spark.createDataFrame(rows, PAGES).repartition(7)
     assert tuple(row.text for row in sorted(extraction.extract_main_text(table).collect())) == articles
     stored = extraction.infer_wrappers(table)
-    assert {row.host: Term.loads(row.wrapper).pages for row in stored.collect()} == {"hot.example.com": 40, "other.example.com": 20}
+    assert {
+        row.host: Term.loads(row.wrapper).pages for row in stored.collect()
+    } == {"hot.example.com": 40, "other.example.com": 20}
     redesigned = spark.createDataFrame([(1, "http://hot.example.com", "<nav>x</nav><main>new</main>")], PAGES)
     assert extraction.extract_main_text(redesigned, stored).first().text == "new"
 
@@ -95,13 +115,19 @@ def test_odd_rows(spark):
     table = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS text", "2 AS host", "3 AS wrapper")
     result = extraction.extract_main_text(table)
     assert result.columns == table.columns
-    assert [row.text for row in result.orderBy("page_id").collect()] == ["no url", "plain", "", "", long_text, *["same too"] * 4]
+    assert [
+        row.text for row in result.orderBy("page_id").collect()
+    ] == ["no url", "plain", "", "", long_text, *["same too"] * 4]
     assert extraction.extract_main_text(table.limit(0)).isEmpty()
 
 
 def test_sample_table(spark, sample_dir):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page, re.S)[1])).split())
+        return " ".join(
+            html.unescape(re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page, re.S)[1])).split()
+        )
 
     expected = [(row.page_id, row.url, article(row.html)) for row in read_table(spark, sample_dir, "pages").collect()]
-    assert sorted(map(tuple, queries.main_texts(spark, sample_dir).collect())) == sorted((*row, len(row[2])) for row in expected)
+    assert sorted(
+        map(tuple, queries.main_texts(spark, sample_dir).collect())
+    ) == sorted((*row, len(row[2])) for row in expected)

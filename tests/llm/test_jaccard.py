@@ -63,7 +63,9 @@ def test_odd_rows(spark):
     text = prose(random.Random(6), 40)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two WORDS "), (7, "two")]
     rows += [(8, text), (8, text), (9, text + " more"), (None, text)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS node", "2 AS `a.b`", "3 AS kept")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "1 AS node", "2 AS `a.b`", "3 AS kept"
+    )
     verdicts = jaccard.similar_documents(docs)
     assert found(verdicts.where("doc_id IS NOT NULL")) == brute_force(*map(list, zip(*rows[:-1])))
     assert found(verdicts.where("doc_id IS NULL")) == [(None, 0, None, True)]

@@ -26,7 +26,9 @@ def model(spark):
 
 def predictions(spark, model, texts):
     docs = documents(spark, texts).selectExpr("*", "'x' AS score", "'y' AS lang_pred")
-    return [(row.lang_pred, row.score, row.rejected) for row in sorted(language.identify_languages(docs, model).collect())]
+    return [
+        (row.lang_pred, row.score, row.rejected) for row in sorted(language.identify_languages(docs, model).collect())
+    ]
 
 
 def test_unseen_texts_of_common_and_rare_languages(spark, model):
@@ -50,7 +52,9 @@ def test_odd_rows(spark, model):
     assert found[3] == found[4] and found[3][0] in model.languages
     assert found[5][0] == "bb"
     assert predictions(spark, model, []) == []
-    assert predictions(spark, language.train_language_model(spark.createDataFrame([], SCHEMA)), ["a"]) == [("und", 0.0, True)]
+    assert predictions(
+        spark, language.train_language_model(spark.createDataFrame([], SCHEMA)), ["a"]
+    ) == [("und", 0.0, True)]
 
 
 def test_held_out_accuracy_and_calibration(spark, sample_dir):

@@ -30,7 +30,9 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
         docs = materialize(stage(spark, docs, folder))
         assert docs.schema == source.schema
         assert docs.exceptAll(source).isEmpty()
-        assert sorted(-1 if row.doc_id is None else row.doc_id for row in docs.collect()) == [-1, *sorted(i for i, _ in left)]
+        assert sorted(
+            -1 if row.doc_id is None else row.doc_id for row in docs.collect()
+        ) == [-1, *sorted(i for i, _ in left)]
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {None, *range(60)}
 
 

@@ -34,7 +34,10 @@ def test_every_kind_of_junk_is_learned_without_labels(spark):
     draw = random.Random(13)
 
     def corpus(size):
-        return [junk(draw, number // 5 % 4) if number % 5 == 0 else prose(draw, draw.randint(3, 300)) for number in range(size)]
+        return [
+            junk(draw, number // 5 % 4) if number % 5 == 0 else prose(draw, draw.randint(3, 300))
+            for number in range(size)
+        ]
 
     model = quality.train_quality_model(documents(spark, corpus(800)), max_examples=500)
     kept = quality.drop_junk(documents(spark, corpus(200)), model)

@@ -8,7 +8,9 @@ SHORT_WORDS = ["a", "of", "the", "in", "to", "and"]
 
 def words(draw: random.Random, count: int, syllables=SYLLABLES, short_words=SHORT_WORDS) -> list[str]:
     def word() -> str:
-        return draw.choice(short_words) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+        return draw.choice(short_words) if draw.random() < 0.3 else "".join(
+            draw.choices(syllables, k=draw.randint(2, 4))
+        )
 
     return [word() for _ in range(count)]
 
@@ -25,8 +27,12 @@ def documents(spark, texts, partitions: int = 3):
 
 def expected_classes(ids: list[int], linked) -> list[tuple]:
     """Id, links, least id reachable and whether that is its own, from all pairs of row numbers."""
-    neighbours = [[other for other in range(len(ids)) if other != row and linked(row, other)] for row in range(len(ids))]
+    neighbours = [
+        [other for other in range(len(ids)) if other != row and linked(row, other)] for row in range(len(ids))
+    ]
     least = list(ids)
-    while (lower := [min([least[row], *(least[other] for other in near)]) for row, near in enumerate(neighbours)]) != least:
+    while (
+        lower := [min([least[row], *(least[other] for other in near)]) for row, near in enumerate(neighbours)]
+    ) != least:
         least = lower
     return sorted((own, len(near), low, own == low) for own, near, low in zip(ids, neighbours, least))
