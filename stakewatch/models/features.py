@@ -27,11 +27,12 @@ def _is_hit() -> Column:
     return _is_settled() & (F.col("win") > F.col("bet"))
 
 
-def player_features(bets: DataFrame) -> DataFrame:
+def player_features(bets: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """One row per ``player_id``; every other column is a feature, finite and not null.
 
     They cover the known ways of cheating: winning too often, erratic stakes, hopping between
-    countries, a machine's rhythm, endless sessions and mirrored bets.
+    countries, a machine's rhythm, endless sessions and mirrored bets. Stored ``links`` from
+    ``mirror_links`` spare the search for those, which is the costliest part.
     """
     bets = having(bets, "player_id")
     log_stake = F.when(F.col("bet") > 0, F.log("bet"))
@@ -53,7 +54,7 @@ def player_features(bets: DataFrame) -> DataFrame:
         "player_id", (F.col("usual_gap_count") / (F.col("gap_count") + _PRIOR_BETS)).alias("regularity")
     )
     players = basics
-    for more in (hops, pace, link_counts(mirror_links(bets))):
+    for more in (hops, pace, link_counts(mirror_links(bets) if links is None else links)):
         players = players.join(more, "player_id", "left")
     players = players.withColumn("hop_rate", F.col("hops") / (F.col("rows") + _PRIOR_BETS))
     # Rounding removes the noise of summation order, so that the same bets give the same model.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import utc_day
-from stakewatch.functions.money import in_dollars, round_money
+from stakewatch.functions.money import EUR_AND_USD, round_money
 from stakewatch.operators.ordered import over_preceding
 from stakewatch.operators.relational import having, lookup
 from stakewatch.sources.folders import materialize
@@ -22,12 +22,10 @@ def _value_counts(bets: DataFrame) -> DataFrame:
         values = F.lit(number).cast("double").alias("number"), F.lit(text).cast("string").alias("text")
         return F.struct(F.lit(name).alias("field_name"), *values)
 
-    entries = [entry(name, round_money(name)) for name in ("bet", "win")]
+    entries = [entry(name, round_money(EUR_AND_USD.dollars(name))) for name in ("bet", "win")]
     entries += [entry("online_time_secs", F.col("online_time_secs"))]
     entries += [entry(name, text=F.col(name)) for name in _TEXT_FIELDS]
-    rows = in_dollars(having(bets, "event_time").withColumn("paid_in", F.col("currency_code")))
-    rows = rows.withColumn("currency_code", F.col("paid_in"))
-    values = rows.select(utc_day("event_time").alias("bet_day"), F.inline(F.array(*entries)))
+    values = having(bets, "event_time").select(utc_day("event_time").alias("bet_day"), F.inline(F.array(*entries)))
     return values.groupBy(*_KEY, "number", "text").agg(F.count("*").alias("rows"))
 
 
@@ -38,27 +36,19 @@ def distribution_drift(bets: DataFrame, baseline_days: int = 7) -> DataFrame:
     variation. It is null if either side has no value. Only counts per distinct value are shuffled,
     and a day's running shares are worked out in blocks.
     """
-    counts, lag = materialize(_value_counts(bets)), F.col("lag")
-    sides = (
-        counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+    lag, has_value = F.col("lag"), F.isnotnull("number") | F.isnotnull("text")
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+    sides = materialize(
+        _value_counts(bets)
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
         .groupBy(F.date_add("bet_day", lag).alias("bet_day"), "field_name", "number", "text")
-        .agg(
-            F.sum(F.col("rows") * (lag == 0).cast("int")).alias("day"),
-            F.sum(F.col("rows") * (lag > 0).cast("int")).alias("baseline"),
-        )
-    )
-    sides, has_value = materialize(sides), F.isnotnull("number") | F.isnotnull("text")
-    totals = (
-        sides.groupBy(*_KEY)
-        .agg(
-            F.sum("day").alias("row_count"),
-            *[
-                F.sum(F.when(has_value, F.col(side)).otherwise(0)).alias(f"{side}_values")
-                for side in ("day", "baseline")
-            ],
-        )
-        .where(F.col("row_count") > 0)
+        .agg(total("rows", lag == 0).alias("day"), total("rows", lag > 0).alias("baseline"))
     )
+    valued = [total(side, has_value).alias(f"{side}_values") for side in ("day", "baseline")]
+    totals = sides.groupBy(*_KEY).agg(F.sum("day").alias("row_count"), *valued).where(F.col("row_count") > 0)
 
     block = F.floor(F.signum("number") * F.log1p(F.abs("number")) * _BLOCKS_PER_FOLD)
     earlier = {"day_before": F.col("day"), "baseline_before": F.col("baseline")}

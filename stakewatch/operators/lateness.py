@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import (
     HOUR_SECS,
-    MINUTE_SECS,
     WINDOW_SECS,
     period_number,
     period_start,
@@ -32,7 +31,7 @@ def with_overdue(bets: DataFrame) -> DataFrame:
     arrivals = timed.groupBy("arrived_at").agg(F.max("event_time").alias("newest"), F.count("*").alias("rows"))
     arrivals = materialize(arrivals)
     fronts = over_preceding(
-        arrivals, [], ["arrived_at"], period_number("arrived_at", MINUTE_SECS), maxima={"front": F.col("newest")}
+        arrivals, [], ["arrived_at"], period_number("arrived_at", WINDOW_SECS), maxima={"front": F.col("newest")}
     )
     return (
         join_totals(timed, fronts.drop("newest"), ["arrived_at"], "rows")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import (
     DAY_SECS,
     HOUR_SECS,
-    MINUTE_SECS,
     WINDOW_SECS,
     period_number,
     period_start,
@@ -110,7 +109,7 @@ def stake_spikes(bets: DataFrame, factor: float = 10, history: int = 20) -> Data
         stakes,
         _PLAYER,
         ["event_time", "stake"],
-        period_number("event_time", 10 * MINUTE_SECS),
+        period_number("event_time", WINDOW_SECS),
         sums={"earlier_bets": copies},
     )
     # In a long run of equal bets only the first can be spikes and only the last enter later means.
