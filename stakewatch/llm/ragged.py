@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_BYTES, MEMO_ENTRIES, _SLOT_BITS = 48 << 20, 1_500_000, 22
+MEMO_BYTES, MEMO_ENTRIES, _SLOT_BITS = 24 << 20, 1_000_000, 21
 _IS_SIGN = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 

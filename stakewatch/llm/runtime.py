@@ -17,11 +17,18 @@ from stakewatch.sources import folders
 # Tasks work on slices of about this many bytes or list elements, whatever batches Spark sends.
 SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 
 
 def ship(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+    """Make this library importable on the executors, once per application.
+
+    Unless the session has chosen a size, this also makes Spark send batches no larger than a slice. Both
+    the JVM and the worker hold a batch outside the heap, where the default size costs hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE)
     context, name = spark.sparkContext, f"{_PACKAGE.name}.zip"
     if not _PACKAGE.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
         return
@@ -66,6 +73,7 @@ def model_udf(
         for batch in batches:
             for values in slices(batch):
                 yield compute(shared.value, values)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 
