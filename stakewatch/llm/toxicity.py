@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stakewatch.llm.lexicon import Lexicon
 from stakewatch.llm.ragged import Ragged
 from stakewatch.llm.runtime import column, model_udf, sampled, with_fields
-from stakewatch.llm.shingles import SKETCH, Shingler
+from stakewatch.llm.shingles import Shingler
 from stakewatch.sources.folders import materialize
 
 # The odds, before any label is seen, that a term is abusive: for any word, and for a listed one.
@@ -28,8 +28,11 @@ _LABEL_NOISE = 0.01
 _SCORES = "struct<score: double, terms: array<string>>"
 
 
-def _fold_all(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    return pa.array(lexicon.folded(texts), pa.string())
+def _prepare(tools: tuple[Shingler, Lexicon], texts: pa.Array) -> pa.Array:
+    """Signatures and folded texts in one call, since each function in a task takes a worker process of its own."""
+    shingler, lexicon = tools
+    fields = [shingler.sketch(texts).field("signature"), pa.array(lexicon.folded(texts), pa.string())]
+    return pa.StructArray.from_arrays(fields, ["signature", "folded"])
 
 
 def _terms_in(lexicon: Lexicon, folded: pa.Array) -> pa.Array:
@@ -71,16 +74,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, lexicon: Le
     labels = labels.where(F.col("id").isNotNull() & F.col("toxic").isNotNull())
     chosen = labels.where(sampled(F.col("id"), labels.count(), max_examples))
     chosen = chosen.groupBy("id").agg(F.max("toxic").alias("toxic")).limit(max_examples)
-    sketch = model_udf(spark, Shingler(hashes=_BANDS * _BAND_SIZE), Shingler.sketch, SKETCH)
-    folded = model_udf(spark, lexicon, _fold_all, "string")
-    examples = materialize(
-        docs.join(F.broadcast(chosen), "id").select(
-            F.xxhash64("id", "text").alias("key"),
-            "toxic",
-            sketch("text")["signature"].alias("signature"),
-            folded("text").alias("folded"),
-        )
-    )
+    tools = Shingler(hashes=_BANDS * _BAND_SIZE), lexicon
+    prepare = model_udf(spark, tools, _prepare, "struct<signature: binary, folded: string>")
+    labelled = docs.join(F.broadcast(chosen), "id").withColumn("key", F.xxhash64("id", "text"))
+    examples = materialize(with_fields(labelled, prepare("text"), "signature", "folded").drop("id", "text"))
     drawn = examples.select("key", "toxic", "signature").distinct().limit(max_examples).toArrow().sort_by("key")
     if not drawn.num_rows:
         return examples.limit(0), 0.5
