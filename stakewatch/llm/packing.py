@@ -66,7 +66,8 @@ def cut_documents(
     cutter = _Cutter(BatchTokenizer.from_file(tokenizer_path), capacity, end_id)
     pieces = model_udf(docs.sparkSession, cutter, _Cutter.pieces, _PIECES)
     cut = docs.select(column(id_column), pieces(column(text_column)).alias("_pieces"))
-    return cut.select(column(id_column), F.inline("_pieces"))
+    # Every text has a piece. A plain inline would make Spark test that by tokenising it a second time.
+    return cut.select(column(id_column), F.inline_outer("_pieces"))
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
