@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.llm.merges import MAX_SYMBOLS, MergeTable
 from stakewatch.llm.pretokenize import piece_starts
 from stakewatch.llm.ragged import Memo, Ragged
 from stakewatch.llm.runtime import column, model_udf, with_fields
@@ -59,9 +60,30 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _Codec:
     ranks: dict[bytes, int]
 
+    @cached_property
+    def _table(self) -> MergeTable:
+        """Every way to put a token together from two others. Its rank is its id."""
+        rank_of = self.ranks.get
+        halves = (
+            (rank_of(token[:at]), rank_of(token[at:]), rank)
+            for token, rank in self.ranks.items()
+            for at in range(1, len(token))
+        )
+        return MergeTable.of(
+            (left, right, rank, rank) for left, right, rank in halves if left is not None and right is not None
+        )
+
+    def _merge_new(self, pieces: list[bytes]) -> list[bytes]:
+        """Short pieces are merged together as arrays, and the others one by one."""
+        short = [piece if len(piece) <= MAX_SYMBOLS and piece not in self.ranks else b"" for piece in pieces]
+        content = Ragged.of_bytes(pa.array(short, pa.large_binary()))
+        of_byte = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        merged = self._table.apply(Ragged(of_byte[content.values], content.starts))
+        return [ids or array("i", merge(piece, self.ranks)).tobytes() for piece, ids in zip(pieces, merged)]
+
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(lambda pieces: [array("i", merge(piece, self.ranks)).tobytes() for piece in pieces])
+        return Memo(self._merge_new)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -77,7 +99,8 @@ class _Codec:
         pieces = Ragged(content.values, edges).to_binary()
         ids = self._memo.expand(pieces, np.searchsorted(edges, content.starts), np.int32)
         sizes = pc.binary_length(self._tokens).to_numpy().astype(np.int32).take(ids.values)
-        offsets = np.cumsum(sizes, dtype=np.int32) - sizes - np.repeat(content.starts[:-1].astype(np.int32), ids.lengths)
+        text_starts = np.repeat(content.starts[:-1].astype(np.int32), ids.lengths)
+        offsets = np.cumsum(sizes, dtype=np.int32) - sizes - text_starts
         return pa.StructArray.from_arrays([ids.to_lists(), Ragged(offsets, ids.starts).to_lists()], ["ids", "offsets"])
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -87,6 +110,10 @@ class _Codec:
         tokens = Ragged.of_bytes(self._tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
         return Ragged(tokens.values, tokens.starts[ids.starts]).to_binary()
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts).field("ids")
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text") -> DataFrame:
     """Add each whole text's token ``ids``, and their ``offsets`` in its UTF-8 bytes.
@@ -108,3 +135,12 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids") ->
     """
     decoded = model_udf(rows.sparkSession, _Codec(ranks), _Codec.decode, "binary")
     return rows.withColumn("decoded", decoded(column(ids_column)))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and ``decode`` would, but in one call.
+
+    Use this, or store the ids in between, rather than chaining those two, which takes two workers per task.
+    """
+    both = model_udf(docs.sparkSession, _Codec(ranks), _Codec.round_trip, "struct<ids: array<int>, decoded: binary>")
+    return with_fields(docs, both(F.make_valid_utf8(column(text_column))), "ids", "decoded")

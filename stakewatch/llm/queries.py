@@ -101,7 +101,7 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of ids and bytes."""
     ranks = bpe.load_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), ranks)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
