@@ -22,15 +22,26 @@ _FURNITURE_TAGS = {
     "aside", "button", "dialog", "fieldset", "footer", "form", "header", "label", "menu", "nav", "select",
 }
 _FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "footer", "header", "masthead", "menu",
-    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
-    "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
+    "commentlist", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus",
+    "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "pagination", "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor", "sponsored",
+    "subscribe", "widget",
 }
+# Words in a name that tell what a container has or what an article is about, and not what it is.
+_STATE_WORDS = {"disabled", "enabled", "has", "no", "with", "without"}
+_TOPIC_WORDS = {"category", "tag"}
 # Elements whose content is no text of the page, elements without content, and elements that only frame the page.
-_SKIPPED = {"iframe", "noscript", "script", "style", "svg", "template", "textarea", "title"}
+_SKIPPED = {
+    "audio", "canvas", "iframe", "noscript", "object", "script", "style", "svg", "template", "textarea", "title",
+    "video",
+}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _FRAMES = {"body", "head", "html"}
+# Skipped elements that hide nothing unless they are closed.
+_EMBEDDED = {"audio", "canvas", "object", "video"}
+# Elements that show their parent to hold a whole page or its article.
+_LANDMARKS = {"article", "h1", "main", "nav"}
 _BLOCKS = CONTAINERS | _PROSE | _FURNITURE_TAGS
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -60,16 +71,27 @@ class Node:
 
 
 @cache
-def _end_of(tag: str) -> re.Pattern:
-    return re.compile(rf"</{tag}\b[^>]*+>?", re.I)
+def _tags_of(tag: str, ends_only: bool) -> re.Pattern:
+    return re.compile(rf"<({'/' if ends_only else '/?'}){tag}\b[^>]*+>?", re.I)
+
+
+def _skip(page: str, place: int, tag: str, attributes: str) -> int:
+    """Where the page goes on after a skipped element. One that closes itself may have an end tag all the same."""
+    closes_itself = attributes.endswith("/")
+    following = _tags_of(tag, not closes_itself).search(page, place)
+    if following and following[1]:
+        return following.end()
+    return place if closes_itself or tag in _EMBEDDED else len(page)
 
 
 @lru_cache(maxsize=4_096)
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     """An element's label, without the numbers that differ from page to page, and its signs of furniture."""
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    asides = _STATE_WORDS | _TOPIC_WORDS if tag in ("article", "main") else _STATE_WORDS if tag in CONTAINERS else set()
+    words = [word for name in names if asides.isdisjoint(name) for word in name]
     signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
     if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
         signs.add("hidden")
@@ -125,24 +147,58 @@ class _Builder:
         self.pieces.append(" " if tag == "p" else "")
 
 
-def _settle(node: Node, page_chars: int) -> tuple[int, bool]:
-    """Finish the labels and marks below ``node``. Gives its characters and whether it holds a headline."""
-    chars, has_headline = len(node.text), node.tag in ("h1", "main")
-    for child in node.children:
-        more, found = _settle(child, page_chars) if child.tag != TEXT else (len(child.text), False)
-        chars, has_headline = chars + more, has_headline or found
-    if node.tag in CONTAINERS:
-        # A frame around the whole article is no furniture, whatever it is called.
-        node.is_furniture &= not (has_headline and 2 * chars > page_chars)
-        if node.label == node.tag and node.tag not in ("article", "main") and node.children:
-            node.label += ">" + node.children[0].tag
-    node.label += "!" * node.is_furniture
-    return chars, has_headline
+class _Finisher:
+    """Completes the labels and marks that depend on what an element holds, or on what came before it."""
+
+    def __init__(self, page_chars: int):
+        self.page_chars = page_chars
+        self.open_articles, self.article_has_prose = 0, False
+
+    def settle(self, node: Node) -> tuple[int, set[str]]:
+        """Finish ``node`` and all below it. Gives its characters, and which of ``_LANDMARKS`` it holds."""
+        is_article = node.tag == "article"
+        # An article within another's prose is a reader's comment or a teaser.
+        had_prose = self.article_has_prose
+        node.is_furniture |= is_article and had_prose
+        self.open_articles += is_article
+        chars, landmarks = 0, _LANDMARKS.intersection([node.tag])
+        for child in node.children:
+            if child.tag == TEXT:
+                chars += len(child.text)
+            else:
+                more, found = self.settle(child)
+                chars += more
+                landmarks |= found
+        self.open_articles -= is_article
+        if is_article or node.is_furniture or node.tag in ("header", "hgroup"):
+            self.article_has_prose = had_prose
+        elif node.tag == "p" and chars and self.open_articles:
+            self.article_has_prose = True
+
+        if node.tag in CONTAINERS:
+            has_headline = "h1" in landmarks or "main" in landmarks
+            node.is_furniture |= not has_headline and _only_heads_comments(node)
+            # A frame around the whole article is no furniture, whatever it is called. Some sites are one large form.
+            is_frame = has_headline or (node.tag == "form" and bool(landmarks))
+            node.is_furniture &= not (is_frame and 2 * chars > self.page_chars)
+            if node.label == node.tag and node.tag not in ("article", "main") and node.children:
+                node.label += ">" + node.children[0].tag
+        node.label += "!" * node.is_furniture
+        return chars, landmarks
+
+
+def _only_heads_comments(node: Node) -> bool:
+    """Whether ``node`` is a box of articles that are furniture, with nothing else but their heading."""
+    return (
+        node.tag in ("div", "section")
+        and any(child.tag == "article" and child.is_furniture for child in node.children)
+        and all(child.is_furniture or child.tag in HEADINGS for child in node.children)
+    )
 
 
 def parse(page: str) -> Node:
     """The body of ``page``. Any string is a page."""
-    builder, place, chars = _Builder(), 0, 0
+    builder, place, chars, unclosed = _Builder(), 0, 0, set()
     while markup := _MARKUP.search(page, place):
         if markup.start() > place:
             builder.text(page[place : markup.start()])
@@ -156,10 +212,13 @@ def parse(page: str) -> Node:
             builder.end(tag)
         elif tag not in _SKIPPED:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            end = _end_of(tag).search(page, place)
-            place = end.end() if end else len(page)
+        elif tag not in unclosed:
+            after = _skip(page, place, tag, attributes)
+            # One search in vain is enough, or many such tags would take quadratic time.
+            if after == place and not attributes.endswith("/"):
+                unclosed.add(tag)
+            place = after
     builder.text(page[place:])
     builder.flush()
-    _settle(builder.open[0], chars + len(page) - place)
+    _Finisher(chars + len(page) - place).settle(builder.open[0])
     return builder.open[0]

@@ -68,6 +68,42 @@ def test_single_pages(page, text):
     assert extraction.main_text(page, None) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="page has-sidebar"><div class="content">{}</div><div class="sidebar">more</div></div>',
+        '<nav>home</nav><article class="post has-comments share-enabled category-social tag-ads">{}</article>',
+        '<form id="page"><nav>home</nav><div>{}</div></form>',
+        "<article>{}<section><h2>2 replies</h2><article><p>Nice</article><article><p>Agreed</article></section>",
+        "<article><header><p></p></header><article>{}</article></article>",
+        '<article>{}<div id="disqus_thread">Nice</div><ins class="adsbygoogle">Buy</ins><ol class="commentlist"><li>1st',
+        '<article>{}<div role="alert">Saved</div><video>No player</video><object><p>No plug-in</p></object></article>',
+        '<script src="a.js"/>run()</script><script src="b.js"/><article>{}</article><script>run()</script>',
+        "<video>" * 50_000 + "<article>{}</article>",
+    ],
+    ids=[
+        "frame named after its sidebar",
+        "article named after its features",
+        "site in one form",
+        "comments as inner articles",
+        "article in an article",
+        "embedded comments and adverts",
+        "notices and fallbacks",
+        "scripts that close themselves",
+        "players that never close",
+    ],
+)
+def test_the_article_is_found_without_a_headline(page):
+    article = "<p>The first paragraph.</p><p>And the second one.</p>"
+    assert extraction.main_text(page.format(article), None) == "The first paragraph. And the second one."
+
+
+def test_long_comments_and_plain_forms_stay_furniture():
+    comments = '<div class="comments"><nav>older</nav><article><p>' + "Very nice. " * 50 + "</article></div>"
+    assert extraction.main_text(f"<div><p>Short.</p></div>{comments}", None) == "Short."
+    assert extraction.main_text("<form><p>Please sign in to go on.</p></form>", None) == ""
+
+
 def unmarked_page(draw):
     """A page whose markup does not say what is what, and its article."""
     blocks = [prose(draw, 5), *(prose(draw, 40) for _ in range(draw.randint(1, 5)))]
