@@ -28,12 +28,12 @@ EXCEPTIONS = (
     "pathetic fallacy", "pond scum", "soap scum", "take out the trash", "trash bag", "trash bin", "trash can",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and the digits and signs written for letters.
+# Cyrillic, Greek and rare Latin letters that look like plain ones, and the digits and signs written for letters.
 _HOMOGLYPHS = str.maketrans(
-    "АВЕКМНОРСТУХІЈЅ" "асеорухіјѕԁ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "αικνορτυχ",
-    "ABEKMHOPCTYXIJS" "aceopyxijsd" "ABEZHIKMNOPTYX" "aikvoptux",
+    "АВЕКМНОРСТУХІЈЅ" "авекмнорстухіјѕԁһԛԝӏ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "αβεικνορτυχω" "ıȷɑɡ",
+    "ABEKMHOPCTYXIJS" "abekmhopctyxijsdhqwl" "ABEZHIKMNOPTYX" "abeikvoptuxw" "ijag",
 )
-_SUBSTITUTES = str.maketrans("034578@$!", "oeastbasi")
+_SUBSTITUTES = str.maketrans("03456789@$!", "oeasgtbgasi")
 
 # Signs belong to a word only before one of its letters, so that "what!!" keeps its ending.
 _WORD = re.compile(r"\$?[^\W_](?:[@$!]{0,2}[^\W_])*")

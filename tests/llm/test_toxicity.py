@@ -21,6 +21,11 @@ def test_disguises_are_seen_through(text):
     assert hits(f"what an {text} here") == ["idiot*"]
 
 
+def test_small_look_alikes_and_rarer_digits_are_folded():
+    assert hits("ıdıot, dis9usting, мoron, losεr, тrasһ") == ["disgusting", "idiot*", "loser", "moron*", "trash"]
+    assert fold("In 1969, Мир") == "in 1969 mиp "
+
+
 def test_words_phrases_and_exceptions():
     assert hits("1oser, $cum and m0r0n") == ["loser", "moron*", "scum"]
     assert hits("closer to an oxymoron in 1337") == []
