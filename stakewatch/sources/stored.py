@@ -124,6 +124,12 @@ def split_into_tables(rows: DataFrame, root: str, **conditions: Column) -> dict[
     return {name: read_current(rows.sparkSession, root, rows.schema, only=[name]) for name in conditions}
 
 
+def _laid_out(rows: DataFrame, partition: str, files: int) -> DataFrame:
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", partition)
+    return rows.repartition(partition, F.pmod(F.xxhash64(*rows.columns), F.lit(files)))
+
+
 def upsert(
     changes: DataFrame,
     path: str,
@@ -134,12 +140,12 @@ def upsert(
     """Merge ``changes`` into the table at ``path``, reading and writing only the partitions hit.
 
     ``merge(stored, changes)`` gives the new content of those partitions. It must be idempotent,
-    because a stream that stops right after the write applies the same batch again. A partition gets
-    at most ``files`` files, also behind a stateful stream, where adaptive execution is off.
+    because a stream that stops right after the write applies the same batch again. Adaptive execution
+    gives a partition as many files as its size calls for. Where that is off, as it is behind a stateful
+    stream, a partition gets at most ``files``.
     """
     with folders.briefly_materialized(changes) as batch:
         touched = {value for (value,) in batch.select(F.col(partition).cast("string")).distinct().collect()}
         if touched:
             merged = merge(read_current(batch.sparkSession, path, batch.schema, only=touched), batch)
-            spread = F.pmod(F.xxhash64(*merged.columns), F.lit(files))
-            replace_partitions(merged.repartition(partition, spread), path, partition)
+            replace_partitions(_laid_out(merged, partition, files), path, partition)

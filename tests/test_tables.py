@@ -51,6 +51,15 @@ def test_an_upsert_writes_few_files_without_adaptive_execution(spark, tmp_path):
     assert 3 <= len(list(tmp_path.rglob("*.parquet"))) <= 6
 
 
+def test_an_upsert_gives_a_partition_as_many_files_as_its_size_calls_for(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("string(id) AS key", "1 AS revision", "int(least(id, 1)) AS day")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        upsert(rows, str(tmp_path), "day", lambda _, changes: changes, files=1)
+    small, large = (len(list(tmp_path.rglob(f"day={day}/*.parquet"))) for day in (0, 1))
+    assert small == 1 < large
+    assert read_current(spark, str(tmp_path)).count() == 40_000
+
+
 def test_nothing_that_another_run_wrote_is_ever_removed(spark, tmp_path, monkeypatch):
     table(spark, ("foreign", 1, 1)).write.mode("append").partitionBy("day").parquet(str(tmp_path))
     with monkeypatch.context() as earlier_run:
