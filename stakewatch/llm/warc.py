@@ -179,7 +179,7 @@ def _segments(files: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for _, content in python_rows(files, 1):
         try:
             for fields, block in warc_format.parse(content):
-                if number := fields.get("warc-segment-number"):
+                if (number := fields.get("warc-segment-number")) is not None:
                     origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
                     total = _number(fields.get("warc-segment-total-length"))
                     yield origin, _number(number), total, block, *_head(fields)

@@ -15,6 +15,7 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t]*\r?$", re.I | re.M)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
+_BYTES_AT_ONCE = 1 << 20
 
 
 class DamagedArchive(ValueError):
@@ -97,20 +98,28 @@ def _fields(stream: io.BufferedIOBase) -> Fields:
     return fields
 
 
+def _block(stream: io.BufferedIOBase, length: int) -> bytes:
+    """Read in parts, because one read would reserve memory for whatever length a damaged header states."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, _BYTES_AT_ONCE))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("a record is not as long as it says")
+    return b"".join(parts)
+
+
 def parse(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
     """The records of a plain or gzipped archive, with field names in lower case."""
     stream = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
             if line.strip():
                 if not line.startswith(b"WARC/"):
                     raise ValueError(f"a record starts with {line[:20]!r}")
                 fields = _fields(stream)
-                length = int(fields["content-length"])
-                if len(block := stream.read(length)) != length:
-                    raise ValueError("a record is cut off")
-                yield fields, block
-    except (EOFError, KeyError, OSError, OverflowError, ValueError, zlib.error) as error:
+                yield fields, _block(stream, int(fields["content-length"]))
+    except (EOFError, KeyError, OSError, ValueError, zlib.error) as error:
         raise DamagedArchive(str(error)) from error
