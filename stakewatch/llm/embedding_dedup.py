@@ -192,7 +192,7 @@ def near_duplicate_vectors(
     entries = entries.withColumns({"bucket": bucket, "probes": F.col("code.probes"), "load": F.lit(width)}).drop("code")
     crowded = materialize(links.bucket_blocks(entries, block_values).where(F.col("blocks") > 1))
     found = links.map_tiles(
-        links.tiled(lookup(entries, crowded, ["bucket"], "left")),
+        links.tiled(lookup(entries, crowded, ["bucket"], "left"), "vector"),
         lambda tiles: links.summarize(tiles, family.verified(tiles, threshold)),
         links.FOUND,
     )

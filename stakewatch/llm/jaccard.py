@@ -183,14 +183,14 @@ def similar_documents(
     keys = [F.xxhash64(F.lit(b), F.substring("signature", b * band_bytes + 1, band_bytes)) for b in range(bands)]
     entries = nodes.select(
         "node",
+        "version",
         F.greatest("words", F.lit(_MIN_LOAD)).alias("load"),
         F.posexplode(F.array(*keys)).alias("band", "bucket"),
     )
     shared = lookup(entries, links.bucket_blocks(entries, block_words), ["bucket"])
-    # Different texts under one id each keep only the buckets of their own signature.
-    signed = shared.join(nodes.select("node", "version", "copies", "signature"), "node")
-    own_key = F.xxhash64("band", F.col("signature").substr(F.col("band") * band_bytes + 1, F.lit(band_bytes)))
-    tiles = links.tiled(signed.where(F.col("bucket") == own_key))
+    # Joined by id alone, the different texts under one id would all be paired with each other.
+    signed = shared.join(nodes.select("node", "version", "copies", "signature"), ["node", "version"])
+    tiles = links.tiled(signed, "version")
     shortlist = links.map_tiles(tiles, join.shortlist, tiles.schema)
 
     with_text = shortlist.join(texts.withColumnRenamed("id", "node"), ["node", "version"])

@@ -34,10 +34,13 @@ def bucket_blocks(entries: DataFrame, block_load: int) -> DataFrame:
     return sizes.where(F.col("members") > 1).select("bucket", blocks.alias("blocks"))
 
 
-def tiled(entries: DataFrame) -> DataFrame:
-    """Copy each entry into the tiles of its block: ``bucket`` and ``blocks`` become ``tile`` and ``side``."""
+def tiled(entries: DataFrame, content: str) -> DataFrame:
+    """Copy each entry into the tiles of its block: ``bucket`` and ``blocks`` become ``tile`` and ``side``.
+
+    The column ``content`` tells apart entries with one ``node``, so that a much-used id fills no single block.
+    """
     blocks = F.coalesce("blocks", F.lit(1))
-    entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    entries = entries.withColumn("block", F.pmod(F.xxhash64("node", content), blocks))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     block, other = F.col("block"), F.col("other")
     tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other))
