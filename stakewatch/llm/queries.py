@@ -1,8 +1,8 @@
 """Each corpus operator applied to its whole table, as a function of ``(spark, data_dir)``.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``pages`` (page_id, url,
-html) and ``embeddings`` (vec_id, embedding, label). Tokenizer files are looked up in ``tokenizer_dir``,
-which defaults to the environment variable ``TOKENIZER_DIR``.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url,
+html), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text). Tokenizer files are looked
+up in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``.
 """
 
 import os
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.llm import (
     bpe,
+    divergence,
     embedding_dedup,
     extraction,
     jaccard,
@@ -19,6 +20,8 @@ from stakewatch.llm import (
     nearest,
     packing,
     quality,
+    ranking,
+    sharding,
     toxicity,
     warc,
 )
@@ -26,7 +29,7 @@ from stakewatch.llm.vectors import squared_norm
 from stakewatch.sources import folders
 from stakewatch.sources.tables import read_table
 
-SEQUENCE_TOKENS = 4_096
+SEQUENCE_TOKENS, SHARDS = 4_096, 16
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 
 
@@ -115,3 +118,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(4, 2)
     predicted = language.identify_languages(docs, language.train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents in a random order to sixteen shards of equal counts, and report where each was stored."""
+    stored = sharding.write_shards(
+        read_table(spark, data_dir, "documents"), f"{folders.new_scratch(spark)}/shards", SHARDS
+    )
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return stored.select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how far each source's words are from every other's, and the ten that it overuses most."""
+    return divergence.audit_sources(divergence.term_counts(read_table(spark, data_dir, "documents")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best, in which it may have leaked."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return ranking.rank_documents(docs, items, 10, query_id_column="item_id").withColumnRenamed("query_id", "item_id")

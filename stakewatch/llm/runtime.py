@@ -39,6 +39,11 @@ def ship(spark: SparkSession) -> None:
     context.addPyFile(folders.write_file(spark, f"{folders.new_scratch(spark)}/{name}", content.getvalue()))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a step that is small in bytes but large in work, which adaptive execution would merge."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -58,6 +63,22 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     return (values[run] for run in cuts(lengths.fill_null(0).to_numpy() + 1, SLICE_SIZE))
 
 
+def tables_of(
+    batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray], limit: int
+) -> Iterator[pa.Table]:
+    """Batches regrouped into tables of one chunk, in which the ``sizes`` of the rows add up to about ``limit``."""
+    held, total = [], 0
+    for batch in batches:
+        ends, start = total + np.cumsum(sizes(batch), dtype=np.int64), 0
+        while (stop := int(np.searchsorted(ends, limit)) + 1) <= len(batch):
+            yield pa.Table.from_batches([*held, batch[start:stop]]).combine_chunks()
+            held, ends, start = [], ends - ends[stop - 1], stop
+        held.append(batch[start:])
+        total = ends[-1] if len(batch) else total
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def model_udf(
     spark: SparkSession, model: Any, compute: Callable[[Any, pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
