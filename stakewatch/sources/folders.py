@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Within a step of ``through_steps``, the folders that ``materialize`` has made for it.
+_STEP_FOLDERS: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,8 +41,20 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     return path
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder."""
+    """Rename a file or a folder."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
@@ -91,7 +107,29 @@ def _through(rows: DataFrame, folder: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts lineage and outlives any executor."""
-    return _through(rows, new_scratch(rows.sparkSession))
+    folder = new_scratch(rows.sparkSession)
+    _STEP_FOLDERS.get([]).append(folder)
+    return _through(rows, folder)
+
+
+def through_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``steps`` in turn, and materialize the result of each as the input of the next.
+
+    Once a result is stored, the one before it and all that the step itself materialized are removed. A chain of
+    any length therefore needs the storage of one step, and leaves only its last result.
+    """
+    earlier = []
+    for step in steps:
+        made = []
+        token = _STEP_FOLDERS.set(made)
+        try:
+            rows = materialize(step(rows))
+        finally:
+            _STEP_FOLDERS.reset(token)
+        for folder in earlier + made[:-1]:
+            remove(rows.sparkSession, folder)
+        earlier = made[-1:]
+    return rows
 
 
 @contextmanager
