@@ -13,9 +13,10 @@ from stakewatch.functions.clock import utc_day
 from stakewatch.operators.relational import having, join_totals, keep_newest, lookup
 from stakewatch.operators.verdicts import FRAUD, latest_verdicts
 from stakewatch.sources import folders
-from stakewatch.sources.stored import replace_table
+from stakewatch.sources.stored import replace_table, superseded
 
 MANIFEST = "file_name string, arrival_day date, line_count bigint, byte_count bigint, checksum string"
+_ERASURE_AUDIT = "erased_players long, erased_rows long, rows long, superseded_folders array<string>"
 _LINE = ["file_name", "line_no", "arrived_at", "line"]
 LINES_PER_FILE = 2_000_000
 
@@ -105,9 +106,9 @@ def players_to_erase(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
 def erase_players(bets: DataFrame, players: DataFrame, root: str) -> DataFrame:
     """Rebuild the archive at ``root/bets`` without the id and country of ``players``, and return it.
 
-    Every bet stays, with a flag ``erased``, so that figures per game do not change. The table is checked
-    as written, and a line without ids is added to ``root/audit``. Versions of the table from earlier runs
-    may still name the players, until what ``superseded`` lists has been removed.
+    Every bet stays, with a flag ``erased``, so that figures per game do not change. The new table is checked
+    as written, and replaces the old one only if it passes. A line without ids is then added to ``root/audit``.
+    It lists the ``superseded_folders``, which may name the players until they have been removed.
     """
     players = folders.materialize(having(players, "player_id").select(F.col("player_id").alias("bare_id")).distinct())
 
@@ -118,12 +119,15 @@ def erase_players(bets: DataFrame, players: DataFrame, root: str) -> DataFrame:
     changes = {name: F.when(~erased, F.col(name)) for name in ("player_id", "country")}
     day = F.coalesce(utc_day("event_time").cast("string"), F.lit("undated"))
     rewritten = marked(bets).withColumns({**changes, "erased": erased, "bet_day": day}).drop("bare_id")
-    stored = replace_table(rewritten.hint("rebalance", "bet_day"), f"{root}/bets", "bet_day").drop("bet_day")
-
     rows, hit, people = marked(bets).agg(F.count("*"), F.count("bare_id"), F.count_distinct("bare_id")).first()
-    found = marked(stored).agg(F.count("*"), F.count_if("erased"), F.count("bare_id")).first()
-    if tuple(found) != (rows, hit, 0):
-        raise VerificationError(f"{root}/bets has {tuple(found)} rows, erased rows and ids left, not {(rows, hit, 0)}")
-    audit = bets.sparkSession.createDataFrame([(people, hit, rows)], "erased_players long, erased_rows long, rows long")
+
+    def verify(draft: DataFrame) -> None:
+        found = tuple(marked(draft).agg(F.count("*"), F.count_if("erased"), F.count("bare_id")).first())
+        if found != (rows, hit, 0):
+            raise VerificationError(f"the draft has {found} rows, erased rows and ids left, not {(rows, hit, 0)}")
+
+    spark, table = bets.sparkSession, f"{root}/bets"
+    stored = replace_table(rewritten.hint("rebalance", "bet_day"), table, "bet_day", verify=verify)
+    audit = spark.createDataFrame([(people, hit, rows, superseded(spark, table))], _ERASURE_AUDIT)
     audit.withColumn("erased_at", F.current_timestamp()).coalesce(1).write.mode("append").json(f"{root}/audit")
-    return stored
+    return stored.drop("bet_day")

@@ -27,6 +27,7 @@ _REBUILD, _UPDATE = "rebuild", "update"
 _THIS_RUN = uuid.uuid4().hex[:12]
 
 Versions = dict[str, list[str]]
+Verifier = Callable[[DataFrame], None]
 
 
 def _versions(spark: SparkSession, path: str) -> Versions:
@@ -73,12 +74,14 @@ def read_current(
     return reader.schema(schema).parquet(*chosen).select(*schema.fieldNames())
 
 
-def _add_version(rows: DataFrame, path: str, partition: str, kind: str) -> str:
+def _add_version(rows: DataFrame, path: str, partition: str, kind: str, verify: Verifier | None = None) -> str:
     spark = rows.sparkSession
     earlier = _versions(spark, path)
     number = max((int(version.removeprefix("version=").split("-")[0]) for version in earlier), default=0) + 1
     folder = f"{path}/{_HIDDEN}/version={number:010}-{kind}-{_THIS_RUN}"
     rows.write.partitionBy(partition).parquet(folder)
+    if verify:
+        verify(spark.read.schema(rows.schema).parquet(folder))
     folders.create(spark, f"{folder}/{_COMPLETE}")
 
     # Copies that this write has just superseded stay until the next, for readers that are under way.
@@ -100,12 +103,15 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     _add_version(rows, path, partition, _UPDATE)
 
 
-def replace_table(rows: DataFrame, path: str, partition: str, view: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, partition: str, view: str | None = None, verify: Verifier | None = None
+) -> DataFrame:
     """Make the table at ``path`` hold exactly ``rows``, and return it as stored.
 
-    The catalogue's ``view``, if one is named, is then pointed at the new rows.
+    ``verify`` sees the rows as written before they count, and keeps them out of the table by raising. The
+    catalogue's ``view``, if one is named, is then pointed at the new rows.
     """
-    spark, folder = rows.sparkSession, _add_version(rows, path, partition, _REBUILD)
+    spark, folder = rows.sparkSession, _add_version(rows, path, partition, _REBUILD, verify)
     if view:
         is_filled = bool(folders.matching(spark, f"{folder}/{partition}=*"))
         kinds = {f"`{field.name}`": field.dataType.simpleString() for field in rows.schema}

@@ -3,9 +3,11 @@
 import hashlib
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from stakewatch.operators import drift, housekeeping
+from stakewatch.sources.stored import read_current, replace_table
 from tests.builders import DAY, at, bet, frame, settings
 
 
@@ -69,6 +71,23 @@ def test_only_closed_accounts_that_are_no_fraud_are_erased(spark, tmp_path):
     assert list(map(tuple, audit.collect())) == [(2, 3, 7)] * 2
 
 
+def test_an_erasure_that_fails_its_check_publishes_nothing_and_old_copies_are_listed(spark, tmp_path, monkeypatch):
+    bets, root = frame(spark, [bet(player_id=own) for own in "abc"]), str(tmp_path)
+    housekeeping.erase_players(bets, bets.where("player_id = 'a'"), root)
+    with monkeypatch.context() as faulty:
+        faulty.setattr(housekeeping, "replace_table", lambda rows, *a, **k: replace_table(rows.limit(2), *a, **k))
+        with pytest.raises(housekeeping.VerificationError):
+            housekeeping.erase_players(bets, bets, root)
+    assert {row.player_id for row in read_current(spark, f"{root}/bets").collect()} == {None, "b", "c"}
+
+    housekeeping.erase_players(bets, bets.where("player_id < 'c'"), root)
+    first, second = spark.read.json(f"{root}/audit").orderBy("erased_players").collect()
+    players = {file: pq.ParquetFile(file).read()["player_id"].to_pylist() for file in tmp_path.rglob("*.parquet")}
+    naming_b = {str(file.parent) for file, named in players.items() if "b" in named}
+    assert first.superseded_folders == []
+    assert naming_b and naming_b <= set(second.superseded_folders)
+
+
 def test_drift_compares_with_exactly_the_seven_days_before(spark):
     def day(number, stakes, **fields):
         return [bet(number * DAY, bet=stake, currency_code="USD", win=None, **fields) for stake in stakes]
