@@ -16,11 +16,12 @@ from stakewatch.session import build_session
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import PLAYERS, SECS_BETWEEN_FILES, random_bet_stream, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
-from stakewatch.streaming.detector import detector_job
-from stakewatch.streaming.monitor import counted, run_until_stopped
+from stakewatch.streaming.detector import detector_intakes, detector_job
+from stakewatch.streaming.late import LateAudit
+from stakewatch.streaming.monitor import run_available, run_until_stopped
+from stakewatch.streaming.recovery import recover_windows
 from stakewatch.streaming.replay import SLICE_SETTING
 from stakewatch.streaming.report import REPORT_ALLOWANCE_SECS, StagedReport
-from stakewatch.streaming.run import run_available
 from stakewatch.streaming.sinks import to_feed
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,15 @@ _LIVE_COMMANDS = {
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     state = args.state or new_workspace(spark, args.command)
     log.info("state is kept in %s; pass it as --state to resume", state)
-    bets = counted(stream_json(spark, args.source, maxBytesPerTrigger=str(args.max_batch_bytes)), args.window)
+    bets = stream_json(spark, args.source, maxBytesPerTrigger=str(args.max_batch_bytes))
     conversion = Conversion(args.keep_usd, args.eur_divisor)
 
     def output(name: str) -> str | None:
         return args.output and f"{args.output}/{name}"
 
-    stages = []
+    stages, intakes = [], {}
     if args.command != "report":
+        intakes |= detector_intakes(state, args.window)
         stages += detector_job(
             bets,
             state,
@@ -53,12 +55,19 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
             countries=Countries.ESTIMATED if args.estimate_countries else Countries.EXACT,
         )
     if args.command != "detect":
-        report = StagedReport(state, conversion, args.window, args.report_wait, args.retention)
+        report = StagedReport(state, conversion, args.window, args.report_wait, args.retention, args.join_salts)
+        intakes |= report.intakes()
         stages += report.job(bets, output("report"))
+    audit = LateAudit(intakes, args.keep_late)
     if args.once:
-        run_available(spark, *stages)
+        run_available(spark, *stages, audit=audit)
     else:
-        run_until_stopped(spark, *stages, trigger_secs=args.trigger)
+        run_until_stopped(spark, *stages, audit=audit, trigger_secs=args.trigger)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    windows = recover_windows(spark, args.state, args.output)
+    print(f"{windows.count()} open windows recovered, {windows.where('size(reasons) > 0').count()} of them alerts")
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +103,7 @@ def _add_live_command(commands, name: str, purpose: str) -> None:
     option("source", help="folder or pattern in which JSON-lines files land")
     option("--state", help="folder for checkpoints and staging; the same folder resumes (default: a new one)")
     option("--output", help="also keep every row as Parquet under this folder")
+    option("--keep-late", metavar="FOLDER", help="keep the rows that each stage drops as late under this folder")
     option("--once", action="store_true", help="take in what has landed, then stop")
     option("--window", type=int, default=WINDOW_SECS, metavar="SECS", help="window length (default: %(default)s)")
     option("--keep-usd", action="store_true", help="count USD amounts as well as EUR amounts")
@@ -107,6 +117,7 @@ def _add_live_command(commands, name: str, purpose: str) -> None:
     if name != "detect":
         option("--report-wait", default=REPORT_ALLOWANCE_SECS, **wait)
         option("--retention", type=int, metavar="SECS", help="how long staged files stay listed (default: for ever)")
+        option("--join-salts", type=int, metavar="N", help="keys per window in the join; fixed by the first start")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -115,6 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in _LIVE_COMMANDS.items():
         _add_live_command(commands, name, purpose)
 
+    recover = commands.add_parser("recover", help="store the windows that a stopped detector still holds open")
+    recover.set_defaults(action=_recover)
+    recover.add_argument("state", help="the detector's --state folder, which is only read")
+    recover.add_argument("output")
+
     generate = commands.add_parser("generate", help="add random bets to a folder, in the feed's format")
     generate.set_defaults(action=_generate)
     generate.add_argument("folder")

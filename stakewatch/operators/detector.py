@@ -19,6 +19,7 @@ from stakewatch.functions.money import EUR_ONLY, Conversion, exceeds, ratio
 # How long, in event time, the live detector waits for late bets.
 DETECTOR_ALLOWANCE_SECS = 5
 
+DETECTOR_INPUT = ["event_time", "player_id", "bet", "country", "win", "online_time_secs", "currency_code"]
 COUNTRY_COUNT = "bets_made_from_countries_count"
 FIGURES = [COUNTRY_COUNT, "win", "bet", "online_time_secs", "win_bet_ratio"]
 
@@ -129,10 +130,15 @@ def with_flags(windows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return windows.withColumns({rule.flag: rule.is_met() for rule in rules})
 
 
-def alerts_with_reasons(windows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The windows that meet a rule, with their figures and the rules' labels as ``reasons``."""
+def with_reasons(windows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each window with its figures, and the labels of the rules that it meets as ``reasons``."""
     reasons = F.array_compact(F.array(*[F.when(rule.is_met(), rule.label) for rule in rules]))
-    return windows.where(meets_any(rules)).select("player_id", "window", *FIGURES, reasons.alias("reasons"))
+    return windows.select("player_id", "window", *FIGURES, reasons.alias("reasons"))
+
+
+def alerts_with_reasons(windows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows of ``with_reasons`` that have a reason."""
+    return with_reasons(windows.where(meets_any(rules)), rules)
 
 
 def any_flag(rules: Sequence[Rule] = RULES) -> Column:

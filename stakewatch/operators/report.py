@@ -7,7 +7,7 @@ Demo games are games of their own and repeated rows count, except in ``real_mone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import WINDOW_SECS, event_window, flatten_window, period_start, utc_day
+from stakewatch.functions.clock import WINDOW_SECS, event_window, flatten_window, period_start
 from stakewatch.functions.money import (
     EUR_ONLY,
     Conversion,
@@ -19,12 +19,15 @@ from stakewatch.functions.money import (
 )
 from stakewatch.operators.relational import having
 from stakewatch.schemas import BET_FIELDS, MEASURE_FIELDS
-from stakewatch.sources.stored import upsert
 
 REPORT_COLUMNS = ["window_start", "window_end", "game_name", *MEASURE_FIELDS]
 
+# About as many as a window has game lines, so that the copies of its total do not outnumber them.
+JOIN_SALTS = 8
 
-def _measures() -> list[Column]:
+
+def measures() -> list[Column]:
+    """Aggregates over bets in dollars: profit, and the mean, extremes, count and sum of each amount."""
     summaries = {"avg_{}": F.avg, "max_{}": F.max, "min_{}": F.min, "{}_count": F.count, "total_{}": F.sum}
     return [profit().alias("profit")] + [
         summary(amount).alias(name.format(amount)) for amount in ("bet", "win") for name, summary in summaries.items()
@@ -48,7 +51,7 @@ def combined_measures() -> list[Column]:
 
 def game_stats(bets: DataFrame, conversion: Conversion = EUR_ONLY, window_secs: int = WINDOW_SECS) -> DataFrame:
     """Per ``game_name`` and ``window``: profit, and mean, extremes, count and sum of each amount."""
-    return in_dollars(bets, conversion).groupBy("game_name", event_window(window_secs)).agg(*_measures())
+    return in_dollars(bets, conversion).groupBy("game_name", event_window(window_secs)).agg(*measures())
 
 
 def window_totals(
@@ -73,14 +76,38 @@ def game_report(bets: DataFrame, conversion: Conversion = EUR_ONLY, window_secs:
     return report_from_stats(game_stats(bets, conversion, window_secs))
 
 
-def join_window_totals(stats: DataFrame, totals: DataFrame) -> DataFrame:
+def join_window_totals(stats: DataFrame, totals: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
     """Pair staged game statistics with the staged totals of the same window.
 
     ``event_time`` is the stamp of the game's line. Works on tables and on streams.
+
+    A window's game lines are spread over ``salts`` keys, and its totals, which are few, are copied to each. A
+    line's salt comes from its values and from the part of the input that it was read in, so that even copies of
+    one line are spread, and in the same way if a task runs again. With one salt this is the plain join.
+    """
+    keys = ["window_start", "window_end"]
+    stats, totals = stats.select(*REPORT_COLUMNS, "event_time"), totals.select(*keys, "profit_total")
+    if salts > 1:
+        stats = stats.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *stats.columns), F.lit(salts)))
+        totals = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        keys.append("salt")
+    return stats.join(totals, keys).select(*REPORT_COLUMNS, "event_time", "profit_total")
+
+
+def corrections(
+    stats: DataFrame, late_bets: DataFrame, conversion: Conversion = EUR_ONLY, window_secs: int = WINDOW_SECS
+) -> DataFrame:
+    """The report rows of every window that lost ``late_bets``, as they would have been with them.
+
+    ``stats`` has the one row per game and window that was emitted without those bets, so no other bet is read
+    again. All games of such a window get a row, since its total changes for each, and ``is_revised`` tells
+    whether the game itself lost a bet.
     """
-    bounds = ["window_start", "window_end"]
-    joined = stats.join(totals.select(*bounds, "profit_total"), bounds)
-    return joined.select(*REPORT_COLUMNS, "event_time", "profit_total")
+    missed = flatten_window(game_stats(late_bets, conversion, window_secs)).select(*REPORT_COLUMNS)
+    emitted = stats.join(missed, "window_start", "left_semi").select(*REPORT_COLUMNS)
+    parts = emitted.withColumn("is_revised", F.lit(False)).union(missed.withColumn("is_revised", F.lit(True)))
+    groups = parts.groupBy("window_start", "window_end", "game_name")
+    return with_profit_total(groups.agg(*combined_measures(), F.max("is_revised").alias("is_revised")))
 
 
 def real_money_stats(bets: DataFrame) -> DataFrame:
@@ -113,41 +140,3 @@ def top_games(bets: DataFrame, places: int = 3) -> DataFrame:
         )
         .where(F.col("place") <= places)
     )
-
-
-def delivery_stats(bets: DataFrame) -> DataFrame:
-    """Game statistics per day of arrival, in the layout of the table that ``merge_delivery`` keeps."""
-    start = F.col("window.start")
-    return (
-        in_dollars(bets, EUR_ONLY)
-        .groupBy("game_name", event_window(), utc_day("arrived_at").alias("delivery"))
-        .agg(*_measures())
-        .select(
-            "game_name",
-            start.alias("window_start"),
-            *MEASURE_FIELDS,
-            F.array("delivery").alias("delivered_on"),
-            utc_day(start).alias("bet_day"),
-        )
-    )
-
-
-def merge_delivery(bets: DataFrame, path: str) -> None:
-    """Fold a delivery, all bets that arrived on one UTC day, into the statistics at ``path``.
-
-    Late bets revise old windows. Each row lists the deliveries that it already contains, so they
-    may come in any order or several at once, and applying one again changes nothing.
-    """
-    keys = ["bet_day", "game_name", "window_start"]
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = stored.withColumn("contained", F.col("delivered_on")).unionByName(changes, allowMissingColumns=True)
-        applied = F.array_contains(F.max("contained").over(Window.partitionBy(*keys)), F.col("delivered_on")[0])
-        return (
-            rows.withColumn("is_repeat", F.isnull("contained") & applied.eqNullSafe(True))
-            .where(~F.col("is_repeat"))
-            .groupBy(*keys)
-            .agg(*combined_measures(), F.sort_array(F.flatten(F.collect_list("delivered_on"))).alias("delivered_on"))
-        )
-
-    upsert(delivery_stats(bets), path, "bet_day", merge)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.operators import triage
-from stakewatch.operators.detector import flagged_windows
+from stakewatch.operators.detector import DETECTOR_INPUT, flagged_windows
 from stakewatch.operators.players import attributed
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.tables import read_appended, read_table
-from stakewatch.streaming import followup, replay
+from stakewatch.streaming import cooldown, followup, replay
 from stakewatch.streaming.detector import flag_stream
 
 
@@ -37,17 +37,19 @@ def alert_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.review_sample(flagged_windows(attributed(read_table(spark, data_dir, "bets"))))
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS, buckets: int | None = None
+) -> DataFrame:
     """Notify of a player at most once in five minutes, counting the alerts held back."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, DETECTOR_INPUT)
     alerts, work = flag_stream(attributed(bets)), new_workspace(spark, "cooldown")
-    replay.play(followup.cooldown_job(alerts, work, f"{work}/notifications"), archive)
-    return read_appended(spark, f"{work}/notifications", followup.with_cooldown(alerts).schema)
+    replay.play(cooldown.cooldown_job(alerts, work, f"{work}/notifications", buckets=buckets), archive)
+    return read_appended(spark, f"{work}/notifications", cooldown.with_cooldown(alerts).schema)
 
 
-def stream_watchlist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watchlist_upsert(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Keep one row per flagged player up to date as alerts come in, and return the final table."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, DETECTOR_INPUT)
     alerts, work = flag_stream(attributed(bets)), new_workspace(spark, "watchlist")
     replay.play(followup.watchlist_job(alerts, f"{work}/watchlist", f"{work}/checkpoint"), archive)
     return followup.read_watchlist(spark, f"{work}/watchlist")

@@ -15,6 +15,7 @@ from stakewatch.sources.stored import replace_table
 from stakewatch.sources.tables import read_appended, read_line_table, read_table
 from stakewatch.streaming import replay
 from stakewatch.streaming.detector import alert_stream, detector_job, flag_stream, stamped
+from stakewatch.streaming.recovery import recover_windows
 from stakewatch.streaming.sinks import to_table
 
 # When the restart drills stop their first run, by the arrival of the captured lines.
@@ -43,6 +44,14 @@ def suspicious_activity_restart(spark: SparkSession, data_dir: str, stop_at: dat
     return read_appended(spark, f"{work}/alerts", alerts.schema)
 
 
+def recover_open_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the detector to the end of the feed, then take the windows that never closed from what it saved."""
+    landing = replay.lines_in_time_order(read_line_table(spark, data_dir, "bet_lines"))
+    work = new_workspace(spark, "detector")
+    replay.play(detector_job(stream_json(spark, landing.source), work), landing)
+    return recover_windows(spark, work, output or f"{work}/open_windows")
+
+
 def suspicious_activity_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, view: str | None = None
 ) -> DataFrame:
@@ -58,9 +67,9 @@ def suspicious_activity_all_currencies(spark: SparkSession, data_dir: str) -> Da
     return flatten_window(detector.alerts_with_reasons(windows))
 
 
-def stream_sliding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_alerts(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Stream the detector on overlapping ten-second windows, to catch what straddles a boundary."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, detector.DETECTOR_INPUT)
     return replay.into_table(alert_stream(bets, window=event_window(2 * WINDOW_SECS, WINDOW_SECS)), archive)
 
 

@@ -31,6 +31,10 @@ WITH {restarted(5)}
 SELECT player_id, window_start, row_count, {FLAGS}, {CLOSED_IN_RUN}
 FROM {player_windows('kept')} WHERE is_alert AND {closed('landed', 5)}"""
 
+RECOVER_OPEN_WINDOWS = f"""
+WITH landed AS MATERIALIZED {LANDED}
+SELECT {_ALERT} FROM {player_windows('landed')} WHERE NOT {closed('landed', 5)}"""
+
 SUSPICIOUS_ACTIVITY_BACKFILL = f"SELECT {_ALERT} FROM {player_windows(TIMED)} WHERE is_alert"
 
 SUSPICIOUS_ACTIVITY_ALL_CURRENCIES = f"SELECT {_ALERT} FROM {player_windows(TIMED, keep_usd=True)} WHERE is_alert"

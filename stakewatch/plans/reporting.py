@@ -1,14 +1,16 @@
 """The game report: live and staged, rebuilt from the archive, or kept up to date in a table."""
 
 import time
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from stakewatch.functions.clock import flatten_window, utc_day
 from stakewatch.functions.money import EUR_AND_USD
-from stakewatch.operators import report
+from stakewatch.operators import report, revised_report
 from stakewatch.operators.relational import having
 from stakewatch.operators.staging import with_window_bounds
 from stakewatch.plans.detection import DRILL_STOP
@@ -18,8 +20,9 @@ from stakewatch.sources.json_lines import read_json, stream_json
 from stakewatch.sources.stored import read_current, replace_table
 from stakewatch.sources.tables import read_appended, read_line_table, read_table
 from stakewatch.streaming import replay
-from stakewatch.streaming.detector import detector_job, waiting
-from stakewatch.streaming.monitor import BATCH_RECORD_SCHEMA, Monitor, counted
+from stakewatch.streaming.detector import detector_checkpoint, detector_intakes, detector_job, waiting
+from stakewatch.streaming.late import LateAudit
+from stakewatch.streaming.monitor import BATCH_RECORD_SCHEMA, BatchRecord, Monitor
 from stakewatch.streaming.report import (
     REPORT_ALLOWANCE_SECS,
     StagedReport,
@@ -28,7 +31,7 @@ from stakewatch.streaming.report import (
     live_totals_job,
 )
 from stakewatch.streaming.run import drain, running
-from stakewatch.streaming.sinks import to_table
+from stakewatch.streaming.sinks import stage_name, to_table
 
 _REPORT_INPUT = ["event_time", "game_name", "bet", "win", "currency_code"]
 
@@ -80,9 +83,9 @@ def game_report_backfill(
     return replace_table(by_day, output or new_workspace(spark, "report"), "bet_day", view).drop("bet_day")
 
 
-def stream_report_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_all_currencies(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Stream the report with USD bets included, straight from bets to rows."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, _REPORT_INPUT)
     work = new_workspace(spark, "direct-report")
     replay.play(direct_report_job(bets, f"{work}/report", f"{work}/checkpoint", EUR_AND_USD), archive)
     return read_appended(spark, f"{work}/report", report.game_report(bets).schema)
@@ -102,8 +105,8 @@ def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = replay.by_delivery(bets, utc_day("arrived_at"))
     table = new_workspace(spark, "merged-report")
     for day in arrivals.deliveries:
-        report.merge_delivery(spark.read.schema(bets.schema).parquet(arrivals.land(day)), table)
-    return read_current(spark, table, report.delivery_stats(bets).schema).select(
+        revised_report.merge_delivery(spark.read.schema(bets.schema).parquet(arrivals.land(day)), table)
+    return revised_report.read_report(spark, table).select(
         "game_name",
         "window_start",
         *MEASURE_FIELDS,
@@ -112,35 +115,71 @@ def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_live_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_game_totals(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Keep hourly figures per game current while bets stream in, and return the final table."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, _REPORT_INPUT)
     work = new_workspace(spark, "live-totals")
     replay.play(live_totals_job(bets, f"{work}/totals", f"{work}/checkpoint"), archive)
     return read_current(spark, f"{work}/totals", hourly_totals(bets).schema).drop("bet_day")
 
 
-def stream_live_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the detector and the report side by side on the landing folder as it filled, day by day.
-
-    Returns the log: one row per stage and micro-batch, with the late bets that it dropped. Its delay is
-    measured as if the day's last file had just arrived.
-    """
+def _monitored_by_day(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame], list[DataStreamWriter]], audit: LateAudit
+) -> list[BatchRecord]:
+    """Run a job on the landing folder as it filled, one day of arrivals at a time, and return its log."""
     lines, day = read_table(spark, data_dir, "bet_lines"), utc_day("arrived_at")
-    landing = replay.by_delivery(lines, day, text_column="line")
+    landing = replay.by_delivery(read_line_table(spark, data_dir, "bet_lines"), day, text_column="line")
     last_arrivals = dict(lines.groupBy(day.cast("string")).agg(F.max(F.unix_micros("arrived_at"))).collect())
-    bets, work = counted(stream_json(spark, landing.source)), new_workspace(spark, "live")
     records = []
-    with running(spark, *detector_job(bets, work), *StagedReport(work).job(bets)) as queries:
-        monitor = Monitor(queries)
+    with running(spark, *job(stream_json(spark, landing.source))) as queries:
+        monitor = Monitor(spark, queries, audit)
         for delivery in landing.deliveries:
             clock_offset = timedelta(microseconds=last_arrivals[delivery] - time.time_ns() // 1_000)
             landing.land(delivery)
             drain(queries)
             records += monitor.poll(clock_offset)
+    return records
+
+
+def stream_live_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the detector and the report side by side on the landing folder as it filled, day by day.
+
+    Returns the log: one row per stage and micro-batch, with the late bets that it dropped. Its delay is
+    measured as if the day's last file had just arrived.
+    """
+    work = new_workspace(spark, "live")
+    staged = StagedReport(work)
+    audit = LateAudit(detector_intakes(work) | staged.intakes())
+    records = _monitored_by_day(spark, data_dir, lambda bets: [*detector_job(bets, work), *staged.job(bets)], audit)
     return spark.createDataFrame(records, BATCH_RECORD_SCHEMA)
 
 
+def stream_dropped_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every bet that the live detector or the live report drops as late, and return that ledger.
+
+    The landing folder fills day by day. A bet has a row for each ``stage`` that dropped it, with the end of its
+    window and the time up to which that stage had closed its windows.
+    """
+    work = new_workspace(spark, "late-bets")
+    staged = StagedReport(work)
+    audit = LateAudit(detector_intakes(work) | staged.intakes(), f"{work}/late")
+    _monitored_by_day(spark, data_dir, lambda bets: [*detector_job(bets, work), staged.stats_stage(bets)], audit)
+    of_detector, of_report = (
+        audit.read_ledger(spark, checkpoint).select(F.lit(stage_name(checkpoint)).alias("stage"), "*")
+        for checkpoint in (detector_checkpoint(work), staged.checkpoint("game_stats"))
+    )
+    return of_detector.union(of_report)
+
+
+def late_bet_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the live report's windows that lost late bets, from its staged statistics and its ledger alone."""
+    staged = StagedReport(new_workspace(spark, "corrections"))
+    audit = LateAudit(staged.intakes(), f"{staged.state_dir}/late")
+    _monitored_by_day(spark, data_dir, lambda bets: [staged.stats_stage(bets)], audit)
+    emitted = with_window_bounds(read_json(spark, staged.stats_folder, STAGED_GAME_STATS))
+    return report.corrections(emitted, audit.read_ledger(spark, staged.checkpoint("game_stats")))
+
+
 def real_money_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report for real money only: no demo games, no repeated bets, USD included."""
     return report.real_money_stats(read_table(spark, data_dir, "bets"))

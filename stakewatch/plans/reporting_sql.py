@@ -42,6 +42,24 @@ FROM delivered
 WHERE (front IS NULL OR window_end > front - INTERVAL 10 SECOND) AND {closed(TIMED, 10)}
 GROUP BY window_start, window_end"""
 
+_LANDED_BY_DAY = f"""(
+    SELECT *, window_start + INTERVAL 5 SECOND AS window_end,
+        max(event_time) OVER (ORDER BY arrived_at::DATE GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+    FROM {LANDED}
+)"""
+
+STREAM_DROPPED_BETS = f"""
+SELECT stage, {NINE_FIELDS}, window_end, front - to_seconds(wait) AS closed_up_to
+FROM (SELECT *, unnest(['detector', 'game_stats']) AS stage, unnest([5, 10]) AS wait FROM {_LANDED_BY_DAY})
+WHERE window_end <= closed_up_to"""
+
+LATE_BET_REPORT_CORRECTIONS = f"""
+WITH landed AS (
+    SELECT * EXCLUDE (window_end), (window_end <= front - INTERVAL 10 SECOND) IS TRUE AS is_late FROM {_LANDED_BY_DAY}
+)
+SELECT * FROM {game_report('landed', extra=', bool_or(is_late) AS is_revised')}
+WHERE window_start IN (SELECT window_start FROM landed WHERE is_late)"""
+
 _DELIVERIES = ", count(DISTINCT arrived_at::DATE) AS deliveries, max(arrived_at::DATE) AS last_delivery"
 
 INCREMENTAL_REPORT_MERGE = f"""

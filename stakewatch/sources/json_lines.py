@@ -25,8 +25,8 @@ def _typed_columns(schema: StructType) -> list[Column]:
     return [typed(F.col(field.name), field).alias(field.name) for field in schema]
 
 
-def read_json(spark: SparkSession, folder: str, schema: StructType = BET, **options: str) -> DataFrame:
-    """All lines of the files in ``folder``, whatever their extension.
+def read_json(spark: SparkSession, folder: str | list[str], schema: StructType = BET, **options: str) -> DataFrame:
+    """All lines of the files in ``folder``, or in a list of files, whatever their extension.
 
     If a streaming sink wrote the folder, only the files that it committed are read.
     """

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from stakewatch.functions.clock import emission_stamp, flatten_window, interval
+from stakewatch.functions.clock import WINDOW_SECS, emission_stamp, flatten_window, interval
 from stakewatch.functions.money import EUR_ONLY, Conversion
 from stakewatch.operators.detector import (
     DETECTOR_ALLOWANCE_SECS,
@@ -21,6 +21,7 @@ from stakewatch.operators.detector import (
     flagged_windows,
     player_windows,
 )
+from stakewatch.streaming.late import Intake, bet_intake
 from stakewatch.streaming.sinks import to_console
 
 
@@ -54,6 +55,16 @@ def stamped(alerts: DataFrame, now: Column | None = None) -> DataFrame:
     return alerts.select("player_id", "window_start", "window_end", *FIGURES, stamp, "reasons")
 
 
+def detector_checkpoint(state_dir: str) -> str:
+    """Where the detector that was started on ``state_dir`` keeps its progress and its open windows."""
+    return f"{state_dir}/checkpoints/detector"
+
+
+def detector_intakes(state_dir: str, window_secs: int = WINDOW_SECS) -> dict[str, list[Intake]]:
+    """How the detector reads a folder of JSON bets, for a ``LateAudit``."""
+    return {detector_checkpoint(state_dir): [bet_intake(window_secs)]}
+
+
 def detector_job(bets: DataFrame, state_dir: str, output: str | None = None, **options) -> list[DataStreamWriter]:
     """Print stamped alerts, and keep them at ``output`` if given. ``options`` go to ``alert_stream``."""
-    return [to_console(stamped(alert_stream(bets, **options)), f"{state_dir}/checkpoints/detector", output)]
+    return [to_console(stamped(alert_stream(bets, **options)), detector_checkpoint(state_dir), output)]

@@ -1,86 +1,25 @@
-"""What happens to alerts once they are raised: notifications, the watchlist and payout holds."""
+"""What happens to alerts once they are raised: the watchlist and payout holds."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from stakewatch.functions.clock import WINDOW_SECS, event_window, seconds_between, utc_day
-from stakewatch.operators.detector import COUNTRY_RULE, DETECTOR_ALLOWANCE_SECS, RULE_FLAGS, Countries, count_countries
+from stakewatch.operators.detector import COUNTRY_RULE, DETECTOR_ALLOWANCE_SECS, Countries, count_countries
 from stakewatch.operators.players import attributed
 from stakewatch.operators.triage import alert_tallies
 from stakewatch.sources import folders
 from stakewatch.sources.stored import read_current, replace_table
 from stakewatch.streaming.detector import waiting
-from stakewatch.streaming.sinks import each_batch, store_batch, to_table
+from stakewatch.streaming.sinks import each_batch, store_batch
 
-# These are part of a stream's state, so they must stay as they were at its first start.
-COOLDOWN_BUCKETS = 64
+# Part of a stream's state, so it must stay as it was at its first start.
 HOLD_SALTS = 16
 
 BATCHES_PER_COMPACTION = 100
 
 
-def with_cooldown(alerts: DataFrame, cooldown_secs: int = 300, buckets: int = COOLDOWN_BUCKETS) -> DataFrame:
-    """Pass on a player's alert only if none was passed on in the last ``cooldown_secs``.
-
-    ``held_back`` counts the alerts withheld since the previous one. Each choice depends on the one
-    before, which no aggregate can express. So players are hashed into ``buckets``, and one call per
-    bucket and batch walks through their alerts, of which a player has at most one per window. A player
-    whose wait is over and who has nothing held back is forgotten.
-    """
-
-    # Self-contained, so that it reaches executors on which this package is not installed.
-    def notify(_bucket, chunks, state):
-        new = pd.concat(chunks).sort_values("start")
-        known = {player: (until, held) for player, until, held in zip(*state.get)} if state.exists else {}
-        sent, held_before = [], []
-        for row, (player, start) in enumerate(zip(new["player_id"].tolist(), new["start"].tolist())):
-            quiet_until, held = known.get(player, (start, 0))
-            if start < quiet_until:
-                known[player] = quiet_until, held + 1
-            else:
-                known[player] = start + cooldown_secs, 0
-                sent.append(row)
-                held_before.append(held)
-        newest = new["start"].max()
-        waiting_players = [(player, until, held) for player, (until, held) in known.items() if held or until > newest]
-        state.update(tuple([player[field] for player in waiting_players] for field in range(3)))
-        if sent:
-            yield new.take(sent).drop(columns="bucket").assign(held_back=held_before)
-
-    flags = ", ".join(f"{flag} boolean" for flag in RULE_FLAGS)
-    bucket = F.pmod(F.xxhash64("player_id"), F.lit(buckets))
-    notified = (
-        alerts.select(bucket.alias("bucket"), "player_id", F.unix_seconds("window_start").alias("start"), *RULE_FLAGS)
-        .groupBy("bucket")
-        .applyInPandasWithState(
-            notify,
-            outputStructType=f"player_id string, start bigint, {flags}, held_back bigint",
-            stateStructType="players array<string>, quiet_until array<bigint>, held array<bigint>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return notified.select("player_id", F.timestamp_seconds("start").alias("window_start"), *RULE_FLAGS, "held_back")
-
-
-def cooldown_job(alerts: DataFrame, state_dir: str, output: str, cooldown_secs: int = 300) -> list[DataStreamWriter]:
-    """Append notifications for a stream of flagged windows to ``output``.
-
-    Spark allows no custom state behind an aggregate in one query, so alerts pass through a table.
-    """
-    spark = alerts.sparkSession
-    raised = folders.create(spark, f"{state_dir}/alerts")
-    notifications = with_cooldown(spark.readStream.schema(alerts.schema).parquet(raised), cooldown_secs)
-    return [
-        to_table(alerts, raised, f"{state_dir}/checkpoints/alerts"),
-        to_table(notifications, output, f"{state_dir}/checkpoints/notifications"),
-    ]
-
-
 def _tallies(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         *[F.sum(name).alias(name) for name in alert_tallies()],

@@ -7,11 +7,12 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stakewatch.functions.clock import WINDOW_SECS, interval, period_number
+from stakewatch.functions.clock import interval
+from stakewatch.streaming.late import LateAudit
 from stakewatch.streaming.run import running
 from stakewatch.streaming.sinks import stage_name
 
@@ -21,17 +22,15 @@ BATCH_RECORD_SCHEMA = (
     "stage string, batch_id bigint, started_at timestamp, batch_secs double, input_rows bigint, dropped_rows bigint, "
     "watermark timestamp, newest_event timestamp, watermark_lag_secs double, delay_secs double"
 )
-
-# Bets are counted exactly in batches of up to this many windows, which is nearly six days of them.
-MAX_COUNTED_WINDOWS = 100_000
-_COUNTS = "bets_per_window"
+NO_AUDIT = LateAudit({})
 
 
 class BatchRecord(NamedTuple):
     """How one micro-batch of one stage went.
 
-    ``dropped_rows`` counts the rows refused because their window had closed. A stage that aggregates
-    needs its bets ``counted`` for that; Spark alone counts a group of late bets as one row.
+    ``dropped_rows`` counts the rows refused because their window had closed. That takes a ``LateAudit`` of the
+    stage; Spark alone counts a group of late bets as one row. It is null if some were dropped but their files
+    had gone before they could be counted.
     ``watermark_lag_secs`` runs from the watermark to the batch's newest event, and ``delay_secs`` from
     that event to the end of the batch.
     """
@@ -41,31 +40,14 @@ class BatchRecord(NamedTuple):
     started_at: datetime
     batch_secs: float
     input_rows: int
-    dropped_rows: int
+    dropped_rows: int | None
     watermark: datetime | None
     newest_event: datetime | None
     watermark_lag_secs: float | None
     delay_secs: float | None
 
 
-def counted(bets: DataFrame, window_secs: int = WINDOW_SECS) -> DataFrame:
-    """The same stream, whose batches also report their number of bets per window end to the monitor."""
-    window_end = (period_number("event_time", window_secs) + 1) * window_secs
-    sizes = F.lit(MAX_COUNTED_WINDOWS), F.lit(2 * MAX_COUNTED_WINDOWS)
-    counts = F.call_function("approx_top_k", window_end, *sizes)
-    return bets.observe(_COUNTS, F.to_json(counts).alias("counts"))
-
-
-def _dropped_rows(progress, closed_up_to: datetime | None) -> int:
-    groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    if not groups or _COUNTS not in progress.observedMetrics:
-        return groups
-    # Bets without a time are listed without an item.
-    windows = [window for window in json.loads(progress.observedMetrics[_COUNTS]["counts"]) if "item" in window]
-    return max(groups, sum(window["count"] for window in windows if window["item"] <= closed_up_to.timestamp()))
-
-
-def _record(stage: str, progress, earlier_watermark: datetime | None, clock_offset: timedelta) -> BatchRecord:
+def _record(stage: str, progress, dropped_rows: int | None, clock_offset: timedelta) -> BatchRecord:
     times = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()}
     started_at, batch_secs = datetime.fromisoformat(progress.timestamp), progress.batchDuration / 1_000
     newest, watermark = times.get("max"), times.get("watermark")
@@ -76,8 +58,7 @@ def _record(stage: str, progress, earlier_watermark: datetime | None, clock_offs
         started_at=started_at,
         batch_secs=batch_secs,
         input_rows=progress.numInputRows,
-        # A batch refuses the windows that the batch before it has emitted.
-        dropped_rows=_dropped_rows(progress, earlier_watermark or watermark),
+        dropped_rows=dropped_rows,
         watermark=watermark,
         newest_event=newest,
         watermark_lag_secs=(newest - watermark).total_seconds() if has_moved else None,
@@ -88,9 +69,9 @@ def _record(stage: str, progress, earlier_watermark: datetime | None, clock_offs
 class Monitor:
     """Follows running queries, and remembers the last batch that it has logged of each."""
 
-    def __init__(self, queries: Sequence[StreamingQuery]):
-        self._queries = queries
-        self._last_logged: dict[str, BatchRecord] = {}
+    def __init__(self, spark: SparkSession, queries: Sequence[StreamingQuery], audit: LateAudit = NO_AUDIT):
+        self._spark, self._queries, self._audit = spark, queries, audit
+        self._last_logged: dict[str, int] = {}
 
     def poll(self, clock_offset: timedelta = timedelta()) -> list[BatchRecord]:
         """Log and return the batches finished since the last call; raise if a query has failed.
@@ -99,7 +80,7 @@ class Monitor:
         """
         records = [record for query in self._queries for record in self._new_batches(query, clock_offset)]
         for record in records:
-            level = logging.WARNING if record.dropped_rows else logging.INFO
+            level = logging.INFO if record.dropped_rows == 0 else logging.WARNING
             log.log(level, json.dumps(record._asdict(), default=str))
         for query in self._queries:
             if failure := query.exception():
@@ -108,16 +89,39 @@ class Monitor:
 
     def _new_batches(self, query: StreamingQuery, clock_offset: timedelta) -> Iterator[BatchRecord]:
         for progress in query.recentProgress:
-            last = self._last_logged.get(query.id)
             # An idle query also reports progress, under the number of the batch still to come.
-            if "addBatch" in progress.durationMs and (last is None or progress.batchId > last.batch_id):
-                record = _record(stage_name(query.name), progress, last and last.watermark, clock_offset)
-                self._last_logged[query.id] = record
-                yield record
+            if "addBatch" in progress.durationMs and progress.batchId > self._last_logged.get(query.id, -1):
+                yield _record(stage_name(query.name), progress, self._dropped_rows(query, progress), clock_offset)
+                self._last_logged[query.id] = progress.batchId
+
+    def _dropped_rows(self, query: StreamingQuery, progress) -> int | None:
+        checkpoint, groups = query.name, sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if checkpoint not in self._audit.intakes:
+            return groups
+        # The first batch after a restart may be a repeat that the sink skips, and then Spark has counted nothing.
+        may_repeat = progress.batchId > 0 and query.id not in self._last_logged
+        try:
+            return self._audit.settle(self._spark, checkpoint, progress.batchId, is_clean=not (groups or may_repeat))
+        except (FileNotFoundError, AnalysisException) as error:
+            log.error("cannot count what batch %d of %s dropped: %s", progress.batchId, checkpoint, error)
+            return None
+
+
+def _supervise(spark: SparkSession, stages: Sequence[DataStreamWriter], audit: LateAudit, poll_secs: float) -> None:
+    with running(spark, *stages) as queries:
+        monitor = Monitor(spark, queries, audit)
+        while all(query.isActive for query in queries):
+            time.sleep(poll_secs)
+            monitor.poll()
+        monitor.poll()
 
 
 def run_until_stopped(
-    spark: SparkSession, *stages: DataStreamWriter, trigger_secs: int | None = None, poll_secs: float = 2.0
+    spark: SparkSession,
+    *stages: DataStreamWriter,
+    audit: LateAudit = NO_AUDIT,
+    trigger_secs: int | None = None,
+    poll_secs: float = 2.0,
 ) -> None:
     """Run the stages side by side until one ends. A failure stops them all and is raised.
 
@@ -125,9 +129,12 @@ def run_until_stopped(
     """
     if trigger_secs:
         stages = [stage.trigger(processingTime=interval(trigger_secs)) for stage in stages]
-    with running(spark, *stages) as queries:
-        monitor = Monitor(queries)
-        while all(query.isActive for query in queries):
-            time.sleep(poll_secs)
-            monitor.poll()
-        monitor.poll()
+    audit.catch_up(spark)
+    _supervise(spark, stages, audit, poll_secs)
+
+
+def run_available(spark: SparkSession, *stages: DataStreamWriter, audit: LateAudit = NO_AUDIT) -> None:
+    """Run the stages one after another over the input that is there now, then stop."""
+    audit.catch_up(spark)
+    for stage in stages:
+        _supervise(spark, [stage.trigger(availableNow=True)], audit, poll_secs=0.2)

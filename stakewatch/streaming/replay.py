@@ -4,6 +4,7 @@ A table is cut into *deliveries* in one pass. Each delivery is then moved into a
 whole, and the job takes it in before the next one lands. Rows are neither changed nor added.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -75,9 +76,11 @@ def table_in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[DataF
     return replay.stream(read_table(spark, data_dir, name)), replay
 
 
-def archive_in_time_order(spark: SparkSession, data_dir: str, slice_secs: int = SLICE_SECS) -> tuple[DataFrame, Replay]:
-    """Stream the ``bets`` table so that no row is late."""
-    bets = read_table(spark, data_dir, "bets")
+def archive_in_time_order(
+    spark: SparkSession, data_dir: str, slice_secs: int = SLICE_SECS, columns: Sequence[str] = ("*",)
+) -> tuple[DataFrame, Replay]:
+    """Stream the ``bets`` table so that no row is late. Only the ``columns`` that the job reads need to be copied."""
+    bets = read_table(spark, data_dir, "bets").select(*columns)
     replay = _by_time_slice(bets, F.col("event_time"), slice_secs)
     return replay.stream(bets), replay
 

@@ -19,8 +19,8 @@ STREAM_DEFAULTS = {
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need only hold until then."""
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults for one block. A query copies the session's settings as it starts, so that is enough."""
     # Every state partition costs a commit per batch and streams do not coalesce them, so one per core.
     defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
@@ -38,7 +38,7 @@ def running(spark: SparkSession, *stages: DataStreamWriter) -> Iterator[list[Str
     """Start the stages in order, and stop all of them on the way out, whatever the reason."""
     queries = []
     try:
-        with _stream_defaults(spark):
+        with stream_defaults(spark):
             for stage in stages:
                 queries.append(stage.start())
         yield queries
@@ -51,10 +51,3 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
     """Wait until each query in turn has taken in all its input and emitted what that closes."""
     for query in queries:
         query.processAllAvailable()
-
-
-def run_available(spark: SparkSession, *stages: DataStreamWriter) -> None:
-    """Run the stages one after another over the input that is there now, then stop."""
-    for stage in stages:
-        with running(spark, stage.trigger(availableNow=True)) as (query,):
-            query.awaitTermination()

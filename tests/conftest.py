@@ -3,7 +3,9 @@ import os
 import pytest
 
 from stakewatch.session import LOCAL_DISK, build_session
+from stakewatch.streaming.run import STREAM_DEFAULTS
 from tests import builders
+from tests.streams import Bench
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +47,11 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return builders.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def bench(spark, tmp_path):
+    # Reading state back needs the same provider that wrote it.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with builders.settings(spark, {provider: STREAM_DEFAULTS[provider]}):
+        yield Bench(spark, tmp_path)

@@ -1,11 +1,12 @@
 """The game report on cases worked out by hand, and its stored forms."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import flatten_window
 from stakewatch.functions.money import EUR_AND_USD
-from stakewatch.operators import report
+from stakewatch.operators import report, revised_report
 from stakewatch.plans.detection import suspicious_activity_backfill
 from stakewatch.plans.reporting import game_report_backfill
 from stakewatch.schemas import MEASURE_FIELDS
@@ -65,13 +66,37 @@ def test_a_backfill_replaces_what_an_earlier_one_stored(spark, tmp_path_factory,
     assert read_current(spark, output).count() == 1
 
 
-def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
+@pytest.mark.parametrize("fold_every", [1, 2, 10])
+def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path, fold_every):
     first = [bet(0, bet=1.1), bet(0, game_name=None)]
     second = [bet(1, bet=3.3, arrived_at=at(DAY)), bet(DAY)]
     for delivery in (second, first, second, first + second):
-        report.merge_delivery(frame(spark, delivery), str(tmp_path))
-    stored = read_current(spark, str(tmp_path))
+        revised_report.merge_delivery(frame(spark, delivery), str(tmp_path), fold_every)
+    stored = revised_report.read_report(spark, str(tmp_path))
     assert stored.count() == 3
     revised = by_game(stored.where("bet_day = '2025-03-15'"))["poker"]
     assert (revised.bet_count, revised.avg_bet, revised.max_bet) == pytest.approx((2, 2, 3))
     assert [day.day for day in revised.delivered_on] == [15, 16]
+
+
+def test_one_late_bet_writes_one_row_and_a_cut_off_fold_counts_nothing_twice(spark, tmp_path):
+    revised_report.merge_delivery(frame(spark, [bet(5 * step) for step in range(300)]), str(tmp_path), fold_every=1)
+    # As if the job had died after the fold and before it could note that.
+    (tmp_path / "_folded" / "delivery=2025-03-15").rmdir()
+    before = set(tmp_path.rglob("*.parquet"))
+    revised_report.merge_delivery(frame(spark, [bet(0, arrived_at=at(DAY))]), str(tmp_path))
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 1
+    assert revised_report.read_report(spark, str(tmp_path)).agg(F.count("*"), F.sum("bet_count")).first() == (300, 301)
+
+
+def test_corrections_cover_all_games_of_a_window_that_lost_a_bet(spark):
+    on_time = [bet(0, bet=1.1), bet(0, bet=2.2, game_name="faro"), bet(5)]
+    late = [bet(1, bet=3.3), bet(2, bet=1.1, game_name=None), bet(10, bet=1.1)]
+    rows = report.corrections(flatten_window(report.game_stats(frame(spark, on_time))), frame(spark, late)).collect()
+    found = {(secs_of(r.window_start), r.game_name): (r.bet_count, round(r.profit_total), r.is_revised) for r in rows}
+    assert found == {
+        (0, "poker"): (2, -7, True),
+        (0, "faro"): (1, -7, False),
+        (0, None): (1, -7, True),
+        (10, "poker"): (1, -1, True),
+    }

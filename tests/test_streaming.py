@@ -10,69 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from stakewatch.operators.detector import RULE_FLAGS, flagged_windows
+from stakewatch.operators.detector import flagged_windows
 from stakewatch.plans.reporting import stream_live_monitoring
 from stakewatch.sources.json_lines import stream_json
-from stakewatch.sources.stored import read_current
 from stakewatch.streaming import activity, followup
 from stakewatch.streaming.detector import alert_stream, detector_job, flag_stream
-from stakewatch.streaming.monitor import Monitor, counted, run_until_stopped
+from stakewatch.streaming.monitor import run_available, run_until_stopped
 from stakewatch.streaming.report import StagedReport, direct_report_job, live_totals_job, upsert_current_stats
-from stakewatch.streaming.run import STREAM_DEFAULTS, drain, run_available, running
+from stakewatch.streaming.run import STREAM_DEFAULTS
 from stakewatch.streaming.sinks import each_batch, to_json_folder, to_table
 from tests.builders import DAY, HOUR, bet, frame, land, secs_of, settings
-
-
-def win(secs, **fields):
-    """A bet that makes its window an alert."""
-    return bet(secs, win=99.0, **fields)
-
-
-class Bench:
-    """A watched folder, an output and a checkpoint."""
-
-    def __init__(self, spark, root):
-        self.spark, self.root, self.folder = spark, root, root / "feed"
-        self.output, self.checkpoint, self.state = (str(root / name) for name in ("output", "checkpoint", "state"))
-        self.folder.mkdir()
-
-    @property
-    def bets(self):
-        return stream_json(self.spark, str(self.folder))
-
-    def run(self, stages, *files):
-        """Start, take in one file after another, stop, and return the log of batches."""
-        with running(self.spark, *stages) as queries:
-            drain(queries)
-            for rows in files:
-                land(self.folder, rows)
-                drain(queries)
-            return Monitor(queries).poll()
-
-    def rows(self, *columns, upserted=False):
-        table = read_current(self.spark, self.output) if upserted else self.spark.read.parquet(self.output)
-        rows = table.select(*columns).collect()
-        return sorted(tuple(secs_of(value) if isinstance(value, datetime) else value for value in row) for row in rows)
-
-    def state_rows(self, checkpoint=None, **options):
-        """The rows that a stopped query still holds."""
-        return self.spark.read.format("statestore").options(**options).load(checkpoint or self.checkpoint).count()
-
-    def forget_last_commit(self, batch):
-        """Make it look as if the job died after writing ``batch`` and before it could record that."""
-        for name in ("commits", "offsets"):
-            for entry in (self.root / "checkpoint" / name).iterdir():
-                number = int(re.search(r"\d+", entry.name).group())
-                if number > batch or (number == batch and name == "commits"):
-                    entry.unlink()
-
-
-@pytest.fixture
-def bench(spark, tmp_path):
-    # Reading state back needs the same provider that wrote it.
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    with settings(spark, {provider: STREAM_DEFAULTS[provider]}):
-        yield Bench(spark, tmp_path)
+from tests.streams import win
 
 
 @pytest.mark.parametrize(
@@ -189,23 +137,6 @@ def test_a_watchlist_batch_writes_only_its_own_players(bench):
     assert sum(pq.read_metadata(file).num_rows for file in set(bench.root.rglob("*.parquet")) - before) == 1
 
 
-def test_the_cooldown_is_remembered_across_a_restart(bench):
-    for times in ([0, 100, 200], [295, 300, 595, 900, 2_000]):
-        job = followup.cooldown_job(flag_stream(bench.bets), bench.state, bench.output)
-        bench.run(job, [win(secs) for secs in times])
-    assert bench.rows("window_start", "held_back") == [(0, 0), (300, 3), (900, 1)]
-
-
-def test_the_cooldown_forgets_idle_players_unless_it_holds_something_back(bench):
-    alerts = bench.bets.select(
-        "player_id", F.col("event_time").alias("window_start"), *[F.lit(True).alias(f) for f in RULE_FLAGS]
-    )
-    job = [to_table(followup.with_cooldown(alerts, buckets=1), bench.output, bench.checkpoint)]
-    bench.run(job, [bet(0, player_id=str(player)) for player in range(50)] + [bet(5)], [bet(300, player_id="new")])
-    (state,) = bench.spark.read.format("statestore").load(bench.checkpoint).select("value.groupState.players").collect()
-    assert sorted(state.players) == ["7", "new"]
-
-
 def test_copies_in_later_batches_are_dropped_until_the_bet_is_forgotten(bench):
     first, other = bet(0, country=None), bet(0, country=None, event_id=1)
     for files in ([[first, first], [first, other]], [[other, bet(1_000)]]):
@@ -255,14 +186,6 @@ def test_stream_defaults_yield_to_the_session_and_do_not_stay(bench):
         assert [bench.spark.conf.get(key, None) for key in (setting, other)] == ["false", None]
 
 
-def test_every_late_bet_is_counted(bench):
-    bets = counted(bench.bets)
-    job = [*detector_job(bets, bench.state), *StagedReport(bench.state).job(bets)]
-    log = bench.run(job, [bet(0), bet(100)], [bet(1)] * 500 + [bet(96), bet(None)], [bet(92)] * 3)
-    dropped = {stage: sum(r.dropped_rows for r in log if r.stage == stage) for stage in {r.stage for r in log}}
-    assert dropped == {"detector": 503, "game_stats": 500, "window_totals": 500, "report": 0}
-
-
 def test_a_trigger_spaces_the_batches(bench):
     land(bench.folder, [bet(0)])
     land(bench.folder, [bet(1)])
