@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.operators import players
+from stakewatch.operators import chance, players
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.stored import read_current
 from stakewatch.sources.tables import read_table
@@ -29,6 +29,11 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.win_streaks(read_table(spark, data_dir, "bets"))
 
 
+def improbable_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each player wins more often than chance explains, flagged at a false-discovery rate of 1%."""
+    return chance.improbable_winners(read_table(spark, data_dir, "bets"))
+
+
 def machine_paced_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who bet at a nearly constant rhythm, a sign of automated play."""
     return players.machine_paced(read_table(spark, data_dir, "bets"))
@@ -63,7 +68,7 @@ def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with 1% or more of a day's bets, found without a counter per player."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, columns=["event_time", "player_id"])
     work = new_workspace(spark, "heavy-players")
     replay.play(activity.heavy_players_job(bets, f"{work}/days", f"{work}/checkpoint"), archive)
     return activity.heavy_player_list(read_current(spark, f"{work}/days", activity.daily_heavy_players(bets).schema))

@@ -41,6 +41,25 @@ SELECT player_id, min(bet_no) AS first_bet_no, count(*) AS streak_length,
     min(event_time) AS streak_start, max(event_time) AS streak_end
 FROM wins GROUP BY player_id, run HAVING count(*) >= 5"""
 
+IMPROBABLE_WINNERS = f"""
+WITH counted AS (
+    SELECT player_id, win > bet AS won, avg((win > bet)::INTEGER) OVER (PARTITION BY game_name) AS chance
+    FROM (SELECT DISTINCT {NINE_FIELDS} FROM {ATTRIBUTED} WHERE bet > 0 AND win IS NOT NULL AND game_name IS NOT NULL)
+),
+players AS (
+    SELECT player_id, count(*) AS n, count(*) FILTER (won) AS k, sum(chance) AS e,
+        CASE WHEN k <= e THEN 0 WHEN k = n THEN k * ln(k / e) ELSE k * ln(k / e) + (n - k) * ln((n - k) / (n - e)) END
+            AS surprise
+    FROM counted GROUP BY player_id
+),
+ranked AS (
+    SELECT *, exp(-surprise) AS p, 0.01::DOUBLE * row_number() OVER (ORDER BY surprise DESC) / count(*) OVER () AS bar
+    FROM players
+)
+SELECT player_id, n AS bet_count, k AS won_bets, e AS expected_wins, surprise,
+    coalesce(p <= (SELECT max(bar) FROM ranked WHERE p <= bar), false) AS flagged
+FROM ranked"""
+
 MACHINE_PACED_PLAYERS = f"""
 WITH gaps AS (
     SELECT player_id,
