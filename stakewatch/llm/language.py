@@ -1,29 +1,30 @@
 """Language identification by averaged subword embeddings and a linear softmax (Joulin et al., 2017).
 
-Spark draws passages from a bounded sample of labelled documents, evenly over the languages. The
-model is fitted to them by stochastic gradient descent, calibrated on other whole documents,
-and broadcast. Prediction reads whole texts and does not shuffle.
+Spark draws a bounded sample of labelled documents, evenly over the languages. The model is fitted to
+their whole texts by stochastic gradient descent, calibrated on other documents, and broadcast.
+Prediction reads whole texts and does not shuffle.
 """
 
 import math
+import re
 import unicodedata
-import zlib
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.llm.ragged import Memo, Ragged, spans, split_clauses
+from stakewatch.llm.ragged import Memo, Ragged, split_clauses
 from stakewatch.llm.runtime import column, cuts, model_udf, sampled, with_fields
 
 UNDETERMINED = "und"
 
 _GRAM_SIZES = (2, 3, 4, 5)
 _MAX_LANGUAGES, _MIN_DOCUMENTS_TO_SPARE = 2_000, 20
-_PASSAGE_WORDS, _PASSAGE_CHARS, _PASSAGES_PER_DOCUMENT = 24, 400, 64
+# A passage has up to this many words. In a text without spaces, every 32 characters count as one.
+_PASSAGE_WORDS, _WORD = 24, re.compile(r"\S{1,32}\s*")
 _BATCH, _LEARNING_RATE = 32, 0.3
 _CHARS_AT_ONCE = 1 << 15
 _PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
@@ -115,37 +116,44 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])
 
 
-def _passages(count: int, texts: pa.Array) -> pa.Array:
-    """Per text, up to ``count`` runs of words, of mixed lengths and from anywhere in it."""
-    drawn = []
-    for text in texts.fill_null("").to_pylist():
-        words, draw = text.split(), np.random.default_rng(zlib.crc32(text.encode()))
-        lengths = np.minimum(draw.integers(1, _PASSAGE_WORDS + 1, min(count, len(words))), len(words))
-        starts = draw.integers(0, len(words) - lengths + 1)
-        runs = (words[start : start + length] for start, length in zip(starts, lengths))
-        drawn.append([" ".join(run)[:_PASSAGE_CHARS] for run in runs])
-    return pa.array(drawn, pa.list_(pa.string()))
-
-
-def _descend(model: LanguageModel, passages: list[str], targets: np.ndarray, steps: int, draw) -> LanguageModel:
-    """Mini-batch gradient descent on the cross-entropy, at a rate that falls linearly to zero."""
-    buckets = model.embeddings.shape[1]
-    runs = [subwords(passages[start : start + 1_000], buckets) for start in range(0, len(passages), 1_000)]
-    values, sizes = zip(*((run.values, run.lengths) for run in runs))
-    grams = Ragged.of_lengths(np.concatenate(values), np.concatenate(sizes))
-    embeddings, weights, lengths = np.ascontiguousarray(model.embeddings.T), model.weights.copy(), grams.lengths
-    for step in range(steps):
-        batch = draw.integers(len(passages), size=_BATCH)
-        used, at = np.unique(grams.values[spans(grams.starts[batch], lengths[batch])], return_inverse=True)
-        cells = np.repeat(np.arange(_BATCH), lengths[batch]) * len(used) + at
-        counts = np.bincount(cells, minlength=_BATCH * len(used))
-        shares = (counts.reshape(_BATCH, -1) / np.maximum(lengths[batch], 1)[:, None]).astype(np.float32)
-        hidden = shares @ embeddings[used]
-        error = _softmax(hidden @ weights)
-        error[np.arange(_BATCH), targets[batch]] -= 1
-        error *= _LEARNING_RATE * (1 - step / steps)
-        embeddings[used] -= shares.T @ (error @ weights.T)
-        weights -= hidden.T @ error
+def passages(text: str, draw: np.random.Generator) -> list[str]:
+    """All of ``text``, cut into runs of words of mixed lengths, so that the model also learns short texts."""
+    words, start, runs = _WORD.findall(text), 0, []
+    while start < len(words):
+        end = start + int(draw.integers(1, _PASSAGE_WORDS + 1))
+        runs.append("".join(words[start:end]))
+        start = end
+    return runs
+
+
+def gradients(
+    embeddings: np.ndarray, weights: np.ndarray, grams: Ragged, targets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a batch's summed cross-entropy: the buckets used, and the gradients of their embeddings and the weights."""
+    used, at = np.unique(grams.values, return_inverse=True)
+    counts = np.bincount(grams.owners * len(used) + at, minlength=len(targets) * len(used)).reshape(len(targets), -1)
+    shares = (counts / np.maximum(grams.lengths, 1)[:, None]).astype(embeddings.dtype)
+    hidden = shares @ embeddings[used]
+    error = _softmax(hidden @ weights)
+    error[np.arange(len(targets)), targets] -= 1
+    return used, shares.T @ (error @ weights.T), hidden.T @ error
+
+
+def _descend(model: LanguageModel, examples: list[str], targets: np.ndarray, steps: int, draw) -> LanguageModel:
+    """Mini-batch gradient descent at a rate that falls linearly to zero.
+
+    Every example is seen, and those of a language again and again until it has its share of ``steps``.
+    """
+    share = math.ceil(steps * _BATCH / len(model.languages))
+    of_languages = (draw.permutation(np.flatnonzero(targets == number)) for number in range(len(model.languages)))
+    order = draw.permutation(np.concatenate([np.resize(own, max(len(own), share)) for own in of_languages]))
+    embeddings, weights = np.ascontiguousarray(model.embeddings.T), model.weights.copy()
+    for start in range(0, len(order), _BATCH):
+        batch, rate = order[start : start + _BATCH], _LEARNING_RATE * (1 - start / len(order))
+        grams = subwords([examples[at] for at in batch], len(embeddings))
+        used, of_embeddings, of_weights = gradients(embeddings, weights, grams, targets[batch])
+        embeddings[used] -= rate * of_embeddings
+        weights -= rate * of_weights
     return replace(model, embeddings=np.ascontiguousarray(embeddings.T), weights=weights)
 
 
@@ -174,7 +182,7 @@ def train_language_model(
     text_column: str = "text",
     label_column: str = "lang",
     id_column: str = "doc_id",
-    max_passages: int = 24_000,
+    max_documents: int = 2_000,
     max_texts: int = 2_000,
     buckets: int = 1 << 16,
     dimensions: int = 16,
@@ -182,12 +190,13 @@ def train_language_model(
     precision: float = 0.99,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit a model to at most ``max_passages`` short passages of the labelled ``docs``.
+    """Fit a model to the whole texts of at most ``max_documents`` labelled ``docs``, in at least ``steps`` steps.
 
-    Each language gets an equal share of them, so rare ones are learned too. The id only draws the
-    sample. A tenth of the documents of each common language is set aside; at most ``max_texts`` of those
-    calibrate the scores, and give the score from which ``precision`` of the predictions are right. Rows
-    without a label or a letter teach nothing, and without any other row the model knows no language.
+    Each language gets an equal share of both, and one document at least, so rare ones are learned too. The id
+    only draws the sample. A tenth of the documents of each common language is set aside; at most ``max_texts`` of
+    those calibrate the scores, and give the score from which ``precision`` of the predictions are right. Repeated
+    rows count each time. Rows without a label or a letter teach nothing, and without any other row, as in an empty
+    table, the model knows no language.
     """
     text, label = F.make_valid_utf8(column(text_column)), column(label_column).cast("string")
     rows = docs.select(column(id_column).alias("id"), text.alias("text"), label.alias("label")).dropna(subset="label")
@@ -198,23 +207,21 @@ def train_language_model(
     if not sizes:
         return blank
 
-    share = max(1, max_passages // len(sizes))
+    share = max(1, max_documents // len(sizes))
     size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("label")]
     is_aside = (size >= _MIN_DOCUMENTS_TO_SPARE) & (F.pmod(F.hash("id"), F.lit(10)) == 0)
-    most = min(_PASSAGES_PER_DOCUMENT, math.ceil(share / min(sizes.values())))
-    passages = model_udf(docs.sparkSession, most, _passages, "array<string>")("text")
-    wanted = F.slice(passages, 1, F.greatest(F.floor(share / size), F.lit(1)).cast("int"))
-    chosen = rows.where(~is_aside & sampled(F.col("id"), size, share))
-    drawn = chosen.select("label", F.explode(wanted).alias("passage"))
-    examples = sorted(drawn.where(F.col("passage").rlike(r"\p{L}")).limit(max_passages).collect())
-    if not examples:
+    plenty = rows.where(~is_aside & sampled(F.col("id"), size, 2 * share + 20) & F.col("text").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id", "text")))
+    chosen = sorted(plenty.withColumn("place", place).where(F.col("place") <= share).select("label", "text").collect())
+    if not chosen:
         return blank
 
-    languages, targets = np.unique([row.label for row in examples], return_inverse=True)
     draw = np.random.default_rng(seed)
+    labels, examples = zip(*((row.label, passage) for row in chosen for passage in passages(row.text, draw)))
+    languages, targets = np.unique(labels, return_inverse=True)
     weights = draw.normal(size=(dimensions, len(languages))).astype(np.float32)
     model = replace(blank, languages=tuple(languages.tolist()), weights=weights)
-    model = _descend(model, [row.passage for row in examples], targets, steps, draw)
+    model = _descend(model, list(examples), targets, steps, draw)
     aside = rows.where(is_aside & sampled(F.col("id"), sum(sizes.values()), 10 * max_texts))
     return _calibrate(model, aside, max_texts, precision)
 
@@ -225,7 +232,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     A prediction is rejected if its score is too low for the precision that the model was calibrated to.
     It depends on the whole text and on nothing else; a tie goes to the first language by name. A null
     text, a text without a letter, and any text under a model without languages are ``und``, with score 0
-    and rejected. Other columns stay, except that the three new ones replace any so named.
+    and rejected. Repeated rows get the same prediction, and an empty table stays empty. Other columns stay,
+    except that the three new ones replace any so named.
     """
     predict = model_udf(docs.sparkSession, model, LanguageModel.predict, _PREDICTION)
     return with_fields(docs, predict(column(text_column)), "lang_pred", "score", "rejected")

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from stakewatch.llm import language, queries
@@ -21,7 +22,7 @@ def model(spark):
     names = ["aa"] * 600 + ["bb"] * 200 + ["cc"] * 3
     rows = [(number, prose(draw, 60, **VOCABULARIES[name]), name) for number, name in enumerate(names)]
     rows += [(None, "kalo", "aa"), (900, None, "aa"), (901, "kalo", None), (902, "123", "zz")]
-    return language.train_language_model(spark.createDataFrame(rows, SCHEMA), max_passages=3_000, steps=500)
+    return language.train_language_model(spark.createDataFrame(rows, SCHEMA), max_documents=600, steps=500)
 
 
 def predictions(spark, model, texts):
@@ -44,6 +45,59 @@ def test_an_unknown_script_is_rejected(spark, model):
     assert unknown[0] in model.languages and unknown[1] < 0.6 and unknown[2]
 
 
+def test_texts_without_spaces_are_learned_beyond_their_start(spark):
+    draw, alphabets = random.Random(27), {"xx": "абвгдежз", "yy": "αβγδεζηθ"}
+    header, names = "".join(draw.choices("abcdefgh", k=2_000)), ["xx", "yy"] * 15
+    texts = [header + "".join(draw.choices(alphabets[name], k=600)) for name in names]
+    docs = spark.createDataFrame(zip(range(30), texts, names), SCHEMA)
+    assert [row[0] for row in predictions(spark, language.train_language_model(docs, steps=300), texts)] == names
+
+
+def test_passages_cover_the_whole_text():
+    text = prose(random.Random(28), 5_000) + " " + "字" * 5_000 + " end"
+    cut = language.passages(text, np.random.default_rng(0))
+    assert "".join(cut) == text and max(map(len, cut)) < 1_000
+
+
+def test_predictions_equal_a_plain_average_over_each_text(spark, model):
+    draw = random.Random(29)
+    texts = [f"{prose(draw, 3)}\n{prose(draw, 3, **own)}, 12 x-y!" for own in VOCABULARIES.values() for _ in range(9)]
+    for text, (name, score, _) in zip(texts, predictions(spark, model, texts)):
+        grams = language.subwords([text], model.embeddings.shape[1]).values
+        odds = np.exp(model.embeddings[:, grams].mean(axis=1, dtype=float) @ model.weights / model.temperature)
+        assert (name, score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4))
+
+
+def test_subwords_are_the_letter_grams_of_each_word():
+    text, padded = "Abab, baba 7 éa", [" abab ", " baba ", " éa "]
+    grams = [word[at : at + n] for word in padded for at in range(6) for n in range(2, 6) if at + n <= len(word)]
+    hashes = language.subwords([text], 1 << 30).values.tolist()
+    assert list(map(hashes.index, hashes)) == list(map(grams.index, grams))
+
+
+def test_gradients_equal_numeric_ones():
+    draw, grams, targets = np.random.default_rng(9), language.subwords(["kalo mi", "und", "kalo"], 20), [0, 2, 1]
+    embeddings, weights = draw.normal(size=(20, 4)), draw.normal(size=(4, 3))
+
+    def loss():
+        logits = [embeddings[row].mean(axis=0) @ weights for row in grams.rows()]
+        return sum(np.log(np.exp(own).sum()) - own[target] for own, target in zip(logits, targets))
+
+    used, of_used, of_weights = language.gradients(embeddings, weights, grams, np.array(targets))
+    of_embeddings = np.zeros_like(embeddings)
+    of_embeddings[used] = of_used
+    for values, expected in ((embeddings, of_embeddings), (weights, of_weights)):
+        for cell in np.ndindex(values.shape):
+            before = loss()
+            values[cell] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(expected[cell], abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = language.LanguageModel(("aa", "bb"), np.ones((2, 8), np.float32), np.ones((2, 2), np.float32))
+    assert predictions(spark, undecided, ["kalo"]) == [("aa", 0.5, False)]
+
+
 def test_odd_rows(spark, model):
     draw = random.Random(19)
     late_majority = prose(draw, 5_000) + " " + prose(draw, 60_000, **VOCABULARIES["bb"])
