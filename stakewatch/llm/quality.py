@@ -25,7 +25,6 @@ _PRIOR_SHARE, _PRIOR_DOCUMENTS, _EXPECTED_GOOD = 0.002, 5, 0.8
 # There are 3^labellers patterns at most, and their counts are collected.
 _MAX_LABELLERS = 12
 _EM_STEPS, _DESCENT_STEPS, _LEARNING_RATE, _SHRINKAGE = 100, 150, 0.1, 1e-5
-_MAX_FEATURES_PER_EXAMPLE = 256
 _EXAMPLE = "struct<pattern: long, buckets: array<int>, values: array<float>>"
 
 
@@ -116,7 +115,7 @@ def _patterns(profiler: Profiler, texts: pa.Array) -> pa.Array:
 
 
 def _examples(profiler: Profiler, texts: pa.Array) -> pa.Array:
-    """Per text, its pattern of votes and a sparse vector of its heaviest features."""
+    """Per text, its pattern of votes and a sparse vector of all the features that scoring sees."""
     words = Words.of(texts)
     signals = profiler.signals(words)
     of_words, of_text = profiler.features(words, signals)
@@ -124,9 +123,7 @@ def _examples(profiler: Profiler, texts: pa.Array) -> pa.Array:
     owners, buckets = np.divmod(keys, profiler.buckets)
     values = np.concatenate([counts / words.counts[owners], np.ones(of_text.size)])
     owners = np.concatenate([owners, np.tile(np.arange(len(texts)), len(of_text))])
-    order = np.lexsort((-values, owners))
-    order = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < _MAX_FEATURES_PER_EXAMPLE]
-    lengths = np.bincount(owners[order], minlength=len(texts))
+    order, lengths = np.argsort(owners, kind="stable"), np.bincount(owners, minlength=len(texts))
     fields = [
         pa.array(profiler.patterns(signals), pa.int64(), mask=words.counts == 0),
         Ragged.of_lengths(np.append(buckets, of_text)[order].astype(np.int32), lengths).to_lists(),
@@ -163,8 +160,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the label model to the votes on all ``docs``, and the scorer to at most ``max_examples`` of them.
 
-    The id only draws that sample. Texts without a word teach nothing, and repeated rows count each
-    time. Without any other text, the model scores every text one half.
+    The id only draws that sample, whose texts count whole. Texts without a word teach nothing, and repeated
+    rows count each time. Without any other text, the model scores every text one half.
     """
     if not 0 < len(profiler.labellers) <= _MAX_LABELLERS:
         raise ValueError(f"there must be 1 to {_MAX_LABELLERS} labellers")

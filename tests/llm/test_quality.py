@@ -1,10 +1,12 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stakewatch.llm import quality, queries
-from stakewatch.llm.heuristics import GOOD, JUNK
+from stakewatch.llm.heuristics import GOOD, JUNK, Profiler
 from stakewatch.sources.tables import read_table
 from tests.llm.texts import documents, prose, words
 
@@ -30,6 +32,45 @@ def test_expectation_maximisation_recovers_the_accuracies():
     assert np.mean((model.chance_of_good(patterns) < 0.5) == is_junk) > 0.97
 
 
+def test_expectation_maximisation_equals_a_loop_over_the_documents():
+    draw, prior = random.Random(16), 5
+    docs = [[draw.choices(range(3), odds)[0] for _ in range(3)] for odds in [(8, 1, 1)] * 45 + [(1, 1, 5)] * 15]
+    expected = votes = [[quality._ON_GOOD] * 3, [quality._ON_JUNK] * 3]
+    shares = [0.8, 0.2]
+
+    def posterior(doc):
+        joint = [shares[c] * math.prod(votes[c][who][vote] for who, vote in enumerate(doc)) for c in (0, 1)]
+        return [chance / sum(joint) for chance in joint]
+
+    for _ in range(100):
+        tallies = prior * np.array(expected)
+        members = [prior * 0.8, prior * 0.2]
+        for doc in docs:
+            for c, chance in enumerate(posterior(doc)):
+                members[c] += chance
+                for who, vote in enumerate(doc):
+                    tallies[c, who, vote] += chance
+        votes, shares = [[own / sum(own) for own in kind] for kind in tallies], [own / sum(members) for own in members]
+
+    patterns = np.array(docs) @ [1, 3, 9]
+    distinct, counts = np.unique(patterns, return_counts=True)
+    model, _ = quality.LabelModel._maximise(np.array(expected), quality.LabelModel._cast(distinct, 3), counts, prior)
+    assert model.votes == pytest.approx(np.array(votes))
+    assert model.chance_of_good(patterns) == pytest.approx([posterior(doc)[0] for doc in docs])
+
+
+def test_scores_are_a_plain_dot_product_with_the_features_that_training_sees(spark):
+    draw = random.Random(17)
+    varied = " ".join(word + "".join(draw.choices("#$%&*+=<>", k=3)) for word in words(draw, 3_000))
+    texts = [varied, prose(draw, 200), "one", *(junk(draw, kind) for kind in range(4))]
+    model = quality.QualityModel(Profiler(), None, np.random.default_rng(0).normal(size=Profiler().buckets))
+    examples = [quality._examples(Profiler(), pa.array([text]))[0].as_py() for text in texts]
+    assert len(examples[0]["buckets"]) > 3_000
+    logits = [sum(model.weights[b] * value for b, value in zip(own["buckets"], own["values"])) for own in examples]
+    scores = [row.score for row in sorted(quality.score_quality(documents(spark, texts, 1), model).collect())]
+    assert scores == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
+
+
 def test_every_kind_of_junk_is_learned_without_labels(spark):
     draw = random.Random(13)
 
@@ -60,6 +101,7 @@ def test_odd_rows(spark):
     assert scores[3] == scores[4] and min(scores[3:6]) > 0.5 > scores[6]
     untrained = quality.train_quality_model(docs.limit(0))
     assert quality.score_quality(docs.where("doc_id = 3"), untrained).first().score == 0.5
+    assert quality.drop_junk(docs.where("doc_id = 3"), untrained, threshold=0.5).count() == 1
     assert quality.drop_junk(docs.limit(0), untrained).isEmpty()
 
 
