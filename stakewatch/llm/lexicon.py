@@ -1,6 +1,5 @@
 """A weighted lexicon of abuse, matched by Aho-Corasick in text that is folded against disguises."""
 
-import itertools
 import re
 import unicodedata
 from collections.abc import Mapping
@@ -38,7 +37,9 @@ _SUBSTITUTES = str.maketrans("03456789@$!", "oeasgtbgasi")
 # Signs belong to a word only before one of its letters, so that "what!!" keeps its ending.
 _WORD = re.compile(r"\$?[^\W_](?:[@$!]{0,2}[^\W_])*")
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_AMBIGUOUS_LETTERS = 6
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003134f]"
+_UNSPACED = re.compile(UNSPACED)
 # Added to a text's length, so that one hit does not condemn a very short text.
 LENGTH_PRIOR = 50
 
@@ -46,24 +47,33 @@ LENGTH_PRIOR = 50
 def fold(text: str) -> str:
     """The words of ``text`` in lower case and without disguises, each followed by one space.
 
-    Accents stay, because they tell words apart. So does the digit 1, which may be an i or an l.
+    Accents stay, because they tell words apart. So does the digit 1, which may be an i or an l. In a script
+    without spaces each character is a word, so that a term is found there inside a sentence.
     """
     if _PLAIN.fullmatch(text):
         return text.lower() + " "
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text).translate(_HOMOGLYPHS)
         text = "".join(char for char in text if unicodedata.category(char) not in ("Cf", "Mn"))
+        text = _UNSPACED.sub(r" \g<0> ", text)
     words = _WORD.findall(text.lower())
     return "".join(f"{word.translate(_SUBSTITUTES) if any(map(str.isalpha, word)) else word} " for word in words)
 
 
-def _patterns(term: str) -> list[str]:
-    """What to look for in folded text: the term between spaces, with each i and l also as a 1."""
+def _pattern(term: str) -> str:
+    """What to look for in folded text: the term between spaces, or only after one if it may have any ending."""
     folded = " " + fold(term)
-    letters = [[char] for char in (folded.rstrip() if term.endswith("*") else folded)]
-    for choices in [choices for choices in letters if choices[0] in "il"][:_AMBIGUOUS_LETTERS]:
-        choices.append("1")
-    return list(map("".join, itertools.product(*letters))) if folded.strip() else []
+    return folded.rstrip() if term.endswith("*") else folded
+
+
+def _blurred(folded: str) -> str:
+    """With i, l and 1 as one symbol, so that one pattern finds a term however many of them it has."""
+    return folded.replace("l", "i").replace("1", "i")
+
+
+def _spells(found: str, pattern: str) -> bool:
+    """Whether a blurred match is a real one: a 1 may stand for an i or an l, but not these for each other."""
+    return found == pattern or all(char in (wanted, "1") for char, wanted in zip(found, pattern))
 
 
 @dataclass(frozen=True)
@@ -80,14 +90,14 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Finds each pattern with its length and the terms that it spells. An exception is the term None."""
+        """Finds each blurred pattern with the patterns and terms behind it. An exception is the term None."""
         meanings = {}
         for phrase, term in [*zip(self.terms, self.terms), *((phrase, None) for phrase in self.exceptions)]:
-            for pattern in _patterns(phrase):
-                meanings.setdefault(pattern, []).append(term)
+            if (pattern := _pattern(phrase)).strip():
+                meanings.setdefault(_blurred(pattern), []).append((pattern, term))
         automaton = ahocorasick.Automaton()
-        for pattern, terms in meanings.items():
-            automaton.add_word(pattern, (len(pattern), terms))
+        for blurred, behind in meanings.items():
+            automaton.add_word(blurred, behind)
         automaton.make_automaton()
         return automaton
 
@@ -102,10 +112,12 @@ class Lexicon:
     def matches(self, folded: str) -> list[tuple[int, str]]:
         """Position and term of every match that lies in no exception phrase."""
         found, excused = [], set()
-        for end, (length, terms) in self._automaton.iter(folded) if len(self._automaton) else ():
+        for end, behind in self._automaton.iter(_blurred(folded)) if len(self._automaton) else ():
+            start = end + 1 - len(behind[0][0])
+            terms = [term for pattern, term in behind if _spells(folded[start : end + 1], pattern)]
             if None in terms:
-                excused.update(range(end + 1 - length, end))
-            found.extend((end + 1 - length, term) for term in terms if term is not None)
+                excused.update(range(start, end))
+            found.extend((start, term) for term in terms if term is not None)
         return [(start, term) for start, term in found if start not in excused]
 
     def weigh(self, folded: str) -> tuple[float, list[str]]:

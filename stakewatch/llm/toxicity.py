@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.lexicon import Lexicon
+from stakewatch.llm.lexicon import UNSPACED, Lexicon
 from stakewatch.llm.ragged import Ragged
 from stakewatch.llm.runtime import column, model_udf, sampled, with_fields
 from stakewatch.llm.shingles import Shingler
@@ -20,7 +20,7 @@ from stakewatch.sources.folders import materialize
 
 # The odds, before any label is seen, that a term is abusive: for any word, and for a listed one.
 _UNLISTED_ODDS, _LISTED_ODDS = 1e-3, 50.0
-_STEM_LENGTHS, _MIN_WORDS_PER_STEM, _MAX_WORD_LENGTH = range(4, 9), 3, 40
+_STEM_LENGTHS, _MIN_WORDS_PER_STEM = range(4, 9), 3
 _MIN_WEIGHT = 0.2
 _BANDS, _BAND_SIZE = 16, 4
 # The share of labels that the curve is allowed to contradict.
@@ -95,11 +95,11 @@ def _counts(terms: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
 
 
-def _candidates(examples: DataFrame, evidence: _Evidence, max_terms: int) -> list[str]:
-    """The words that look abusive, and the stems whose words together do."""
-    words = _counts(examples.select("toxic", F.explode(F.array_distinct(F.split("folded", " "))).alias("term")))
-    word = F.col("term")
-    words = words.where((F.length(word) <= _MAX_WORD_LENGTH) & word.rlike(r"\p{L}"))
+def _candidates(examples: DataFrame, evidence: _Evidence) -> list[str]:
+    """All words that look abusive, and the stems whose words together do. Unspaced scripts add pairs of characters."""
+    pairs = F.regexp_extract_all("folded", F.lit(f" (?=({UNSPACED} {UNSPACED}))"))
+    distinct, word = F.array_union(F.split("folded", " "), pairs), F.col("term")
+    words = _counts(examples.select("toxic", F.explode(distinct).alias("term"))).where(word.rlike(r"\p{L}"))
     stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS]
     forms = words.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), "toxic", "clean")
     terms = forms.groupBy("term").agg(
@@ -107,7 +107,7 @@ def _candidates(examples: DataFrame, evidence: _Evidence, max_terms: int) -> lis
         F.count_if(F.col("toxic") > 0).alias("words"),
     )
     terms = terms.where((F.col("log_odds") > -1) & (~word.endswith("*") | (F.col("words") >= _MIN_WORDS_PER_STEM)))
-    return [row.term for row in terms.orderBy(F.desc("log_odds"), "term").limit(max_terms).collect()]
+    return sorted(row.term for row in terms.collect())
 
 
 def _calibrated(lexicon: Lexicon, densities: np.ndarray, toxic: np.ndarray) -> Lexicon:
@@ -131,20 +131,20 @@ def learn_lexicon(
     text_column: str = "text",
     label_column: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and reweigh the lexicon ``start`` by at most ``max_examples`` labelled documents.
 
-    It gains up to ``max_terms`` words and stems, loses listed terms that the labels contradict, and has
-    its curve calibrated. Null ids and labels teach nothing, an id with both labels is toxic, and a null
-    text is empty. Without any labelled document, the result scores like ``start``.
+    It gains every word and stem for which they give enough evidence, loses listed terms that they contradict,
+    and has its curve calibrated. Texts and words of any length count whole, and repeated rows and near copies
+    count once. Null ids and labels teach nothing, an id with both labels is toxic, and a null text is empty.
+    Without any labelled document, the result scores like ``start``.
     """
     spark = docs.sparkSession
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("boolean").alias("toxic"))
     examples, base = _examples(texts, marks, max_examples, replace(start))
     evidence = _Evidence(base)
-    priors = dict.fromkeys(_candidates(examples, evidence, max_terms), _UNLISTED_ODDS)
+    priors = dict.fromkeys(_candidates(examples, evidence), _UNLISTED_ODDS)
     priors |= dict.fromkeys(start.terms, _LISTED_ODDS)
 
     terms_in = model_udf(spark, replace(start, terms=dict.fromkeys(priors, 1.0)), _terms_in, "array<string>")

@@ -1,6 +1,7 @@
 """The insults in these texts are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -57,6 +58,62 @@ def test_learns_unlisted_words_but_not_those_of_a_copied_text(spark):
     assert sorted(row.doc_id for row in toxicity.drop_toxic(fresh, lexicon).collect()) == list(range(0, 40, 2))
 
 
+def test_any_number_of_letters_may_be_ones_but_i_and_l_stay_apart():
+    lexicon = Lexicon({"illiberal lilliputian": 1.0, "fail": 1.0}, ("email fail",))
+    assert hits("1111bera1 11111put1an, fa11", lexicon) == ["fail", "illiberal lilliputian"]
+    assert hits("fall, lllberal lilliputian, ema11 fa1l", lexicon) == []
+
+
+def test_terms_are_found_inside_scripts_without_spaces():
+    lexicon = Lexicon({"笨蛋": 1.0, "idiot": 1.0}, ("笨蛋糕",))
+    assert hits("你真是个笨蛋啊，是idiot吗", lexicon) == ["idiot", "笨蛋"]
+    assert hits("我买了笨蛋糕和鸡蛋", lexicon) == []
+
+
+def test_scores_equal_a_naive_fold_and_search(spark):
+    terms, exceptions = {"vile": 1.0, "lose*": 0.5, "loser": 0.75, "so ill": 0.25}, ("vile weather", "a loser buys")
+    lexicon, draw = Lexicon(terms, exceptions), random.Random(12)
+    vocabulary = "vile viie lose loser losers close so ill weather a buys oil".split()
+    disguises = {"o": "oO0о", "e": "e3е", "s": "s5", "i": "iі1", "l": "l1", "a": "aа"}
+    plain = {other: char for char, others in disguises.items() for other in others if other != "1"}
+
+    def text():
+        chars = "".join(word + draw.choice([" ", ", ", ".\n"]) for word in draw.choices(vocabulary, k=60))
+        return "".join(draw.choice(disguises.get(char, char)) for char in chars)
+
+    def density(text):
+        written = text.replace(",", "").replace(".", "").split()
+        folded = [word if word.isdigit() else "".join(plain.get(char, char) for char in word) for word in written]
+
+        def is_at(phrase, at):
+            wanted = [re.sub("[il]", r"[\g<0>1]", word).replace("*", ".*") for word in phrase.split()]
+            return at + len(wanted) <= len(folded) and all(map(re.fullmatch, wanted, folded[at:]))
+
+        places = range(len(folded))
+        excused = {at + n for own in exceptions for at in places if is_at(own, at) for n in range(len(own.split()))}
+        weights = (max((terms[t] for t in terms if is_at(t, at)), default=0) for at in places if at not in excused)
+        return sum(weights) / (len(folded) + 50)
+
+    texts = [text() for _ in range(300)]
+    odds = [(density(own) / lexicon.midpoint) ** lexicon.slope for own in texts]
+    scores = [row.score for row in sorted(toxicity.score_toxicity(documents(spark, texts), lexicon).collect())]
+    assert scores == pytest.approx([own / (1 + own) for own in odds], abs=1e-12)
+
+
+def test_learning_is_bounded_by_evidence_alone(spark):
+    draw = random.Random(13)
+    slurs = ["".join(draw.choices("bcdfgjqwxz", k=9)) for _ in range(6_000)] + ["z" * 60, "这是蠢货吧"]
+    texts = [" ".join(draw.sample(slurs, len(slurs)) if number < 8 else words(draw, 50)) for number in range(100)]
+    labels = spark.createDataFrame([(number, number < 8) for number in range(100)], "doc_id long, toxic boolean")
+    assert {*slurs[:-1], "蠢 货"} <= set(toxicity.learn_lexicon(documents(spark, texts), labels).terms)
+
+
+def test_a_score_on_the_threshold_is_toxic(spark):
+    docs = documents(spark, [prose(random.Random(14), 100) + " idiot"])
+    score = toxicity.score_toxicity(docs).first().score
+    assert [toxicity.drop_toxic(docs, Lexicon(), limit).count() for limit in (score, score + 1e-12)] == [0, 1]
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(11), 60_000)
     texts = [None, "", "stupid idiot", "stupid idiot", long_text + " idiot", long_text + " idiot" * 2_000]
