@@ -1,26 +1,32 @@
 """Main text of web pages, read through wrappers that are inferred per host from all its pages.
 
-Each task aligns its own pages into one partial wrapper per host. Partial wrappers are aligned with
-each other in two salted steps, so a host with a third of all pages is no hot key, and inference never
-shuffles a page.
+Each task aligns its own pages, and Spark adds up what the tasks saw by host and path. A host with a third of
+all pages is therefore no hot key, a wrapper of any size is only so many rows, and inference moves no page.
 """
 
 import itertools
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from dataclasses import fields
+from functools import lru_cache
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stakewatch.llm.articles import main_blocks
 from stakewatch.llm.markup import parse
 from stakewatch.llm.runtime import column, python_rows, record_batches, ship
-from stakewatch.llm.wrappers import Reader, Term
+from stakewatch.llm.wrappers import STEP_COUNTS, Step, Term, Wrapper, align, resolve
+from stakewatch.operators.relational import lookup
 from stakewatch.sources.folders import materialize
 
-_WRAPPER = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
-_HOSTS_HELD, _SALTS, _PAGES_BETWEEN_TRIMS = 1_000, 64, 64
+_KINDS = {int: pa.int64(), bool: pa.bool_(), str: pa.string()}
+_STEPS = pa.schema([("host", pa.string()), *((field.name, _KINDS[field.type]) for field in fields(Step))])
+_TERMS = pa.schema([("host", pa.string()), *((name, _KINDS[kind]) for name, kind in Term.__annotations__.items())])
+# A task hands on what it has seen once that is this many steps, and starts afresh.
+_STEPS_AT_ONCE = 100_000
 
 
 def host_of(url: Column) -> Column:
@@ -29,85 +35,119 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple[str, str]]:
-        held = {}
-        for host, page in python_rows(batches):
-            term = Term.of(parse(page))
-            held[host] = term = held[host].absorb(term) if host in held else term
-            if term.pages % _PAGES_BETWEEN_TRIMS == 1:
-                term.trimmed()
-            if len(held) >= _HOSTS_HELD:
-                yield from ((host, term.trimmed().dumps()) for host, term in held.items())
-                held = {}
-        yield from ((host, term.trimmed().dumps()) for host, term in held.items())
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages, values = python_rows(batches), attrgetter(*_STEPS.names[1:])
+    for first in pages:
+        hosts, held = {}, 0
+        for host, page in itertools.chain([first], pages):
+            steps = hosts.setdefault(host, {})
+            held -= len(steps)
+            align(steps, parse(page))
+            held += len(steps)
+            if held >= _STEPS_AT_ONCE:
+                break
+        yield from record_batches(((host, *values(step)) for host in hosts for step in hosts[host].values()), _STEPS)
 
-    return record_batches(rows(), _WRAPPER)
 
-
-def _merged_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(rows: Iterator[tuple[str, str]]) -> str:
-        terms = (Term.loads(wrapper) for _, wrapper in rows)
-        return reduce(lambda ours, theirs: ours.absorb(theirs).trimmed(), terms).dumps()
-
-    hosts = itertools.groupby(python_rows(batches), lambda row: row[0])
-    return record_batches(((host, merged(rows)) for host, rows in hosts), _WRAPPER)
+def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = itertools.groupby(python_rows(batches), lambda row: row[:2])
+    terms = ((host, *term) for (host, _), rows in parents for term in resolve(Step(*row[1:]) for row in rows))
+    return record_batches(terms, _TERMS)
 
 
 def infer_wrappers(pages: DataFrame, *, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """One ``wrapper`` per ``host``, as JSON that ``Term.loads`` reads. Pages without host or HTML add nothing."""
+    """Each host's wrapper, as one row per term: ``host`` and the fields of ``wrappers.Term``.
+
+    The rows do not depend on the order or the partitions of ``pages``. Pages without host or HTML add nothing.
+    """
     ship(pages.sparkSession)
-    schema = from_arrow_schema(_WRAPPER)
     rows = pages.select(host_of(column(url_column)).alias("host"), F.make_valid_utf8(column(html_column)).alias("html"))
-    wrappers = rows.dropna().mapInArrow(_partial_wrappers, schema)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
-        by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = by_host.mapInArrow(_merged_wrappers, schema)
-    return wrappers
+    folds = {"least_digest": F.min, "greatest_digest": F.max, "text_bits": F.bit_or, "page_bits": F.bit_or}
+    folds |= dict.fromkeys(STEP_COUNTS, F.sum)
+    return (
+        rows.dropna()
+        .mapInArrow(_aligned, from_arrow_schema(_STEPS))
+        .groupBy("host", "parent", "path", "before", "label")
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        .repartition("host", "parent")
+        .sortWithinPartitions("host", "parent", "path", "before")
+        .mapInArrow(_resolved, from_arrow_schema(_TERMS))
+    )
+
+
+def _packed_terms() -> Column:
+    """Aggregate: terms as one short text, which travels with every page that needs them."""
+    needed = [F.col(name).cast("long") for name in Term._fields if name not in Term._field_defaults]
+    return F.listagg(F.concat_ws(",", *needed), ";")
 
 
-@lru_cache(maxsize=256)
-def _reader(wrapper: str) -> Reader:
-    return Reader(Term.loads(wrapper))
+@lru_cache(maxsize=128)
+def _unpacked(packed: str) -> Wrapper:
+    return Wrapper(Term(*map(int, term.split(","))) for term in packed.split(";"))
 
 
-def main_text(page: str | None, wrapper: str | None) -> str:
-    """The article of one page. A page that its wrapper does not cover is aligned with it first."""
-    body = parse(page or "")
-    reader = _reader(wrapper) if wrapper else Reader(Term.of(body))
-    if not reader.covers(body):
-        reader = Reader(Term.loads(wrapper).absorb(Term.of(body)))
-    return " ".join(reader.blocks(body))
+def main_text(page: str | None, wrapper: Wrapper | None) -> str:
+    """The article of one page, which is its own wrapper if none is given."""
+    nodes = parse(page or "")
+    return " ".join(main_blocks(nodes, wrapper.match(nodes) if wrapper else Wrapper.of(nodes).terms))
 
 
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     rows = python_rows(pa.record_batch(list(arrays), ["html", "wrapper"]) for arrays in batches)
     while some := list(itertools.islice(rows, 256)):
-        yield pa.array([main_text(*row) for row in some], pa.string())
+        yield pa.array([main_text(page, packed and _unpacked(packed)) for page, packed in some], pa.string())
+
+
+def _paths(pages: pa.Array) -> pa.Array:
+    return pa.array([list({node.path for node in parse(page.as_py() or "")}) for page in pages], pa.list_(pa.int64()))
+
+
+def _with_wrappers(pages: DataFrame, terms: DataFrame, whole_terms: int) -> DataFrame:
+    """Add to each ``host`` and ``html`` its ``wrapper``: all of a small one, and of a large one the page's terms."""
+    large = materialize(terms.groupBy("host").count().where(F.col("count") > whole_terms).select("host"))
+    whole = terms.join(large, "host", "left_anti").groupBy("host").agg(_packed_terms().alias("wrapper"))
+    # Stored, so that Spark knows their size and moves the pages only if they are too large to broadcast.
+    wrapped = pages.join(materialize(whole), "host", "left")
+    if large.isEmpty():
+        return wrapped
+    others = pages.join(large, "host", "left_semi").withColumn("version", F.xxhash64("html"))
+    needed = others.select("host", "version", F.explode(F.arrow_udf(_paths, "array<long>")("html")).alias("path"))
+    parts = lookup(needed.distinct(), terms, ["host", "path"]).groupBy("host", "version")
+    others = lookup(others, parts.agg(_packed_terms().alias("wrapper")), ["host", "version"], "left").drop("version")
+    return wrapped.join(large, "host", "left_anti").unionByName(others)
 
 
 def extract_main_text(
-    pages: DataFrame, wrappers: DataFrame | None = None, *, url_column: str = "url", html_column: str = "html"
+    pages: DataFrame,
+    wrappers: DataFrame | None = None,
+    *,
+    url_column: str = "url",
+    html_column: str = "html",
+    whole_terms: int = 2_000,
 ) -> DataFrame:
     """Add each page's article as ``text``, in place of any column so named.
 
-    The article is the region of the host's wrapper whose slots hold the prose that differs from page
-    to page; ``<article>`` and ``<main>`` take precedence. Within it, boxes are skipped if their text is
-    the same on all pages, is mostly links, or is marked as a menu, advert, notice, form or comment.
-    Character references are decoded, white space becomes one space, and blocks are joined by one space.
+    The page is matched with its host's wrapper, and the article is read from the slots whose prose differs from
+    page to page (see ``articles``). Left out are text that the host's pages share, lists of links, repeated
+    records such as comments, and what its tag or role declares a menu, form or notice. Character references are
+    decoded, white space becomes one space, and blocks are joined by one space.
+
+    ``wrappers`` may be stored ones from an earlier crawl, and are inferred from ``pages`` if left out. A wrapper
+    of up to ``whole_terms`` terms travels whole. Of a larger one, each page looks up its own terms, which costs a
+    shuffle and gives the same text.
 
-    ``wrappers`` may come from an earlier crawl, and are inferred from ``pages`` if left out. A page
-    without a host is its own wrapper. Null or empty HTML gives an empty text, broken markup is
-    repaired, and long pages are read whole. Repeated rows give the same text, other columns stay, and
-    an empty table stays empty.
+    A page without a host is its own wrapper. Null or empty HTML gives an empty text, broken markup is repaired,
+    and pages of any length and depth are read whole. Of boxes with equal prose, the first is the article.
+    Repeated rows give the same text, other columns stay, and an empty table stays empty.
     """
     ship(pages.sparkSession)
     if wrappers is None:
-        # Stored, so that Spark knows their size and moves the pages only if they are too large to broadcast.
         wrappers = materialize(infer_wrappers(pages, url_column=url_column, html_column=html_column))
-    unused = "_" * max(map(len, pages.columns))
-    host, wrapper = f"{unused}host", f"{unused}wrapper"
-    known = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
-    joined = pages.join(known, host_of(column(url_column)) == F.col(host), "left")
-    text = F.arrow_udf(_main_texts, "string")(F.make_valid_utf8(column(html_column)), F.col(wrapper))
-    return joined.withColumn("text", text).drop(host, wrapper)
+    rows = pages.select(
+        host_of(column(url_column)).alias("host"),
+        F.make_valid_utf8(column(html_column)).alias("html"),
+        *(column(name).alias(f"own_{at}") for at, name in enumerate(pages.columns)),
+    )
+    text = F.arrow_udf(_main_texts, "string")("html", "wrapper")
+    restored = {name: F.col(f"own_{at}") for at, name in enumerate(pages.columns)} | {"text": text}
+    return _with_wrappers(rows, wrappers, whole_terms).select(*(value.alias(name) for name, value in restored.items()))

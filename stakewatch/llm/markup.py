@@ -1,4 +1,4 @@
-"""Untidy HTML as a balanced stream of block elements and texts.
+"""Untidy HTML as a balanced stream of block elements and texts, nested to any depth.
 
 Inline tags dissolve into the text around them, missing end tags are supplied, and scripts, styles
 and comments are skipped.
@@ -6,10 +6,21 @@ and comments are skipped.
 
 import html
 import re
+import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
 
-TEXT = "#text"
+from xxhash import xxh64_intdigest
+
+# The tokens for a text, and for the content of an element that has none.
+TEXT, NOTHING = "#text", ""
+# How strongly an element's markup says that it is furniture: not at all, by a name that may as well be a topic,
+# by a name that means little else, or by its tag, role or being hidden.
+UNMARKED, HINTED, NAMED, DECLARED = range(4)
+# What an element can hold, as bits. A field is a scrap of text such as an author, a date or a teaser's link.
+HEADLINE, HEADING, PARAGRAPH, FIELD, ARTICLE, MAIN, NAV = (1 << bit for bit in range(7))
+
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that lay a page out, and elements that carry prose.
 CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"}
@@ -17,57 +28,76 @@ _PROSE = HEADINGS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "figcaption", "figure", "hgroup", "li", "ol", "p",
     "pre", "summary", "tfoot", "th", "thead", "ul",
 }
-# Elements, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = {
-    "aside", "button", "dialog", "fieldset", "footer", "form", "header", "label", "menu", "nav", "select",
-}
+# Elements and roles that declare the furniture around an article.
+_FURNITURE_TAGS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav"}
+_FURNITURE_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "menu", "navigation", "search"}
+# Words that name furniture, words that sometimes do, and words that only say which part of a thing an element is.
 _FURNITURE_WORDS = {
-    "ad", "ads", "adsbygoogle", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "commentlist", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus",
-    "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pagination", "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "widget",
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
+    "commentlist", "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "modal", "nav",
+    "navbar", "navigation", "newsletter", "pagination", "popup", "promo", "replies", "sidebar", "sponsored",
+}
+_HINT_WORDS = {"alert", "menu", "notice", "related", "share", "social", "sponsor", "subscribe", "widget"}
+_PART_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "column", "container", "content", "form",
+    "icons", "inline", "inner", "item", "left", "links", "list", "main", "media", "outer", "page", "panel", "posts",
+    "right", "section", "signup", "slot", "stories", "text", "thread", "top", "unit", "wrap", "wrapper",
 }
-# Words in a name that tell what a container has or what an article is about, and not what it is.
-_STATE_WORDS = {"disabled", "enabled", "has", "no", "with", "without"}
-_TOPIC_WORDS = {"category", "tag"}
-# Elements whose content is no text of the page, elements without content, and elements that only frame the page.
-_SKIPPED = {
-    "audio", "canvas", "iframe", "noscript", "object", "script", "style", "svg", "template", "textarea", "title",
-    "video",
+# Words in a name that tell an element's state or topic, and not what it is.
+_STATE_WORDS = {
+    "active", "alt", "category", "current", "disabled", "enabled", "even", "first", "has", "is", "last", "no", "odd",
+    "tag", "with", "without",
 }
+# Elements whose content is no text of the page. Only the first two hide the rest of it if they are never closed.
+_CODE = {"script", "style"}
+_SKIPPED = _CODE | {"audio", "canvas", "iframe", "noscript", "object", "template", "textarea", "title", "video"}
+# Inline elements whose text is not read, elements without content, and elements that only frame the page.
+_MUTED = {"button", "label", "select", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _FRAMES = {"body", "head", "html"}
-# Skipped elements that hide nothing unless they are closed.
-_EMBEDDED = {"audio", "canvas", "object", "video"}
-# Elements that show their parent to hold a whole page or its article.
-_LANDMARKS = {"article", "h1", "main", "nav"}
-_BLOCKS = CONTAINERS | _PROSE | _FURNITURE_TAGS
+_BLOCKS = CONTAINERS | _PROSE | _FURNITURE_TAGS | {"header"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
-# As in browsers, elements nested deeper than some limit become siblings.
-_MAX_DEPTH = 100
+_LANDMARKS = {"article": ARTICLE, "main": MAIN, "nav": NAV}
+_FIELD_CHARS = 40
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The parts of a name that differ from page to page: numbers and hashes, but not the 2 in "box2".
+_SERIAL = re.compile(r"(?<![a-z\d])(?:[a-z]*+\d++[a-z][a-z\d]*+|\d++)|\d{2,}+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*+(\d{8})\d*+")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
-    """An element, or a text with its white space made single. ``label`` is what pages are aligned by."""
+    """An element, or a text with its white space made single.
+
+    Pages are aligned by ``path``, a hash of the node's ``label`` and of all those above it. The counts, the
+    ``digest`` of the text and the bits of what it ``holds`` cover everything below the node.
+    """
 
     tag: str
     label: str
-    is_furniture: bool = False
-    children: list["Node"] = field(default_factory=list)
+    mark: int = UNMARKED
     text: str = ""
+    chars: int = 0
     linked: int = 0
+    blocks: int = 0
+    digest: int = 0
+    holds: int = 0
+    path: int = 0
+    children: list["Node"] = field(default_factory=list)
+
+    @property
+    def has_fields(self) -> bool:
+        """Whether this has the shape of a comment or a teaser, rather than that of a chapter."""
+        is_box = self.tag in ("article", "div", "li", "section")
+        return is_box and self.blocks > 1 and self.holds & (FIELD | HEADING | HEADLINE) == FIELD
 
 
 @cache
@@ -81,29 +111,53 @@ def _skip(page: str, place: int, tag: str, attributes: str) -> int:
     following = _tags_of(tag, not closes_itself).search(page, place)
     if following and following[1]:
         return following.end()
-    return place if closes_itself or tag in _EMBEDDED else len(page)
+    return len(page) if tag in _CODE and not closes_itself else place
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _mark_of(name: str) -> int:
+    """A name is about its last word: "reader-comments" and "ad-slot" may be furniture, "share-price" is not."""
+    head = next((word for word in reversed(_words(name)) if word not in _PART_WORDS), None)
+    return NAMED if head in _FURNITURE_WORDS else HINTED if head in _HINT_WORDS else UNMARKED
 
 
 @lru_cache(maxsize=4_096)
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's label, without the numbers that differ from page to page, and its signs of furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, int]:
+    """An element's label, without what differs from page to page, and its mark."""
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
-    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    asides = _STATE_WORDS | _TOPIC_WORDS if tag in ("article", "main") else _STATE_WORDS if tag in CONTAINERS else set()
-    words = [word for name in names if asides.isdisjoint(name) for word in name]
-    signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
-    if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
-        signs.add("hidden")
-    return ".".join([tag, *words[:3]])[:60], frozenset(signs)
+    classes, ids, roles = (given.get(name, "").split() for name in ("class", "id", "role"))
+    classes = [name for name in classes if _STATE_WORDS.isdisjoint(_words(name))]
+    is_hidden = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
+    is_declared = is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_ROLES.isdisjoint(roles)
+    mark = DECLARED if is_declared else max(map(_mark_of, classes + ids), default=UNMARKED)
+    # Most ids are anchors within one page. Those of the layout are single or well-known words.
+    ids = [own for own in ids if _mark_of(own) or (tag == "div" and own.isalpha()) or _PART_WORDS >= {*_words(own)}]
+    names = (name if name.startswith("col-") else _SERIAL.sub("", name.lower()) for name in classes + ids + roles)
+    return ".".join([tag, *filter(None, names)]), mark
+
+
+def _is_frame(node: Node, body: Node) -> bool:
+    """Whether a marked element holds the article itself: some sites are one form, and some never close a menu."""
+    signs = MAIN | HEADLINE | (ARTICLE | NAV) * (node.tag == "form")
+    can_frame = node.tag in CONTAINERS or node.holds & (ARTICLE | MAIN)
+    return bool(can_frame and node.holds & signs) and 2 * node.chars > body.chars
 
 
 class _Builder:
     def __init__(self):
-        self.open = [Node("body", "body")]
+        self.nodes = [Node("body", "body")]
+        self.open, self.open_tags = self.nodes[:], Counter()
         self.pieces, self.linked, self.in_link = [], 0, False
+        # The inline element whose text is being left out, how many such are open, and how many blocks were before.
+        self.muted, self.muted_times, self.muted_depth = None, 0, 0
+        self.article_has_prose = False
 
     def text(self, raw: str) -> None:
+        if self.muted:
+            return
         if "&" in raw:
             raw = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
         self.pieces.append(raw)
@@ -112,97 +166,111 @@ class _Builder:
     def flush(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.open[-1].children.append(Node(TEXT, TEXT, text=text, linked=min(self.linked, len(text))))
+                linked = min(self.linked, len(text))
+                holds = self._kind_of_text(len(text), linked)
+                self._add(Node(TEXT, TEXT, UNMARKED, text, len(text), linked, 1, zlib.crc32(text.encode()), holds))
+                if self.open[-1].label == "p" and self.open_tags["article"]:
+                    self.article_has_prose |= not any(map(self.open_tags.get, ("aside", "header", "hgroup", "nav")))
             self.pieces, self.linked = [], 0
 
+    def _kind_of_text(self, chars: int, linked: int) -> int:
+        tag, label = self.open[-1].tag, self.open[-1].label
+        if tag == "h1":
+            return HEADLINE
+        if tag in HEADINGS:
+            return FIELD if linked == chars or (tag > "h3" and chars <= _FIELD_CHARS // 2) else HEADING
+        if chars <= _FIELD_CHARS and (tag in ("article", "div", "footer", "header") or label.startswith(("p.", "li."))):
+            return FIELD | PARAGRAPH * (tag == "p")
+        return PARAGRAPH * (tag in _PROSE)
+
+    def _add(self, node: Node) -> None:
+        self.open[-1].children.append(node)
+        self.nodes.append(node)
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _FRAMES:
-            self.pieces.append(" " if tag in ("br", "hr") else "")
+            self.text(" " if tag in ("br", "hr") else "")
             return
-        self.in_link |= tag == "a"
-        label, signs = _describe(tag, "" if tag == "a" else attributes)
-        if tag not in _BLOCKS and not signs:
+        self.in_link |= tag == "a" and "href" in attributes.lower()
+        label, mark = _describe(tag, "" if tag == "a" else attributes)
+        # A name says nothing about words within a sentence, only about the boxes that scripts fill.
+        if tag in _BLOCKS or (mark and (tag == "ins" or "-" in tag) and self.open[-1].tag not in _PROSE):
+            self._open_block(tag, label, mark)
+        elif attributes.endswith("/"):
             return
+        elif self.muted:
+            self.muted_times += tag == self.muted
+        elif tag in _MUTED or mark == DECLARED:
+            self.muted, self.muted_times, self.muted_depth = tag, 1, len(self.open)
+
+    def _open_block(self, tag: str, label: str, mark: int) -> None:
         self.flush()
-        ended = _ENDS.get(tag, ())
-        inline = tag not in _BLOCKS or tag in ("button", "label", "select")
-        while (self.open[-1].tag == "p" and not inline) or self.open[-1].tag in ended or len(self.open) > _MAX_DEPTH:
-            self.open.pop()
-        # The header of an article holds its headline, unlike that of the page.
-        if signs == {"header"} and any(node.tag in ("article", "main") for node in self.open):
-            signs = ()
-        node = Node(tag, label, bool(signs))
-        self.open[-1].children.append(node)
+        # As in browsers, a block ends a drawing that was left open.
+        if self.muted == "svg":
+            self.muted = None
+        while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
+            self.close()
+        # The header of an article holds its headline, unlike that of the page. In code, names are those of syntax.
+        is_own_header = label.endswith("header") and (self.open_tags["article"] or self.open_tags["main"])
+        if mark != DECLARED:
+            mark = UNMARKED if is_own_header or self.open_tags["pre"] else NAMED if tag == "header" else mark
+        # An article within another's prose is a reader's comment or a teaser.
+        node = Node(tag, label, DECLARED if tag == "article" and self.article_has_prose else mark)
+        self._add(node)
         self.open.append(node)
+        self.open_tags[tag] += 1
+
+    def close(self) -> str:
+        """End the innermost element, sum up what it holds, and give its tag."""
+        node = self.open[-1]
+        if not node.children:
+            self._add(Node(NOTHING, NOTHING))
+        elif node.label in CONTAINERS and node.tag not in _LANDMARKS:
+            node.label += ":" + node.children[0].tag
+        node.holds = _LANDMARKS.get(node.tag, 0)
+        for child in node.children:
+            node.chars += child.chars
+            node.linked += child.linked
+            node.blocks += child.blocks
+            node.digest += child.digest
+            node.holds |= child.holds
+        self.open_tags[self.open.pop().tag] -= 1
+        self.article_has_prose &= self.open_tags["article"] > 0
+        if len(self.open) < self.muted_depth:
+            self.muted = None
+        return node.tag
 
     def end(self, tag: str) -> None:
         self.in_link &= tag != "a" and tag not in _BLOCKS
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                self.flush()
-                del self.open[depth:]
-                return
-            if tag not in _BLOCKS:
-                return
-        self.pieces.append(" " if tag == "p" else "")
-
-
-class _Finisher:
-    """Completes the labels and marks that depend on what an element holds, or on what came before it."""
-
-    def __init__(self, page_chars: int):
-        self.page_chars = page_chars
-        self.open_articles, self.article_has_prose = 0, False
-
-    def settle(self, node: Node) -> tuple[int, set[str]]:
-        """Finish ``node`` and all below it. Gives its characters, and which of ``_LANDMARKS`` it holds."""
-        is_article = node.tag == "article"
-        # An article within another's prose is a reader's comment or a teaser.
-        had_prose = self.article_has_prose
-        node.is_furniture |= is_article and had_prose
-        self.open_articles += is_article
-        chars, landmarks = 0, _LANDMARKS.intersection([node.tag])
-        for child in node.children:
-            if child.tag == TEXT:
-                chars += len(child.text)
-            else:
-                more, found = self.settle(child)
-                chars += more
-                landmarks |= found
-        self.open_articles -= is_article
-        if is_article or node.is_furniture or node.tag in ("header", "hgroup"):
-            self.article_has_prose = had_prose
-        elif node.tag == "p" and chars and self.open_articles:
-            self.article_has_prose = True
-
-        if node.tag in CONTAINERS:
-            has_headline = "h1" in landmarks or "main" in landmarks
-            node.is_furniture |= not has_headline and _only_heads_comments(node)
-            # A frame around the whole article is no furniture, whatever it is called. Some sites are one large form.
-            is_frame = has_headline or (node.tag == "form" and bool(landmarks))
-            node.is_furniture &= not (is_frame and 2 * chars > self.page_chars)
-            if node.label == node.tag and node.tag not in ("article", "main") and node.children:
-                node.label += ">" + node.children[0].tag
-        node.label += "!" * node.is_furniture
-        return chars, landmarks
-
-
-def _only_heads_comments(node: Node) -> bool:
-    """Whether ``node`` is a box of articles that are furniture, with nothing else but their heading."""
-    return (
-        node.tag in ("div", "section")
-        and any(child.tag == "article" and child.is_furniture for child in node.children)
-        and all(child.is_furniture or child.tag in HEADINGS for child in node.children)
-    )
-
-
-def parse(page: str) -> Node:
-    """The body of ``page``. Any string is a page."""
-    builder, place, chars, unclosed = _Builder(), 0, 0, set()
+        if tag == self.muted:
+            self.muted_times -= 1
+            self.muted = tag if self.muted_times else None
+        elif self.open_tags.get(tag):
+            self.flush()
+            while self.close() != tag:
+                pass
+        elif tag == "p":
+            self.text(" ")
+
+    def finish(self) -> list[Node]:
+        self.flush()
+        while self.open:
+            self.close()
+        for node in self.nodes:
+            for child in node.children:
+                if child.mark and _is_frame(child, self.nodes[0]):
+                    child.tag, child.mark = child.tag if child.tag in CONTAINERS else "div", UNMARKED
+                child.label += "!" * (child.mark == DECLARED)
+                child.path = xxh64_intdigest(child.label.encode(), node.path) >> 1
+        return self.nodes
+
+
+def parse(page: str) -> list[Node]:
+    """The nodes of ``page`` in order, its body first. Any string is a page."""
+    builder, place, unclosed = _Builder(), 0, set()
     while markup := _MARKUP.search(page, place):
         if markup.start() > place:
             builder.text(page[place : markup.start()])
-            chars += markup.start() - place
         place = markup.end()
         closing, tag, attributes = markup.groups()
         if tag is None:
@@ -219,6 +287,4 @@ def parse(page: str) -> Node:
                 unclosed.add(tag)
             place = after
     builder.text(page[place:])
-    builder.flush()
-    _Finisher(chars + len(page) - place).settle(builder.open[0])
-    return builder.open[0]
+    return builder.finish()

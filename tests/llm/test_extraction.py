@@ -3,12 +3,13 @@
 import html
 import random
 import re
+import string
 
 import pytest
 
 from stakewatch.llm import extraction, queries, wrappers
 from stakewatch.llm.markup import parse
-from stakewatch.llm.wrappers import Term
+from stakewatch.llm.wrappers import Term, Wrapper
 from stakewatch.sources.tables import read_table
 from tests.llm.texts import prose
 
@@ -16,10 +17,11 @@ PAGES = "page_id long, url string, html string"
 
 
 def infer(*pages):
-    wrapper = Term.of(parse(pages[0]))
-    for page in pages[1:]:
-        wrapper.absorb(Term.of(parse(page)))
-    return wrapper
+    return Wrapper.of(*map(parse, pages))
+
+
+def extracted(table, *args, **options):
+    return tuple(row.text for row in sorted(extraction.extract_main_text(table, *args, **options).collect()))
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -28,20 +30,28 @@ def test_mismatches_become_slots_options_and_repeats():
     )
     expected = "<body><h2>#same</h2>(<pre>#same</pre>)?<h1>#text</h1><ul>(<li>#text</li>)+</ul></body>"
     assert wrapper.expression() == expected
-    assert Term.loads(wrapper.dumps()) == wrapper
     alternating = infer("<dt>a<dd>b<dt>c<dd>d", "<dd>e<dt>f").expression()
-    assert alternating == "<body>((<dt>#text</dt>)?(<dd>#text</dd>)?)+</body>"
+    assert alternating == "<body>((<dd>#text</dd>)?(<dt>#text</dt>)?)+</body>"
 
 
-def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
+def test_a_wrapper_accepts_what_its_expression_does_and_every_page_that_it_was_inferred_from():
     draw = random.Random(20)
     for _ in range(300):
         pages = [
             "".join(f"<h{level}></h{level}>" for level in draw.choices(range(1, 7), k=draw.randint(0, 5)))
-            for _ in range(4)
+            for _ in range(12)
         ]
-        merged = infer(*pages[:2]).absorb(infer(*pages[2:]))
-        assert all(re.fullmatch(merged.expression(), f"<body>{page}</body>") for page in pages), pages
+        wrapper = infer(*pages[:4])
+        assert all(re.fullmatch(wrapper.expression(), f"<body>{page}</body>") for page in pages[:4]), pages
+        for page in filter(None, pages):
+            is_matched = bool(re.fullmatch(wrapper.expression(), f"<body>{page}</body>"))
+            assert wrapper.accepts(parse(page)[0].children) == is_matched
+
+
+def test_countless_kinds_of_siblings_become_one_group_with_all_their_terms(monkeypatch):
+    monkeypatch.setattr(wrappers, "_STEPS_HELD", 2)
+    expected = "<body>((<h1>#same</h1>)?(<h2>#text</h2>)?(<h3>#same</h3>)?)+</body>"
+    assert infer("<h1>a<h2>b<h3>c", "<h2>d").expression() == expected
 
 
 @pytest.mark.parametrize(
@@ -59,10 +69,12 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
             "T the whole article",
         ),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<div>" * 5_000 + "<p>story</p><nav><p>Home</p><p>About</p></nav>", "story"),
+        ("<p>a<span hidden>b<span>c</span>d</span>, <button>go</button>e<svg><text>f</text></svg>", "a, e"),
         ("cut off <a href='x", "cut off"),
         ("&#" + "9" * 5_000 + ";", "�"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_single_pages(page, text):
     assert extraction.main_text(page, None) == text
@@ -129,19 +141,98 @@ def test_the_site_tells_article_from_template(spark):
     table = spark.createDataFrame(rows, PAGES).repartition(7)
     assert tuple(row.text for row in sorted(extraction.extract_main_text(table).collect())) == articles
     stored = extraction.infer_wrappers(table)
-    assert {
-        row.host: Term.loads(row.wrapper).pages for row in stored.collect()
-    } == {"hot.example.com": 40, "other.example.com": 20}
+    assert dict(stored.groupBy("host").max("pages").collect()) == {"hot.example.com": 40, "other.example.com": 20}
+    of_other = {Term(*row[1:]) for row in stored.where("host = 'other.example.com'").collect()}
+    assert of_other == set(infer(*pages[::3]).terms.values())
     redesigned = spark.createDataFrame([(1, "http://hot.example.com", "<nav>x</nav><main>new</main>")], PAGES)
     assert extraction.extract_main_text(redesigned, stored).first().text == "new"
 
 
-def test_wrappers_stay_bounded_and_lose_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_TERMS", 5)
-    page = "".join(f'<p class="{letter}">{letter}</p>' for letter in "abcdefgh")
-    wrapper = infer(page).trimmed()
-    assert len(list(wrapper.terms())) == 5
-    assert extraction.main_text(page, wrapper.dumps()) == "a b c d e f g h"
+@pytest.mark.parametrize(
+    ("layout", "article"),
+    [
+        ('<div class="post"><p>{0}</p><p>{1}</p></div><article><h2>{h}</h2><p>{short}</p></article>', "{0} {1}"),
+        ('<article><p>{0}</p><section id="related-work"><h2>{h}</h2><p>{1}</p></section></article>', "{0} {h} {1}"),
+        ('<article><p>{0}</p><div class="social"><h2>{h}</h2><p>{1}</p></div></article>', "{0} {h} {1}"),
+        ('<article><p>{0}</p><h2 id="social-impact">Social impact</h2><p>{1}</p></article>', "{0} Social impact {1}"),
+        ('<p>{0} It rose to <span class="share-price">5 dollars</span> today.', "{0} It rose to 5 dollars today."),
+        ('<article><p>{0}</p><pre>x = 1 <span class="hljs-comment"># one</span></pre></article>', "{0} x = 1 # one"),
+        ('<div class="top"><h1>{h}</h1><p>{0}</p></div><div class="rest"><p>{short}</p></div>', "{h} {0} {short}"),
+        ('<div class="top"><h1>{h}</h1><p>{0}</p></div><div class="rest">{short}</div>', "{h} {0} {short}"),
+        ("<article><p>{0}</p><svg><path d='M0'><p>{1}</p></article>", "{0} {1}"),
+        ('<div><p>{0}</p><div class="alert"><p>{short}</p></div><div class="ad">{h}</div><p>{1}</p>', "{0} {short} {1}"),
+        ('<div class="widget"><p>{0}</p><p>{1}</p></div><nav><a href="/">{h}</a></nav>', "{0} {1}"),
+        ("<div><h1>{h}</h1><table><tr><th>Name<td>{0}<tr><th>Size<td>{1}</table></div>", "{h} Name {0} Size {1}"),
+        ('<table><tr><td><a href="/">{h}</a></td><td>{0}<br>{1}</td></tr></table>', "{0} {1}"),
+        ('<div><h1>{h}</h1></div><div class="row"><p>{0}</div><div class="row"><p>{short}</div>', "{h} {0} {short}"),
+        ("<nav><a href='/'>{short}</a><article><h1>{h}</h1><p>{0}</p></article>", "{h} {0}"),
+    ],
+    ids=[
+        "a teaser as the only article element",
+        "a chapter named like furniture",
+        "a last chapter with only such a name",
+        "a heading named like furniture",
+        "words named like furniture",
+        "a comment in code",
+        "a short rest beside the lead",
+        "a short rest without paragraphs",
+        "a drawing that never closes",
+        "a call-out and an advert in the flow",
+        "an article named like furniture",
+        "a table of data",
+        "a table as layout",
+        "an article in rows",
+        "a menu that never closes",
+    ],
+)
+def test_no_prose_is_lost_on_a_host_or_alone(layout, article):
+    draw = random.Random(24)
+    fills = [((prose(draw, 50), prose(draw, 50)), {"h": prose(draw, 5), "short": prose(draw, 12)}) for _ in range(12)]
+    pages, articles = ([form.format(*long, **named) for long, named in fills] for form in (layout, article))
+    for wrapper in (infer(*pages), None):
+        assert [extraction.main_text(page, wrapper) for page in pages] == articles
+
+
+def varied_page(draw, layout):
+    """A page in one of three layouts with unmarked furniture, up to three comments and anchors of its own."""
+
+    def name():
+        return "".join(draw.choices(string.ascii_lowercase, k=9))
+
+    headline, blocks = prose(draw, 5), [prose(draw, draw.randint(3, 50)) for _ in range(draw.randint(1, 5))]
+    body = [f'<p id="{name()}" class="{name()}">{block}</p>' if layout == 2 else f"<p>{block}</p>" for block in blocks]
+    offer = draw.choice(["Sign up now.", "Get our letter.", "Try it free."])
+    body.insert(draw.randint(1, len(body)), f'<div class="q"><p>{offer}</p></div>')
+    remarks = [f'<div class="u">{prose(draw, 1)}</div><p>{prose(draw, 60)}</p>' for _ in range(draw.randint(0, 3))]
+    boxed = "".join(f'<div class="r">{remark}</div>' for remark in remarks)
+    about = "<div class='z'><p>" + "We have been in print for a hundred years. " * 20 + "</p></div>"
+    page = [
+        f'{about}<div class="a"><h1>{headline}</h1>{"".join(body)}<h3>Your say</h3>{boxed}</div>',
+        f'<div class="t"><h1>The Site</h1></div><div class="b post-{draw.randrange(999)}"><header><h1>{headline}</h1>'
+        f'</header><div class="c">{"".join(body)}</div></div><div class="d">{"".join(remarks)}</div>{about}',
+        f'<main><h1>{headline}</h1>{"".join(body)}<div class="e">{boxed}</div>{about}</main>',
+    ][layout]
+    return page, " ".join([headline, *blocks])
+
+
+def test_several_layouts_need_the_wrapper_and_give_one_text_however_they_are_dealt(spark):
+    draw = random.Random(25)
+    pages, articles = zip(*(varied_page(draw, number % 3) for number in range(600)))
+    assert not any(extraction.main_text(page, None) == article for page, article in zip(pages, articles))
+    table = spark.createDataFrame([(n, f"http://example.com/{n}", page) for n, page in enumerate(pages)], PAGES)
+    expected = set(infer(*pages).terms.values())
+    assert len(expected) > 1_000
+    for partitions in (1, 7, 211):
+        stored = extraction.infer_wrappers(table.repartition(partitions))
+        assert {Term(*row[1:]) for row in stored.collect()} == expected
+    assert extracted(table) == extracted(table, whole_terms=50) == articles
+
+
+def test_copies_of_an_article_do_not_make_it_template():
+    draw = random.Random(26)
+    article = prose(draw, 40)
+    pages = [f'<div class="ad">{prose(draw, 9)}</div><div class="x"><p>{article}</p></div>' for _ in range(40)]
+    assert extraction.main_text(pages[0], infer(*pages)) == article
 
 
 def test_odd_rows(spark):
