@@ -229,18 +229,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the response that it names, and its page as ``refers_to``.
 
     The records are stored once on the way, so drop ``payload`` first if only its size and digest are
-    needed. A revisit whose response is absent gets the status ``missing_original``.
+    needed. A revisit whose response is absent gets the status ``missing_original``. Of responses with one id,
+    that of the greatest page counts. Other columns stay, except that ``refers_to`` replaces any so named, and no
+    records give no rows.
     """
-    records = materialize(records)
+    records, unused = materialize(records.drop("refers_to")), "_" * (max(map(len, records.columns)) + 1)
     taken = [name for name in ("status", "payload_bytes", "payload_digest", "payload") if name in records.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = (
         records.where(~is_revisit & F.col("record_id").isNotNull())
         .groupBy(F.col("record_id").alias("refers_to_record"))
-        .agg(F.max(F.struct("page_id", *taken)).alias("original"))
+        .agg(F.max(F.struct("page_id", *taken)).alias(unused))
     )
-    original = F.col("original")
+    original = F.col(unused)
     filled = {name: F.coalesce(original[name], F.col(name)) for name in taken}
     filled |= {"status": F.coalesce(original["status"], F.lit("missing_original")), "refers_to": original["page_id"]}
     revisits = lookup(records.where(is_revisit), originals, ["refers_to_record"], "left").withColumns(filled)
-    return records.where(~is_revisit).unionByName(revisits.drop("original"), allowMissingColumns=True)
+    return records.where(~is_revisit).unionByName(revisits.drop(unused), allowMissingColumns=True)
