@@ -6,6 +6,7 @@ paragraphs to its last. Within the article, a box is left out only for what it h
 puts it; a name can tip that balance, but removes nothing by itself.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,12 +14,15 @@ from typing import NamedTuple
 
 from stakewatch.llm.markup import (
     ARTICLE,
+    COMMENTS,
     CONTAINERS,
     DECLARED,
     HEADING,
     HEADINGS,
+    HEADLINE,
     HINTED,
     MAIN,
+    NAMED,
     PARAGRAPH,
     TEXT,
     Node,
@@ -27,7 +31,10 @@ from stakewatch.llm.wrappers import Term
 
 # A box with the headline, or with an article or main element, outweighs another with up to so many times its prose.
 _HEADLINE_WEIGHT, _LANDMARK_WEIGHT = 3, 2
-_LINK_SHARE, _LAYOUT_CELL_SHARE, _BLURB_SHARE = 0.6, 0.6, 0.2
+# Furniture does not outweigh all the rest of a page this many times.
+_FRAME_WEIGHT = 3
+_LINK_SHARE, _LAYOUT_CELL_SHARE = 0.6, 0.6
+_HEADER = re.compile("banner|header|masthead")
 _TABLE_PARTS = {"table", "tbody", "tr"}
 # The elements whose children can be furniture. Elsewhere they are the cells or items of something larger.
 _HOLDERS = CONTAINERS - _TABLE_PARTS | {"body", "header"}
@@ -36,21 +43,24 @@ _BODY = Term(0, 0, False, False, 1, True, False, False, 1, 0)
 
 @dataclass(slots=True, eq=False)
 class _Box:
-    """A node with its term, and what may be article below it.
+    """A node with its term, and what may be article below it. Nothing is counted from children that are suspect.
 
-    ``prose`` adds the characters on this page to those that its slots hold on an average one. ``loose`` is the part
-    of it in paragraphs that are not boxed one by one, and a box ``runs_on`` if those are a repeated group.
+    ``prose`` adds the characters on this page to those that its slots hold on an average one. Paragraphs are
+    ``loose`` unless each has a box of its own, and a box ``runs_on`` if those are a repeated group. A widget opens
+    with a heading that is the same on every page.
     """
 
     node: Node
     term: Term
     children: list["_Box"]
     prose: float = 0.0
-    loose: float = 0.0
-    runs_on: bool = False
     has_paragraphs: bool = False
+    has_loose: bool = False
+    runs_on: bool = False
     headline: Term | None = None
+    has_article: bool = False
     has_records: bool = False
+    is_widget: bool = False
     is_suspect: bool = False
 
     @property
@@ -58,17 +68,9 @@ class _Box:
         return self.node.linked > _LINK_SHARE * self.node.chars and not self.headline
 
     @property
-    def is_widget(self) -> bool:
-        """Whether it opens with a heading that is the same on every page."""
-        first = self
-        while first.children and first.node.tag not in HEADINGS:
-            first = first.children[0]
-        return first.node.tag in HEADINGS and first.term.is_template
-
-    @property
-    def is_chapter(self) -> bool:
-        has_both = self.node.holds & (HEADING | PARAGRAPH) == HEADING | PARAGRAPH
-        return has_both and not (self.has_records or self.is_links or self.is_widget)
+    def is_passage(self) -> bool:
+        """Whether it reads like a part of an article: several blocks, with paragraphs that differ between pages."""
+        return self.has_paragraphs and self.node.blocks > 1 and not (self.has_records or self.is_links)
 
     @property
     def weight(self) -> float:
@@ -78,29 +80,31 @@ class _Box:
     def sum_up(self) -> None:
         node, term = self.node, self.term
         self.headline = term if node.tag == "h1" and not term.is_template else None
-        self.has_records = term.is_record
+        self.has_article, self.has_records = node.tag == "article", term.is_record
         for child in self.children:
             self.has_records |= child.has_records and child.node.mark != DECLARED
             if not child.is_suspect:
                 self.prose += child.prose
                 self.has_paragraphs |= child.has_paragraphs
+                self.has_article |= child.has_article
                 self.headline = self.headline or child.headline
                 if child.node.tag == "p" or not child.term.repeated:
-                    self.loose += child.loose
+                    self.has_loose |= child.has_loose
                     self.runs_on |= child.runs_on
-        if node.tag == "p":
-            self.loose, self.runs_on = self.prose, term.repeated
-        is_text = node.tag == "p" or node.tag in HEADINGS
-        if node.mark and node.mark != DECLARED:
-            is_cleared = (self.headline and self.headline.varies) or (node.mark == HINTED and self.is_chapter)
-            self.is_suspect = not (is_cleared or (is_text and node.mark == HINTED))
+        if node.tag == "p" and self.prose:
+            self.has_loose, self.runs_on = True, term.repeated
+        self.is_widget = term.is_template if node.tag in HEADINGS else any(own.is_widget for own in self.children[:1])
+        if node.mark == HINTED:
+            self.is_suspect = not (node.tag == "p" or node.tag in HEADINGS or (self.is_passage and not self.is_widget))
+        elif node.mark == NAMED:
+            self.is_suspect = not (self.headline and self.headline.varies and _HEADER.search(node.label))
         else:
-            self.is_suspect = node.mark == DECLARED or term.is_record
+            self.is_suspect = bool(node.mark or term.is_record)
 
 
-def _boxes(page: list[Node], terms: Mapping[int, Term], is_lenient: bool) -> _Box:
-    """The page's body. ``is_lenient`` trusts paragraphs that are most of the page, however they are boxed."""
-    times, waiting = Counter(node.path for node in page), {}
+def _boxes(page: list[Node], terms: Mapping[int, Term], rest: _Box | None = None) -> _Box:
+    """The page's body. If a suspect box far outweighs the ``rest`` of the page, it is the article after all."""
+    times, waiting, heaviest = Counter(node.path for node in page), {}, 0
     for node in reversed(page):
         term = terms[node.path] if node.path else _BODY
         if node.tag == TEXT:
@@ -109,9 +113,13 @@ def _boxes(page: list[Node], terms: Mapping[int, Term], is_lenient: bool) -> _Bo
         elif node.chars or not node.path:
             box = waiting[node] = _Box(node, term, [waiting.pop(own) for own in node.children if own.chars])
             box.sum_up()
-            if is_lenient and box.has_paragraphs and 4 * node.chars * times[node.path] > 3 * page[0].chars:
-                box.is_suspect &= node.mark == DECLARED or (node.mark > 0 and box.has_records)
-    return waiting[page[0]]
+            if box.is_suspect and node.mark != DECLARED and (box.has_paragraphs or node.blocks > 1):
+                heaviest = max(heaviest, weight := box.prose * times[node.path])
+                if rest and weight > _FRAME_WEIGHT * rest.weight:
+                    may_be_long = node.mark == COMMENTS or term.is_record
+                    box.is_suspect = may_be_long and bool(rest.has_paragraphs or (node.mark and rest.prose))
+    body = waiting[page[0]]
+    return body if rest or body.has_article or heaviest <= _FRAME_WEIGHT * body.weight else _boxes(page, terms, body)
 
 
 def _heaviest(box: _Box) -> list[_Box]:
@@ -133,16 +141,17 @@ def _heaviest(box: _Box) -> list[_Box]:
     return best
 
 
-def _continues(box: _Box, core: _Box, is_next: bool) -> bool:
+def _continues(box: _Box, core: _Box, is_next: bool = False, is_under_headline: bool = False) -> bool:
     """Whether a neighbour of the ``core`` is more of the same text."""
-    if box.is_suspect or not box.prose or box.is_links or box.is_widget or box.node.holds & ARTICLE:
+    node = box.node
+    if box.is_suspect or not box.prose or box.is_links or box.has_article or (box.is_widget and not is_under_headline):
         return False
-    if box.node.tag not in CONTAINERS or box.node.tag == "table" or box.is_chapter:
+    if box.has_loose or node.label == node.tag or node.tag in HEADINGS or node.tag in ("figure", "pre", "table"):
         return True
-    if box.loose:
-        return box.runs_on or not core.runs_on or box.prose >= _BLURB_SHARE * core.prose
+    if node.holds & HEADING:
+        return node.blocks == 1 or box.is_passage
     always_follows = is_next and (not box.term.optional or box.term.pages == core.term.pages)
-    return always_follows and not core.runs_on and not box.node.holds & PARAGRAPH
+    return always_follows and not (core.runs_on or box.has_paragraphs)
 
 
 def _article(body: _Box) -> list[_Box]:
@@ -163,11 +172,11 @@ def _article(body: _Box) -> list[_Box]:
             if starts and not siblings[starts[-1]].node.holds & ARTICLE:
                 before = siblings[starts[-1] : first]
             elif is_open:
-                before = [box for box in siblings[:first] if _continues(box, inner[0], is_next=False)]
+                before = [box for box in siblings[:first] if _continues(box, inner[0])]
         for at, box in enumerate(siblings[last + 1 :] if is_open else ()):
-            if box.has_records and not box.loose:
+            if box.has_records and not box.has_loose:
                 break
-            if _continues(box, inner[-1], is_next=at == 0):
+            if _continues(box, inner[-1], at == 0, any(own.node.tag == "h1" for own in before[:1])):
                 after.append(box)
         # Beyond the neighbours of the box that holds both core and headline, a page is about other things.
         is_open &= not (has_headline and len(siblings) > len(inner))
@@ -185,25 +194,27 @@ class _Setting(NamedTuple):
     is_followed: bool = True
 
 
-def _is_furniture(box: _Box, siblings: list[_Box], in_flow: bool, in_article: bool) -> bool:
+def _is_furniture(box: _Box, siblings: Counter, in_flow: bool, in_article: bool) -> bool:
+    """Whether to leave out a box of the article. ``siblings`` counts the labels beside it, its own included."""
     node = box.node
     if node.tag in HEADINGS:
         return box.term.is_template and (node.mark > 0 or (node.tag == "h1" and not in_article))
-    if node.label == "p" or (node.holds & (ARTICLE | MAIN) and box.prose and not box.is_suspect):
+    holds_article = node.holds & (ARTICLE | MAIN) and (box.prose or node.holds & HEADLINE)
+    if node.label == "p" or (holds_article and not box.is_suspect):
         return False
     if box.term.is_template:
         # Without a class, a quotation or a piece of code is the author's own, however many pages have it.
         return node.label != node.tag or not (in_article or node.tag in ("blockquote", "pre"))
     if box.is_links and (node.mark or node.tag in ("div", "section") or not (in_flow or in_article)):
-        return len(siblings) > 1 and not box.runs_on
+        return (len(siblings) > 1 or siblings[node.label] > 1) and not box.runs_on
     if not box.is_suspect:
         return False
     if not node.mark:
-        return not in_flow
-    if node.tag == "section" and box.is_chapter and any(own.node.label.startswith("section:") for own in siblings):
-        return False
-    is_prose = node.holds & PARAGRAPH and not box.has_records
-    return not (in_flow and is_prose and (node.mark == HINTED or node.blocks > 1 or node.tag == "p"))
+        return not (in_flow or in_article)
+    if node.tag == "section" and box.is_passage and node.mark != COMMENTS:
+        return not (in_flow or f"section:{node.children[0].tag}" in siblings)
+    is_prose = box.is_passage or (box.has_paragraphs and (node.mark == HINTED or node.tag == "p"))
+    return not (in_flow and is_prose)
 
 
 def _kept(boxes: list[_Box], places: Sequence[int], around: _Setting, are_judged: bool) -> Iterator[_Setting]:
@@ -213,11 +224,11 @@ def _kept(boxes: list[_Box], places: Sequence[int], around: _Setting, are_judged
         for at, box in enumerate(boxes)
         if box.prose and not (box.is_suspect or box.is_links or box.node.tag in HEADINGS)
     ]
-    is_followed = True
+    labels, is_followed = Counter(box.node.label for box in boxes), True
     for at, box in reversed(list(enumerate(boxes))):
         began = around.began or (bool(flow) and at != flow[0] and places[flow[0]] <= places[at])
         goes_on = around.goes_on or (bool(flow) and at != flow[-1] and places[at] <= places[flow[-1]])
-        is_furniture = are_judged and _is_furniture(box, boxes, began and goes_on, around.in_article)
+        is_furniture = are_judged and _is_furniture(box, labels, began and goes_on, around.in_article)
         if is_kept := box.node.mark != DECLARED and not is_furniture:
             yield _Setting(box, began, goes_on, around.in_article or box.node.tag == "article", is_followed)
         is_followed = is_kept
@@ -225,9 +236,7 @@ def _kept(boxes: list[_Box], places: Sequence[int], around: _Setting, are_judged
 
 def main_blocks(page: list[Node], terms: Mapping[int, Term]) -> list[str]:
     """The texts of the article in ``page``, whose paths have these ``terms``."""
-    body = _boxes(page, terms, is_lenient=False)
-    if not body.has_paragraphs:
-        body = _boxes(page, terms, is_lenient=True)
+    body = _boxes(page, terms)
     parts, texts, needed = _article(body), [], 0
     waiting = list(_kept(parts, range(len(parts)), _Setting(body), are_judged=len(parts) > 1))
     while waiting:

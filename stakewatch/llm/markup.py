@@ -16,8 +16,8 @@ from xxhash import xxh64_intdigest
 # The tokens for a text, and for the content of an element that has none.
 TEXT, NOTHING = "#text", ""
 # How strongly an element's markup says that it is furniture: not at all, by a name that may as well be a topic,
-# by a name that means little else, or by its tag, role or being hidden.
-UNMARKED, HINTED, NAMED, DECLARED = range(4)
+# by a name that means little else, by one for comments, which may well be long, or by its tag, role or being hidden.
+UNMARKED, HINTED, NAMED, COMMENTS, DECLARED = range(5)
 # What an element can hold, as bits. A field is a scrap of text such as an author, a date or a teaser's link.
 HEADLINE, HEADING, PARAGRAPH, FIELD, ARTICLE, MAIN, NAV = (1 << bit for bit in range(7))
 
@@ -33,10 +33,11 @@ _FURNITURE_TAGS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav
 _FURNITURE_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "menu", "navigation", "search"}
 # Words that name furniture, words that sometimes do, and words that only say which part of a thing an element is.
 _FURNITURE_WORDS = {
-    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "commentlist", "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "modal", "nav",
-    "navbar", "navigation", "newsletter", "pagination", "popup", "promo", "replies", "sidebar", "sponsored",
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "consent",
+    "cookie", "cookies", "footer", "header", "masthead", "modal", "nav", "navbar", "navigation", "newsletter",
+    "pagination", "popup", "promo", "sidebar", "sponsored",
 }
+_COMMENT_WORDS = {"comment", "commentlist", "comments", "disqus", "replies"}
 _HINT_WORDS = {"alert", "menu", "notice", "related", "share", "social", "sponsor", "subscribe", "widget"}
 _PART_WORDS = {
     "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "column", "container", "content", "form",
@@ -69,6 +70,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The parts of a name that differ from page to page: numbers and hashes, but not the 2 in "box2".
 _SERIAL = re.compile(r"(?<![a-z\d])(?:[a-z]*+\d++[a-z][a-z\d]*+|\d++)|\d{2,}+")
+_OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*+(\d{8})\d*+")
 
@@ -121,7 +123,8 @@ def _words(name: str) -> list[str]:
 def _mark_of(name: str) -> int:
     """A name is about its last word: "reader-comments" and "ad-slot" may be furniture, "share-price" is not."""
     head = next((word for word in reversed(_words(name)) if word not in _PART_WORDS), None)
-    return NAMED if head in _FURNITURE_WORDS else HINTED if head in _HINT_WORDS else UNMARKED
+    marks = {HINTED: _HINT_WORDS, NAMED: _FURNITURE_WORDS, COMMENTS: _COMMENT_WORDS}
+    return next((mark for mark, words in marks.items() if head in words), UNMARKED)
 
 
 @lru_cache(maxsize=4_096)
@@ -133,6 +136,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     is_hidden = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
     is_declared = is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_ROLES.isdisjoint(roles)
     mark = DECLARED if is_declared else max(map(_mark_of, classes + ids), default=UNMARKED)
+    if mark == NAMED and tag in ("article", "main"):
+        mark = HINTED
     # Most ids are anchors within one page. Those of the layout are single or well-known words.
     ids = [own for own in ids if _mark_of(own) or (tag == "div" and own.isalpha()) or _PART_WORDS >= {*_words(own)}]
     names = (name if name.startswith("col-") else _SERIAL.sub("", name.lower()) for name in classes + ids + roles)
@@ -211,7 +216,8 @@ class _Builder:
         while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
             self.close()
         # The header of an article holds its headline, unlike that of the page. In code, names are those of syntax.
-        is_own_header = label.endswith("header") and (self.open_tags["article"] or self.open_tags["main"])
+        is_inside = self.open_tags.get("article") or self.open_tags.get("main")
+        is_own_header = label.endswith("header") and (is_inside or _OWN_HEADER.search(label))
         if mark != DECLARED:
             mark = UNMARKED if is_own_header or self.open_tags["pre"] else NAMED if tag == "header" else mark
         # An article within another's prose is a reader's comment or a teaser.

@@ -88,7 +88,7 @@ def test_single_pages(page, text):
         '<form id="page"><nav>home</nav><div>{}</div></form>',
         "<article>{}<section><h2>2 replies</h2><article><p>Nice</article><article><p>Agreed</article></section>",
         "<article><header><p></p></header><article>{}</article></article>",
-        '<article>{}<div id="disqus_thread">Nice</div><ins class="adsbygoogle">Buy</ins><ol class="commentlist"><li>1st',
+        '<article>{}<div id="disqus_thread">Nice</div><ins class="adsbygoogle">Buy</ins><ol class="commentlist"><li>1',
         '<article>{}<div role="alert">Saved</div><video>No player</video><object><p>No plug-in</p></object></article>',
         '<script src="a.js"/>run()</script><script src="b.js"/><article>{}</article><script>run()</script>',
         "<video>" * 50_000 + "<article>{}</article>",
@@ -160,11 +160,16 @@ def test_the_site_tells_article_from_template(spark):
         ('<div class="top"><h1>{h}</h1><p>{0}</p></div><div class="rest"><p>{short}</p></div>', "{h} {0} {short}"),
         ('<div class="top"><h1>{h}</h1><p>{0}</p></div><div class="rest">{short}</div>', "{h} {0} {short}"),
         ("<article><p>{0}</p><svg><path d='M0'><p>{1}</p></article>", "{0} {1}"),
-        ('<div><p>{0}</p><div class="alert"><p>{short}</p></div><div class="ad">{h}</div><p>{1}</p>', "{0} {short} {1}"),
+        ('<div><p>{0}</p><div class="alert"><p>{short}</p></div><div class="ad">{h}</div><p>{1}', "{0} {short} {1}"),
         ('<div class="widget"><p>{0}</p><p>{1}</p></div><nav><a href="/">{h}</a></nav>', "{0} {1}"),
         ("<div><h1>{h}</h1><table><tr><th>Name<td>{0}<tr><th>Size<td>{1}</table></div>", "{h} Name {0} Size {1}"),
         ('<table><tr><td><a href="/">{h}</a></td><td>{0}<br>{1}</td></tr></table>', "{0} {1}"),
         ('<div><h1>{h}</h1></div><div class="row"><p>{0}</div><div class="row"><p>{short}</div>', "{h} {0} {short}"),
+        ('<div class="widget"><h3>{h}</h3><div>{0}<br>{1}</div></div><div class="sidebar">{short}', "{h} {0} {1}"),
+        ('<article class="cookies"><p>{0}</p><p>{1}</p></article><div class="f"><p>{h}</p></div>', "{0} {1}"),
+        ('<div><div class="post-header"><h1>{h}</h1></div><div class="post-content"><p>{0}</div></div>', "{h} {0}"),
+        ('<div><h1>{h}</h1><div class="a"><p>{0}</div><div><h2>Outlook</h2><p>{short}', "{h} {0} Outlook {short}"),
+        ("<article><p>{0}<div><div>{h}</div><p>{1}</div><div><div>{h}</div><p>{1}", "{0} {h} {1} {h} {1}"),
         ("<nav><a href='/'>{short}</a><article><h1>{h}</h1><p>{0}</p></article>", "{h} {0}"),
     ],
     ids=[
@@ -182,6 +187,11 @@ def test_the_site_tells_article_from_template(spark):
         "a table of data",
         "a table as layout",
         "an article in rows",
+        "an article without paragraphs in a widget",
+        "an article about cookies",
+        "a headline in the post's own header",
+        "a last chapter with a standing heading",
+        "steps at the end of an article",
         "a menu that never closes",
     ],
 )
