@@ -8,23 +8,23 @@ and texts of any length.
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.llm import jaccard, quality, queries, toxicity
-from stakewatch.sources.folders import materialize
+from stakewatch.sources.folders import through_steps
 from stakewatch.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a lexicon learned from ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop documents that score 0.7 or more by a lexicon learned from ``labels``. Null and empty texts stay."""
     lexicon = toxicity.learn_lexicon(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, lexicon, queries.TOXIC_FROM)
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a weakly supervised scorer takes for junk, and those without a word."""
+    """Keep documents that a weakly supervised scorer gives 0.5 or more. Those without a word go."""
     return quality.drop_junk(docs, quality.train_quality_model(docs), queries.GOOD_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each class of near copies, once. Rows without id or words stay."""
+    """Keep the least ``doc_id`` of each class of texts 0.8 or more alike, once. Rows without id or words stay."""
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -42,8 +42,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is stored as Parquet, read back, and removed once used."""
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return through_steps(read_table(spark, sf_dir, "documents"), steps)

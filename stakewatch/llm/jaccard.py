@@ -13,14 +13,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.llm import links
 from stakewatch.llm.ragged import Ragged
 from stakewatch.llm.runtime import column, cuts, model_udf, with_fields
 from stakewatch.llm.shingles import SKETCH, Shingler
-from stakewatch.operators.relational import lookup
+from stakewatch.operators.relational import broadcast_if_small, lookup
 from stakewatch.sources.folders import materialize
 
 _VALUES_PER_STEP = 32
@@ -102,10 +102,7 @@ class BayesianJoin:
 
     def shortlist(self, tiles: pa.Table) -> pa.Table:
         """The rows that have a pair to verify in their tile."""
-        wanted = np.zeros(tiles.num_rows, bool)
-        for left, right in self.candidates(tiles):
-            wanted[left] = wanted[right] = True
-        return tiles.filter(wanted)
+        return links.involved(tiles, self.candidates(tiles))
 
     def verified(self, tiles: pa.Table) -> Iterator[links.Pairs]:
         """The candidates whose exact similarity reaches the threshold."""
@@ -190,7 +187,7 @@ def similar_documents(
     shared = lookup(entries, links.bucket_blocks(entries, block_words), ["bucket"])
     # Joined by id alone, the different texts under one id would all be paired with each other.
     signed = shared.join(nodes.select("node", "version", "copies", "signature"), ["node", "version"])
-    tiles = links.tiled(signed, "version")
+    tiles = links.tiled(signed, "node", "version")
     shortlist = links.map_tiles(tiles, join.shortlist, tiles.schema)
 
     with_text = shortlist.join(texts.withColumnRenamed("id", "node"), ["node", "version"])
@@ -199,12 +196,36 @@ def similar_documents(
     return links.classes(members, nodes, found).withColumnsRenamed({"id": id_column, "component_id": "class_id"})
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
-    """Of each class of ``similar_documents``, the row with the least id, with all its columns.
+def _once_each(rows: DataFrame, key: Column) -> DataFrame:
+    """One row per ``key``, chosen by its values so that every run takes the same."""
+    whole = F.struct(*map(column, rows.columns))
+    return rows.groupBy(key).agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("row")).select("row.*")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """Of each class of ``similar_documents``, one row with the least id, with all its columns.
 
-    An id that repeats stays once. Rows with a null id all stay.
+    Only the keys of the rows that go are joined to ``docs``, by broadcast while they are few. Where ids repeat, a
+    document is an id with its text: unrelated texts under one id all stay, and a hash of the values picks among
+    similar ones. Rows with a null id or without a word all stay, and an empty table stays empty.
     """
-    verdicts = similar_documents(docs, id_column=id_column, **options)
-    kept = verdicts.where("kept").select(column(id_column))
-    named = docs.join(kept, [id_column], "left_semi").dropDuplicates([id_column])
-    return named.select(*map(column, docs.columns)).union(docs.where(column(id_column).isNull()))
+    own_id, text = column(id_column).cast("long"), column(text_column)
+    named = docs.where(own_id.isNotNull())
+    ids_repeat = not named.select(own_id.alias("id")).groupBy("id").count().where("count > 1").isEmpty()
+    key = F.when(own_id.isNotNull(), F.xxhash64(own_id, text)) if ids_repeat else own_id
+    keyed = named.select(key.alias("key"), own_id.alias("id"), text.alias("text"))
+    linked = similar_documents(keyed, id_column="key", **options).where(F.col("n_links") > 0)
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        unused = "_" * (max(map(len, docs.columns)) + 1)
+        return docs.join(broadcast_if_small(keys.select(F.col("key").alias(unused))), key == F.col(unused), how)
+
+    if not ids_repeat:
+        return joined(materialize(linked.where(~F.col("kept")).select("key")), "left_anti")
+    versions = keyed.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
+    members = materialize(linked.select("key", "class_id").distinct().join(versions, "key"))
+    firsts = members.groupBy("class_id").agg(F.min(F.struct("id", "key", "rows")).alias("first")).select("first.*")
+    others = materialize(members.join(firsts.where("rows = 1"), "key", "left_anti"))
+    return joined(others, "left_anti").union(_once_each(joined(firsts.where("rows > 1"), "left_semi"), key))

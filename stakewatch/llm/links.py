@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.llm.ragged import spans
-from stakewatch.llm.runtime import cuts, ship
+from stakewatch.llm.runtime import cuts, ship, task_count
 from stakewatch.operators.graph import connected_components
 from stakewatch.operators.relational import lookup
 from stakewatch.sources.folders import materialize
@@ -34,13 +34,13 @@ def bucket_blocks(entries: DataFrame, block_load: int) -> DataFrame:
     return sizes.where(F.col("members") > 1).select("bucket", blocks.alias("blocks"))
 
 
-def tiled(entries: DataFrame, content: str) -> DataFrame:
+def tiled(entries: DataFrame, *identity: str) -> DataFrame:
     """Copy each entry into the tiles of its block: ``bucket`` and ``blocks`` become ``tile`` and ``side``.
 
-    The column ``content`` tells apart entries with one ``node``, so that a much-used id fills no single block.
+    The columns ``identity`` must tell all entries of a bucket apart, so that a much-used id fills no single block.
     """
     blocks = F.coalesce("blocks", F.lit(1))
-    entries = entries.withColumn("block", F.pmod(F.xxhash64("node", content), blocks))
+    entries = entries.withColumn("block", F.pmod(F.xxhash64(*identity), blocks))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     block, other = F.col("block"), F.col("other")
     tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other))
@@ -69,9 +69,7 @@ def map_tiles(entries: DataFrame, compare: Callable[[pa.Table], pa.Table], retur
 
     spark = entries.sparkSession
     ship(spark)
-    # A tile is small in bytes but large in work, so adaptive execution must not merge partitions.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return entries.repartition(tasks, "tile").sortWithinPartitions("tile", "side").mapInArrow(run, returns)
+    return entries.repartition(task_count(spark), "tile").sortWithinPartitions("tile", "side").mapInArrow(run, returns)
 
 
 def range_pairs(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[Pairs]:
@@ -97,6 +95,14 @@ def tile_pairs(tiles: pa.Table) -> Iterator[Pairs]:
     return range_pairs(rows, low, high)
 
 
+def involved(tiles: pa.Table, pairs: Iterable[Pairs]) -> pa.Table:
+    """The rows that are part of any of the ``pairs``."""
+    wanted = np.zeros(tiles.num_rows, bool)
+    for left, right in pairs:
+        wanted[left] = wanted[right] = True
+    return tiles.filter(wanted)
+
+
 def summarize(tiles: pa.Table, links: Iterable[Pairs]) -> pa.Table:
     """Links between rows as ``FOUND``. A link to a node counts for each of its ``copies``."""
     nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,26 @@ def test_odd_rows(spark):
     assert jaccard.drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_a_repeated_id_loses_only_true_duplicates_and_always_the_same(spark):
+    draw = random.Random(7)
+    first, second, third = (prose(draw, 80) for _ in range(3))
+    staying = [(1, first, "a"), (2, second, "a"), (2, third, "a"), (3, "", "a"), (3, "", "a"), (3, None, "a")]
+    rows = [*staying, (2, first + " more", "a"), (2, second, "b"), (2, third + " more", "a"), (4, second, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = [Counter(map(tuple, jaccard.drop_near_duplicates(own).collect())) for own in (docs, docs.repartition(3))]
+    assert kept[0] == kept[1]
+    assert Counter((row[0], row[1] and row[1][:99]) for row in kept[0].elements()) == Counter(
+        (row[0], row[1] and row[1][:99]) for row in staying
+    )
+
+
+def test_dropping_a_few_copies_moves_no_text(spark, capsys):
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(enumerate("aba"), "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(0, "a"), (1, "b")]
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_sample_table(spark, sample_dir):
     ids, texts = zip(*read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     assert found(queries.duplicate_documents(spark, sample_dir)) == brute_force(list(ids), texts)
