@@ -2,10 +2,12 @@
 
 A hash rotates a vector, by three rounds of sign flips and fast Hadamard transforms, and names the
 nearest signed axis. A table's bucket is a few such hashes. All but the last decide which task gets
-the vector. There it also probes the buckets of the last hash's next-nearest axes, so that probing
-costs no shuffle. Every candidate pair is verified by its cosine in double precision.
+the vector's entry. There it also probes the buckets of the last hash's next-nearest axes, so that probing
+costs no shuffle. An entry carries no vector, only its axes and 128 signs of further rotations, which rule out
+nearly all unrelated pairs. Vectors are fetched for the rest, and verified by their cosine in double precision.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.llm import links
-from stakewatch.llm.runtime import column, model_udf
+from stakewatch.llm.ragged import Ragged
+from stakewatch.llm.runtime import column, model_udf, with_fields
 from stakewatch.llm.vectors import matrix, row_products, squared_norm
 from stakewatch.operators.relational import lookup
 from stakewatch.sources.folders import materialize
@@ -25,8 +28,9 @@ from stakewatch.sources.folders import materialize
 _ROUNDS, _MIN_WIDTH = 3, 16
 _VALUES_AT_ONCE = 1 << 18
 _TRIAL_PAIRS = 4_000
-# Unrelated vectors per task group, above which a table gets one more hash.
-_GROUP_ROWS = 512
+# The signs in a sketch, and the share of pairs right at the threshold that it may rule out.
+_SKETCH_BITS, _SKETCH_LOSS = 128, 1e-4
+_HASHED = "struct<sketch: binary, codes: array<struct<route: long, probes: binary>>>"
 
 
 def hadamard(values: np.ndarray) -> np.ndarray:
@@ -45,6 +49,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
+def _as_binary(rows: np.ndarray) -> pa.Array:
+    return Ragged(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).to_binary()
+
+
+def _most_differing_signs(threshold: float) -> int:
+    """In how many signs the sketches of all but the unluckiest pairs at ``threshold`` differ."""
+    chance, bits = math.acos(threshold) / math.pi, _SKETCH_BITS
+    exactly = (math.comb(bits, count) * chance**count * (1 - chance) ** (bits - count) for count in range(bits + 1))
+    return sum(share < 1 - _SKETCH_LOSS for share in itertools.accumulate(exactly))
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
     """``tables`` of ``hashes`` cross-polytope hashes each, the last of them with ``probes`` axes."""
@@ -97,29 +112,53 @@ class CrossPolytope:
         chance = (self.meet(routes[:, 0], probes[:, 0], trial, trial + _TRIAL_PAIRS).sum() + 1) / (_TRIAL_PAIRS + 2)
         return replace(self, tables=math.ceil(math.log(1 - recall) / math.log(1 - chance)))
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """Per vector, the signs of rotated components as bytes. Two vectors differ in a share of angle / pi of them."""
+        shape = _ROUNDS, self.width, math.ceil(_SKETCH_BITS / self.width), 1
+        rotated = units.T.astype(np.float32)[:, None, :]
+        for signs in np.random.default_rng([self.seed, 1]).choice(np.float32([-1, 1]), shape):
+            rotated = hadamard(rotated * signs)
+        return np.packbits(rotated.reshape(-1, len(units))[:_SKETCH_BITS].T > 0, axis=1)
+
+    @property
+    def _axis_type(self) -> np.dtype:
+        return np.min_scalar_type(2 * self.width - 1)
+
     def entries(self, vectors: pa.Array) -> pa.Array:
-        """Per vector, a list with each table's route and probes."""
-        routes, probes = self.codes(_unit(matrix(vectors, self.width, np.float64)))
-        axes = pa.ListArray.from_arrays(np.arange(routes.size + 1, dtype=np.int32) * self.probes, probes.ravel())
+        """Per vector, its sketch and a list with each table's route and probes."""
+        units = _unit(matrix(vectors, self.width, np.float64))
+        routes, probes = self.codes(units)
+        axes = _as_binary(probes.reshape(-1, self.probes).astype(self._axis_type))
         tables = pa.StructArray.from_arrays([routes.ravel(), axes], ["route", "probes"])
-        return pa.ListArray.from_arrays(np.arange(len(routes) + 1, dtype=np.int32) * self.tables, tables)
+        codes = pa.ListArray.from_arrays(np.arange(len(routes) + 1, dtype=np.int32) * self.tables, tables)
+        return pa.StructArray.from_arrays([_as_binary(self.sketches(units)), codes], ["sketch", "codes"])
+
+    def candidates(self, tiles: pa.Table, threshold: float) -> Iterator[links.Pairs]:
+        """The pairs in ``tiles`` whose lesser key probes the other's bucket, and whose sketches are close."""
+        probed = Ragged.of_bytes(tiles["probes"].chunk(0), self._axis_type).values.reshape(-1, self.probes)
+        words = Ragged.of_bytes(tiles["sketch"].chunk(0), np.uint64).values.reshape(len(probed), -1).T.copy()
+        keys, (own, faced) = tiles["key"].to_numpy(), links.side_keys(tiles)
+        # Within a bucket the keys rise, so the hosts of a seeker are the end of it.
+        ranks = np.unique(keys, return_inverse=True)[1]
+        homes = (own * 2 * self.width + probed[:, 0]) * len(keys) + ranks
+        order = np.argsort(homes)
+        sought = (faced[:, None] * 2 * self.width + probed) * len(keys)
+        low, high = (np.searchsorted(homes[order], (sought + rank).ravel()) for rank in (ranks[:, None] + 1, len(keys)))
+        most = _most_differing_signs(threshold)
+        for seeker, at in links.range_pairs(np.repeat(np.arange(len(keys)), self.probes), low, high):
+            host = order[at]
+            close = sum(np.bitwise_count(word[seeker] ^ word[host]) for word in words) <= most
+            yield seeker[close], host[close]
 
     def verified(self, tiles: pa.Table, threshold: float) -> Iterator[links.Pairs]:
-        """The close pairs in ``tiles``. The lesser node probes, and only the first table to find a pair reports it."""
+        """The candidates whose cosine reaches ``threshold``. Only the first table to find a pair reports it."""
         units = _unit(matrix(tiles["vector"], self.width, np.float64))
-        probed = matrix(tiles["probes"], self.probes, np.int64)
         nodes, groups, table = (tiles[name].to_numpy() for name in ("node", "group", "table"))
-        own, faced = links.side_keys(tiles)
-        homes = own * 2 * self.width + probed[:, 0]
-        order = np.argsort(homes)
-        sought = (faced[:, None] * 2 * self.width + probed).ravel()
-        low, high = (np.searchsorted(homes[order], sought, side) for side in ("left", "right"))
         routes = np.zeros((self.tables, len(units)), np.int64)
         probes = np.zeros((self.tables, len(units), self.probes), np.int32)
         hashed = np.zeros(len(units), bool)
-        for seeker, at in links.range_pairs(np.repeat(np.arange(len(units)), self.probes), low, high):
-            host = order[at]
-            wanted = (nodes[seeker] < nodes[host]) & (groups[seeker] == groups[host])
+        for seeker, host in self.candidates(tiles, threshold):
+            wanted = (nodes[seeker] != nodes[host]) & (groups[seeker] == groups[host])
             seeker, host = seeker[wanted], host[wanted]
             close = row_products(units, units, seeker, host) >= threshold
             seeker, host = seeker[close], host[close]
@@ -141,8 +180,8 @@ def near_duplicate_vectors(
     vector_column: str = "embedding",
     within: str | None = None,
     recall: float = 0.995,
-    probes: int = 4,
-    block_values: int = 1 << 17,
+    probes: int = 8,
+    block_values: int = 1 << 19,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``, and only those equal in the column ``within``.
@@ -151,7 +190,9 @@ def near_duplicate_vectors(
     least id reachable, its own included) and ``kept`` (whether that is its own). No pair below the
     threshold is linked. A pair right at it is found with probability ``recall`` at any table size, and
     a closer one more surely. Exact copies are always linked, and are hashed and compared only once.
-    Buckets with more than ``block_values`` components are split over tasks, not capped.
+    Buckets with more than ``block_values`` components are split over tasks, not capped. A table gets
+    enough hashes for the largest group to fill its buckets to half of that, and each hash about doubles the
+    tables: at 64 components there are 8 up to half a million rows in a group, and 16 up to 67 million.
 
     A row links with nothing if its id, ``within`` value or vector is null, the vector is zero or empty,
     or a component is null or not finite. Repeated rows are copies of each other; different vectors
@@ -178,21 +219,31 @@ def near_duplicate_vectors(
             F.first("vector").alias("vector"),
         )
     )
-    count, longest = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    groups = nodes.groupBy("group").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"))
+    largest, longest = groups.agg(F.max("rows"), F.max("width")).first()
     width = max(_MIN_WIDTH, 1 << ((longest or 1) - 1).bit_length())
-    leading = max(1, math.ceil(math.log(max(count, 1) / _GROUP_ROWS, 2 * width)))
+    leading = max(1, math.ceil(math.log(2 * (largest or 1) * width / block_values, 2 * width)))
     family = CrossPolytope(width, leading + 1, probes, seed=seed).for_recall(threshold, recall)
 
-    hash_all = model_udf(
-        vectors.sparkSession, family, CrossPolytope.entries, "array<struct<route: long, probes: array<int>>>"
+    hash_all = model_udf(vectors.sparkSession, family, CrossPolytope.entries, _HASHED)
+    keyed = nodes.withColumn("key", F.col("digest.high")).drop("digest")
+    hashed = with_fields(keyed, hash_all("vector"), "sketch", "codes")
+    hashed = materialize(hashed.select("key", "group", "sketch", "codes"))
+    entries = hashed.select("*", F.posexplode("codes").alias("table", "code")).select(
+        "key",
+        "table",
+        "sketch",
+        "code.probes",
+        F.xxhash64("group", "table", "code.route").alias("bucket"),
+        F.lit(width).alias("load"),
     )
-    hashed = materialize(nodes.drop("digest").withColumn("codes", hash_all("vector")))
-    entries = hashed.select("node", "copies", "group", "vector", F.posexplode("codes").alias("table", "code"))
-    bucket = F.xxhash64("group", "table", "code.route")
-    entries = entries.withColumns({"bucket": bucket, "probes": F.col("code.probes"), "load": F.lit(width)}).drop("code")
     crowded = materialize(links.bucket_blocks(entries, block_values).where(F.col("blocks") > 1))
+    tiled = links.tiled(lookup(entries, crowded, ["bucket"], "left"), "key")
+    shortlist = links.map_tiles(
+        tiled, lambda tiles: links.involved(tiles, family.candidates(tiles, threshold)), tiled.schema
+    )
     found = links.map_tiles(
-        links.tiled(lookup(entries, crowded, ["bucket"], "left"), "vector"),
+        materialize(shortlist).join(keyed, "key"),
         lambda tiles: links.summarize(tiles, family.verified(tiles, threshold)),
         links.FOUND,
     )

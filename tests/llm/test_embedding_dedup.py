@@ -1,6 +1,8 @@
 import numpy as np
 
+from stakewatch.llm import links, queries
 from stakewatch.llm.embedding_dedup import hadamard, near_duplicate_vectors
+from stakewatch.sources.tables import table_path
 from tests.llm.texts import expected_classes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -47,6 +49,30 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not n_links[500:1_000].any()
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 1.0, 1.0, 1.0], 0), (2, [2.0, 0.0, 0.0, 0.0], 0), (3, [0.0, 1.0, 0.0, 0.0, 1e-6], 0)]
+    assert classes(spark, rows, threshold=0.5) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+def test_the_query_finds_planted_links_and_fetches_hardly_any_other_vector(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(3_000, 64)).astype(np.float32)
+    vectors[100:200] = vectors[:100] + 0.2 * vectors[100:200]
+    labels = [number % 2 if number < 190 else 7 for number in range(3_000)]
+    table = spark.createDataFrame(zip(range(3_000), vectors.tolist(), labels), SCHEMA.replace("double", "float"))
+    table.write.parquet(table_path(str(tmp_path), "embeddings"))
+    dealt, map_tiles = [], links.map_tiles
+    monkeypatch.setattr(links, "map_tiles", lambda entries, *rest: dealt.append(entries) or map_tiles(entries, *rest))
+
+    units = unit(vectors.astype(float))
+    is_link = ((units @ units.T >= 0.93) & np.equal.outer(labels, labels)).tolist()
+    found = sorted(map(tuple, queries.duplicate_embeddings(spark, str(tmp_path)).collect()))
+    assert found == expected_classes(list(range(3_000)), lambda a, b: is_link[a][b])
+    assert sum(row[1] for row in found) == 180
+    assert "vector" not in dealt[0].columns
+    assert dealt[1].count() < 0.05 * dealt[0].count()
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(10 + place, vector, 1) for place, vector in enumerate(alone * 2)]
