@@ -1,113 +1,112 @@
-"""Exact top-k search, pruned by segment statistics from coarse to fine (Hwang, Han and Ahn, 2012).
+"""Exact top-k search, pruned by segment statistics from coarse to fine (see ``segments``).
 
-Cut two vectors into segments of length ``l``. Per segment, their squared distance is at least
-``l * ((mean - mean')^2 + (deviation - deviation')^2)``. The norms are known, so this also bounds
-the inner product from above. A candidate whose bound cannot reach the query's k-th best score so far
-is dropped; the survivors of the finest level get their exact score.
+A bounded sample of the candidates gives the centres of regions, and a floor for each query. The candidates are
+laid out in blocks, region after region, and a query is sent only to the blocks with a region that can reach its
+floor. The sample decides how much work is saved, never the result.
 
-The bounds bite on smooth or clustered vectors. On isotropic noise only the finest level prunes.
+The bounds bite on smooth or clustered vectors. On isotropic noise they rule out next to nothing, so every query
+meets every block, and the search takes the time of a matrix product.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from stakewatch.llm.runtime import column, ship
-from stakewatch.llm.vectors import matrix, row_products, squared_norm
+from stakewatch.llm.ragged import Ragged, spans
+from stakewatch.llm.runtime import column, model_udf, sampled, ship, task_count, with_fields
+from stakewatch.llm.segments import Block, Regions, Search, by_region, fit_centres, nearest_centres
+from stakewatch.llm.vectors import is_finite
 from stakewatch.sources.folders import materialize
 
 METRICS = ("inner_product", "squared_distance")
 
-# Below these squared norms, no score overflows a long or a double.
-_MAX_INTEGER_NORM, _MAX_REAL_NORM = 2.0**60, 1e300
-_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 512, 2_048
-_ROUNDING = 1e-9
+_MAX_REGIONS, _SAMPLED_PER_REGION = 1_024, 8
+# The sample is this part of the candidates, so that searching it adds little, but has at least so many of them.
+_SAMPLE_SHARE, _MIN_SAMPLE = 1 / 8, 1_024
+_LOCATION = "struct<region: long, gap: double, norm: double>"
 
 
-def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """Each segment's mean and deviation, scaled so that a row keeps its norm.
+def new_tally(spark: SparkSession) -> Accumulator:
+    """For ``top_k``: a counter of the pairs that are left after the blocks, the regions and each segment length."""
+    return spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
 
-    Two such rows are no further apart than their vectors, and their inner product is no smaller.
-    """
-    segments = vectors.reshape(len(vectors), -1, length).astype(np.float64)
-    return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
-
-
-@dataclass(frozen=True)
-class _Block:
-    ids: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
-    levels: list[np.ndarray]
 
-    def __getitem__(self, rows) -> "_Block":
-        return _Block(self.ids[rows], self.vectors[rows], self.norms[rows], [level[rows] for level in self.levels])
+def _locate(model: tuple[Search, np.ndarray], vectors: pa.Array) -> pa.Array:
+    search, centres = model
+    block = search.block(vectors)
+    fields = [*nearest_centres(block.levels[-1], centres), block.norms]
+    return pa.StructArray.from_arrays(fields, ["region", "gap", "norm"])
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The search of one block of queries in one block of candidates. A higher gain is better."""
-
-    k: int
-    by_distance: bool
-    segment_lengths: tuple[int, ...]
-    width: int
-    dtype: type
-
-    def block(self, rows: pa.Table) -> _Block:
-        vectors = matrix(rows["vector"], self.width, self.dtype)
-        levels = [segment_statistics(vectors, length) for length in self.segment_lengths]
-        return _Block(rows["id"].to_numpy(), vectors, np.einsum("ij,ij->i", vectors, vectors), levels)
-
-    def gain(self, products: np.ndarray, query_norms: np.ndarray, candidate_norms: np.ndarray) -> np.ndarray:
-        return 2 * products - query_norms - candidate_norms if self.by_distance else products
-
-    def survivors(self, queries: _Block, candidates: _Block, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose bound reaches their query's ``floor`` at every level."""
-        needed = (floor - _ROUNDING * (queries.norms + float(candidates.norms.max())))[:, None]
-        alive, places = queries.ids[:, None] != candidates.ids, np.arange(len(candidates.ids))
-        for ours, theirs in zip(queries.levels, candidates.levels):
-            alive &= self.gain(ours @ theirs[places].T, queries.norms[:, None], candidates.norms[places]) >= needed
-            wanted = alive.any(axis=0)
-            alive, places = alive[:, wanted], places[wanted]
-        query, at = np.nonzero(alive)
-        return query, places[at]
-
-    def best(self, queries: _Block, candidates: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, candidate id and gain of each query's ``k`` best."""
-        floor = np.full(len(queries.ids), -np.inf)
-        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.dtype)
-        # The first pieces are small, so that the floors rise before most candidates are seen.
-        start, size = 0, min(4 * self.k, _CANDIDATES_AT_ONCE)
-        while start < len(candidates.ids):
-            piece = candidates[start : start + size]
-            query, at = self.survivors(queries, piece, floor)
-            products = row_products(queries.vectors, piece.vectors, query, at)
-            gain = self.gain(products, queries.norms[query], piece.norms[at])
-            good = gain >= floor[query]
-            query, found, gain = map(np.concatenate, zip(best, (query[good], piece.ids[at[good]], gain[good])))
-            order = np.lexsort((found, -gain, query))
-            query, found, gain = query[order], found[order], gain[order]
-            rank = np.arange(len(query)) - np.searchsorted(query, query)
-            floor[query[rank == self.k - 1]] = gain[rank == self.k - 1]
-            best = query[rank < self.k], found[rank < self.k], gain[rank < self.k]
-            start, size = start + size, min(2 * size, _CANDIDATES_AT_ONCE)
-        return queries.ids[best[0]], best[1], best[2]
-
-    def cell(self, rows: pa.Table) -> pa.Table:
-        asking, offered = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
-        hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.dtype))]
+class _Layout:
+    """Region ``r`` begins at ``starts[r]`` in the order of all candidates, of which ``block_rows`` make a block."""
+
+    search: Search
+    sample: tuple[list[Block], Regions]
+    regions: Regions
+    starts: np.ndarray
+    block_rows: int
+
+    def route(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Add each query's ``floor`` and the ``blocks`` that it has to search."""
+        queries, floors = self.search.block(batch["vector"], batch["id"].to_numpy()), np.full(len(batch), -np.inf)
+        self.search.best(queries, floors, *self.sample, Counter())
+        rows, regions = np.nonzero(self.search.reachable(queries, floors, self.regions))
+        first, last = self.starts[regions] // self.block_rows, (self.starts[regions + 1] - 1) // self.block_rows
+        rows, blocks = np.repeat(rows, last + 1 - first), spans(first, last + 1 - first)
+        is_new = (np.diff(rows, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0)
+        wanted = Ragged.of_lengths(blocks[is_new], np.bincount(rows[is_new], minlength=len(batch)))
+        return batch.append_column("floor", pa.array(floors)).append_column("blocks", wanted.to_lists())
+
+    def cell(self, rows: pa.Table, tally: Accumulator) -> pa.Table:
+        """The best hits of some queries in one block."""
+        asking, offered = rows.filter(pc.is_valid(rows["floor"])), rows.filter(pc.is_null(rows["floor"]))
+        hits = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.search.dtype)]
         if asking.num_rows and offered.num_rows:
-            queries, candidates = self.block(asking), self.block(offered)
-            for start in range(0, asking.num_rows, _QUERIES_AT_ONCE):
-                hits.append(self.best(queries[start : start + _QUERIES_AT_ONCE], candidates))
-        return pa.table(list(map(np.concatenate, zip(*hits))), ["query_id", "vec_id", "gain"])
+            queries, candidates = (self.search.block(own["vector"], own["id"].to_numpy()) for own in (asking, offered))
+            counts, floors = Counter(blocks=asking.num_rows * offered.num_rows), asking["floor"].to_numpy().copy()
+            best = self.search.best(queries, floors, *by_region(candidates, self.regions.centres), counts)
+            hits = [queries.ids[best.rows], best.ids, best.gains]
+            tally.add(counts)
+        return pa.table(hits, ["query_id", "vec_id", "gain"])
+
+
+def _lay_out(offered: DataFrame, sample: Block, search: Search, block_rows: int) -> tuple[DataFrame, _Layout]:
+    """The candidates with their ``block``, and what tells a query where to look."""
+    centres = fit_centres(sample.levels[-1], min(_MAX_REGIONS, math.ceil(len(sample.ids) / _SAMPLED_PER_REGION)))
+    locate = model_udf(offered.sparkSession, (search, centres), _locate, _LOCATION)
+    located = materialize(with_fields(offered, locate("vector"), "region", "gap", "norm"))
+    extents = located.groupBy("region").agg(F.count("*"), F.max("gap"), F.max("norm")).collect()
+    used, sizes, radii, norms = map(np.array, zip(*sorted(extents)))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+
+    def of_region(values: np.ndarray) -> Column:
+        return F.lit(np.bincount(used, values).astype(np.int64))[F.col("region")]
+
+    position = of_region(starts[:-1]) + F.pmod(F.xxhash64("id"), of_region(sizes))
+    blocked = located.select("id", "vector", F.call_function("div", position, F.lit(block_rows)).alias("block"))
+    regions = Regions(centres[used], radii, norms)
+    # The sample has only a few rows per region, so it is searched as one.
+    return blocked, _Layout(search, by_region(sample, centres[:1]), regions, starts, block_rows)
+
+
+def _cells(routed: DataFrame, blocked: DataFrame, block_rows: int) -> DataFrame:
+    """Queries and candidates by ``block`` and ``part``. A block that many queries want is copied for each part."""
+    asking = routed.withColumn("block", F.explode("blocks"))
+    parts = materialize(asking.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
+    asking = asking.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    offered = blocked.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return asking.drop("blocks").unionByName(offered, allowMissingColumns=True).drop("parts")
 
 
 def top_k(
@@ -118,65 +117,68 @@ def top_k(
     metric: str = "inner_product",
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    segment_lengths: tuple[int, ...] = (16, 4, 2),
+    segment_lengths: tuple[int, ...] = (16, 4),
     block_values: int = 1 << 20,
+    sample_values: int = 1 << 20,
+    tally: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Best is the highest ``"inner_product"`` or the lowest ``"squared_distance"``, and ties go to the
     smaller id. A candidate with the query's own id is skipped. Scores are exact longs if both sides
-    hold integers, else doubles.
+    hold integers, else doubles. If one that belongs in the result overflows its type, the job fails.
 
-    Both sides are hashed into blocks of about ``block_values`` components. Each pair of blocks is one
-    unit of work and gives ``k`` rows per query, so no side is broadcast and copies are no hot key.
+    A unit of work has about ``block_values`` components of candidates and at most as many of queries, and gives
+    ``k`` rows per query, so copies are no hot key. Only the sample, of at most ``sample_values`` components, is
+    broadcast. A ``new_tally`` tells how much was pruned.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the norm is
-    too large for a score (2^30 for integers). Of rows with one id, the greatest vector counts, once.
-    Shorter vectors are padded with zeros, other columns are ignored, and an empty side gives no rows.
+    Rows take no part if their id or vector is null, or a component is null or not finite. Of rows with one id,
+    the greatest vector counts, once. Shorter vectors are padded with zeros, other columns are ignored, and an
+    empty side gives no rows.
     """
-    if metric not in METRICS or k < 1:
-        raise ValueError(f"k must be positive and metric one of {METRICS}")
+    if metric not in METRICS or k < 1 or not segment_lengths:
+        raise ValueError(f"k must be positive, metric one of {METRICS}, and there must be a segment length")
     spark = candidates.sparkSession
     ship(spark)
     kinds = [side.select(column(vector_column)).schema[0].dataType.elementType for side in (queries, candidates)]
     whole = all(isinstance(kind, IntegralType) for kind in kinds)
-    number = "long" if whole else "double"
+    number, greatest = ("long", 2**63 - 1) if whole else ("double", float("inf"))
 
     def usable(side: DataFrame) -> tuple[DataFrame, int, int]:
         vector = column(vector_column).cast(f"array<{number}>")
         rows = side.select(column(id_column).cast("long").alias("id"), vector.alias("vector"))
-        in_range = squared_norm(F.col("vector")) < (_MAX_INTEGER_NORM if whole else _MAX_REAL_NORM)
-        rows = rows.where(F.col("id").isNotNull() & in_range)
+        rows = rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
         rows = materialize(rows.groupBy("id").agg(F.max("vector").alias("vector")))
         count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         return rows, count, longest or 1
 
-    (asking, query_count, query_width), (offered, candidate_count, candidate_width) = map(usable, (queries, candidates))
+    (asking, _, query_width), (offered, count, candidate_width) = map(usable, (queries, candidates))
+    if not count:
+        return spark.createDataFrame([], f"query_id long, rank int, vec_id long, score {number}")
     unit = math.lcm(*segment_lengths)
     width = math.ceil(max(query_width, candidate_width) / unit) * unit
-    query_blocks = max(1, math.ceil(query_count * width / block_values))
-    candidate_blocks = max(1, math.ceil(candidate_count * width / block_values))
-
-    def own(blocks: int):
-        return F.pmod(F.xxhash64("id"), F.lit(blocks))
-
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-
-    def dealt(rows: DataFrame, is_query: bool, row, col) -> DataFrame:
-        return rows.select("id", "vector", F.lit(is_query).alias("is_query"), row.alias("row"), col.alias("col"))
-
-    cells = dealt(asking, True, own(query_blocks), every(candidate_blocks)).union(
-        dealt(offered, False, every(query_blocks), own(candidate_blocks))
+    search = Search(k, metric == "squared_distance", tuple(segment_lengths), width, np.int64 if whole else np.float64)
+    sample_rows = min(math.ceil(sample_values / width), max(int(_SAMPLE_SHARE * count), _MIN_SAMPLE))
+    drawn = offered.where(sampled(F.col("id"), count, 2 * sample_rows + 100)).orderBy(F.hash("id"), "id")
+    sample = drawn.limit(sample_rows).toArrow()
+    block_rows = math.ceil(block_values / width)
+    blocked, layout = _lay_out(offered, search.block(sample["vector"], sample["id"].to_numpy()), search, block_rows)
+
+    shared, tally = spark.sparkContext.broadcast(layout), tally or new_tally(spark)
+    # A query's list of blocks can be as long as there are blocks, so the more there are, the fewer are routed at once.
+    step = max(1, block_values // (math.ceil(count / block_rows) + len(layout.starts)))
+    routed = asking.repartition(task_count(spark), "id").mapInArrow(
+        lambda batches: (shared.value.route(own[at : at + step]) for own in batches for at in range(0, len(own), step)),
+        f"id long, vector array<{number}>, floor double, blocks array<long>",
     )
-    search = _Search(k, metric == "squared_distance", tuple(segment_lengths), width, np.int64 if whole else np.float64)
-    # A cell is small in bytes but large in work, so adaptive execution must not merge partitions.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     hits = (
-        cells.repartition(tasks, "row", "col")
-        .groupBy("row", "col")
-        .applyInArrow(lambda rows: search.cell(rows), f"query_id long, vec_id long, gain {number}")
+        _cells(materialize(routed), blocked, block_rows)
+        .repartition(task_count(spark), "block", "part")
+        .groupBy("block", "part")
+        .applyInArrow(lambda rows: shared.value.cell(rows, tally), f"query_id long, vec_id long, gain {number}")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("gain"), "vec_id"))
     score = F.greatest(-F.col("gain"), F.lit(0)) if search.by_distance else F.col("gain")
-    return hits.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(F.col("rank") <= k)
+    checked = F.when(F.abs("gain") < greatest, score).otherwise(F.raise_error(f"a score does not fit a {number}"))
+    best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", checked.alias("score"))

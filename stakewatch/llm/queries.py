@@ -25,7 +25,7 @@ from stakewatch.llm import (
     toxicity,
     warc,
 )
-from stakewatch.llm.vectors import squared_norm
+from stakewatch.llm.vectors import is_finite
 from stakewatch.sources import folders
 from stakewatch.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
-    vectors = read_table(spark, data_dir, "embeddings").where(squared_norm(F.col("embedding")) < float("inf"))
+    vectors = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     vectors = vectors.select("vec_id", steps.alias("embedding"))
     return nearest.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10)

@@ -14,6 +14,11 @@ def squared_norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
 
 
+def is_finite(vector: Column) -> Column:
+    """True if the vector and all its components are there, and each is a finite number."""
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype) -> np.ndarray:
     """One row per vector, padded with zeros to ``width``."""
     lengths = pc.list_value_length(vectors).to_numpy()

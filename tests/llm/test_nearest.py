@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from stakewatch.llm import nearest, queries
-from stakewatch.sources.tables import read_table
+from stakewatch.llm import nearest, queries, segments
+from stakewatch.sources.tables import read_table, table_path
 
 
 def brute_force(asking, offered, k, by_distance=False):
@@ -39,17 +39,42 @@ def test_blocks_ties_and_copies_give_the_brute_force_answer(spark, metric):
 def test_bounds_never_exceed_the_distance_and_tighten_with_resolution():
     walks = np.random.default_rng(2).normal(size=(200, 64)).cumsum(axis=1)
     exact = ((walks[:100] - walks[100:]) ** 2).sum(axis=1)
-    levels = [nearest.segment_statistics(walks, length) for length in (16, 4, 2)]
+    levels = [segments.segment_statistics(walks, length) for length in (16, 4, 2)]
     bounds = np.array([((level[:100] - level[100:]) ** 2).sum(axis=1) for level in levels] + [exact])
     assert (np.diff(bounds, axis=0) > -1e-6).all()
     assert np.median(bounds[0] / exact) > 0.8
 
 
+@pytest.mark.parametrize("metric", nearest.METRICS)
+def test_clustered_vectors_spare_most_blocks_and_scores(spark, metric):
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(draw.normal(0, 100, (50, 64)).repeat(160, axis=0), 15).astype(int)
+    table, tally = frame(spark, list(enumerate(vectors.tolist()))), nearest.new_tally(spark)
+    hits = nearest.top_k(table.where("vec_id % 100 = 0"), table, metric=metric, block_values=64 * 250, tally=tally)
+    offered = dict(enumerate(vectors))
+    asking = {number: offered[number] for number in range(0, 8_000, 100)}
+    assert found(hits) == brute_force(asking, offered, 10, metric != "inner_product")
+    assert tally.value["blocks"] < 0.2 * 80 * 8_000
+    assert 0 < tally.value["segments of 4"] < 0.05 * 80 * 8_000
+
+
+def test_huge_vectors_take_part_and_only_a_real_overflow_fails(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [2e6, 0.0]), (2, [0.5, 0.0])]
+    frame(spark, rows, "float").write.parquet(table_path(str(tmp_path), "embeddings"))
+    assert found(queries.top_inner_products(spark, str(tmp_path))) == [(0, 1, 1, 2_000_000 << 20), (0, 2, 2, 1 << 19)]
+
+    table = frame(spark, [(0, [2**40, 2**40]), (1, [2**60 + 1, -(2**60)]), (2, [0, 2]), (3, [-(2**60), 0])])
+    assert found(nearest.top_k(table.where("vec_id = 0"), table, 2)) == [(0, 1, 2, 2**41), (0, 2, 1, 2**40)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        found(nearest.top_k(table.where("vec_id = 0"), table, 3))
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (4, None), (5, [None, 1.0]), (6, [nan]), (7, [inf])]
     table = frame(spark, [*rows, (None, [9.0, 9.0]), (8, [1e200])], "double").selectExpr("*", "1 AS score", "2 AS id")
-    assert found(nearest.top_k(table.where("vec_id IN (1, 4, 6)"), table)) == [(1, 1, 2, 3.0), (1, 2, 3, 0.0)]
+    hits = nearest.top_k(table.where("vec_id IN (1, 4, 6)"), table)
+    assert found(hits) == [(1, 1, 8, 1e200), (1, 2, 2, 3.0), (1, 3, 3, 0.0)]
     assert nearest.top_k(table.limit(0), table).isEmpty()
     assert nearest.top_k(table, table.limit(0)).isEmpty()
 
