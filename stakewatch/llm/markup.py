@@ -121,10 +121,17 @@ def _words(name: str) -> list[str]:
 
 
 def _mark_of(name: str) -> int:
-    """A name is about its last word: "reader-comments" and "ad-slot" may be furniture, "share-price" is not."""
-    head = next((word for word in reversed(_words(name)) if word not in _PART_WORDS), None)
-    marks = {HINTED: _HINT_WORDS, NAMED: _FURNITURE_WORDS, COMMENTS: _COMMENT_WORDS}
-    return next((mark for mark, words in marks.items() if head in words), UNMARKED)
+    """A name is about its last word: "reader-comments" and "ad-slot" may be furniture, "share-price" is not.
+
+    A first word that names furniture, as in "ad-leaderboard" or "cookie-notice", adds a hint.
+    """
+    words = [word for word in _words(name) if word not in _PART_WORDS]
+    if not words or words[-1] in _COMMENT_WORDS:
+        return COMMENTS if words else UNMARKED
+    if words[-1] in _FURNITURE_WORDS:
+        return NAMED
+    hints = words[-1] in _HINT_WORDS, words[0] in _FURNITURE_WORDS or words[0] in _COMMENT_WORDS
+    return NAMED if all(hints) else HINTED if any(hints) else UNMARKED
 
 
 @lru_cache(maxsize=4_096)
@@ -146,9 +153,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
 
 def _is_frame(node: Node, body: Node) -> bool:
     """Whether a marked element holds the article itself: some sites are one form, and some never close a menu."""
-    signs = MAIN | HEADLINE | (ARTICLE | NAV) * (node.tag == "form")
+    signs = MAIN | HEADLINE | ARTICLE * (node.tag in ("form", "header", "nav")) | NAV * (node.tag == "form")
     can_frame = node.tag in CONTAINERS or node.holds & (ARTICLE | MAIN)
-    return bool(can_frame and node.holds & signs) and 2 * node.chars > body.chars
+    return bool(can_frame and node.holds & signs) and 2 * (node.chars - node.linked) > body.chars - body.linked
 
 
 class _Builder:
@@ -210,8 +217,8 @@ class _Builder:
 
     def _open_block(self, tag: str, label: str, mark: int) -> None:
         self.flush()
-        # As in browsers, a block ends a drawing that was left open.
-        if self.muted == "svg":
+        # A block ends a drawing or a control that was left open. Only buttons are often built of boxes.
+        if self.muted in _MUTED and (self.muted, tag) != ("button", "div"):
             self.muted = None
         while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
             self.close()

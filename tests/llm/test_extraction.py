@@ -91,6 +91,8 @@ def test_single_pages(page, text):
         '<article>{}<div id="disqus_thread">Nice</div><ins class="adsbygoogle">Buy</ins><ol class="commentlist"><li>1',
         '<article>{}<div role="alert">Saved</div><video>No player</video><object><p>No plug-in</p></object></article>',
         '<script src="a.js"/>run()</script><script src="b.js"/><article>{}</article><script>run()</script>',
+        '<article><label>Size <button>go{}<div class="ad-leaderboard">Buy</div><div id="cookie-notice"><p>a<p>b</div>',
+        '<header><a href="/">home</a><article>{}</article>',
         "<video>" * 50_000 + "<article>{}</article>",
     ],
     ids=[
@@ -102,6 +104,8 @@ def test_single_pages(page, text):
         "embedded comments and adverts",
         "notices and fallbacks",
         "scripts that close themselves",
+        "controls that never close, and names that begin with furniture",
+        "a header that never closes",
         "players that never close",
     ],
 )
