@@ -44,7 +44,7 @@ def stream_alert_cooldown(
     bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, DETECTOR_INPUT)
     alerts, work = flag_stream(attributed(bets)), new_workspace(spark, "cooldown")
     replay.play(cooldown.cooldown_job(alerts, work, f"{work}/notifications", buckets=buckets), archive)
-    return read_appended(spark, f"{work}/notifications", cooldown.with_cooldown(alerts).schema)
+    return read_appended(spark, f"{work}/notifications", cooldown.with_cooldown(alerts, buckets=1).schema)
 
 
 def stream_watchlist_upsert(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_watchlist_upsert(spark: SparkSession, data_dir: str, slice_secs: int
     return followup.read_watchlist(spark, f"{work}/watchlist")
 
 
-def stream_bets_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bets_after_alert(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """The bets in the minute after a multi-country alert, whose payouts can then be held."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs)
     return replay.into_table(followup.bets_after_alert(bets), archive)

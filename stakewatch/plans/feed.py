@@ -68,9 +68,9 @@ def validate_bets(spark: SparkSession, data_dir: str, output: str | None = None)
     return quarantine
 
 
-def stream_dedup_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bets(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Stream the archive without the bets that were written twice or sent again."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, BET.fieldNames())
     work = new_workspace(spark, "dedup")
     replay.play(dedup_job(bets, f"{work}/bets", f"{work}/checkpoint"), archive)
     return read_appended(spark, f"{work}/bets", BET)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.operators import chance, players
+from stakewatch.operators.detector import DETECTOR_INPUT
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.stored import read_current
 from stakewatch.sources.tables import read_table
@@ -60,15 +61,15 @@ def top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.top_winners(read_table(spark, data_dir, "bets"))
 
 
-def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_sessions(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Playing sessions as they end, to find those that really last over five hours."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir)
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, DETECTOR_INPUT)
     return replay.into_table(activity.player_sessions(bets), archive)
 
 
-def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_players(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """The accounts with 1% or more of a day's bets, found without a counter per player."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir, columns=["event_time", "player_id"])
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, ["event_time", "player_id"])
     work = new_workspace(spark, "heavy-players")
     replay.play(activity.heavy_players_job(bets, f"{work}/days", f"{work}/checkpoint"), archive)
     return activity.heavy_player_list(read_current(spark, f"{work}/days", activity.daily_heavy_players(bets).schema))

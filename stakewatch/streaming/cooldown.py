@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
 from stakewatch.operators.detector import RULE_FLAGS
 from stakewatch.operators.relational import having
 from stakewatch.streaming.checkpoints import pinned
+from stakewatch.streaming.run import state_partitions
 from stakewatch.streaming.sinks import to_table
 
 try:
@@ -15,12 +16,13 @@ except ImportError:
     protobuf = None
 
 COOLDOWN_SECS = 300
-COOLDOWN_BUCKETS = 1_024
+# Enough for the buckets to fill the state partitions evenly. Each more costs a call per batch.
+BUCKETS_PER_PARTITION = 16
 
 _FLAGS = ", ".join(f"{flag} boolean" for flag in RULE_FLAGS)
 
 
-def with_cooldown(alerts: DataFrame, cooldown_secs: int = COOLDOWN_SECS, buckets: int = COOLDOWN_BUCKETS) -> DataFrame:
+def with_cooldown(alerts: DataFrame, cooldown_secs: int = COOLDOWN_SECS, *, buckets: int) -> DataFrame:
     """Pass on a player's alert only if none was passed on in the last ``cooldown_secs``.
 
     ``held_back`` counts the alerts withheld since the previous one. Each choice depends on the one before,
@@ -98,9 +100,9 @@ def cooldown_job(
 ) -> list[DataStreamWriter]:
     """Append notifications for a stream of flagged windows to ``output``.
 
-    ``buckets`` should be several times the number of state partitions. It is kept with the checkpoint, so only
-    the first start needs to name it.
+    The number of ``buckets`` grows with the state partitions unless it is given. It is kept with the checkpoint,
+    so only the first start needs to name it.
     """
-    checkpoint = f"{state_dir}/checkpoints/cooldown"
-    buckets = pinned(alerts.sparkSession, checkpoint, "buckets", buckets, COOLDOWN_BUCKETS)
-    return [to_table(with_cooldown(alerts, cooldown_secs, buckets), output, checkpoint)]
+    spark, checkpoint = alerts.sparkSession, f"{state_dir}/checkpoints/cooldown"
+    buckets = pinned(spark, checkpoint, "buckets", buckets, BUCKETS_PER_PARTITION * state_partitions(spark))
+    return [to_table(with_cooldown(alerts, cooldown_secs, buckets=buckets), output, checkpoint)]

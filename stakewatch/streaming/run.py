@@ -18,11 +18,18 @@ STREAM_DEFAULTS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many a new stream gets. Each costs a commit per batch and none are coalesced, so by default one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults for one block. A query copies the session's settings as it starts, so that is enough."""
-    # Every state partition costs a commit per batch and streams do not coalesce them, so one per core.
-    defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    # A join then keeps its state in one store per partition instead of four, which only RocksDB can do.
+    if "RocksDB" in (spark.conf.get(f"{_STORE}.providerClass", None) or "RocksDB"):
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

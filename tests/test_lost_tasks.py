@@ -11,7 +11,7 @@ from stakewatch.plans import alerts_sql, feed_sql, reporting_sql
 from stakewatch.schemas import BET
 from stakewatch.sources.stored import replace_table
 from stakewatch.sources.tables import read_appended, read_table
-from stakewatch.streaming import activity, followup, replay
+from stakewatch.streaming import activity, cooldown, followup, replay
 from stakewatch.streaming.detector import flag_stream
 from tests.builders import DAY
 from tests.compare import assert_same_rows, run_sql
@@ -53,6 +53,12 @@ def test_an_upsert_behind_stream_state(spark, odd_dir, tmp_path, dying):
     assert_same_rows(followup.read_watchlist(spark, table), run_sql(odd_dir, alerts_sql.STREAM_WATCHLIST_UPSERT))
 
 
+def test_the_cooldown(spark, odd_dir, dying):
+    bets, archive = replay.archive_in_time_order(spark, odd_dir, DAY)
+    sent = dying(cooldown.with_cooldown(flag_stream(attributed(bets)), buckets=3))
+    assert_same_rows(replay.into_table(sent, archive), run_sql(odd_dir, alerts_sql.STREAM_ALERT_COOLDOWN))
+
+
 def test_deduplication(spark, odd_dir, tmp_path, dying):
     bets, archive = replay.archive_in_time_order(spark, odd_dir, DAY)
     replay.play(activity.dedup_job(dying(bets), str(tmp_path / "bets"), str(tmp_path / "checkpoint")), archive)
