@@ -6,11 +6,12 @@ the very rows, in an ordinary distributed scan that needs no state, shuffle or s
 batch spans. Only batches in which Spark has dropped something are read again.
 """
 
-import contextlib
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from stakewatch.sources.tables import read_appended
 from stakewatch.streaming.checkpoints import BatchInput, batch_input, committed_batches
 from stakewatch.streaming.sinks import stage_name, store_batch
 
+log = logging.getLogger(__name__)
+
 # Reads some files of a watched folder as a stage does, and gives each row the ``window_end`` that decides its fate.
 Intake = Callable[[SparkSession, list[str]], DataFrame]
 
@@ -57,16 +60,23 @@ class LateAudit:
             raise ValueError("this audit keeps no ledger")
         return f"{self.ledger}/{stage_name(checkpoint)}"
 
-    def settle(self, spark: SparkSession, checkpoint: str, batch_id: int, is_clean: bool = False) -> int:
+    def settle(self, spark: SparkSession, checkpoint: str, batch_id: int, is_clean: bool = False) -> int | None:
         """Count the rows that a finished batch dropped, and enter them in the ledger if there is one.
 
-        A batch that ``is_clean`` is known to have dropped none, and is not read again.
+        A batch that ``is_clean`` is known to have dropped none, and is not read again. If its files or its
+        logs have gone, that is logged and there is no count.
         """
         if is_clean:
             if self.ledger:
                 folders.create(spark, f"{self._table(checkpoint)}/batch_id={batch_id}")
             return 0
-        rows = self._late_rows(spark, checkpoint, batch_input(spark, checkpoint, batch_id))
+        try:
+            rows = self._late_rows(spark, checkpoint, batch_input(spark, checkpoint, batch_id))
+        except (FileNotFoundError, AnalysisException) as error:
+            if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.error("cannot tell what batch %d of %s dropped: %s", batch_id, checkpoint, error)
+            return None
         if self.ledger:
             rows = spark.read.schema(rows.schema).parquet(store_batch(rows, batch_id, self._table(checkpoint)))
         return rows.count()
@@ -76,9 +86,7 @@ class LateAudit:
         for checkpoint in self.intakes if self.ledger else ():
             for batch_id in committed_batches(spark, checkpoint):
                 if not folders.exists(spark, f"{self._table(checkpoint)}/batch_id={batch_id}"):
-                    # The oldest batch in the logs may have lost the predecessor that says where it began.
-                    with contextlib.suppress(FileNotFoundError):
-                        self.settle(spark, checkpoint, batch_id)
+                    self.settle(spark, checkpoint, batch_id)
 
     def read_ledger(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """All rows that a stage has dropped, with their ``window_end`` and the time ``closed_up_to`` as they came."""
