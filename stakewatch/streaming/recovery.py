@@ -6,6 +6,7 @@ No bet is read, and the checkpoint stays as it is, so the detector can still res
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from stakewatch.streaming.checkpoints import committed_batches
 from stakewatch.streaming.detector import detector_checkpoint
 from stakewatch.streaming.run import stream_defaults
 
-# What the detector saves per player and window, in order. Spark names all three sums alike.
-_SAVED = {"countries": "binary", "win": "double", "bet": "double", "online_time_secs": "bigint"}
+# The sums that the detector saves per player and window, after the countries. Spark names them all alike.
+_SUMS = {"win": "double", "bet": "double", "online_time_secs": "bigint"}
+# HyperLogLog++ at 5% error has this many registers of six bits, ten to a word.
+_REGISTERS, _SKETCH_WORDS = 512, 52
 
 
 def _set_size(saved: Column) -> Column:
@@ -29,17 +32,32 @@ def _set_size(saved: Column) -> Column:
     return F.conv(F.hex(F.concat(*(F.substring(saved, byte, 1) for byte in (20, 19, 18, 17)))), 16, 10).cast("long")
 
 
+def _sketch_size(*words: Column) -> Column:
+    """Linear counting over a sketch's empty registers, which up to 400 values is the sketch's own estimate."""
+    lowest_bits = sum(1 << 6 * register for register in range(10))
+
+    def filled(word: Column) -> Column:
+        any_bit = reduce(lambda bits, shift: bits.bitwiseOR(F.shiftright(word, shift)), range(1, 6), word)
+        return F.bit_count(any_bit.bitwiseAND(lowest_bits))
+
+    empty = _REGISTERS - F.aggregate(F.array(*words), F.lit(0), lambda total, word: total + filled(word))
+    return F.round(_REGISTERS * F.log(_REGISTERS / F.greatest(empty, F.lit(1)))).cast("long")
+
+
 def _saved_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     if not folders.exists(spark, checkpoint):
         raise FileNotFoundError(f"no detector has run with the checkpoint {checkpoint}")
     if not committed_batches(spark, checkpoint):
         return player_windows(read_json(spark, []))
     state = spark.read.format("statestore").load(checkpoint)
-    if [field.dataType.simpleString() for field in state.schema["value"].dataType] != list(_SAVED.values()):
-        raise ValueError(f"{checkpoint} is not that of a detector with exact countries and the standard figures")
-    fields = ", ".join(f"{name}: {kind}" for name, kind in _SAVED.items())
+    kinds = [field.dataType.simpleString() for field in state.schema["value"].dataType]
+    count = {("binary",): _set_size, ("bigint",) * _SKETCH_WORDS: _sketch_size}.get(tuple(kinds[: -len(_SUMS)]))
+    if count is None or kinds[-len(_SUMS) :] != list(_SUMS.values()):
+        raise ValueError(f"{checkpoint} is not that of a detector with the standard figures")
+    countries = [f"countries_{at}" for at in range(len(kinds) - len(_SUMS))]
+    fields = ", ".join(f"{name}: {kind}" for name, kind in zip([*countries, *_SUMS], kinds))
     sums = state.select("key", F.col("value").cast(f"struct<{fields}>").alias("value")).select("key.*", "value.*")
-    derived = {COUNTRY_COUNT: _set_size(F.col("countries")), "win_bet_ratio": ratio(F.col("win"), F.col("bet"))}
+    derived = {COUNTRY_COUNT: count(*map(F.col, countries)), "win_bet_ratio": ratio(F.col("win"), F.col("bet"))}
     return sums.withColumns(derived)
 
 

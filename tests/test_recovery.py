@@ -2,10 +2,10 @@
 
 import pytest
 
-from stakewatch.operators.detector import Countries
+from stakewatch.operators.detector import Countries, Rule, player_windows
 from stakewatch.streaming.detector import detector_job
 from stakewatch.streaming.recovery import recover_windows
-from tests.builders import bet, secs_of
+from tests.builders import bet, frame, secs_of
 from tests.streams import Bench, win
 
 
@@ -52,7 +52,16 @@ def test_a_detector_that_saw_nothing_holds_nothing_but_a_wrong_folder_is_refused
     assert recovered(bench) == {}
 
 
+def test_estimated_countries_are_those_that_the_detector_would_have_given(bench):
+    bets = [bet(player_id=str(size), country=f"land {number}") for size in (1, 2, 40, 300) for number in range(size)]
+    bets.append(bet(player_id="0", country=None))
+    bench.run(detector_job(bench.bets, bench.state, countries=Countries.ESTIMATED), bets)
+    expected = player_windows(frame(bench.spark, bets), countries=Countries.ESTIMATED).collect()
+    assert {key: row[:3] for key, row in recovered(bench).items()} == {(row[0], 0): row[2:5] for row in expected}
+
+
 def test_state_of_another_layout_is_refused(bench):
-    bench.run(detector_job(bench.bets, bench.state, countries=Countries.ESTIMATED), [bet(0)])
-    with pytest.raises(ValueError, match="exact countries"):
+    rules = [Rule("busy", "many_bets", "row_count", 20)]
+    bench.run(detector_job(bench.bets, bench.state, rules=rules), [bet(0)])
+    with pytest.raises(ValueError, match="standard figures"):
         recovered(bench)
