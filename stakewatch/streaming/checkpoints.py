@@ -19,7 +19,7 @@ from stakewatch.sources import folders
 class BatchInput(NamedTuple):
     """The ``files`` that a batch read from each of its folders, and the time up to which it refused windows."""
 
-    files: list[list[str]]
+    files: tuple[tuple[str, ...], ...]
     closed_up_to_ms: int
 
 
@@ -71,10 +71,10 @@ def batch_input(spark: SparkSession, checkpoint: str, batch_id: int) -> BatchInp
     """What one batch of a stream over folders took in. Raises ``FileNotFoundError`` once its logs are gone."""
     watermark, ends = _offsets(spark, checkpoint, batch_id)
     earlier, starts = _offsets(spark, checkpoint, batch_id - 1) if batch_id else (0, [-1] * len(ends))
-    files = [
-        _listed_files(spark, f"{checkpoint}/sources/{source}", start + 1, end)
+    files = tuple(
+        tuple(sorted(_listed_files(spark, f"{checkpoint}/sources/{source}", start + 1, end)))
         for source, (start, end) in enumerate(zip(starts, ends))
-    ]
+    )
     # A batch refuses the windows that the one before it has emitted, unless chained state is switched off.
     lags = spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple").lower() == "true"
     return BatchInput(files, earlier if lags else watermark)

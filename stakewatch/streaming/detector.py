@@ -21,7 +21,7 @@ from stakewatch.operators.detector import (
     flagged_windows,
     player_windows,
 )
-from stakewatch.streaming.late import Intake, bet_intake
+from stakewatch.streaming.late import BetIntake, Intake
 from stakewatch.streaming.sinks import to_console
 
 
@@ -62,7 +62,7 @@ def detector_checkpoint(state_dir: str) -> str:
 
 def detector_intakes(state_dir: str, window_secs: int = WINDOW_SECS) -> dict[str, list[Intake]]:
     """How the detector reads a folder of JSON bets, for a ``LateAudit``."""
-    return {detector_checkpoint(state_dir): [bet_intake(window_secs)]}
+    return {detector_checkpoint(state_dir): [BetIntake(window_secs)]}
 
 
 def detector_job(bets: DataFrame, state_dir: str, output: str | None = None, **options) -> list[DataStreamWriter]:

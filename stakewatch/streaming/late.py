@@ -2,14 +2,16 @@
 
 Spark drops late rows only after it has merged them into groups, and counts those groups. But a checkpoint
 records which files each batch read and what its watermark was. Filtering those files by that watermark gives
-the very rows, in an ordinary distributed scan that needs no state, shuffle or sketch, however many windows a
-batch spans. Only batches in which Spark has dropped something are read again.
+the very rows, in an ordinary distributed scan that needs no state or sketch, however many windows a batch spans.
+Only batches in which Spark has dropped something are read again, and once for all stages that took the same files.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from stakewatch.functions.clock import WINDOW_SECS, period_number
 from stakewatch.sources import folders
 from stakewatch.sources.json_lines import read_json
 from stakewatch.sources.tables import read_appended
-from stakewatch.streaming.checkpoints import BatchInput, batch_input, committed_batches
+from stakewatch.streaming.checkpoints import batch_input, committed_batches
 from stakewatch.streaming.sinks import stage_name, store_batch
 
 log = logging.getLogger(__name__)
@@ -28,15 +30,46 @@ log = logging.getLogger(__name__)
 Intake = Callable[[SparkSession, list[str]], DataFrame]
 
 
-def bet_intake(window_secs: int = WINDOW_SECS, slide_secs: int | None = None, read: Intake = read_json) -> Intake:
+@dataclass(frozen=True)
+class BetIntake:
     """The intake of a stage that windows bets. Where windows overlap, a bet is lost once its last has closed."""
-    step = slide_secs or window_secs
 
-    def intake(spark: SparkSession, files: list[str]) -> DataFrame:
-        window_end = F.timestamp_seconds(period_number("event_time", step) * step + window_secs)
-        return read(spark, files).withColumn("window_end", window_end)
+    window_secs: int = WINDOW_SECS
+    slide_secs: int | None = None
+    read: Callable[[SparkSession, list[str]], DataFrame] = read_json
+
+    def __call__(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        step = self.slide_secs or self.window_secs
+        window_end = F.timestamp_seconds(period_number("event_time", step) * step + self.window_secs)
+        return self.read(spark, files).withColumn("window_end", window_end)
+
+
+class Batch(NamedTuple):
+    """One micro-batch of the stage with this checkpoint."""
+
+    checkpoint: str
+    batch_id: int
+
+
+def _read(spark: SparkSession, intakes: Sequence[Intake], files: Sequence[Sequence[str]]) -> DataFrame:
+    parts = [intake(spark, list(own)) for intake, own in zip(intakes, files, strict=True)]
+    return reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), parts)
 
-    return intake
+
+def _late(rows: DataFrame, closed_up_to_ms: int) -> DataFrame:
+    closed_up_to = F.timestamp_millis(F.lit(closed_up_to_ms))
+    return rows.where(F.col("window_end") <= closed_up_to).withColumn("closed_up_to", closed_up_to)
+
+
+@contextmanager
+def _unless_gone(*batches: Batch) -> Iterator[None]:
+    """A running job must not end because someone has cleared files that it is done with."""
+    try:
+        yield
+    except (FileNotFoundError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("cannot tell what %s dropped: %s", batches, error)
 
 
 @dataclass(frozen=True)
@@ -49,46 +82,46 @@ class LateAudit:
     intakes: Mapping[str, Sequence[Intake]]
     ledger: str | None = None
 
-    def _late_rows(self, spark: SparkSession, checkpoint: str, batch: BatchInput) -> DataFrame:
-        parts = [intake(spark, files) for intake, files in zip(self.intakes[checkpoint], batch.files, strict=True)]
-        rows = reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), parts)
-        closed_up_to = F.timestamp_millis(F.lit(batch.closed_up_to_ms))
-        return rows.where(F.col("window_end") <= closed_up_to).withColumn("closed_up_to", closed_up_to)
-
     def _table(self, checkpoint: str) -> str:
         if not self.ledger:
             raise ValueError("this audit keeps no ledger")
         return f"{self.ledger}/{stage_name(checkpoint)}"
 
-    def settle(self, spark: SparkSession, checkpoint: str, batch_id: int, is_clean: bool = False) -> int | None:
-        """Count the rows that a finished batch dropped, and enter them in the ledger if there is one.
+    def _entry(self, batch: Batch) -> str:
+        return f"{self._table(batch.checkpoint)}/batch_id={batch.batch_id}"
+
+    def settle(self, spark: SparkSession, batches: Iterable[Batch]) -> dict[Batch, int]:
+        """Count the rows that finished batches dropped, and enter them in the ledger if there is one.
 
-        A batch that ``is_clean`` is known to have dropped none, and is not read again. If its files or its
-        logs have gone, that is logged and there is no count.
+        A batch whose files or logs have gone is logged as an error, and gets no count.
         """
-        if is_clean:
-            if self.ledger:
-                folders.create(spark, f"{self._table(checkpoint)}/batch_id={batch_id}")
-            return 0
-        try:
-            rows = self._late_rows(spark, checkpoint, batch_input(spark, checkpoint, batch_id))
-        except (FileNotFoundError, AnalysisException) as error:
-            if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log.error("cannot tell what batch %d of %s dropped: %s", batch_id, checkpoint, error)
-            return None
+        by_input, counts = {}, {}
+        for batch in batches:
+            with _unless_gone(batch):
+                files, closed_up_to_ms = batch_input(spark, *batch)
+                by_input.setdefault((tuple(self.intakes[batch.checkpoint]), files), {})[batch] = closed_up_to_ms
+        for (intakes, files), closings in by_input.items():
+            with _unless_gone(*closings):
+                for_any = _late(_read(spark, intakes, files), max(closings.values()))
+                with folders.briefly_materialized(for_any if self.ledger else for_any.select("window_end")) as rows:
+                    for batch, closed_up_to_ms in closings.items():
+                        counts[batch] = _late(rows, closed_up_to_ms).count()
+                        if self.ledger:
+                            store_batch(_late(rows, closed_up_to_ms), batch.batch_id, self._table(batch.checkpoint))
+        return counts
+
+    def note_clean(self, spark: SparkSession, batch: Batch) -> None:
+        """Note that a batch is known to have dropped nothing, so that it is never read again."""
         if self.ledger:
-            rows = spark.read.schema(rows.schema).parquet(store_batch(rows, batch_id, self._table(checkpoint)))
-        return rows.count()
+            folders.create(spark, self._entry(batch))
 
     def catch_up(self, spark: SparkSession) -> None:
         """Enter the batches that an earlier run finished but never settled, as far back as their logs reach."""
-        for checkpoint in self.intakes if self.ledger else ():
-            for batch_id in committed_batches(spark, checkpoint):
-                if not folders.exists(spark, f"{self._table(checkpoint)}/batch_id={batch_id}"):
-                    self.settle(spark, checkpoint, batch_id)
+        if self.ledger:
+            finished = [Batch(own, number) for own in self.intakes for number in committed_batches(spark, own)]
+            self.settle(spark, [batch for batch in finished if not folders.exists(spark, self._entry(batch))])
 
     def read_ledger(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """All rows that a stage has dropped, with their ``window_end`` and the time ``closed_up_to`` as they came."""
-        nothing = BatchInput([[] for _ in self.intakes[checkpoint]], 0)
-        return read_appended(spark, self._table(checkpoint), self._late_rows(spark, checkpoint, nothing).schema)
+        nothing = _read(spark, self.intakes[checkpoint], [() for _ in self.intakes[checkpoint]])
+        return read_appended(spark, self._table(checkpoint), _late(nothing, 0).schema)

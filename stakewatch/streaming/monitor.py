@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stakewatch.functions.clock import interval
-from stakewatch.streaming.late import LateAudit
+from stakewatch.streaming.late import Batch, LateAudit
 from stakewatch.streaming.run import running
 from stakewatch.streaming.sinks import stage_name
 
@@ -46,14 +46,14 @@ class BatchRecord(NamedTuple):
     delay_secs: float | None
 
 
-def _record(stage: str, progress, dropped_rows: int | None, clock_offset: timedelta) -> BatchRecord:
+def _record(batch: Batch, progress, dropped_rows: int | None, clock_offset: timedelta) -> BatchRecord:
     times = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()}
     started_at, batch_secs = datetime.fromisoformat(progress.timestamp), progress.batchDuration / 1_000
     newest, watermark = times.get("max"), times.get("watermark")
     has_moved = newest and watermark and watermark.timestamp() > 0
     return BatchRecord(
-        stage=stage,
-        batch_id=progress.batchId,
+        stage=stage_name(batch.checkpoint),
+        batch_id=batch.batch_id,
         started_at=started_at,
         batch_secs=batch_secs,
         input_rows=progress.numInputRows,
@@ -77,7 +77,16 @@ class Monitor:
 
         A replay passes the ``clock_offset`` from now to the moment at which its input had arrived.
         """
-        records = [record for query in self._queries for record in self._new_batches(query, clock_offset)]
+        finished = {
+            Batch(query.name, progress.batchId): progress
+            for query in self._queries
+            for progress in query.recentProgress
+            # An idle query also reports progress, under the number of the batch still to come.
+            if "addBatch" in progress.durationMs and progress.batchId > self._last_logged.get(query.name, -1)
+        }
+        dropped = self._dropped_rows(finished)
+        self._last_logged |= dict(finished.keys())
+        records = [_record(batch, progress, dropped.get(batch), clock_offset) for batch, progress in finished.items()]
         for record in records:
             level = logging.INFO if record.dropped_rows == 0 else logging.WARNING
             log.log(level, json.dumps(record._asdict(), default=str))
@@ -86,20 +95,20 @@ class Monitor:
                 raise failure
         return records
 
-    def _new_batches(self, query: StreamingQuery, clock_offset: timedelta) -> Iterator[BatchRecord]:
-        for progress in query.recentProgress:
-            # An idle query also reports progress, under the number of the batch still to come.
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_logged.get(query.id, -1):
-                yield _record(stage_name(query.name), progress, self._dropped_rows(query, progress), clock_offset)
-                self._last_logged[query.id] = progress.batchId
-
-    def _dropped_rows(self, query: StreamingQuery, progress) -> int | None:
-        checkpoint, groups = query.name, sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if checkpoint not in self._audit.intakes:
-            return groups
-        # The first batch after a restart may be a repeat that the sink skips, and then Spark has counted nothing.
-        may_repeat = progress.batchId > 0 and query.id not in self._last_logged
-        return self._audit.settle(self._spark, checkpoint, progress.batchId, is_clean=not (groups or may_repeat))
+    def _dropped_rows(self, finished: dict) -> dict[Batch, int]:
+        counts, doubtful = {}, []
+        for batch, progress in finished.items():
+            groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            # The first batch after a restart may be a repeat that the sink skips, and then Spark has counted nothing.
+            follows = batch.checkpoint in self._last_logged or Batch(batch.checkpoint, batch.batch_id - 1) in finished
+            if batch.checkpoint not in self._audit.intakes:
+                counts[batch] = groups
+            elif groups or (batch.batch_id and not follows):
+                doubtful.append(batch)
+            else:
+                counts[batch] = 0
+                self._audit.note_clean(self._spark, batch)
+        return counts | self._audit.settle(self._spark, doubtful)
 
 
 def _supervise(spark: SparkSession, stages: Sequence[DataStreamWriter], audit: LateAudit, poll_secs: float) -> None:

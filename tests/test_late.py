@@ -3,8 +3,9 @@
 import pytest
 
 from stakewatch.functions.clock import event_window
+from stakewatch.sources.json_lines import read_json
 from stakewatch.streaming.detector import alert_stream, detector_intakes, detector_job, flag_stream
-from stakewatch.streaming.late import LateAudit, bet_intake
+from stakewatch.streaming.late import BetIntake, LateAudit
 from stakewatch.streaming.monitor import Monitor, run_available
 from stakewatch.streaming.report import StagedReport
 from stakewatch.streaming.run import drain, running
@@ -28,7 +29,7 @@ def job(bench):
 
 @pytest.fixture
 def audit(bench):
-    return LateAudit({bench.checkpoint: [bet_intake()]}, str(bench.root / "late"))
+    return LateAudit({bench.checkpoint: [BetIntake()]}, str(bench.root / "late"))
 
 
 def kept(bench, audit):
@@ -45,9 +46,19 @@ def test_every_late_bet_is_counted(bench):
     assert dropped == {"detector": 503, "game_stats": 500, "window_totals": 500, "report": 0}
 
 
+def test_only_files_with_late_bets_are_read_again_and_once_for_all_stages(bench):
+    staged, reads = StagedReport(bench.state), []
+    intake = BetIntake(read=lambda spark, files: reads.append(files) or read_json(spark, files))
+    audit = LateAudit(dict.fromkeys([*detector_intakes(bench.state), staged.checkpoint("game_stats")], [intake]))
+    job = [*detector_job(bench.bets, bench.state), staged.stats_stage(bench.bets)]
+    log = bench.run(job, [bet(100)], [bet(1), bet(92)], [bet(99)], audit=audit)
+    assert {r.stage: r.dropped_rows for r in log if r.dropped_rows} == {"detector": 2, "game_stats": 1}
+    assert list(map(len, reads)) == [1]
+
+
 def test_a_backlog_of_150_000_windows_is_counted_in_full(bench, job):
     backlog = [bet(5 * window) for window in range(150_000)]
-    audit = LateAudit({bench.checkpoint: [bet_intake()]})
+    audit = LateAudit({bench.checkpoint: [BetIntake()]})
     log = bench.run(job, [bet(1_000_000)], [*backlog, *backlog[::10], bet(1_000_001)], audit=audit)
     assert [(r.input_rows, r.dropped_rows) for r in log if r.dropped_rows] == [(165_001, 165_000)]
 
@@ -82,7 +93,7 @@ def test_a_batch_that_runs_twice_or_was_never_settled_is_kept_once(bench, job, a
 
 def test_a_bet_in_overlapping_windows_is_lost_only_with_its_last(bench):
     job = [to_table(alert_stream(bench.bets, window=event_window(10, 5)), bench.output, bench.checkpoint)]
-    audit = LateAudit({bench.checkpoint: [bet_intake(10, 5)]}, str(bench.root / "late"))
+    audit = LateAudit({bench.checkpoint: [BetIntake(10, 5)]}, str(bench.root / "late"))
     bench.run(job, [bet(100)], [win(89), win(90), bet(200)], audit=audit)
     assert (kept(bench, audit), bench.rows("window_start")) == ([(89, 95, 95)], [(90,)])
 
