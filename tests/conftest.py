@@ -3,6 +3,7 @@ import os
 import pytest
 
 from stakewatch.session import LOCAL_DISK, build_session
+from stakewatch.sources import folders
 from stakewatch.streaming.run import STREAM_DEFAULTS
 from tests import builders
 from tests.streams import Bench
@@ -49,6 +50,14 @@ def empty_dir(tmp_path_factory):
     return builders.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def scratch_left(spark, monkeypatch):
+    """Gives how many of the scratch folders made during the test still exist. Others may share their root."""
+    made, new_scratch = [], folders.new_scratch
+    monkeypatch.setattr(folders, "new_scratch", lambda session: made.append(new_scratch(session)) or made[-1])
+    return lambda: sum(folders.exists(spark, f"{folder}/rows") for folder in made)
+
+
 @pytest.fixture
 def bench(spark, tmp_path):
     # Reading state back needs the same provider that wrote it.

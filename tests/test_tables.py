@@ -142,14 +142,13 @@ def test_a_brief_intermediate_is_gone_after_its_block(spark):
     assert not folders.exists(spark, file)
 
 
-def test_steps_remove_their_own_intermediates_and_no_others(spark):
+def test_steps_remove_their_own_intermediates_and_no_others(spark, scratch_left):
     def step(rows):
         return folders.materialize(rows).selectExpr("id + 1 AS id")
 
     source = folders.materialize(spark.range(1))
-    before = folders.matching(spark, f"{folders.shared_root(spark)}/*/scratch-*")
     assert (folders.through_steps(source, [step] * 3).first().id, source.first().id) == (3, 0)
-    assert len(folders.matching(spark, f"{folders.shared_root(spark)}/*/scratch-*")) == len(before) + 1
+    assert scratch_left() == 2
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
