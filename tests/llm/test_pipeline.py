@@ -3,8 +3,7 @@
 import random
 
 import corpus_pipeline
-from stakewatch.llm.runtime import ship
-from stakewatch.sources.folders import matching, materialize, shared_root
+from stakewatch.sources.folders import materialize
 from stakewatch.sources.tables import read_table, table_path
 from tests.llm.texts import prose
 
@@ -37,14 +36,12 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {None, *range(60)}
 
 
-def test_labels_teach_an_unlisted_insult_and_only_the_result_stays_stored(spark, tmp_path):
+def test_labels_teach_an_unlisted_insult_and_only_the_result_stays_stored(spark, tmp_path, scratch_left):
     draw = random.Random(24)
     texts = [(doc_id, prose(draw, 100) + " A zorgax." * (doc_id % 6 == 0)) for doc_id in range(300)]
     folder = write_tables(spark, str(tmp_path), texts, [(doc_id, 1, int(doc_id % 6 == 0)) for doc_id in range(200)])
-    ship(spark)
-    before = matching(spark, f"{shared_root(spark)}/*/scratch-*")
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {n for n in range(300) if n % 6}
-    assert len(matching(spark, f"{shared_root(spark)}/*/scratch-*")) == len(before) + 1
+    assert scratch_left() == 1
 
 
 def test_empty_tables(spark, tmp_path):
