@@ -111,7 +111,8 @@ def _with_wrappers(pages: DataFrame, terms: DataFrame, whole_terms: int) -> Data
     if large.isEmpty():
         return wrapped
     others = pages.join(large, "host", "left_semi").withColumn("version", F.xxhash64("html"))
-    needed = others.select("host", "version", F.explode(F.arrow_udf(_paths, "array<long>")("html")).alias("path"))
+    paths = F.arrow_udf(_paths, "array<long>")(F.make_valid_utf8("html"))
+    needed = others.select("host", "version", F.explode(paths).alias("path"))
     parts = lookup(needed.distinct(), terms, ["host", "path"]).groupBy("host", "version")
     others = lookup(others, parts.agg(_packed_terms().alias("wrapper")), ["host", "version"], "left").drop("version")
     return wrapped.join(large, "host", "left_anti").unionByName(others)
@@ -143,11 +144,9 @@ def extract_main_text(
     ship(pages.sparkSession)
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages, url_column=url_column, html_column=html_column))
-    rows = pages.select(
-        host_of(column(url_column)).alias("host"),
-        F.make_valid_utf8(column(html_column)).alias("html"),
-        *(column(name).alias(f"own_{at}") for at, name in enumerate(pages.columns)),
-    )
-    text = F.arrow_udf(_main_texts, "string")("html", "wrapper")
-    restored = {name: F.col(f"own_{at}") for at, name in enumerate(pages.columns)} | {"text": text}
+    # Under names that cannot clash. The HTML goes along only once, in case the pages have to be moved.
+    safe = {own: "html" if own.lower() == html_column.lower() else f"own_{at}" for at, own in enumerate(pages.columns)}
+    rows = pages.select(host_of(column(url_column)), "*").toDF("host", *safe.values())
+    text = F.arrow_udf(_main_texts, "string")(F.make_valid_utf8("html"), "wrapper")
+    restored = {name: F.col(other) for name, other in safe.items()} | {"text": text}
     return _with_wrappers(rows, wrappers, whole_terms).select(*(value.alias(name) for name, value in restored.items()))
