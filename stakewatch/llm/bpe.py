@@ -140,7 +140,8 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids") ->
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text") -> DataFrame:
     """Add ``ids`` and ``decoded`` as ``encode`` and ``decode`` would, but in one call.
 
-    Use this, or store the ids in between, rather than chaining those two, which takes two workers per task.
+    Use this, or store the ids in between, rather than chaining those two. That takes two workers and their memory
+    per task, and one such job has been seen to stall, for a reason that is unknown and has not recurred.
     """
     both = model_udf(docs.sparkSession, _Codec(ranks), _Codec.round_trip, "struct<ids: array<int>, decoded: binary>")
     return with_fields(docs, both(F.make_valid_utf8(column(text_column))), "ids", "decoded")
