@@ -35,6 +35,7 @@ class Replay:
     source: str
     root: str | None = None
     deliveries: tuple[str, ...] = ()
+    in_time_order: bool = False
 
     def land(self, delivery: str) -> str:
         """Make one delivery visible to whatever watches ``source``, and return its folder."""
@@ -66,7 +67,7 @@ def _by_time_slice(rows: DataFrame, time: Column, slice_secs: int, text_column:
     replay = by_delivery(rows, delivery, text_column=text_column)
     if _UNDATED in replay.deliveries:
         replay.land(_UNDATED)
-    return replace(replay, deliveries=tuple(name for name in replay.deliveries if name != _UNDATED))
+    return replace(replay, deliveries=tuple(name for name in replay.deliveries if name != _UNDATED), in_time_order=True)
 
 
 def table_in_place(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Replay]:
@@ -98,7 +99,12 @@ def in_two_runs(lines: DataFrame, stop_at: datetime) -> list[Replay]:
 
 
 def play(stages: list[DataStreamWriter], *replays: Replay) -> None:
-    """Run a job over replays, whose deliveries of the same name land together, and stop when all are through."""
+    """Run a job over replays, whose deliveries of the same name land together, and stop when all are through.
+
+    Where no row can be late, one batch takes in a delivery and emits what the one before has closed, as when a
+    live job catches up. That halves the batches. An empty file then brings on the last. Jobs of several stages
+    emit at once instead, so that their stages work side by side.
+    """
 
     def land(delivery: str | None) -> None:
         for replay in replays:
@@ -107,11 +113,16 @@ def play(stages: list[DataStreamWriter], *replays: Replay) -> None:
 
     first, *later = sorted({delivery for replay in replays for delivery in replay.deliveries}) or [None]
     land(first)
-    with running(replays[0].spark, *stages) as queries:
+    lead = replays[0]
+    catches_up = lead.in_time_order and len(stages) == 1
+    with running(lead.spark, *stages, idle_batches=not catches_up) as queries:
         drain(queries)
         for delivery in later:
             land(delivery)
             drain(queries)
+        if catches_up:
+            folders.write_file(lead.spark, f"{lead.root}/landed/end/empty", b"")
+            drain(queries)
 
 
 def into_table(rows: DataFrame, *replays: Replay) -> DataFrame:

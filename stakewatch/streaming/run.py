@@ -24,9 +24,10 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
+def stream_defaults(spark: SparkSession, idle_batches: bool = True) -> Iterator[None]:
     """Apply the defaults for one block. A query copies the session's settings as it starts, so that is enough."""
     defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = str(idle_batches)
     # A join then keeps its state in one store per partition instead of four, which only RocksDB can do.
     if "RocksDB" in (spark.conf.get(f"{_STORE}.providerClass", None) or "RocksDB"):
         defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
@@ -41,11 +42,16 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def running(spark: SparkSession, *stages: DataStreamWriter) -> Iterator[list[StreamingQuery]]:
-    """Start the stages in order, and stop all of them on the way out, whatever the reason."""
+def running(
+    spark: SparkSession, *stages: DataStreamWriter, idle_batches: bool = True
+) -> Iterator[list[StreamingQuery]]:
+    """Start the stages in order, and stop all of them on the way out, whatever the reason.
+
+    Without ``idle_batches``, the windows that a batch closes are emitted only with the next input.
+    """
     queries = []
     try:
-        with stream_defaults(spark):
+        with stream_defaults(spark, idle_batches):
             for stage in stages:
                 queries.append(stage.start())
         yield queries

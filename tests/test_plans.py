@@ -2,10 +2,13 @@
 
 import pytest
 
+from stakewatch.functions.clock import event_window
 from stakewatch.operators import relational
 from stakewatch.plans import catalogue
 from stakewatch.sources.tables import read_table, table_path
 from stakewatch.streaming import replay
+from stakewatch.streaming.detector import waiting
+from stakewatch.streaming.sinks import each_batch
 from tests.builders import DAY, settings
 from tests.compare import assert_same_rows, run_sql, statement_of
 
@@ -35,6 +38,13 @@ def test_a_replay_takes_one_delivery_per_slice_of_time(spark, sample_dir):
     assert len(replay.archive_in_time_order(spark, sample_dir, DAY)[1].deliveries) >= 14
 
 
+def test_a_replay_in_time_order_takes_one_batch_per_slice_and_one_to_finish(spark, sample_dir, tmp_path):
+    bets, archive = replay.archive_in_time_order(spark, sample_dir, columns=["event_time"])
+    counts, sizes = waiting(bets).groupBy(event_window()).count(), []
+    replay.play([each_batch(counts, str(tmp_path), lambda batch, _: sizes.append(batch.count()))], archive)
+    assert [size > 0 for size in sizes] == [False, True, True, True]
+
+
 @pytest.mark.parametrize("name", ["stream_alert_cooldown", "stored_stats_upsert", "suspicious_activity_job"])
 def test_tables_may_be_folders_of_files(spark, odd_dir, tmp_path, name):
     for table in ("bets", "bet_lines", "game_stat_lines"):
