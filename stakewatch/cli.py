@@ -5,9 +5,10 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from stakewatch.functions.clock import WINDOW_SECS, event_window
+from stakewatch.functions.clock import WINDOW_SECS
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
 from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
@@ -16,8 +17,11 @@ from stakewatch.session import build_session
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import PLAYERS, SECS_BETWEEN_FILES, random_bet_stream, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
+from stakewatch.streaming.cooldown import COOLDOWN_SECS
 from stakewatch.streaming.detector import detector_intakes, detector_job
-from stakewatch.streaming.late import LateAudit
+from stakewatch.streaming.followup import HOLD_SECS, FollowUps
+from stakewatch.streaming.guard import ClockGuard
+from stakewatch.streaming.late import Intake, LateAudit, Reader
 from stakewatch.streaming.monitor import run_available, run_until_stopped
 from stakewatch.streaming.recovery import recover_windows
 from stakewatch.streaming.replay import SLICE_SETTING
@@ -26,38 +30,52 @@ from stakewatch.streaming.sinks import to_feed
 
 log = logging.getLogger(__name__)
 
+# The stages of one part of a live job, and how each of them reads its folders.
+_Part = tuple[list[DataStreamWriter], dict[str, list[Intake]]]
+
+
+def _detector(bets: DataFrame, read: Reader, state: str, args: argparse.Namespace) -> _Part:
+    stages = detector_job(
+        bets,
+        state,
+        args.output and f"{args.output}/alerts",
+        allowance_secs=args.detector_wait,
+        window_secs=args.window,
+        conversion=Conversion(args.keep_usd, args.eur_divisor),
+        countries=Countries.ESTIMATED if args.estimate_countries else Countries.EXACT,
+    )
+    return stages, detector_intakes(state, args.window, read)
+
+
+def _report(bets: DataFrame, read: Reader, state: str, args: argparse.Namespace) -> _Part:
+    conversion = Conversion(args.keep_usd, args.eur_divisor)
+    report = StagedReport(state, conversion, args.window, args.report_wait, args.retention, args.join_salts)
+    return report.job(bets, args.output and f"{args.output}/report"), report.intakes(read)
+
+
+def _follow_ups(bets: DataFrame, read: Reader, state: str, args: argparse.Namespace) -> _Part:
+    follow = FollowUps(state, args.output, args.detector_wait, args.cooldown, args.hold, args.buckets, args.hold_salts)
+    return follow.job(bets), follow.intakes(read)
+
+
 _LIVE_COMMANDS = {
-    "detect": "watch a folder of JSON bets and print suspicious players",
-    "report": "watch a folder of JSON bets and print the game report",
-    "watch": "run the detector and the report side by side",
+    "detect": ("watch a folder of JSON bets and print suspicious players", [_detector]),
+    "report": ("watch a folder of JSON bets and print the game report", [_report]),
+    "watch": ("run the detector and the report side by side", [_detector, _report]),
+    "follow": ("watch a folder of JSON bets and keep notifications, the watchlist and payout holds", [_follow_ups]),
 }
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     state = args.state or new_workspace(spark, args.command)
     log.info("state is kept in %s; pass it as --state to resume", state)
-    bets = stream_json(spark, args.source, maxBytesPerTrigger=str(args.max_batch_bytes))
-    conversion = Conversion(args.keep_usd, args.eur_divisor)
-
-    def output(name: str) -> str | None:
-        return args.output and f"{args.output}/{name}"
-
-    stages, intakes = [], {}
-    if args.command != "report":
-        intakes |= detector_intakes(state, args.window)
-        stages += detector_job(
-            bets,
-            state,
-            output("alerts"),
-            allowance_secs=args.detector_wait,
-            window=event_window(args.window),
-            conversion=conversion,
-            countries=Countries.ESTIMATED if args.estimate_countries else Countries.EXACT,
-        )
-    if args.command != "detect":
-        report = StagedReport(state, conversion, args.window, args.report_wait, args.retention, args.join_salts)
-        intakes |= report.intakes()
-        stages += report.job(bets, output("report"))
+    landed = stream_json(spark, args.source, origin=True, maxBytesPerTrigger=str(args.max_batch_bytes))
+    guard = ClockGuard(args.max_lead)
+    stages, intakes = guard.job(landed, state, f"{state}/ahead"), {}
+    for part in args.parts:
+        own_stages, own_intakes = part(guard.trusted(landed), guard.read, state, args)
+        stages += own_stages
+        intakes |= own_intakes
     audit = LateAudit(intakes, args.keep_late)
     if args.once:
         run_available(spark, *stages, audit=audit)
@@ -96,35 +114,43 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _add_live_command(commands, name: str, purpose: str) -> None:
+def _add_live_command(commands, name: str, purpose: str, parts: list) -> None:
     command = commands.add_parser(name, help=purpose, description=purpose)
-    command.set_defaults(action=_live)
-    option = command.add_argument
+    command.set_defaults(action=_live, parts=parts)
+    option, secs = command.add_argument, {"type": int, "metavar": "SECS"}
     option("source", help="folder or pattern in which JSON-lines files land")
     option("--state", help="folder for checkpoints and staging; the same folder resumes (default: a new one)")
-    option("--output", help="also keep every row as Parquet under this folder")
+    option("--output", required=_follow_ups in parts, help="keep every row as Parquet under this folder")
     option("--keep-late", metavar="FOLDER", help="keep the rows that each stage drops as late under this folder")
+    option("--max-lead", **secs, help="set bets aside in STATE/ahead if dated more than this after their file landed")
     option("--once", action="store_true", help="take in what has landed, then stop")
-    option("--window", type=int, default=WINDOW_SECS, metavar="SECS", help="window length (default: %(default)s)")
-    option("--keep-usd", action="store_true", help="count USD amounts as well as EUR amounts")
-    option("--eur-divisor", type=float, default=EUR_DIVISOR, help="EUR over this is dollars (default: %(default)s)")
-    option("--trigger", type=int, default=2, metavar="SECS", help="least time between batches (default: %(default)s)")
+    option("--trigger", **secs, default=2, help="least time between batches (default: %(default)s)")
     option("--max-batch-bytes", type=int, default=4 << 30, help="bound on a batch's input (default: %(default)s)")
-    wait = {"type": int, "metavar": "SECS", "help": "event time to wait for late bets (default: %(default)s)"}
-    if name != "report":
+    wait = {**secs, "help": "event time to wait for late bets (default: %(default)s)"}
+    if _detector in parts or _report in parts:
+        option("--window", **secs, default=WINDOW_SECS, help="window length (default: %(default)s)")
+        option("--keep-usd", action="store_true", help="count USD amounts as well as EUR amounts")
+        option("--eur-divisor", type=float, default=EUR_DIVISOR, help="EUR over this is USD (default: %(default)s)")
+    if _detector in parts or _follow_ups in parts:
         option("--detector-wait", default=DETECTOR_ALLOWANCE_SECS, **wait)
+    if _detector in parts:
         option("--estimate-countries", action="store_true", help="count countries with a fixed-size sketch")
-    if name != "detect":
+    if _report in parts:
         option("--report-wait", default=REPORT_ALLOWANCE_SECS, **wait)
-        option("--retention", type=int, metavar="SECS", help="how long staged files stay listed (default: for ever)")
+        option("--retention", **secs, help="how long staged files stay listed (default: for ever)")
         option("--join-salts", type=int, metavar="N", help="keys per window in the join; fixed by the first start")
+    if _follow_ups in parts:
+        option("--cooldown", **secs, default=COOLDOWN_SECS, help="quiet after a notification (default: %(default)s)")
+        option("--buckets", type=int, metavar="N", help="groups of players in the cooldown; fixed by the first start")
+        option("--hold", **secs, default=HOLD_SECS, help="how long an alert holds payouts (default: %(default)s)")
+        option("--hold-salts", type=int, metavar="N", help="keys per player in the holds; fixed by the first start")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stakewatch", description="Fraud detection and game reports over bets.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, purpose in _LIVE_COMMANDS.items():
-        _add_live_command(commands, name, purpose)
+    for name, (purpose, parts) in _LIVE_COMMANDS.items():
+        _add_live_command(commands, name, purpose, parts)
 
     recover = commands.add_parser("recover", help="store the windows that a stopped detector still holds open")
     recover.set_defaults(action=_recover)

@@ -19,6 +19,8 @@ from stakewatch.operators.relational import having, join_totals
 from stakewatch.sources.folders import materialize
 
 ALLOWANCES_SECS = (0, 5, 10, 30, 60, 300, 3_600, 86_400)
+# Limits on how far a bet's clock may run ahead of its arrival. None is no limit.
+LEAD_LIMITS_SECS = (0, 1, 2, 5, 60, None)
 
 
 def with_overdue(bets: DataFrame) -> DataFrame:
@@ -63,6 +65,46 @@ def allowance_loss(bets: DataFrame, allowances_secs: Sequence[int] = ALLOWANCES_
     return windows.agg(F.array(*map(loss, allowances_secs)).alias("losses")).select(F.inline("losses"))
 
 
+def is_ahead(max_lead_secs: int | None) -> Column:
+    """Whether a bet is dated more than ``max_lead_secs`` after it arrived. Never so without a time or a limit."""
+    if max_lead_secs is None:
+        return F.lit(False)
+    lead_micros = F.unix_micros("event_time") - F.unix_micros("arrived_at")
+    return F.coalesce(lead_micros > max_lead_secs * 1_000_000, F.lit(False))
+
+
+def lead_limit_loss(
+    bets: DataFrame, limits_secs: Sequence[int | None] = LEAD_LIMITS_SECS, allowance_secs: int = DETECTOR_ALLOWANCE_SECS
+) -> DataFrame:
+    """What a stream gains and loses by setting aside the bets that are dated too far ahead of their arrival.
+
+    Such bets close windows early, so that others come too late. Per limit, ``ahead_rows`` are set aside,
+    ``late_rows`` of the rest are still lost, and ``rescued_rows`` would be lost without a limit but now count.
+    Bets without a time are ignored, and repeated ones count each time.
+    """
+    times, limits = ["arrived_at", "event_time"], list(dict.fromkeys(limits_secs))
+    moments = materialize(having(bets, "event_time").groupBy(*times).agg(F.count("*").alias("rows")))
+    trusted = {f"front_{secs}": F.when(~is_ahead(secs), F.col("event_time")) for secs in [*limits, None]}
+    # In this order, a front also covers older bets of the same arrival. Those cannot close a bet's window.
+    fronts = over_preceding(moments, [], times, period_number("arrived_at", WINDOW_SECS), maxima=trusted)
+
+    def is_late(secs: int | None) -> Column:
+        overdue_secs = seconds_between(period_start("event_time", WINDOW_SECS), f"front_{secs}") - WINDOW_SECS
+        return F.coalesce(overdue_secs >= allowance_secs, F.lit(False))
+
+    def loss(secs: int | None) -> Column:
+        counted = {
+            "row_count": F.lit(True),
+            "ahead_rows": is_ahead(secs),
+            "late_rows": ~is_ahead(secs) & is_late(secs),
+            "rescued_rows": ~is_ahead(secs) & ~is_late(secs) & is_late(None),
+        }
+        counts = (F.coalesce(F.sum(F.when(own, F.col("rows"))), F.lit(0)).alias(name) for name, own in counted.items())
+        return F.struct(F.lit(secs).cast("int").alias("max_lead_secs"), *counts)
+
+    return fronts.agg(F.array(*map(loss, limits)).alias("losses")).select(F.inline("losses"))
+
+
 def late_alert_changes(bets: DataFrame, allowance_secs: int = DETECTOR_ALLOWANCE_SECS) -> DataFrame:
     """Player windows that a live detector judges differently because it lost late bets."""
     late = _is_lost(allowance_secs)

@@ -116,6 +116,11 @@ def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.allowance_loss(read_table(spark, data_dir, "bets"))
 
 
+def clock_lead_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bets each limit on fast clocks would set aside, and how many others it would save from being late."""
+    return lateness.lead_limit_loss(read_table(spark, data_dir, "bets"))
+
+
 def late_data_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that the live detector misses, or raises wrongly, because it drops late bets."""
     return lateness.late_alert_changes(read_table(spark, data_dir, "bets"))

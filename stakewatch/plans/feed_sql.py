@@ -154,6 +154,26 @@ FROM (SELECT unnest([0, 5, 10, 30, 60, 300, 3600, 86400]) AS allowance_secs)
 LEFT JOIN {_OVERDUE} ON overdue_secs >= allowance_secs
 GROUP BY allowance_secs"""
 
+CLOCK_LEAD_LOSS = f"""
+WITH limits AS (SELECT unnest([0, 1, 2, 5, 60, NULL]) AS max_lead_secs), judged AS (
+    SELECT *, coalesce(epoch_us(event_time) - epoch_us(arrived_at) > max_lead_secs * 1000000, false) AS is_ahead,
+        coalesce(overdue_secs >= 5, false) AS was_late
+    FROM {_OVERDUE}, limits
+), guarded AS (
+    SELECT max_lead_secs, is_ahead, was_late, coalesce(
+        max(CASE WHEN NOT is_ahead THEN event_time END) OVER (
+            PARTITION BY max_lead_secs ORDER BY arrived_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) >= window_start + INTERVAL 10 SECOND,
+        false
+    ) AS is_late
+    FROM judged
+)
+SELECT limits.max_lead_secs, count(is_ahead) AS row_count, count(*) FILTER (is_ahead) AS ahead_rows,
+    count(*) FILTER (NOT is_ahead AND is_late) AS late_rows,
+    count(*) FILTER (NOT is_ahead AND NOT is_late AND was_late) AS rescued_rows
+FROM limits LEFT JOIN guarded ON limits.max_lead_secs IS NOT DISTINCT FROM guarded.max_lead_secs
+GROUP BY limits.max_lead_secs"""
+
 LATE_DATA_ALERT_CHANGES = f"""
 WITH in_time AS (SELECT * FROM {_OVERDUE} WHERE overdue_secs IS NULL OR overdue_secs < 5)
 SELECT whole.player_id, whole.window_start, CASE WHEN whole.is_alert THEN 'missed' ELSE 'spurious' END AS effect,

@@ -25,19 +25,28 @@ def _typed_columns(schema: StructType) -> list[Column]:
     return [typed(F.col(field.name), field).alias(field.name) for field in schema]
 
 
-def read_json(spark: SparkSession, folder: str | list[str], schema: StructType = BET, **options: str) -> DataFrame:
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_name"), F.col("_metadata.file_modification_time").alias("arrived_at")]
+
+
+def read_json(
+    spark: SparkSession, folder: str | list[str], schema: StructType = BET, *, origin: bool = False, **options: str
+) -> DataFrame:
     """All lines of the files in ``folder``, or in a list of files, whatever their extension.
 
-    If a streaming sink wrote the folder, only the files that it committed are read.
+    If a streaming sink wrote the folder, only the files that it committed are read. ``origin`` adds each line's
+    ``file_name``, and that file's modification time as ``arrived_at``.
     """
     reader = spark.read.schema(wire_schema(schema)).options(**{**STRICT_JSON, **options})
-    return reader.json(folder).select(*_typed_columns(schema))
+    return reader.json(folder).select(*_typed_columns(schema), *(_origin() if origin else []))
 
 
-def stream_json(spark: SparkSession, folder: str, schema: StructType = BET, **options: str) -> DataFrame:
+def stream_json(
+    spark: SparkSession, folder: str, schema: StructType = BET, *, origin: bool = False, **options: str
+) -> DataFrame:
     """Like ``read_json``, but keeps watching. ``options`` takes e.g. ``maxBytesPerTrigger``."""
     reader = spark.readStream.schema(wire_schema(schema)).options(**{**STRICT_JSON, **options})
-    return reader.json(folder).select(*_typed_columns(schema))
+    return reader.json(folder).select(*_typed_columns(schema), *(_origin() if origin else []))
 
 
 def parse_lines(lines: DataFrame, schema: StructType = BET) -> DataFrame:
@@ -70,8 +79,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.text(folder, lineSep="\n").select(
             "_metadata.file_path",
             "_metadata.file_block_start",
-            "_metadata.file_name",
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            *_origin(),
             F.monotonically_increasing_id().alias("position"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )

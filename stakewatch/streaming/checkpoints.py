@@ -23,22 +23,37 @@ class BatchInput(NamedTuple):
     closed_up_to_ms: int
 
 
+def _first_value(spark: SparkSession, checkpoint: str, name: str, value: object) -> str:
+    path = f"{checkpoint}/settings/{name}"
+    if not folders.exists(spark, path):
+        folders.move(spark, folders.write_file(spark, f"{path}.{uuid.uuid4().hex}", str(value).encode()), path)
+    return folders.read_file(spark, path).decode()
+
+
+def keep_settings(spark: SparkSession, checkpoint: str, **settings: object) -> str:
+    """Store what a stream's state means at its first start, refuse other values later, and return ``checkpoint``.
+
+    Spark checks only the types of the state. It would resume five-second windows beside ten-second ones, or go on
+    with a sum of euros in dollars.
+    """
+    for name, value in settings.items():
+        if (stored := _first_value(spark, checkpoint, name, value)) != str(value):
+            raise ValueError(f"{checkpoint} was started with {name}={stored}; {value} needs a new checkpoint")
+    return checkpoint
+
+
 def pinned(spark: SparkSession, checkpoint: str, name: str, given: int | None, default: int) -> int:
     """A number that is part of a stream's state keys, such as a count of buckets or salts.
 
     The first start stores the ``given`` number, or else the ``default``, and later starts get it back. Giving
     another one then is refused, because the stream would silently no longer find its state.
     """
-    path = f"{checkpoint}/settings/{name}"
-    if given is not None and given < 1:
+    if given is None:
+        return int(_first_value(spark, checkpoint, name, default))
+    if given < 1:
         raise ValueError(f"{name} must be positive")
-    if not folders.exists(spark, path):
-        draft = folders.write_file(spark, f"{path}.{uuid.uuid4().hex}", str(given or default).encode())
-        folders.move(spark, draft, path)
-    stored = int(folders.read_file(spark, path))
-    if given not in (None, stored):
-        raise ValueError(f"{checkpoint} was started with {name}={stored}; {given} needs a new checkpoint")
-    return stored
+    keep_settings(spark, checkpoint, **{name: given})
+    return given
 
 
 def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from stakewatch.functions.clock import WINDOW_SECS, emission_stamp, flatten_window, interval
+from stakewatch.functions.clock import WINDOW_SECS, emission_stamp, event_window, flatten_window, interval
 from stakewatch.functions.money import EUR_ONLY, Conversion
 from stakewatch.operators.detector import (
     DETECTOR_ALLOWANCE_SECS,
@@ -21,7 +21,9 @@ from stakewatch.operators.detector import (
     flagged_windows,
     player_windows,
 )
-from stakewatch.streaming.late import BetIntake, Intake
+from stakewatch.sources.json_lines import read_json
+from stakewatch.streaming.checkpoints import keep_settings
+from stakewatch.streaming.late import BetIntake, Intake, Reader
 from stakewatch.streaming.sinks import to_console
 
 
@@ -60,11 +62,28 @@ def detector_checkpoint(state_dir: str) -> str:
     return f"{state_dir}/checkpoints/detector"
 
 
-def detector_intakes(state_dir: str, window_secs: int = WINDOW_SECS) -> dict[str, list[Intake]]:
+def detector_intakes(
+    state_dir: str, window_secs: int = WINDOW_SECS, read: Reader = read_json
+) -> dict[str, list[Intake]]:
     """How the detector reads a folder of JSON bets, for a ``LateAudit``."""
-    return {detector_checkpoint(state_dir): [BetIntake(window_secs)]}
+    return {detector_checkpoint(state_dir): [BetIntake(window_secs, read=read)]}
 
 
-def detector_job(bets: DataFrame, state_dir: str, output: str | None = None, **options) -> list[DataStreamWriter]:
-    """Print stamped alerts, and keep them at ``output`` if given. ``options`` go to ``alert_stream``."""
-    return [to_console(stamped(alert_stream(bets, **options)), detector_checkpoint(state_dir), output)]
+def detector_job(
+    bets: DataFrame,
+    state_dir: str,
+    output: str | None = None,
+    *,
+    window_secs: int = WINDOW_SECS,
+    slide_secs: int | None = None,
+    conversion: Conversion = EUR_ONLY,
+    **options,
+) -> list[DataStreamWriter]:
+    """Print stamped alerts, and keep them at ``output`` if given. ``options`` go to ``alert_stream``.
+
+    A restart may change the wait, the rules' limits and the exchange rate, but not the windows or the currencies.
+    """
+    meaning = {"window_secs": window_secs, "slide_secs": slide_secs or window_secs, "keep_usd": conversion.keep_usd}
+    alerts = alert_stream(bets, window=event_window(window_secs, slide_secs), conversion=conversion, **options)
+    checkpoint = keep_settings(bets.sparkSession, detector_checkpoint(state_dir), **meaning)
+    return [to_console(stamped(alerts), checkpoint, output)]

@@ -1,4 +1,6 @@
-"""What happens to alerts once they are raised: the watchlist and payout holds."""
+"""What happens to alerts once they are raised: the watchlist, payout holds, and a job for all follow-ups."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from stakewatch.operators.detector import COUNTRY_RULE, DETECTOR_ALLOWANCE_SECS,
 from stakewatch.operators.players import attributed
 from stakewatch.operators.triage import alert_tallies
 from stakewatch.sources import folders
+from stakewatch.sources.json_lines import read_json
 from stakewatch.sources.stored import read_current, replace_table
-from stakewatch.streaming.detector import waiting
-from stakewatch.streaming.sinks import each_batch, store_batch
+from stakewatch.streaming.checkpoints import keep_settings, pinned
+from stakewatch.streaming.cooldown import COOLDOWN_SECS, cooldown_job
+from stakewatch.streaming.detector import flag_stream, waiting
+from stakewatch.streaming.late import BetIntake, Intake, Reader
+from stakewatch.streaming.sinks import each_batch, store_batch, to_table
 
-# Part of a stream's state, so it must stay as it was at its first start.
-HOLD_SALTS = 16
+# Both are part of a stream's state keys, so they must stay as they were at its first start.
+HOLD_SECS, HOLD_SALTS = 60, 16
 
 BATCHES_PER_COMPACTION = 100
 
@@ -73,7 +79,11 @@ def watchlist_job(
 
 
 def bets_after_alert(
-    bets: DataFrame, hold_secs: int = 60, allowance_secs: int = DETECTOR_ALLOWANCE_SECS, salts: int = HOLD_SALTS
+    bets: DataFrame,
+    hold_secs: int = HOLD_SECS,
+    allowance_secs: int = DETECTOR_ALLOWANCE_SECS,
+    salts: int = HOLD_SALTS,
+    file_column: str = "file_id",
 ) -> DataFrame:
     """Pair each multi-country alert with the player's bets in the ``hold_secs`` after its window.
 
@@ -97,10 +107,58 @@ def bets_after_alert(
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .select("player_id", "window_start", "country_count", block.alias("window"), "salt")
     )
-    bet_columns = ["file_id", "event_id", "event_time", "game_name", "bet", "win", "currency_code"]
+    bet_columns = [file_column, "event_id", "event_time", "game_name", "bet", "win", "currency_code"]
     salt = F.pmod(F.hash(F.spark_partition_id(), *bet_columns), F.lit(salts))
     placed = bets.withColumn("salt", salt).select("player_id", *bet_columns, "salt", event_window(hold_secs))
     # The time is kept without its watermark, so that a bet is late only once its block has closed.
     pairs = placed.withMetadata("event_time", {}).join(holds, ["player_id", "window", "salt"])
     is_held = (seconds_between("window_start", "event_time") - WINDOW_SECS).between(0, hold_secs - 1)
     return pairs.where(is_held).select("player_id", "window_start", "country_count", *bet_columns)
+
+
+@dataclass(frozen=True)
+class FollowUps:
+    """The tables ``notifications``, ``watchlist`` and ``holds`` under ``output``, kept current from live bets.
+
+    Each is a stage with its own checkpoint under ``state_dir``. The cooldown's ``buckets`` and the holds' ``salts``
+    are kept there, so only the first start needs to name them. A restart with another ``hold_secs`` is refused.
+    """
+
+    state_dir: str
+    output: str
+    allowance_secs: int = DETECTOR_ALLOWANCE_SECS
+    cooldown_secs: int = COOLDOWN_SECS
+    hold_secs: int = HOLD_SECS
+    buckets: int | None = None
+    salts: int | None = None
+
+    def __post_init__(self):
+        if self.cooldown_secs < 1 or self.hold_secs < 1:
+            raise ValueError("cooldown_secs and hold_secs must be positive")
+
+    def checkpoint(self, stage: str) -> str:
+        return f"{self.state_dir}/checkpoints/{stage}"
+
+    def intakes(self, read: Reader = read_json) -> dict[str, list[Intake]]:
+        """How the cooldown and the watchlist read a folder of JSON bets, for a ``LateAudit``.
+
+        The holds are not audited, since a bet that is too late to raise an alert can still be held.
+        """
+        bets = [BetIntake(read=lambda spark, files: attributed(read(spark, files)))]
+        return {self.checkpoint(stage): bets for stage in ("cooldown", "watchlist")}
+
+    def holds_stage(self, bets: DataFrame) -> DataStreamWriter:
+        """Append the bets that follow a multi-country alert, each with the ``file_name`` that it came in."""
+        checkpoint = keep_settings(bets.sparkSession, self.checkpoint("holds"), hold_secs=self.hold_secs)
+        salts = pinned(bets.sparkSession, checkpoint, "salts", self.salts, HOLD_SALTS)
+        held = bets_after_alert(bets, self.hold_secs, self.allowance_secs, salts, "file_name")
+        return to_table(held, f"{self.output}/holds", checkpoint)
+
+    def job(self, bets: DataFrame) -> list[DataStreamWriter]:
+        """All three stages, for bets as ``stream_json`` gives them with their ``origin``."""
+        alerts = flag_stream(attributed(bets), self.allowance_secs)
+        return [
+            *cooldown_job(alerts, self.state_dir, f"{self.output}/notifications", self.cooldown_secs, self.buckets),
+            *watchlist_job(alerts, f"{self.output}/watchlist", self.checkpoint("watchlist")),
+            self.holds_stage(bets),
+        ]

@@ -26,8 +26,10 @@ from stakewatch.streaming.sinks import stage_name, store_batch
 
 log = logging.getLogger(__name__)
 
-# Reads some files of a watched folder as a stage does, and gives each row the ``window_end`` that decides its fate.
-Intake = Callable[[SparkSession, list[str]], DataFrame]
+# Gives the rows of some files of a watched folder that a stage takes in.
+Reader = Callable[[SparkSession, list[str]], DataFrame]
+# A reader that also gives each row the ``window_end`` that decides its fate.
+Intake = Reader
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class BetIntake:
 
     window_secs: int = WINDOW_SECS
     slide_secs: int | None = None
-    read: Callable[[SparkSession, list[str]], DataFrame] = read_json
+    read: Reader = read_json
 
     def __call__(self, spark: SparkSession, files: list[str]) -> DataFrame:
         step = self.slide_secs or self.window_secs
