@@ -31,10 +31,20 @@ def _ranks(owners: np.ndarray) -> np.ndarray:
 
 
 class Leaders:
-    """Each query's best documents so far, best first. A place with the score 0 is free."""
+    """Each query's best documents so far, best first. A free place holds the query's floor, at first the score 0."""
 
     def __init__(self, queries: int, k: int):
         self.scores, self.ids = np.zeros((queries, k), np.int64), np.full((queries, k), np.iinfo(np.int64).min)
+        self._admitted = np.zeros(queries, np.int64)
+
+    def start_from(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Before any search, set the floors of some queries to documents that hold their last place elsewhere."""
+        self.scores[queries], self.ids[queries] = scores[:, None], ids[:, None]
+
+    @property
+    def taken(self) -> tuple[np.ndarray, np.ndarray]:
+        """The query and the number of every place that a document has won."""
+        return np.nonzero(np.arange(self.scores.shape[1]) < self._admitted[:, None])
 
     def admit(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Whether such documents would beat the last place of their queries."""
@@ -42,6 +52,7 @@ class Leaders:
         return (scores > floors) | ((scores == floors) & (ids < self.ids[queries, -1]))
 
     def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        self._admitted += np.bincount(queries, minlength=len(self._admitted))
         touched, k = np.unique(queries), self.scores.shape[1]
         queries = np.append(np.repeat(touched, k), queries)
         scores, ids = np.append(self.scores[touched], scores), np.append(self.ids[touched], ids)

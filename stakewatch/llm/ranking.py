@@ -1,8 +1,9 @@
 """Exact BM25 search in whole numbers, for a set of queries against a corpus without an index.
 
 One pass cuts every document down to the terms that the queries use. Spark counts the corpus's statistics from
-these short vectors, and each task then searches its own documents as FP-trees (see ``fptree``). No text or
-vector is shuffled: only counts per term, and each task's best documents per query.
+these short vectors, and each task then searches its own documents as FP-trees (see ``fptree``). A sixteenth of
+the documents, the *scouts*, go first, and their last places are the floors from which all other tasks start. No
+text or vector is shuffled: only counts per term, and the few documents that beat a floor, however many tasks run.
 """
 
 import math
@@ -13,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ _BLOCK_TERMS, _MIN_QUERY_TERMS = 8_192, 32
 # A tree has at most this many documents, and fewer if they times the block's distinct terms would exceed the cells.
 _TREE_DOCUMENTS, _TREE_CELLS = 4_096, 1 << 24
 _POSTINGS_AT_ONCE = 1 << 22
+# One in so many documents is a scout, unless that makes too few of them for a useful floor.
+_SCOUT_SHARE, _MIN_SCOUTS = 16, 2_048
 _VECTOR = "struct<length: long, terms: array<int>, counts: array<int>>"
 _HITS = "query_id long, doc_id long, score long"
 
@@ -64,6 +68,14 @@ class _Block:
         weights = np.array([math.floor(1_000 * math.log(value)) for value in odds])
         return cls(ids, used[order], Queries(Ragged(np.argsort(order)[places], terms.starts), weights, saturation))
 
+    def leaders(self, k: int, floors: pa.Table | None) -> Leaders:
+        leaders = Leaders(len(self.ids), k)
+        if floors:
+            queries, scores, ids = (floors[name].to_numpy() for name in ("query_id", "score", "doc_id"))
+            _, own, rows = np.intersect1d(self.ids, queries, assume_unique=True, return_indices=True)
+            leaders.start_from(own, scores[rows], ids[rows])
+        return leaders
+
     def trees(self, vectors: pa.Table) -> Iterator[DocumentTree]:
         width = len(self.vocabulary)
         for part in vectors.to_batches(max(1, _TREE_CELLS // width)):
@@ -77,25 +89,52 @@ class _Block:
                 yield DocumentTree.of(ids, norms, Ragged.of_lengths(numbers[used], sizes), counts, width)
 
 
-def _best_of_task(blocks: list[_Block], k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best_of_task(
+    blocks: list[_Block], k: int, floors: pa.Table | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The leaders carry over from tree to tree, so that later trees are pruned from their root."""
 
     def load(batch: pa.RecordBatch) -> np.ndarray:
         return np.maximum(pc.list_value_length(batch["terms"]).to_numpy(), _POSTINGS_AT_ONCE // _TREE_DOCUMENTS)
 
-    searches = [(block, Leaders(len(block.ids), k)) for block in blocks]
+    searches = [(block, block.leaders(k, floors)) for block in blocks]
     for vectors in tables_of(batches, load, _POSTINGS_AT_ONCE):
         for block, leaders in searches:
             for tree in block.trees(vectors):
                 tree.search(block.queries, leaders)
     for block, leaders in searches:
-        taken = np.nonzero(leaders.scores)
+        taken = leaders.taken
         hits = [block.ids[taken[0]], leaders.ids[taken], leaders.scores[taken]]
         yield pa.record_batch(hits, ["query_id", "doc_id", "score"])
 
 
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+
+
+def _contenders(vectors: DataFrame, documents: int, blocks: Broadcast, k: int) -> DataFrame:
+    """Hits that include each query's ``k`` best of ``vectors``, which are about so many ``documents``.
+
+    Every document is searched once. The scouts have scouts of their own, and a query for which they hold fewer
+    than ``k`` hits has no floor. One row per query reaches the driver.
+    """
+
+    def searched(some: DataFrame, floors: pa.Table | None) -> DataFrame:
+        shared = some.sparkSession.sparkContext.broadcast(floors)
+        return some.mapInArrow(lambda batches: _best_of_task(blocks.value, k, shared.value, batches), _HITS)
+
+    if documents < _SCOUT_SHARE * _MIN_SCOUTS:
+        return searched(vectors, None)
+    is_scout = F.pmod(F.xxhash64(F.lit(documents), "id"), F.lit(_SCOUT_SHARE)) == 0
+    scouts = materialize(vectors.where(is_scout))
+    scouted = materialize(_contenders(scouts, documents // _SCOUT_SHARE, blocks, k))
+    floors = _ranked(scouted, k).where(F.col("rank") == k).toArrow().combine_chunks()
+    return scouted.union(searched(vectors.where(~is_scout), floors))
+
+
 def _search(texts: DataFrame, wanted: pa.Table, k: int, k1_tenths: int, b_percent: int) -> DataFrame:
-    """One pass over ``texts``: each task's best documents for the pairs of ``id`` and ``term`` in ``wanted``."""
+    """One pass over ``texts``: the hits that may be best for the pairs of ``id`` and ``term`` in ``wanted``."""
     spark, wanted = texts.sparkSession, wanted.sort_by("id")
     encoded = wanted["term"].combine_chunks().dictionary_encode()
     restrict = model_udf(spark, encoded.dictionary, _vectors, _VECTOR)
@@ -117,7 +156,7 @@ def _search(texts: DataFrame, wanted: pa.Table, k: int, k1_tenths: int, b_percen
     stretched = F.col("length").cast("decimal(12, 0)") * (b_percent * documents)
     norm = 100 - b_percent + F.call_function("div", stretched, F.lit(total_length or 1))
     candidates = vectors.where(F.size("terms") > 0).select("id", norm.alias("norm"), "terms", "counts")
-    return candidates.mapInArrow(lambda batches: _best_of_task(blocks.value, k, batches), _HITS)
+    return _contenders(candidates, documents, blocks, k)
 
 
 def rank_documents(
@@ -159,6 +198,4 @@ def rank_documents(
     passes = math.ceil((wanted.agg(F.sum(F.octet_length("term") + 12)).first()[0] or 0) / pass_bytes)
     shares = (wanted.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toArrow() for number in range(passes))
     hits = [_search(texts(docs, id_column, text_column), share, k, k1_tenths, b_percent) for share in shares if share]
-    found = reduce(DataFrame.union, hits) if hits else spark.createDataFrame([], _HITS)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+    return _ranked(reduce(DataFrame.union, hits) if hits else spark.createDataFrame([], _HITS), k)

@@ -9,6 +9,7 @@ import pytest
 from stakewatch.llm import queries, queries_sql, ranking
 from stakewatch.llm.fptree import DocumentTree, Leaders, Queries
 from stakewatch.llm.ragged import Ragged
+from tests.builders import settings
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.texts import prose
 
@@ -82,6 +83,30 @@ def test_several_trees_blocks_and_passes_give_the_brute_force_answer(spark, monk
     assert hits == brute_force(docs, asked, k, k1, b)
 
 
+def test_a_floor_admits_only_what_beats_it_and_is_no_hit_itself():
+    leaders, first = Leaders(2, 3), np.zeros(4, np.int64)
+    leaders.start_from(np.array([0]), np.array([50]), np.array([7]))
+    assert leaders.admit(first, np.array([49, 50, 50, 51]), np.array([1, 8, 6, 9])).tolist() == [0, 0, 1, 1]
+    leaders.add(np.array([0, 0, 1]), np.array([50, 51, 1]), np.array([6, 9, 4]))
+    assert leaders.ids[leaders.taken].tolist() == [9, 6, 4]
+
+
+def test_scouts_keep_the_answer_and_spare_most_hits_of_many_tasks(spark, monkeypatch):
+    draw, ranked, rank = random.Random(36), [], ranking._ranked
+    texts = [prose(draw, draw.randint(5, 25)) for _ in range(4_000)]
+    docs = list(zip(draw.sample(range(10_000), 6_001), [*texts, *[texts[0]] * 2_000, "Needle7"]))
+    asked = list(enumerate([texts[0], "needle7", "unheard", *(prose(draw, 12) for _ in range(30))]))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(64)
+    monkeypatch.setattr(ranking, "_MIN_SCOUTS", 20)
+    monkeypatch.setattr(ranking, "_ranked", lambda hits, k: ranked.append(hits) or rank(hits, k))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "128"}):
+        hits = ranking.rank_documents(table, spark.createDataFrame(asked, "query_id long, text string"), 3)
+        assert sorted(map(tuple, hits.collect())) == brute_force(docs, asked, 3)
+        # Scouts of scouts, scouts, and all. Without floors, each of 64 tasks would report 3 hits for 31 queries.
+        assert len(ranked) == 3
+        assert ranked[-1].count() < 64 * 3 * 31 / 3
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(35), 100_000) + " echo" * 70_000 + " Needle7"
     docs = [(1, None), (2, ""), (3, "?!"), (4, "École école"), (5, "echo école"), (5, "echo école"), (6, long_text)]
