@@ -21,6 +21,7 @@ from stakewatch.llm.markup import (
     HEADINGS,
     HEADLINE,
     HINTED,
+    LISTING,
     MAIN,
     NAMED,
     PARAGRAPH,
@@ -97,13 +98,24 @@ class _Box:
         if node.mark == HINTED:
             self.is_suspect = not (node.tag == "p" or node.tag in HEADINGS or (self.is_passage and not self.is_widget))
         elif node.mark == NAMED:
-            self.is_suspect = not (self.headline and self.headline.varies and _HEADER.search(node.label))
+            is_title = node.holds == HEADING and term.varies and not term.is_template and "header" in node.label
+            self.is_suspect = not (is_title or (self.headline and self.headline.varies and _HEADER.search(node.label)))
         else:
             self.is_suspect = bool(node.mark or term.is_record)
 
 
-def _boxes(page: list[Node], terms: Mapping[int, Term], rest: _Box | None = None) -> _Box:
-    """The page's body. If a suspect box far outweighs the ``rest`` of the page, it is the article after all."""
+def _rests(body: _Box) -> dict[Node, _Box]:
+    """What each box is weighed against: the rest of the page, or of a suspect box around it if that is heavier."""
+    rests, waiting = {}, [(body, body)]
+    while waiting:
+        box, rest = waiting.pop()
+        rests[box.node] = rest
+        waiting += [(child, box if box.is_suspect and box.weight > rest.weight else rest) for child in box.children]
+    return rests
+
+
+def _boxes(page: list[Node], terms: Mapping[int, Term], rests: Mapping[Node, _Box] | None = None) -> _Box:
+    """The page's body. A suspect box that far outweighs its entry in ``rests`` is the article after all."""
     times, waiting, heaviest = Counter(node.path for node in page), {}, 0
     for node in reversed(page):
         term = terms[node.path] if node.path else _BODY
@@ -115,11 +127,12 @@ def _boxes(page: list[Node], terms: Mapping[int, Term], rest: _Box | None = None
             box.sum_up()
             if box.is_suspect and node.mark != DECLARED and (box.has_paragraphs or node.blocks > 1):
                 heaviest = max(heaviest, weight := box.prose * times[node.path])
-                if rest and weight > _FRAME_WEIGHT * rest.weight:
+                if rests and weight > _FRAME_WEIGHT * (rest := rests[node]).weight:
                     may_be_long = node.mark == COMMENTS or term.is_record
                     box.is_suspect = may_be_long and bool(rest.has_paragraphs or (node.mark and rest.prose))
     body = waiting[page[0]]
-    return body if rest or body.has_article or heaviest <= _FRAME_WEIGHT * body.weight else _boxes(page, terms, body)
+    is_settled = rests or body.has_article or heaviest <= _FRAME_WEIGHT * body.weight
+    return body if is_settled else _boxes(page, terms, _rests(body))
 
 
 def _heaviest(box: _Box) -> list[_Box]:
@@ -200,7 +213,8 @@ def _is_furniture(box: _Box, siblings: Counter, in_flow: bool, in_article: bool)
     if node.tag in HEADINGS:
         return box.term.is_template and (node.mark > 0 or (node.tag == "h1" and not in_article))
     holds_article = node.holds & (ARTICLE | MAIN) and (box.prose or node.holds & HEADLINE)
-    if node.label == "p" or (holds_article and not box.is_suspect):
+    is_listing = in_flow and node.holds & LISTING and node.blocks == 1
+    if node.label == "p" or ((holds_article or is_listing) and not box.is_suspect):
         return False
     if box.term.is_template:
         # Without a class, a quotation or a piece of code is the author's own, however many pages have it.

@@ -18,8 +18,8 @@ TEXT, NOTHING = "#text", ""
 # How strongly an element's markup says that it is furniture: not at all, by a name that may as well be a topic,
 # by a name that means little else, by one for comments, which may well be long, or by its tag, role or being hidden.
 UNMARKED, HINTED, NAMED, COMMENTS, DECLARED = range(5)
-# What an element can hold, as bits. A field is a scrap of text such as an author, a date or a teaser's link.
-HEADLINE, HEADING, PARAGRAPH, FIELD, ARTICLE, MAIN, NAV = (1 << bit for bit in range(7))
+# What an element can hold, as bits. A field is a scrap of text such as an author or a date.
+HEADLINE, HEADING, LINKED_HEADING, PARAGRAPH, LISTING, FIELD, ARTICLE, MAIN, NAV = (1 << bit for bit in range(9))
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that lay a page out, and elements that carry prose.
@@ -53,24 +53,29 @@ _STATE_WORDS = {
 _CODE = {"script", "style"}
 _SKIPPED = _CODE | {"audio", "canvas", "iframe", "noscript", "object", "template", "textarea", "title", "video"}
 # Inline elements whose text is not read, elements without content, and elements that only frame the page.
-_MUTED = {"button", "label", "select", "svg"}
+_MUTED = {"annotation", "annotation-xml", "button", "label", "select", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _FRAMES = {"body", "head", "html"}
 _BLOCKS = CONTAINERS | _PROSE | _FURNITURE_TAGS | {"header"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
-_LANDMARKS = {"article": ARTICLE, "main": MAIN, "nav": NAV}
-_FIELD_CHARS = 40
+# Elements that are part of the text right inside these: a folding chapter, a checklist, a quotation's source.
+_TEXT_INSIDE = {"button": HEADINGS | {"dt", "summary", "th"}, "label": {"li"}, "footer": {"blockquote", "figure"}}
+_LANDMARKS = {"article": ARTICLE, "main": MAIN, "nav": NAV, "pre": LISTING}
+_FIELD_CHARS, _TEASER_CHARS = 40, 400
 
 _MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The parts of a name that differ from page to page: numbers and hashes, but not the 2 in "box2".
 _SERIAL = re.compile(r"(?<![a-z\d])(?:[a-z]*+\d++[a-z][a-z\d]*+|\d++)|\d{2,}+")
-_OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header")
+_OWN_HEADER = re.compile(r"(?:article|chapter|entry|post|section|story)[-_]*header")
+_OWN_ANCHOR = re.compile(r"""href\s*=\s*["']?#\w""", re.I)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*+(\d{8})\d*+")
 
@@ -99,7 +104,9 @@ class Node:
     def has_fields(self) -> bool:
         """Whether this has the shape of a comment or a teaser, rather than that of a chapter."""
         is_box = self.tag in ("article", "div", "li", "section")
-        return is_box and self.blocks > 1 and self.holds & (FIELD | HEADING | HEADLINE) == FIELD
+        is_chapter = self.tag == "section" and self.children[0].tag in HEADINGS
+        signs = FIELD * (not is_chapter) | LINKED_HEADING * (self.chars - self.linked <= _TEASER_CHARS)
+        return is_box and self.blocks > 1 and bool(self.holds & signs) and not self.holds & (HEADING | HEADLINE)
 
 
 @cache
@@ -140,7 +147,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
     classes, ids, roles = (given.get(name, "").split() for name in ("class", "id", "role"))
     classes = [name for name in classes if _STATE_WORDS.isdisjoint(_words(name))]
-    is_hidden = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
+    is_hidden = given.get("hidden") not in (None, "until-found") or _INVISIBLE.search(given.get("style", ""))
     is_declared = is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_ROLES.isdisjoint(roles)
     mark = DECLARED if is_declared else max(map(_mark_of, classes + ids), default=UNMARKED)
     if mark == NAMED and tag in ("article", "main"):
@@ -158,6 +165,10 @@ def _is_frame(node: Node, body: Node) -> bool:
     return bool(can_frame and node.holds & signs) and 2 * (node.chars - node.linked) > body.chars - body.linked
 
 
+def _hints(node: Node) -> set[str]:
+    return {name for name in node.label.split(".")[1:] if _mark_of(name)} if node.mark == HINTED else set()
+
+
 class _Builder:
     def __init__(self):
         self.nodes = [Node("body", "body")]
@@ -190,7 +201,8 @@ class _Builder:
         if tag == "h1":
             return HEADLINE
         if tag in HEADINGS:
-            return FIELD if linked == chars or (tag > "h3" and chars <= _FIELD_CHARS // 2) else HEADING
+            is_scrap = tag > "h3" and chars <= _FIELD_CHARS // 2
+            return FIELD if is_scrap else LINKED_HEADING if linked == chars else HEADING
         if chars <= _FIELD_CHARS and (tag in ("article", "div", "footer", "header") or label.startswith(("p.", "li."))):
             return FIELD | PARAGRAPH * (tag == "p")
         return PARAGRAPH * (tag in _PROSE)
@@ -203,8 +215,10 @@ class _Builder:
         if tag in _VOID or tag in _FRAMES:
             self.text(" " if tag in ("br", "hr") else "")
             return
-        self.in_link |= tag == "a" and "href" in attributes.lower()
-        label, mark = _describe(tag, "" if tag == "a" else attributes)
+        if tag == "a" and "href" in attributes.lower():
+            self.in_link = not (self.open[-1].tag in HEADINGS and _OWN_ANCHOR.search(attributes))
+        is_text = self.open[-1].tag in _TEXT_INSIDE.get(tag, ())
+        label, mark = _describe("p" if is_text else tag, "" if tag == "a" else attributes)
         # A name says nothing about words within a sentence, only about the boxes that scripts fill.
         if tag in _BLOCKS or (mark and (tag == "ins" or "-" in tag) and self.open[-1].tag not in _PROSE):
             self._open_block(tag, label, mark)
@@ -212,7 +226,7 @@ class _Builder:
             return
         elif self.muted:
             self.muted_times += tag == self.muted
-        elif tag in _MUTED or mark == DECLARED:
+        elif (tag in _MUTED and not is_text) or mark == DECLARED:
             self.muted, self.muted_times, self.muted_depth = tag, 1, len(self.open)
 
     def _open_block(self, tag: str, label: str, mark: int) -> None:
@@ -223,7 +237,7 @@ class _Builder:
         while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
             self.close()
         # The header of an article holds its headline, unlike that of the page. In code, names are those of syntax.
-        is_inside = self.open_tags.get("article") or self.open_tags.get("main")
+        is_inside = self.open_tags.get("article") or self.open_tags.get("main") or self.open[-1].tag == "section"
         is_own_header = label.endswith("header") and (is_inside or _OWN_HEADER.search(label))
         if mark != DECLARED:
             mark = UNMARKED if is_own_header or self.open_tags["pre"] else NAMED if tag == "header" else mark
@@ -269,9 +283,13 @@ class _Builder:
         self.flush()
         while self.open:
             self.close()
+        # A name that even the headline's box has, such as a page builder's "widget", is the site's word for any box.
+        common = {name for node in self.nodes if node.holds & HEADLINE for name in _hints(node)}
         for node in self.nodes:
             for child in node.children:
-                if child.mark and _is_frame(child, self.nodes[0]):
+                if common and (hints := _hints(child)) and hints <= common:
+                    child.mark = UNMARKED
+                elif child.mark and _is_frame(child, self.nodes[0]):
                     child.tag, child.mark = child.tag if child.tag in CONTAINERS else "div", UNMARKED
                 child.label += "!" * (child.mark == DECLARED)
                 child.path = xxh64_intdigest(child.label.encode(), node.path) >> 1
