@@ -117,11 +117,12 @@ def _contenders(vectors: DataFrame, documents: int, blocks: Broadcast, k: int) -
     """Hits that include each query's ``k`` best of ``vectors``, which are about so many ``documents``.
 
     Every document is searched once. The scouts have scouts of their own, and a query for which they hold fewer
-    than ``k`` hits has no floor. One row per query reaches the driver.
+    than ``k`` hits has no floor. The floors, one row for each query of the pass, are collected and broadcast.
     """
+    spark = vectors.sparkSession
 
     def searched(some: DataFrame, floors: pa.Table | None) -> DataFrame:
-        shared = some.sparkSession.sparkContext.broadcast(floors)
+        shared = spark.sparkContext.broadcast(floors)
         return some.mapInArrow(lambda batches: _best_of_task(blocks.value, k, shared.value, batches), _HITS)
 
     if documents < _SCOUT_SHARE * _MIN_SCOUTS:
@@ -130,7 +131,10 @@ def _contenders(vectors: DataFrame, documents: int, blocks: Broadcast, k: int) -
     scouts = materialize(vectors.where(is_scout))
     scouted = materialize(_contenders(scouts, documents // _SCOUT_SHARE, blocks, k))
     floors = _ranked(scouted, k).where(F.col("rank") == k).toArrow().combine_chunks()
-    return scouted.union(searched(vectors.where(~is_scout), floors))
+    last = F.broadcast(spark.createDataFrame(floors))
+    is_beaten = (scouted.score < last.score) | ((scouted.score == last.score) & (scouted.doc_id > last.doc_id))
+    best = scouted.join(last, (scouted.query_id == last.query_id) & is_beaten, "left_anti")
+    return best.union(searched(vectors.where(~is_scout), floors))
 
 
 def _search(texts: DataFrame, wanted: pa.Table, k: int, k1_tenths: int, b_percent: int) -> DataFrame:
