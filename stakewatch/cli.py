@@ -2,11 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from stakewatch.functions.clock import WINDOW_SECS
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
@@ -14,16 +15,17 @@ from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
 from stakewatch.plans import catalogue
 from stakewatch.session import build_session
-from stakewatch.sources.folders import new_workspace
+from stakewatch.sources.folders import exists, new_workspace
 from stakewatch.sources.generator import PLAYERS, SECS_BETWEEN_FILES, random_bet_stream, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
+from stakewatch.sources.tables import read_appended
 from stakewatch.streaming.cooldown import COOLDOWN_SECS
 from stakewatch.streaming.detector import detector_intakes, detector_job
 from stakewatch.streaming.followup import HOLD_SECS, FollowUps
 from stakewatch.streaming.guard import ClockGuard
 from stakewatch.streaming.late import Intake, LateAudit, Reader
 from stakewatch.streaming.monitor import run_available, run_until_stopped
-from stakewatch.streaming.recovery import recover_windows
+from stakewatch.streaming.recovery import recover_held_back, recover_report, recover_windows
 from stakewatch.streaming.replay import SLICE_SETTING
 from stakewatch.streaming.report import REPORT_ALLOWANCE_SECS, StagedReport
 from stakewatch.streaming.sinks import to_feed
@@ -88,6 +90,20 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{windows.count()} open windows recovered, {windows.where('size(reasons) > 0').count()} of them alerts")
 
 
+def _recover_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    emitted = None
+    if args.emitted:
+        if not exists(spark, args.emitted):
+            raise FileNotFoundError(args.emitted)
+        emitted = read_appended(spark, f"{args.emitted}/report", StructType.fromDDL("window_start timestamp"))
+    rows = recover_report(spark, args.state, args.output, emitted)
+    print(f"{rows.count()} report rows recovered, {rows.where('was_open').count()} of them from open windows")
+
+
+def _recover_withheld(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{recover_held_back(spark, args.state, args.output).count()} players have alerts that were never reported")
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     draws = {"seed": args.seed, "players": args.players}
     if args.per_second:
@@ -146,16 +162,24 @@ def _add_live_command(commands, name: str, purpose: str, parts: list) -> None:
         option("--hold-salts", type=int, metavar="N", help="keys per player in the holds; fixed by the first start")
 
 
+def _add_recovery(commands, name: str, purpose: str, action: Callable) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=purpose, description=purpose)
+    command.set_defaults(action=action)
+    command.add_argument("state", help="the job's --state folder, which is only read")
+    command.add_argument("output")
+    return command
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stakewatch", description="Fraud detection and game reports over bets.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (purpose, parts) in _LIVE_COMMANDS.items():
         _add_live_command(commands, name, purpose, parts)
 
-    recover = commands.add_parser("recover", help="store the windows that a stopped detector still holds open")
-    recover.set_defaults(action=_recover)
-    recover.add_argument("state", help="the detector's --state folder, which is only read")
-    recover.add_argument("output")
+    _add_recovery(commands, "recover", "store the windows that a stopped detector still holds open", _recover)
+    _add_recovery(commands, "recover-withheld", "store what a stopped cooldown has never reported", _recover_withheld)
+    owed = _add_recovery(commands, "recover-report", "store the rows that a stopped report owes", _recover_report)
+    owed.add_argument("--emitted", metavar="FOLDER", help="the report's --output; adds closed windows that it lacks")
 
     generate = commands.add_parser("generate", help="add random bets to a folder, in the feed's format")
     generate.set_defaults(action=_generate)

@@ -9,6 +9,7 @@ from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.tables import read_appended, read_table
 from stakewatch.streaming import cooldown, followup, replay
 from stakewatch.streaming.detector import flag_stream
+from stakewatch.streaming.recovery import recover_held_back
 
 
 def alert_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,27 @@ def alert_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.review_sample(flagged_windows(attributed(read_table(spark, data_dir, "bets"))))
 
 
+def _notify(spark: SparkSession, data_dir: str, work: str, slice_secs: int, buckets: int | None) -> DataFrame:
+    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, DETECTOR_INPUT)
+    alerts = flag_stream(attributed(bets))
+    replay.play(cooldown.cooldown_job(alerts, work, f"{work}/notifications", buckets=buckets), archive)
+    return read_appended(spark, f"{work}/notifications", cooldown.with_cooldown(alerts, buckets=1).schema)
+
+
 def stream_alert_cooldown(
     spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS, buckets: int | None = None
 ) -> DataFrame:
     """Notify of a player at most once in five minutes, counting the alerts held back."""
-    bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, DETECTOR_INPUT)
-    alerts, work = flag_stream(attributed(bets)), new_workspace(spark, "cooldown")
-    replay.play(cooldown.cooldown_job(alerts, work, f"{work}/notifications", buckets=buckets), archive)
-    return read_appended(spark, f"{work}/notifications", cooldown.with_cooldown(alerts, buckets=1).schema)
+    return _notify(spark, data_dir, new_workspace(spark, "cooldown"), slice_secs, buckets)
+
+
+def recover_withheld_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, slice_secs: int = replay.SLICE_SECS
+) -> DataFrame:
+    """Run the cooldown to the end of the archive, then count the withheld alerts that no notification has reported."""
+    work = new_workspace(spark, "cooldown")
+    _notify(spark, data_dir, work, slice_secs, None)
+    return recover_held_back(spark, work, output or f"{work}/withheld")
 
 
 def stream_watchlist_upsert(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:

@@ -52,7 +52,7 @@ FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY {FLAGS} ORDER BY ticket) <= 50"""
 
-STREAM_ALERT_COOLDOWN = f"""
+_NUMBERED_AND_SENT = f"""
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY window_start) AS alert_no FROM {_EMITTED}
 ),
@@ -65,9 +65,16 @@ sent AS (
     SELECT player_id, alert_no, 0::BIGINT AS held_back FROM numbered WHERE alert_no = 1
     UNION ALL
     SELECT player_id, next_no, next_no - alert_no - 1 FROM sent JOIN following USING (player_id, alert_no)
-)
+)"""
+
+STREAM_ALERT_COOLDOWN = f"""{_NUMBERED_AND_SENT}
 SELECT player_id, window_start, {FLAGS}, held_back FROM sent JOIN numbered USING (player_id, alert_no)"""
 
+RECOVER_WITHHELD_ALERTS = f"""{_NUMBERED_AND_SENT}
+SELECT player_id, min(window_start) + INTERVAL 300 SECOND AS quiet_until, count(*) - 1 AS held_back
+FROM numbered JOIN (SELECT player_id, max(alert_no) AS last_sent FROM sent GROUP BY player_id) USING (player_id)
+WHERE alert_no >= last_sent GROUP BY player_id HAVING count(*) > 1"""
+
 STREAM_WATCHLIST_UPSERT = f"""
 SELECT player_id, {_TALLIES}, min(window_start) AS first_alert, max(window_start) AS last_alert,
     count(DISTINCT window_start::DATE) AS alert_days

@@ -23,6 +23,7 @@ from stakewatch.streaming import replay
 from stakewatch.streaming.detector import detector_checkpoint, detector_intakes, detector_job, waiting
 from stakewatch.streaming.late import LateAudit
 from stakewatch.streaming.monitor import BATCH_RECORD_SCHEMA, BatchRecord, Monitor
+from stakewatch.streaming.recovery import recover_report
 from stakewatch.streaming.report import (
     REPORT_ALLOWANCE_SECS,
     StagedReport,
@@ -74,6 +75,20 @@ def game_report_restart(spark: SparkSession, data_dir: str, stop_at: datetime =
     )
 
 
+def recover_unfinished_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_at: datetime = DRILL_STOP
+) -> DataFrame:
+    """Let the report's totals and join stop mid-stream, and recover the rows that it owes when the feed has ended."""
+    staged = StagedReport(new_workspace(spark, "report-recovery"))
+    emitted, rows = f"{staged.state_dir}/report", staged.rows(spark)
+    before, after = replay.in_two_runs(read_table(spark, data_dir, "bet_lines"), stop_at)
+    bets, join_stage = stream_json(spark, before.source), to_table(rows, emitted, staged.checkpoint("report"))
+    replay.play([staged.stats_stage(bets), staged.totals_stage(bets), join_stage], before)
+    replay.play([staged.stats_stage(bets)], after)
+    output = output or f"{staged.state_dir}/owed"
+    return recover_report(spark, staged.state_dir, output, read_appended(spark, emitted, rows.schema))
+
+
 def game_report_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, view: str | None = None
 ) -> DataFrame:

@@ -27,6 +27,11 @@ WITH {restarted(10)}
 SELECT window_start, game_name, bet_count, total_bet, profit, profit_total, {CLOSED_IN_RUN}
 FROM {game_report('kept')} WHERE {closed('landed', 10)}"""
 
+RECOVER_UNFINISHED_REPORT = f"""
+WITH {restarted(10)}
+SELECT *, NOT {closed('landed', 10)} AS was_open
+FROM {game_report('kept')} WHERE (window_end <= (SELECT reached FROM first_front)) IS NOT TRUE"""
+
 GAME_REPORT_BACKFILL = f"SELECT * FROM {game_report(TIMED)}"
 
 STREAM_REPORT_ALL_CURRENCIES = f"SELECT * FROM {game_report(TIMED, keep_usd=True)} WHERE {closed(TIMED, 10)}"

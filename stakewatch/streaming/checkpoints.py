@@ -1,6 +1,6 @@
 """What a stream's checkpoint says about its batches, and the settings that must stay with it.
 
-Spark keeps the logs of a stream's last hundred batches, or of ``spark.sql.streaming.minBatchesToRetain``.
+Spark keeps the logs of a stream's last ``spark.sql.streaming.minBatchesToRetain`` batches.
 They are only read here, never changed.
 """
 

@@ -95,6 +95,11 @@ def with_cooldown(alerts: DataFrame, cooldown_secs: int = COOLDOWN_SECS, *, buck
     return sent.select("player_id", F.timestamp_seconds("start").alias("window_start"), *RULE_FLAGS, "held_back")
 
 
+def cooldown_checkpoint(state_dir: str) -> str:
+    """Where a cooldown keeps its progress and its players."""
+    return f"{state_dir}/checkpoints/cooldown"
+
+
 def cooldown_job(
     alerts: DataFrame, state_dir: str, output: str, cooldown_secs: int = COOLDOWN_SECS, buckets: int | None = None
 ) -> list[DataStreamWriter]:
@@ -103,6 +108,6 @@ def cooldown_job(
     The number of ``buckets`` grows with the state partitions unless it is given. It is kept with the checkpoint,
     so only the first start needs to name it.
     """
-    spark, checkpoint = alerts.sparkSession, f"{state_dir}/checkpoints/cooldown"
+    spark, checkpoint = alerts.sparkSession, cooldown_checkpoint(state_dir)
     buckets = pinned(spark, checkpoint, "buckets", buckets, BUCKETS_PER_PARTITION * state_partitions(spark))
     return [to_table(with_cooldown(alerts, cooldown_secs, buckets=buckets), output, checkpoint)]

@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stakewatch.functions.clock import interval
+from stakewatch.streaming.checkpoints import committed_batches
 from stakewatch.streaming.late import Batch, LateAudit
 from stakewatch.streaming.run import running
 from stakewatch.streaming.sinks import stage_name
@@ -31,22 +32,24 @@ class BatchRecord(NamedTuple):
     stage; Spark alone counts a group of late bets as one row. It is null if some were dropped but their files
     had gone before they could be counted.
     ``watermark_lag_secs`` runs from the watermark to the batch's newest event, and ``delay_secs`` from
-    that event to the end of the batch.
+    that event to the end of the batch. Of a batch whose progress Spark has forgotten, only ``dropped_rows`` is known.
     """
 
     stage: str
     batch_id: int
-    started_at: datetime
-    batch_secs: float
-    input_rows: int
-    dropped_rows: int | None
-    watermark: datetime | None
-    newest_event: datetime | None
-    watermark_lag_secs: float | None
-    delay_secs: float | None
+    started_at: datetime | None = None
+    batch_secs: float | None = None
+    input_rows: int | None = None
+    dropped_rows: int | None = None
+    watermark: datetime | None = None
+    newest_event: datetime | None = None
+    watermark_lag_secs: float | None = None
+    delay_secs: float | None = None
 
 
 def _record(batch: Batch, progress, dropped_rows: int | None, clock_offset: timedelta) -> BatchRecord:
+    if progress is None:
+        return BatchRecord(stage_name(batch.checkpoint), batch.batch_id, dropped_rows=dropped_rows)
     times = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()}
     started_at, batch_secs = datetime.fromisoformat(progress.timestamp), progress.batchDuration / 1_000
     newest, watermark = times.get("max"), times.get("watermark")
@@ -66,10 +69,22 @@ def _record(batch: Batch, progress, dropped_rows: int | None, clock_offset: time
 
 
 class Monitor:
-    """Follows running queries, and remembers the last batch that it has logged of each."""
+    """Follows running queries, and remembers the last batch that it has logged of each.
 
-    def __init__(self, spark: SparkSession, queries: Sequence[StreamingQuery], audit: LateAudit = NO_AUDIT):
+    Spark keeps the progress of a hundred batches, and more can pass while a backlog is audited. Those are logged
+    and audited all the same, from the checkpoint. ``resumed_after`` gives, by checkpoint, the last batch of earlier
+    runs; without it the log begins with the oldest batch that Spark remembers.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        queries: Sequence[StreamingQuery],
+        audit: LateAudit = NO_AUDIT,
+        resumed_after: Mapping[str, int] | None = None,
+    ):
         self._spark, self._queries, self._audit = spark, queries, audit
+        self._resumed_after = dict(resumed_after or {})
         self._last_logged: dict[str, int] = {}
 
     def poll(self, clock_offset: timedelta = timedelta()) -> list[BatchRecord]:
@@ -77,13 +92,7 @@ class Monitor:
 
         A replay passes the ``clock_offset`` from now to the moment at which its input had arrived.
         """
-        finished = {
-            Batch(query.name, progress.batchId): progress
-            for query in self._queries
-            for progress in query.recentProgress
-            # An idle query also reports progress, under the number of the batch still to come.
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_logged.get(query.name, -1)
-        }
+        finished = {batch: progress for query in self._queries for batch, progress in self._unlogged(query).items()}
         dropped = self._dropped_rows(finished)
         self._last_logged |= dict(finished.keys())
         records = [_record(batch, progress, dropped.get(batch), clock_offset) for batch, progress in finished.items()]
@@ -95,15 +104,24 @@ class Monitor:
                 raise failure
         return records
 
-    def _dropped_rows(self, finished: dict) -> dict[Batch, int]:
+    def _unlogged(self, query: StreamingQuery) -> dict:
+        """The progress of each finished batch that is not logged yet, oldest first, or ``None`` if it is forgotten."""
+        # An idle query also reports progress, under the number of the batch still to come.
+        recent, checkpoint = query.recentProgress, query.name
+        known = {progress.batchId: progress for progress in recent if "addBatch" in progress.durationMs}
+        end = max((progress.batchId + (progress.batchId in known) for progress in recent), default=0)
+        last = (self._resumed_after | self._last_logged).get(checkpoint, min(known, default=end) - 1)
+        return {Batch(checkpoint, number): known.get(number) for number in range(last + 1, end)}
+
+    def _dropped_rows(self, finished: dict) -> dict[Batch, int | None]:
         counts, doubtful = {}, []
         for batch, progress in finished.items():
-            groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            groups = None if progress is None else sum(own.numRowsDroppedByWatermark for own in progress.stateOperators)
             # The first batch after a restart may be a repeat that the sink skips, and then Spark has counted nothing.
             follows = batch.checkpoint in self._last_logged or Batch(batch.checkpoint, batch.batch_id - 1) in finished
             if batch.checkpoint not in self._audit.intakes:
                 counts[batch] = groups
-            elif groups or (batch.batch_id and not follows):
+            elif groups != 0 or (batch.batch_id and not follows):
                 doubtful.append(batch)
             else:
                 counts[batch] = 0
@@ -112,8 +130,9 @@ class Monitor:
 
 
 def _supervise(spark: SparkSession, stages: Sequence[DataStreamWriter], audit: LateAudit, poll_secs: float) -> None:
+    resumed_after = {own: max(committed_batches(spark, own), default=-1) for own in audit.intakes}
     with running(spark, *stages) as queries:
-        monitor = Monitor(spark, queries, audit)
+        monitor = Monitor(spark, queries, audit, resumed_after)
         while all(query.isActive for query in queries):
             time.sleep(poll_secs)
             monitor.poll()

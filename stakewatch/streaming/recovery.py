@@ -1,11 +1,11 @@
-"""The windows that a stopped detector still holds open.
+"""What stopped jobs still hold: the detector's and the report's open windows, and the cooldown's withheld alerts.
 
-A window closes only when a later bet arrives, so the last ones of a feed that has ended are never judged.
-Their sums are in the detector's checkpoint, from which Spark's state reader takes them partition by partition.
-No bet is read, and the checkpoint stays as it is, so the detector can still resume.
+A window closes only when a later bet arrives, so the last ones of a feed that has ended are never emitted.
+Their sums are in the job's checkpoint, from which Spark's state reader takes them partition by partition.
+No bet is read, and the checkpoint stays as it is, so the job can still resume.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,17 +14,50 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import flatten_window, utc_day
 from stakewatch.functions.money import ratio
 from stakewatch.operators.detector import COUNTRY_COUNT, RULES, Rule, player_windows, with_reasons
+from stakewatch.operators.report import REPORT_COLUMNS, game_stats, with_profit_total
+from stakewatch.operators.staging import with_window_bounds
+from stakewatch.schemas import STAGED_GAME_STATS
 from stakewatch.sources import folders
 from stakewatch.sources.json_lines import read_json
 from stakewatch.sources.stored import replace_table
 from stakewatch.streaming.checkpoints import committed_batches
+from stakewatch.streaming.cooldown import cooldown_checkpoint
 from stakewatch.streaming.detector import detector_checkpoint
+from stakewatch.streaming.report import StagedReport
 from stakewatch.streaming.run import stream_defaults
 
 # The sums that the detector saves per player and window, after the countries. Spark names them all alike.
 _SUMS = {"win": "double", "bet": "double", "online_time_secs": "bigint"}
 # HyperLogLog++ at 5% error has this many registers of six bits, ten to a word.
 _REGISTERS, _SKETCH_WORDS = 512, 52
+# What the report saves per game and window: the profit, then these for each amount. The first two make the mean.
+_PER_AMOUNT = ["sum_{}", "{}_terms", "max_{}", "min_{}", "{}_count", "total_{}"]
+_GAME_SUMS = {"profit": "double"} | {
+    name.format(amount): "bigint" if name.startswith("{}") else "double"
+    for amount in ("bet", "win")
+    for name in _PER_AMOUNT
+}
+
+
+def _saved(spark: SparkSession, checkpoint: str, **options: str) -> DataFrame | None:
+    """A stage's state after its last finished batch, if it has finished any."""
+    if not folders.exists(spark, checkpoint):
+        raise FileNotFoundError(f"no job has run with the checkpoint {checkpoint}")
+    return spark.read.load(checkpoint, "statestore", **options) if committed_batches(spark, checkpoint) else None
+
+
+def _kinds(state: DataFrame) -> list[str]:
+    return [field.dataType.simpleString() for field in state.schema["value"].dataType]
+
+
+def _named(state: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """An aggregate's keys, and its saved values under the names of ``kinds``."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
+    return state.select("key", F.col("value").cast(f"struct<{fields}>").alias("value")).select("key.*", "value.*")
+
+
+def _stored_by_day(rows: DataFrame, output: str, time: str = "window_start") -> DataFrame:
+    return replace_table(rows.withColumn("bet_day", utc_day(time)), output, "bet_day").drop("bet_day")
 
 
 def _set_size(saved: Column) -> Column:
@@ -45,20 +78,15 @@ def _sketch_size(*words: Column) -> Column:
 
 
 def _saved_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    if not folders.exists(spark, checkpoint):
-        raise FileNotFoundError(f"no detector has run with the checkpoint {checkpoint}")
-    if not committed_batches(spark, checkpoint):
+    if (state := _saved(spark, checkpoint)) is None:
         return player_windows(read_json(spark, []))
-    state = spark.read.format("statestore").load(checkpoint)
-    kinds = [field.dataType.simpleString() for field in state.schema["value"].dataType]
+    kinds = _kinds(state)
     count = {("binary",): _set_size, ("bigint",) * _SKETCH_WORDS: _sketch_size}.get(tuple(kinds[: -len(_SUMS)]))
     if count is None or kinds[-len(_SUMS) :] != list(_SUMS.values()):
         raise ValueError(f"{checkpoint} is not that of a detector with the standard figures")
     countries = [f"countries_{at}" for at in range(len(kinds) - len(_SUMS))]
-    fields = ", ".join(f"{name}: {kind}" for name, kind in zip([*countries, *_SUMS], kinds))
-    sums = state.select("key", F.col("value").cast(f"struct<{fields}>").alias("value")).select("key.*", "value.*")
     derived = {COUNTRY_COUNT: count(*map(F.col, countries)), "win_bet_ratio": ratio(F.col("win"), F.col("bet"))}
-    return sums.withColumns(derived)
+    return _named(state, dict(zip([*countries, *_SUMS], kinds))).withColumns(derived)
 
 
 def recover_windows(spark: SparkSession, state_dir: str, output: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -71,4 +99,54 @@ def recover_windows(spark: SparkSession, state_dir: str, output: str, rules: Seq
     # State can be read only with the store that wrote it.
     with stream_defaults(spark):
         windows = flatten_window(with_reasons(_saved_windows(spark, detector_checkpoint(state_dir)), rules))
-        return replace_table(windows.withColumn("bet_day", utc_day("window_start")), output, "bet_day").drop("bet_day")
+        return _stored_by_day(windows, output)
+
+
+def _saved_game_stats(spark: SparkSession, checkpoint: str) -> DataFrame:
+    if (state := _saved(spark, checkpoint)) is None:
+        return game_stats(read_json(spark, []))
+    if _kinds(state) != list(_GAME_SUMS.values()):
+        raise ValueError(f"{checkpoint} is not that of the report's game statistics")
+    means = {f"avg_{amount}": F.try_divide(f"sum_{amount}", f"{amount}_terms") for amount in ("bet", "win")}
+    return _named(state, _GAME_SUMS).withColumns(means)
+
+
+def recover_report(spark: SparkSession, state_dir: str, output: str, emitted: DataFrame | None = None) -> DataFrame:
+    """Rebuild the table at ``output`` with the rows that the report stopped in ``state_dir`` owes, and return it.
+
+    Those are the rows of the windows that were open after the last finished batch, marked ``was_open``. Given
+    the rows that the report has ``emitted``, they are also those of closed windows that its join never paired
+    with a total, as when the stages were stopped at different points. Both tables together then have every game
+    and window once. ``profit_total`` is summed from the window's games, so the stage of totals is not needed.
+    """
+    staged = StagedReport(state_dir)
+
+    def outside(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others.select("window_start").distinct(), "window_start", "left_anti")
+
+    with stream_defaults(spark):
+        saved = flatten_window(_saved_game_stats(spark, staged.checkpoint("game_stats")))
+        lines = staged.stats_folder if folders.exists(spark, staged.stats_folder) else []
+        closed = with_window_bounds(read_json(spark, lines, STAGED_GAME_STATS))
+        # A stage that was killed between its output and its commit still holds the windows that it has staged.
+        owed = outside(saved, closed).select(*REPORT_COLUMNS, F.lit(True).alias("was_open"))
+        if emitted is not None:
+            owed = owed.union(outside(closed, emitted).select(*REPORT_COLUMNS, F.lit(False)))
+        return _stored_by_day(with_profit_total(owed).select(*REPORT_COLUMNS, "profit_total", "was_open"), output)
+
+
+def recover_held_back(spark: SparkSession, state_dir: str, output: str) -> DataFrame:
+    """Rebuild the table at ``output`` from the cooldown stopped in ``state_dir``, and return it.
+
+    Withheld alerts are reported with the player's next notification, so nobody hears of those of a player who
+    has fallen silent. Each such player gets a row with the number ``held_back`` and the end of the wait in which
+    they fell, ``quiet_until``. A cooldown that resumes still reports them with the next notification.
+    """
+    with stream_defaults(spark):
+        players = spark.createDataFrame([], "player_id string, quiet_until bigint, held bigint")
+        if (state := _saved(spark, cooldown_checkpoint(state_dir), stateVarName="players")) is not None:
+            players = state.select("user_map_key.*", "user_map_value.*")
+        withheld = players.where(F.col("held") > 0).select(
+            "player_id", F.timestamp_seconds("quiet_until").alias("quiet_until"), F.col("held").alias("held_back")
+        )
+        return _stored_by_day(withheld, output, "quiet_until")

@@ -10,11 +10,13 @@ _STORE = "spark.sql.streaming.stateStore"
 
 # Used unless the session says otherwise. State lives in RocksDB, so that a rush or a backlog cannot
 # fill the heap, and sessions are merged before their shuffle, so that a busy player shrinks first.
+# Checkpoints go back ten minutes of two-second batches, so that the audit of late rows can fall that far behind.
 STREAM_DEFAULTS = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.minBatchesToRetain": "300",
 }
 
 

@@ -109,3 +109,17 @@ def test_any_file_name_is_read_again_and_a_vanished_file_gives_no_false_count(be
         (bench.folder / "gone.txt").unlink()
         log = Monitor(bench.spark, queries, audit).poll()
     assert [record.dropped_rows for record in log if record.input_rows] == [0, 2, None]
+
+
+def test_batches_whose_progress_spark_has_forgotten_are_counted_and_kept(bench, job, audit):
+    with settings(bench.spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        with running(bench.spark, *job) as queries:
+            monitor, log = Monitor(bench.spark, queries, audit, {bench.checkpoint: -1}), []
+            for files in ([[bet(100)], [bet(1)], [bet(99)]], [[bet(2)] * 2, [bet(98)], [bet(3)] * 3, [bet(97)]], []):
+                for rows in files:
+                    land(bench.folder, rows)
+                    drain(queries)
+                log += monitor.poll()
+    assert [(record.batch_id, record.dropped_rows) for record in log] == list(enumerate([0, 0, 1, 0, 2, 0, 3, 0]))
+    assert (log[0].input_rows, log[4].input_rows, log[7].input_rows) == (None, None, 1)
+    assert [row[0] for row in kept(bench, audit)] == [1, 2, 2, 3, 3, 3]

@@ -1,11 +1,17 @@
-"""Open windows taken from a stopped detector."""
+"""What is taken from a stopped detector, report or cooldown."""
+
+import random
 
 import pytest
 
 from stakewatch.operators.detector import Countries, Rule, player_windows
-from stakewatch.streaming.detector import detector_job
-from stakewatch.streaming.recovery import recover_windows
+from stakewatch.operators.report import game_report
+from stakewatch.streaming.cooldown import cooldown_job
+from stakewatch.streaming.detector import detector_job, flag_stream
+from stakewatch.streaming.recovery import recover_held_back, recover_report, recover_windows
+from stakewatch.streaming.report import StagedReport
 from tests.builders import bet, frame, secs_of
+from tests.compare import assert_same_rows
 from tests.streams import Bench, win
 
 
@@ -65,3 +71,59 @@ def test_state_of_another_layout_is_refused(bench):
     bench.run(detector_job(bench.bets, bench.state, rules=rules), [bet(0)])
     with pytest.raises(ValueError, match="standard figures"):
         recovered(bench)
+
+
+def owed(bench, emitted=None):
+    return recover_report(bench.spark, bench.state, str(bench.root / "owed"), emitted)
+
+
+def test_a_report_whose_stages_stopped_apart_is_whole_with_its_recovered_rows(bench):
+    dice, staged = random.Random(41), StagedReport(bench.state)
+    choices = {"game_name": ["a", "b", None], "bet": [None, 1.0, 7.5], "win": [None, -2.0, 0.0, 30.0]}
+    choices["currency_code"] = ["EUR", "EUR", "USD"]
+    bets = [bet(number // 4, **{name: dice.choice(own) for name, own in choices.items()}) for number in range(240)]
+    bench.run(staged.job(bench.bets, bench.output), bets[:120])
+    bench.run([staged.stats_stage(bench.bets)], bets[120:])
+    emitted, whole = bench.spark.read.parquet(bench.output), game_report(frame(bench.spark, bets))
+
+    rows = owed(bench, emitted)
+    assert {(secs_of(row.window_start), row.was_open) for row in rows.collect()} == {
+        (start, start >= 45) for start in range(15, 60, 5)
+    }
+    assert_same_rows(emitted.select(whole.columns).union(rows.drop("was_open")), whole.toArrow())
+    assert {secs_of(row.window_start) for row in owed(bench).collect()} == {45, 50, 55}
+
+    bench.run(staged.job(bench.bets, bench.output), [bet(500)])
+    assert_same_rows(bench.spark.read.parquet(bench.output).select(whole.columns), whole.toArrow())
+
+
+def test_a_window_that_is_both_staged_and_still_saved_is_owed_once(bench):
+    staged = StagedReport(bench.state)
+    with pytest.raises(FileNotFoundError):
+        owed(bench)
+    bench.run([staged.stats_stage(bench.bets)])
+    nothing = bench.spark.createDataFrame([], "window_start timestamp")
+    assert owed(bench, nothing).isEmpty()
+
+    bench.run([staged.stats_stage(bench.bets)], [bet(0), bet(100)])
+    # As if the stage had died after staging the first window and before it could record that.
+    (bench.root / "state" / "checkpoints" / "game_stats" / "commits" / "1").unlink()
+    rows = sorted((secs_of(row.window_start), row.bet_count, row.was_open) for row in owed(bench, nothing).collect())
+    assert rows == [(0, 1, False), (100, 1, True)]
+
+
+def test_every_alert_is_sent_or_counted_in_a_notification_or_still_withheld(bench):
+    def withheld():
+        rows = recover_held_back(bench.spark, bench.state, str(bench.root / "withheld")).collect()
+        return sorted((row.player_id, secs_of(row.quiet_until), row.held_back) for row in rows)
+
+    job = cooldown_job(flag_stream(bench.bets), bench.state, bench.output, buckets=2)
+    assert withheld() == []
+    times = {"7": [0, 5, 300, 305, 310], "8": [10, 20], "9": [15], "10": [0, 5, 400]}
+    bench.run(job, [*(win(secs, player_id=player) for player, own in times.items() for secs in own), bet(900)])
+    assert withheld() == [("7", 600, 2), ("8", 310, 1)]
+    assert sum(1 + held for (held,) in bench.rows("held_back")) + 3 == sum(map(len, times.values()))
+
+    bench.run(job, [win(1_000, player_id="8"), bet(2_000)])
+    assert withheld() == [("7", 600, 2)]
+    assert bench.rows("window_start", "held_back")[-1] == (1_000, 1)
