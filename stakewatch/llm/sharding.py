@@ -4,12 +4,14 @@ The first pass scatters the records by a seeded hash into buckets that fit in me
 bucket by Fisher and Yates and writes it. One after another, the buckets are a uniformly random order of all
 records, which is cut into shards of equal counts. A census of digests, taken beforehand, sizes the buckets and
 tells each task where its own begin, so the records are moved once and no shard passes through one task.
+The census also goes into a manifest, by which readers know a finished folder and can verify a copy of it.
 """
 
 import itertools
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,34 @@ _MIN_BUCKETS = 2_048
 # The census collects one count per task. Beyond the most tasks, each takes more buckets, still one at a time.
 _BUCKETS_PER_TASK, _MAX_TASKS = 8, 200_000
 _COPIES_PER_RUN = 4_096
+_MANIFEST = "_manifest.json"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a folder of shards must hold. The ``checksum`` is that of the records before they were shuffled."""
+
+    shards: int
+    records: int
+    checksum: int
+    seed: int
+    bucket_bytes: int
+    columns: dict
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Manifest":
+        """It is written last, so a folder whose write did not finish raises ``FileNotFoundError``."""
+        return cls(**json.loads(folders.read_file(spark, f"{path}/{_MANIFEST}")))
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of records in each shard."""
+        each, spare = divmod(self.records, self.shards)
+        return each + (np.arange(self.shards) < spare)
 
 
 def fisher_yates(count: int, draw: np.random.Generator) -> list[int]:
@@ -84,9 +114,9 @@ def _content(field: StructField) -> Column:
     return value.cast("string").cast("binary")
 
 
-def _digested(records: DataFrame) -> DataFrame:
-    """Each row as one ``record``, with its ``size`` and a 128-bit ``digest``."""
-    contents = list(map(_content, records.schema))
+def _digested(records: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
+    """Each row as one ``record``, with its ``size`` and a 128-bit ``digest``, both ``without`` some columns."""
+    contents = [_content(field) for field in records.schema if field.name not in without]
     # Hashes skip nulls, so the lengths say which columns those are.
     lengths = [F.coalesce(F.length(content) + 1, F.lit(0)).cast("long") for content in contents]
     digest = F.struct(*(F.xxhash64(F.lit(half), *lengths, *contents).alias(half) for half in ("high", "low")))
@@ -94,6 +124,11 @@ def _digested(records: DataFrame) -> DataFrame:
     return records.select(F.struct("*").alias("record"), size.alias("size"), digest.alias("digest"))
 
 
+def _checksum(copies: Column) -> Column:
+    """An aggregate over digests that does not depend on their order."""
+    return F.coalesce(F.sum(F.col("digest.high").cast("decimal(19, 0)") * copies), F.lit(0))
+
+
 def _each_copy(distinct: DataFrame) -> DataFrame:
     """A row for each numbered ``copy`` of rows that have ``copies``. Many tasks share the copies of one row."""
     last = F.col("copies") - 1
@@ -138,7 +173,7 @@ def write_shards(
     counted = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
     with folders.briefly_materialized(counted) as census:
         is_repeated = F.col("copies") > 1
-        size, repeats = census.agg(F.sum("size"), F.count_if(is_repeated)).first()
+        size, repeats, checksum = census.agg(F.sum("size"), F.count_if(is_repeated), _checksum(F.col("copies"))).first()
         buckets = max(_MIN_BUCKETS, math.ceil((size or 0) / bucket_bytes))
         tasks = min(max(task_count(spark), math.ceil((size or 0) / bucket_bytes / _BUCKETS_PER_TASK)), _MAX_TASKS)
         bucket = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.lit(buckets)).alias("bucket")
@@ -149,8 +184,9 @@ def write_shards(
         loads = tickets.select(bucket).groupBy(task.alias("task")).count().toArrow()
         counts = np.zeros(tasks + 1, np.int64)
         counts[loads["task"].to_numpy() + 1] = loads["count"].to_numpy()
-        each, spare = divmod(int(counts.sum()), shards)
-        shard_starts = each * np.arange(shards) + np.minimum(np.arange(shards), spare)
+        schema = StructType([*records.schema]).add("shard", "integer").add("slot", "long")
+        manifest = Manifest(shards, int(counts.sum()), int(checksum), seed, bucket_bytes, schema.jsonValue())
+        shard_starts = np.cumsum(manifest.counts) - manifest.counts
         deal = spark.sparkContext.broadcast(_Deal(seed, buckets, np.cumsum(counts), shard_starts))
 
         scattered = _numbered(rows.drop("size"), repeated, repeats).select("*", bucket).repartitionById(tasks, task)
@@ -160,9 +196,42 @@ def write_shards(
         placed = in_order.mapInArrow(lambda batches: deal.value.shuffle(batches), returns)
         stored = placed.sortWithinPartitions("shard", "slot").select("record.*", "shard", "slot")
         stored.write.partitionBy("shard").parquet(path)
-    return spark.read.schema(stored.schema).parquet(path).select(*map(column, stored.columns))
+    folders.write_file(spark, f"{path}/{_MANIFEST}", json.dumps(asdict(manifest)).encode())
+    return read_shards(spark, path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a finished folder with their ``shard`` and ``slot``, in any order."""
+    schema = Manifest.read(spark, path).schema
+    return spark.read.schema(schema).parquet(path).select(*map(column, schema.names))
 
 
 def read_shard(spark: SparkSession, path: str, shard: int, from_slot: int = 0) -> DataFrame:
-    """One shard's records in their order. A reader that resumes at ``from_slot`` skips the files before it."""
-    return spark.read.parquet(f"{path}/shard={shard}").where(F.col("slot") >= from_slot).orderBy("slot")
+    """One shard's records in their order. A reader that resumes at ``from_slot`` skips the files before it.
+
+    A shard that got no record gives no rows. A number that is no shard's, or an unfinished folder, is refused.
+    """
+    manifest = Manifest.read(spark, path)
+    if not 0 <= shard < manifest.shards:
+        raise ValueError(f"{path} has the shards 0 to {manifest.shards - 1}")
+    reader = spark.read.schema(StructType([field for field in manifest.schema if field.name != "shard"]))
+    files = [f"{path}/shard={shard}"] if manifest.counts[shard] else []
+    return reader.parquet(*files).where(F.col("slot") >= from_slot).orderBy("slot")
+
+
+def verify_shards(spark: SparkSession, path: str) -> Manifest:
+    """Check a folder against its manifest in one scan, as after copying it, and raise ``ValueError`` if they differ.
+
+    A lost or doubled file shows in the count or the sum of its shard's slots, and a changed record in the checksum.
+    Only one row per shard is collected.
+    """
+    manifest, stored = Manifest.read(spark, path), read_shards(spark, path)
+    rows = _digested(stored, without=("shard", "slot")).groupBy("record.shard")
+    sums = rows.agg(F.count("*"), F.sum(F.col("record.slot").cast("decimal(28, 0)")), _checksum(F.lit(1))).collect()
+    found = {shard: (count, slots) for shard, count, slots, _ in sums}
+    wanted = {shard: (count, math.comb(count, 2)) for shard, count in enumerate(manifest.counts.tolist()) if count}
+    if damaged := sorted(shard for shard in found | wanted if found.get(shard) != wanted.get(shard)):
+        raise ValueError(f"the shards {damaged} of {path} have lost or gained records")
+    if sum(int(checksum) for *_, checksum in sums) != manifest.checksum:
+        raise ValueError(f"the records in {path} are not those that were sharded")
+    return manifest

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,32 @@ def test_odd_rows(spark, tmp_path):
     assert [row.shard for row in in_order(stored)] == list(range(6))
     assert sorted(map(str, stored.drop("shard", "slot").collect())) == sorted(map(str, table.drop("shard").collect()))
     assert sharding.write_shards(table.limit(0), f"{tmp_path}/b", 16).isEmpty()
+    for name, count in (("a", 6), ("b", 0)):
+        assert sharding.verify_shards(spark, f"{tmp_path}/{name}").records == count
+        left_out = sharding.read_shard(spark, f"{tmp_path}/{name}", 15)
+        assert (left_out.columns, left_out.count()) == (stored.drop("shard").columns, 0)
+    with pytest.raises(ValueError, match="shards 0 to 15"):
+        sharding.read_shard(spark, f"{tmp_path}/a", 16)
+
+
+def test_changed_records_lost_files_and_unfinished_folders_are_found(spark, tmp_path):
+    sharding.write_shards(spark.range(300), path := f"{tmp_path}/a", 3, seed=4)
+    manifest = sharding.verify_shards(spark, path)
+    assert (manifest.seed, manifest.counts.tolist()) == (4, [100] * 3)
+
+    # The damage is made up for the test.
+    file = next(tmp_path.glob("a/shard=1/*.parquet"))
+    table = pq.ParquetFile(file).read()
+    file.with_name(f".{file.name}.crc").unlink()
+    pq.write_table(table.set_column(0, "id", pa.array([-1, *table["id"].to_pylist()[1:]])), file)
+    with pytest.raises(ValueError, match="not those that were sharded"):
+        sharding.verify_shards(spark, path)
+    file.unlink()
+    with pytest.raises(ValueError, match=r"shards \[1\] "):
+        sharding.verify_shards(spark, path)
+    (tmp_path / "a" / "_manifest.json").unlink()
+    with pytest.raises(FileNotFoundError):
+        sharding.read_shard(spark, path, 0)
 
 
 def test_sample_table(spark, sample_dir):
