@@ -5,7 +5,6 @@ They are only read here, never changed.
 """
 
 import json
-import re
 import uuid
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -70,16 +69,17 @@ def _offsets(spark: SparkSession, checkpoint: str, batch_id: int) -> tuple[int,
     return json.loads(about)["batchWatermarkMs"], listings
 
 
+def _listing(spark: SparkSession, log: str, number: int) -> list[str]:
+    if folders.exists(spark, compacted := f"{log}/{number}.compact"):
+        # A compacted part names every file since the stream began, so Spark picks out those of this listing.
+        entries = spark.read.schema("path string, batchId long").json(compacted).where(F.col("batchId") == number)
+        return [entry.path for entry in entries.collect()]
+    _version, *entries = folders.read_file(spark, f"{log}/{number}").splitlines()
+    return [json.loads(entry)["path"] for entry in entries]
+
+
 def _listed_files(spark: SparkSession, log: str, first: int, last: int) -> list[str]:
-    """The files of some listings, written so that a reader takes no part of their names for a pattern."""
-    parts = [part for n in range(first, last + 1) for part in folders.matching(spark, f"{log}/{{{n},{n}.compact}}")]
-    if len(parts) <= last - first:
-        raise FileNotFoundError(f"{log} no longer has the listings {first} to {last}")
-    if not parts:
-        return []
-    # A compacted part names every file since the stream began, so Spark picks out those of this batch.
-    entries = spark.read.schema("path string, batchId long").json(parts).where(F.col("batchId").between(first, last))
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(entry.path)) for entry in entries.collect()]
+    return [unquote(path) for number in range(first, last + 1) for path in _listing(spark, log, number)]
 
 
 def batch_input(spark: SparkSession, checkpoint: str, batch_id: int) -> BatchInput:

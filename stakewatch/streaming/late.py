@@ -3,26 +3,30 @@
 Spark drops late rows only after it has merged them into groups, and counts those groups. But a checkpoint
 records which files each batch read and what its watermark was. Filtering those files by that watermark gives
 the very rows, in an ordinary distributed scan that needs no state or sketch, however many windows a batch spans.
-Only batches in which Spark has dropped something are read again, and once for all stages that took the same files.
+Only batches in which Spark has dropped something are read again. All that wait, of all stages that read alike,
+share one scan, so an audit that has fallen behind catches up.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import re
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import WINDOW_SECS, period_number
 from stakewatch.sources import folders
 from stakewatch.sources.json_lines import read_json
 from stakewatch.sources.tables import read_appended
-from stakewatch.streaming.checkpoints import batch_input, committed_batches
-from stakewatch.streaming.sinks import stage_name, store_batch
+from stakewatch.streaming.checkpoints import BatchInput, batch_input, committed_batches
+from stakewatch.streaming.sinks import stage_name
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +35,9 @@ Reader = Callable[[SparkSession, list[str]], DataFrame]
 # A reader that also gives each row the ``window_end`` that decides its fate.
 Intake = Reader
 
+_TAKERS = pa.schema({"_file": pa.string(), "closed_ms": pa.int64(), "entry": pa.int32()})
+_GONE = "cannot tell what %s dropped: %s"
+
 
 @dataclass(frozen=True)
 class BetIntake:
@@ -53,25 +60,42 @@ class Batch(NamedTuple):
     batch_id: int
 
 
-def _read(spark: SparkSession, intakes: Sequence[Intake], files: Sequence[Sequence[str]]) -> DataFrame:
-    parts = [intake(spark, list(own)) for intake, own in zip(intakes, files, strict=True)]
-    return reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), parts)
+def _without_scheme(path: Column) -> Column:
+    """Spark spells one and the same scheme with one slash or with three."""
+    return F.regexp_replace(path, "^[^/]*/+", "")
+
+
+def _suspects(spark: SparkSession, intake: Intake, files: Iterable[str], closed_up_to_ms: int) -> DataFrame:
+    """The rows of ``files`` whose windows had closed by then, each with its ``_file``."""
+    # Escaped, so that the reader takes no part of a name for a pattern.
+    rows = intake(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in sorted(set(files))])
+    file = _without_scheme(F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
+    return rows.where(F.col("window_end") <= F.timestamp_millis(F.lit(closed_up_to_ms))).withColumn("_file", file)
 
 
-def _late(rows: DataFrame, closed_up_to_ms: int) -> DataFrame:
-    closed_up_to = F.timestamp_millis(F.lit(closed_up_to_ms))
-    return rows.where(F.col("window_end") <= closed_up_to).withColumn("closed_up_to", closed_up_to)
+def _dropped(spark: SparkSession, intakes: Sequence[Intake], inputs: Sequence[BatchInput]) -> DataFrame:
+    """The rows that each of ``inputs`` lost, with its place among them as ``entry``. Every file is read once."""
+    latest = max((own.closed_up_to_ms for own in inputs), default=0)
+    parts = [
+        _suspects(spark, intake, chain.from_iterable(own.files[source] for own in inputs), latest)
+        for source, intake in enumerate(intakes)
+    ]
+    rows = reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), parts)
+    taken = [
+        {"_file": file, "closed_ms": own.closed_up_to_ms, "entry": entry}
+        for entry, own in enumerate(inputs)
+        for file in chain.from_iterable(own.files)
+    ]
+    takers = spark.createDataFrame(pa.Table.from_pylist(taken, _TAKERS))
+    rows = rows.join(takers.withColumn("_file", _without_scheme(F.col("_file"))), "_file", "left")
+    unknown = F.raise_error(F.concat(F.lit("an intake gave rows of a file that no batch took: "), "_file"))
+    rows = rows.withColumn("closed_up_to", F.timestamp_millis(F.coalesce("closed_ms", unknown)))
+    return rows.where(F.col("window_end") <= F.col("closed_up_to")).drop("_file", "closed_ms")
 
 
-@contextmanager
-def _unless_gone(*batches: Batch) -> Iterator[None]:
-    """A running job must not end because someone has cleared files that it is done with."""
-    try:
-        yield
-    except (FileNotFoundError, AnalysisException) as error:
-        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log.error("cannot tell what %s dropped: %s", batches, error)
+def _counts(rows: DataFrame, batches: Sequence[Batch]) -> dict[Batch, int]:
+    found = dict(rows.groupBy("entry").count().collect())
+    return {batch: found.get(entry, 0) for entry, batch in enumerate(batches)}
 
 
 @dataclass(frozen=True)
@@ -95,21 +119,51 @@ class LateAudit:
     def settle(self, spark: SparkSession, batches: Iterable[Batch]) -> dict[Batch, int]:
         """Count the rows that finished batches dropped, and enter them in the ledger if there is one.
 
-        A batch whose files or logs have gone is logged as an error, and gets no count.
+        A running job must not end because someone has cleared files that it is done with. A batch whose files or
+        logs have gone is therefore logged as an error, and gets no count.
         """
-        by_input, counts = {}, {}
+        by_intakes, counts = {}, {}
         for batch in batches:
-            with _unless_gone(batch):
-                files, closed_up_to_ms = batch_input(spark, *batch)
-                by_input.setdefault((tuple(self.intakes[batch.checkpoint]), files), {})[batch] = closed_up_to_ms
-        for (intakes, files), closings in by_input.items():
-            with _unless_gone(*closings):
-                for_any = _late(_read(spark, intakes, files), max(closings.values()))
-                with folders.briefly_materialized(for_any if self.ledger else for_any.select("window_end")) as rows:
-                    for batch, closed_up_to_ms in closings.items():
-                        counts[batch] = _late(rows, closed_up_to_ms).count()
-                        if self.ledger:
-                            store_batch(_late(rows, closed_up_to_ms), batch.batch_id, self._table(batch.checkpoint))
+            try:
+                taken = batch_input(spark, *batch)
+            except FileNotFoundError as error:
+                log.error(_GONE, batch, error)
+            else:
+                by_intakes.setdefault(tuple(self.intakes[batch.checkpoint]), []).append((batch, taken))
+        for intakes, waiting in by_intakes.items():
+            counts |= self._settle_together(spark, intakes, waiting)
+        return counts
+
+    def _settle_together(
+        self, spark: SparkSession, intakes: Sequence[Intake], waiting: Sequence[tuple[Batch, BatchInput]]
+    ) -> dict[Batch, int]:
+        batches, inputs = zip(*waiting)
+        try:
+            rows = _dropped(spark, intakes, inputs)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            if not (half := len(waiting) // 2):
+                log.error(_GONE, batches[0], error)
+                return {}
+            older, newer = (self._settle_together(spark, intakes, own) for own in (waiting[:half], waiting[half:]))
+            return older | newer
+        return self._enter(rows, batches) if self.ledger else _counts(rows, batches)
+
+    def _enter(self, rows: DataFrame, batches: Sequence[Batch]) -> dict[Batch, int]:
+        """One write holds all entries. Each is then renamed into its table, where it appears whole or not at all."""
+        spark, draft = rows.sparkSession, f"{self.ledger}/_draft-{uuid.uuid4().hex}"
+        try:
+            rows.write.partitionBy("entry").parquet(f"{draft}/rows")
+            counts = _counts(spark.read.schema(rows.schema).parquet(f"{draft}/rows"), batches)
+            for entry, batch in enumerate(batches):
+                if not counts[batch]:
+                    self.note_clean(spark, batch)
+                elif not folders.exists(spark, self._entry(batch)):
+                    folders.create(spark, self._table(batch.checkpoint))
+                    folders.move(spark, f"{draft}/rows/entry={entry}", self._entry(batch))
+        finally:
+            folders.remove(spark, draft)
         return counts
 
     def note_clean(self, spark: SparkSession, batch: Batch) -> None:
@@ -125,5 +179,5 @@ class LateAudit:
 
     def read_ledger(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """All rows that a stage has dropped, with their ``window_end`` and the time ``closed_up_to`` as they came."""
-        nothing = _read(spark, self.intakes[checkpoint], [() for _ in self.intakes[checkpoint]])
-        return read_appended(spark, self._table(checkpoint), _late(nothing, 0).schema)
+        nothing = _dropped(spark, self.intakes[checkpoint], []).drop("entry")
+        return read_appended(spark, self._table(checkpoint), nothing.schema)

@@ -4,8 +4,9 @@ import pytest
 
 from stakewatch.functions.clock import event_window
 from stakewatch.sources.json_lines import read_json
+from stakewatch.streaming.checkpoints import committed_batches
 from stakewatch.streaming.detector import alert_stream, detector_intakes, detector_job, flag_stream
-from stakewatch.streaming.late import BetIntake, LateAudit
+from stakewatch.streaming.late import Batch, BetIntake, LateAudit
 from stakewatch.streaming.monitor import Monitor, run_available
 from stakewatch.streaming.report import StagedReport
 from stakewatch.streaming.run import drain, running
@@ -123,3 +124,20 @@ def test_batches_whose_progress_spark_has_forgotten_are_counted_and_kept(bench,
     assert [(record.batch_id, record.dropped_rows) for record in log] == list(enumerate([0, 0, 1, 0, 2, 0, 3, 0]))
     assert (log[0].input_rows, log[4].input_rows, log[7].input_rows) == (None, None, 1)
     assert [row[0] for row in kept(bench, audit)] == [1, 2, 2, 3, 3, 3]
+
+
+def test_waiting_batches_share_one_scan_and_each_is_judged_by_its_own_watermark(bench, job):
+    bench.run(job, [bet(100)], [bet(50), bet(150), bet(200)], [bet(50), bet(150)])
+    batches, reads = [Batch(bench.checkpoint, own) for own in committed_batches(bench.spark, bench.checkpoint)], []
+    intake = BetIntake(read=lambda spark, files: reads.append(len(files)) or read_json(spark, files))
+    audit = LateAudit({bench.checkpoint: [intake]}, str(bench.root / "late"))
+    for _ in range(2):
+        counts = audit.settle(bench.spark, [*batches, Batch(bench.checkpoint, 99)])
+        assert counts == dict(zip(batches, [0, 0, 1, 0, 2], strict=True))
+    assert reads == [3, 3]
+    assert kept(bench, audit) == [(50, 55, 95), (50, 55, 195), (150, 155, 195)]
+    assert [folder.name for folder in (bench.root / "late").iterdir()] == ["checkpoint"]
+
+    shuffling = BetIntake(read=lambda spark, files: read_json(spark, files).repartition(2))
+    with pytest.raises(Exception, match="a file that no batch took"):
+        LateAudit({bench.checkpoint: [shuffling]}).settle(bench.spark, batches)
