@@ -6,6 +6,7 @@ Sources are then compared by the triangular discrimination of their smoothed ter
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,16 @@ def term_counts(
     return partial.groupBy(*_GROUP, "term").agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents")))
 
 
+def merge_counts(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The ``term_counts`` of a corpus from those of its parts, so that a growing one is audited without its old texts.
+
+    A document that is in two parts counts twice, an empty part adds nothing, and other columns are ignored.
+    """
+    keys, sums = [*_GROUP, "term"], ["occurrences", "documents"]
+    parts = reduce(lambda ours, theirs: ours.union(theirs), (part.select(*keys, *sums) for part in (first, *others)))
+    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+
+
 def _share(occurrences: str, total: str) -> Column:
     """The product is a decimal, since it outgrows a long at nine billion occurrences."""
     scaled = (F.col(occurrences) + PSEUDO_COUNT).cast("decimal(20, 0)") * SCALE

@@ -85,6 +85,14 @@ def test_counts_tell_documents_from_occurrences(spark):
     }
 
 
+def test_counts_of_parts_give_the_audit_of_the_whole(spark):
+    # Only in both parts together does "rare" reach ten documents.
+    old = [("rare word word", "en", "a")] * 6 + [("word", "en", "b")] * 5
+    new = [("rare word", "en", "a")] * 3 + [("rare", "en", "c"), (None, None, None)]
+    parts = [divergence.term_counts(spark.createDataFrame(rows, SCHEMA)) for rows in (old, new, [])]
+    assert found(divergence.audit_sources(divergence.merge_counts(*parts))) == brute_force(old + new)
+
+
 def test_shares_stay_exact_for_trillions_of_occurrences(spark):
     many = 3 * 10**12 - 2
     rows = [("en", "a", "x", many, 10), ("en", "a", "y", 10**12 - 2, 10), ("en", "b", "x", many, 10)]
