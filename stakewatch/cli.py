@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from stakewatch.functions.clock import WINDOW_SECS
+from stakewatch.functions.clock import DAY_SECS, WINDOW_SECS
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
 from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
@@ -71,7 +71,8 @@ _LIVE_COMMANDS = {
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     state = args.state or new_workspace(spark, args.command)
     log.info("state is kept in %s; pass it as --state to resume", state)
-    landed = stream_json(spark, args.source, origin=True, maxBytesPerTrigger=str(args.max_batch_bytes))
+    limits = {"maxBytesPerTrigger": str(args.max_batch_bytes), "maxFileAge": f"{args.max_file_age}s"}
+    landed = stream_json(spark, args.source, origin=True, **limits)
     guard = ClockGuard(args.max_lead)
     stages, intakes = guard.job(landed, state, f"{state}/ahead"), {}
     for part in args.parts:
@@ -142,6 +143,7 @@ def _add_live_command(commands, name: str, purpose: str, parts: list) -> None:
     option("--once", action="store_true", help="take in what has landed, then stop")
     option("--trigger", **secs, default=2, help="least time between batches (default: %(default)s)")
     option("--max-batch-bytes", type=int, default=4 << 30, help="bound on a batch's input (default: %(default)s)")
+    option("--max-file-age", **secs, default=7 * DAY_SECS, help="skip files this much older than the newest (a week)")
     wait = {**secs, "help": "event time to wait for late bets (default: %(default)s)"}
     if _detector in parts or _report in parts:
         option("--window", **secs, default=WINDOW_SECS, help="window length (default: %(default)s)")
