@@ -187,20 +187,20 @@ def test_stream_defaults_yield_to_the_session_and_do_not_stay(bench):
 
 
 def test_a_trigger_spaces_the_batches(bench):
-    land(bench.folder, [bet(0)])
-    land(bench.folder, [bet(1)])
-    land(bench.folder, [bet(2)])
+    for secs in range(4):
+        land(bench.folder, [bet(secs)])
     started = []
 
     def note(_batch, number):
         started.append(time.time())
-        if number == 2:
+        if number == 3:
             raise RuntimeError("enough")
 
     one_by_one = stream_json(bench.spark, str(bench.folder), maxBytesPerTrigger="1")
     with pytest.raises(StreamingQueryException, match="enough"):
         run_until_stopped(bench.spark, each_batch(one_by_one, bench.checkpoint, note), trigger_secs=3, poll_secs=0.1)
-    assert started[2] - started[0] > 2
+    # The first batch is left out, since a new session can take a whole interval to reach its handler.
+    assert started[3] - started[1] > 2
 
 
 def test_staged_files_leave_the_log_after_their_retention(bench):
