@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from stakewatch.functions.clock import DAY_SECS, WINDOW_SECS
 from stakewatch.functions.money import EUR_DIVISOR, Conversion
@@ -15,10 +14,9 @@ from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, Countries
 from stakewatch.operators.ingest import load_lines
 from stakewatch.plans import catalogue
 from stakewatch.session import build_session
-from stakewatch.sources.folders import exists, new_workspace
+from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.generator import PLAYERS, SECS_BETWEEN_FILES, random_bet_stream, random_bets
 from stakewatch.sources.json_lines import read_lines, stream_json, write_feed
-from stakewatch.sources.tables import read_appended
 from stakewatch.streaming.cooldown import COOLDOWN_SECS
 from stakewatch.streaming.detector import detector_intakes, detector_job
 from stakewatch.streaming.followup import HOLD_SECS, FollowUps
@@ -92,11 +90,7 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recover_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    emitted = None
-    if args.emitted:
-        if not exists(spark, args.emitted):
-            raise FileNotFoundError(args.emitted)
-        emitted = read_appended(spark, f"{args.emitted}/report", StructType.fromDDL("window_start timestamp"))
+    emitted = spark.read.schema("window_start timestamp").parquet(f"{args.emitted}/report") if args.emitted else None
     rows = recover_report(spark, args.state, args.output, emitted)
     print(f"{rows.count()} report rows recovered, {rows.where('was_open').count()} of them from open windows")
 
