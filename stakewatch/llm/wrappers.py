@@ -8,7 +8,8 @@ resolved at the end, for the children of one term at a time.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -18,8 +19,6 @@ _FIRST = -1
 # A text is template if this many different pages share it, or if many more make do with a few versions of it.
 _PAGES_FOR_ONE_TEXT, _PAGES_FOR_FEW_TEXTS, _FEW_TEXTS = 3, 16, 4
 _RECORD_SHARE, _FIELD_CHARS = 0.8, 40
-# Children that follow each other in more ways than this become one repeated group. No term or count is lost.
-_STEPS_HELD = 200_000
 
 
 @dataclass(slots=True)
@@ -117,7 +116,7 @@ def align(steps: dict[tuple[int, int], Step], page: list[Node]) -> None:
             seen[path], before = parent, path
 
 
-def _finishing_order(neighbours: Mapping[int, list[int]], root: int, seen: set[int]) -> Iterator[int]:
+def _finishing_order(neighbours: Mapping[int, Sequence[int]], root: int, seen: set[int]) -> Iterator[int]:
     """What a depth-first walk from ``root`` reaches for the first time, each after all that it leads to."""
     seen.add(root)
     trail = [(root, iter(neighbours[root]))]
@@ -129,24 +128,16 @@ def _finishing_order(neighbours: Mapping[int, list[int]], root: int, seen: set[i
             trail.append((path, iter(neighbours[path])))
 
 
-def _groups(steps: list[Step]) -> list[list[int]]:
+def _groups(before: Mapping[int, Sequence[int]]) -> list[list[int]]:
     """Siblings in an order that every page keeps. Those that lead back to each other share a place (Kosaraju)."""
-    after, before = ({step.path: [] for step in steps} for _ in range(2))
-    for step in steps:
-        after.setdefault(step.before, []).append(step.path)
-        before[step.path].append(step.before)
+    after = {path: array("q") for path in (_FIRST, *before)}
+    for path, earlier in before.items():
+        for other in earlier:
+            after[other].append(path)
     order, placed = list(_finishing_order(after, _FIRST, set())), {_FIRST}
     return [list(_finishing_order(before, path, placed)) for path in reversed(order) if path not in placed]
 
 
-def _totals(steps: Iterable[Step]) -> Iterator[Step]:
-    for _, own in itertools.groupby(steps, lambda step: step.path):
-        total = replace(next(own))
-        for step in own:
-            total.absorb(step)
-        yield total
-
-
 def _term(total: Step, place: int, optional: bool, repeated: bool, required: int, in_record: bool = False) -> Term:
     varies, pages = total.least_digest < total.greatest_digest, total.page_bits.bit_count()
     rotates = total.text_bits.bit_count() <= _FEW_TEXTS and pages >= _PAGES_FOR_FEW_TEXTS
@@ -164,14 +155,19 @@ def _are_fields(group: list[Step]) -> bool:
 
 
 def resolve(steps: Iterator[Step]) -> Iterator[Term]:
-    """The terms for the ``steps`` of one parent's children, which come sorted by ``path`` and ``before``."""
-    held = list(itertools.islice(steps, _STEPS_HELD + 1))
-    if len(held) > _STEPS_HELD:
-        yield from (_term(total, 0, True, True, 0) for total in _totals(itertools.chain(held, steps)))
-        return
-    totals = {total.path: total for total in _totals(held)}
-    parents = sum(step.occurrences for step in held if step.before == _FIRST)
-    groups = [[totals[path] for path in paths] for paths in _groups(held)]
+    """The terms for the ``steps`` of one parent's children, which come sorted by ``path`` and ``before``.
+
+    Steps are added up as they come. What stays is one total per term, and of a step only the path that it came from.
+    """
+    totals, before, parents = {}, {}, 0
+    for step in steps:
+        if step.path in totals:
+            totals[step.path].absorb(step)
+        else:
+            totals[step.path], before[step.path] = replace(step), array("q")
+        before[step.path].append(step.before)
+        parents += step.occurrences if step.before == _FIRST else 0
+    groups = [[totals[path] for path in paths] for paths in _groups(before)]
     required = {first.path for first, *others in groups if not others and first.holders == parents}
     for place, group in enumerate(groups):
         repeated, in_record = len(group) > 1 or group[0].occurrences > group[0].holders, _are_fields(group)

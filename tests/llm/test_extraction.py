@@ -48,12 +48,20 @@ def test_a_wrapper_accepts_what_its_expression_does_and_every_page_that_it_was_i
             assert wrapper.accepts(parse(page)[0].children) == is_matched
 
 
-def test_countless_kinds_of_siblings_become_one_group_with_all_their_terms(monkeypatch):
-    monkeypatch.setattr(wrappers, "_STEPS_HELD", 2)
-    expected = "<body>((<h1>#same</h1>)?(<h2>#text</h2>)?(<h3>#same</h3>)?)+</body>"
+def test_countless_kinds_of_siblings_become_one_group_with_all_their_terms():
+    expected = "<body>(<h1>#same</h1>)?<h2>#text</h2>(<h3>#same</h3>)?</body>"
     assert infer("<h1>a<h2>b<h3>c", "<h2>d").expression() == expected
 
 
+@pytest.mark.parametrize("kinds", [5, 500])
+def test_siblings_around_a_group_keep_their_places_however_many_ways_its_members_follow_each_other(kinds):
+    head, members, foot = 1, range(2, kinds + 2), kinds + 2
+    ways = [(head, -1), *((path, before) for path in members for before in (head, *members)), (foot, members[-1])]
+    steps = (wrappers.Step(0, path, before, "p", 0, 0, pages=1, holders=1, occurrences=1) for path, before in ways)
+    found = {term.path: (term.place, term.optional, term.repeated) for term in wrappers.resolve(steps)}
+    assert found == {head: (0, False, False), **dict.fromkeys(members, (1, True, True)), foot: (2, False, False)}
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
