@@ -18,6 +18,7 @@ from stakewatch.streaming.checkpoints import keep_settings, pinned
 from stakewatch.streaming.cooldown import COOLDOWN_SECS, cooldown_job
 from stakewatch.streaming.detector import flag_stream, waiting
 from stakewatch.streaming.late import BetIntake, Intake, Reader
+from stakewatch.streaming.parcels import in_parcels
 from stakewatch.streaming.sinks import each_batch, store_batch, to_table
 
 # Both are part of a stream's state keys, so they must stay as they were at its first start.
@@ -89,9 +90,10 @@ def bets_after_alert(
 
     Time is cut into blocks of that length, and an alert puts a hold on the one or two that it reaches
     into. Bets join the holds on player, block and one of ``salts``, for each of which a hold is copied.
-    A bet's salt comes from its values and from the part of the input that it was read in, so that even
-    copies of one bet are spread, and in the same way if a task runs again. Bets and holds leave the
-    state when their block closes; all its holds have been placed by then.
+    Both go through the join in parcels of one player and block, which makes far fewer rows of state.
+    A parcel's salt comes from its first bet and from the part of the input that it was read in, so that
+    even copies of one bet are spread, and in the same way if a task runs again. Bets and holds leave
+    the state when their block closes; all its holds have been placed by then.
     """
     bets = waiting(attributed(bets), allowance_secs)
     first_held = F.unix_seconds("window_start") + WINDOW_SECS
@@ -104,14 +106,22 @@ def bets_after_alert(
         .where(COUNTRY_RULE.is_met(F.col("country_count")))
         .select("player_id", F.col("window.start").alias("window_start"), "country_count")
         .withColumn("block", F.explode(reached))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .select("player_id", "window_start", "country_count", block.alias("window"), "salt")
+        .select("player_id", "window_start", "country_count", block.alias("window"))
     )
+    keys = ["player_id", "window"]
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    holds = in_parcels(holds.repartition(*keys), keys, "alerts").withColumn("salt", every_salt)
     bet_columns = [file_column, "event_id", "event_time", "game_name", "bet", "win", "currency_code"]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *bet_columns), F.lit(salts))
-    placed = bets.withColumn("salt", salt).select("player_id", *bet_columns, "salt", event_window(hold_secs))
     # The time is kept without its watermark, so that a bet is late only once its block has closed.
-    pairs = placed.withMetadata("event_time", {}).join(holds, ["player_id", "window", "salt"])
+    placed = bets.select("player_id", *bet_columns, event_window(hold_secs)).withMetadata("event_time", {})
+    salt = F.pmod(F.hash(F.spark_partition_id(), F.col("bets")[0]), F.lit(salts))
+    pairs = (
+        in_parcels(placed, keys, "bets")
+        .withColumn("salt", salt)
+        .join(holds, [*keys, "salt"])
+        .select("player_id", "bets", F.inline("alerts"))
+        .select("player_id", "window_start", "country_count", F.inline("bets"))
+    )
     is_held = (seconds_between("window_start", "event_time") - WINDOW_SECS).between(0, hold_secs - 1)
     return pairs.where(is_held).select("player_id", "window_start", "country_count", *bet_columns)
 

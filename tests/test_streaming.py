@@ -164,6 +164,17 @@ def test_a_hot_player_and_window_is_spread_over_the_join(bench, are_copies):
     assert held.groupBy("partition_id").count().agg(F.max("count")).first()[0] <= 403
 
 
+def test_the_bets_of_a_player_and_minute_share_rows_of_state_and_a_flood_of_copies_is_still_spread(bench):
+    for _ in range(8):
+        land(bench.folder, [bet(7)] * 300)
+    pairs = followup.bets_after_alert(bench.bets.withColumn("file_id", F.lit(1)))
+    bench.run([to_table(pairs, bench.output, bench.checkpoint)], [bet(0), bet(4, country="US"), bet(12)])
+    assert len(bench.rows("event_time")) == 2_401
+    held = bench.spark.read.format("statestore").option("joinSide", "left").load(bench.checkpoint)
+    assert held.count() <= 25
+    assert max(bets for _, bets in held.groupBy("partition_id").agg(F.sum(F.size("value.bets"))).collect()) <= 1_203
+
+
 def test_a_gap_of_exactly_half_an_hour_continues_a_session(bench):
     job = [to_table(activity.player_sessions(bench.bets), bench.output, bench.checkpoint)]
     bench.run(job, [bet(0)], [bet(1_800)], [bet(3_601)], [bet(3_601 + 1_805, player_id="8")])
