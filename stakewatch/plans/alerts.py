@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.functions.clock import WINDOW_SECS
 from stakewatch.operators import triage
-from stakewatch.operators.detector import DETECTOR_INPUT, flagged_windows
+from stakewatch.operators.detector import DETECTOR_ALLOWANCE_SECS, DETECTOR_INPUT, flagged_windows
 from stakewatch.operators.players import attributed
 from stakewatch.sources.folders import new_workspace
 from stakewatch.sources.tables import read_appended, read_table
@@ -72,4 +73,5 @@ def stream_watchlist_upsert(spark: SparkSession, data_dir: str, slice_secs: int
 def stream_bets_after_alert(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """The bets in the minute after a multi-country alert, whose payouts can then be held."""
     bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs)
-    return replay.into_table(followup.bets_after_alert(bets), archive)
+    state_secs = WINDOW_SECS + 2 * followup.HOLD_SECS + DETECTOR_ALLOWANCE_SECS
+    return replay.into_table(followup.bets_after_alert(bets), archive, state_secs=state_secs)

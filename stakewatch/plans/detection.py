@@ -70,7 +70,8 @@ def suspicious_activity_all_currencies(spark: SparkSession, data_dir: str) -> Da
 def stream_sliding_alerts(spark: SparkSession, data_dir: str, slice_secs: int = replay.SLICE_SECS) -> DataFrame:
     """Stream the detector on overlapping ten-second windows, to catch what straddles a boundary."""
     bets, archive = replay.archive_in_time_order(spark, data_dir, slice_secs, detector.DETECTOR_INPUT)
-    return replay.into_table(alert_stream(bets, window=event_window(2 * WINDOW_SECS, WINDOW_SECS)), archive)
+    alerts = alert_stream(bets, window=event_window(2 * WINDOW_SECS, WINDOW_SECS))
+    return replay.into_table(alerts, archive, state_secs=2 * WINDOW_SECS + detector.DETECTOR_ALLOWANCE_SECS)
 
 
 def player_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:

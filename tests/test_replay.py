@@ -2,10 +2,11 @@
 
 import pytest
 
-from stakewatch.plans import feed, feed_sql
+from stakewatch.plans import catalogue, feed, feed_sql
+from stakewatch.sources import folders
 from stakewatch.streaming import replay
 from tests.builders import DAY, bet, settings, write_tables
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, statement_of
 
 # Batches of about a hundred rows.
 SMALL_BATCHES = {replay.CORE_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "1"}
@@ -33,3 +34,15 @@ def test_a_busier_archive_takes_more_batches_instead_of_larger_ones(spark, tmp_p
 def test_repeats_are_dropped_across_slices_that_are_cut_by_rows(spark, tmp_path, small_batches):
     tables = write_tables(tmp_path, {"bets": [bet(number // 4, event_id=number % 3) for number in range(300)]})
     assert_same_rows(feed.stream_dedup_bets(spark, tables), run_sql(tables, feed_sql.STREAM_DEDUP_BETS))
+
+
+@pytest.mark.parametrize("name", ["stream_sliding_alerts", "stream_bets_after_alert"])
+@pytest.mark.parametrize(("per_second", "is_on_heap"), [(1, True), (50, False)])
+def test_state_is_on_the_heap_only_if_no_rush_can_fill_it(
+    spark, tmp_path, small_batches, monkeypatch, name, per_second, is_on_heap
+):
+    bets = [bet(number // per_second, country="FR" if number % 7 else "US") for number in range(320)]
+    tables, plan = write_tables(tmp_path, {"bets": [*bets, bet(999)]}), catalogue()[name]
+    monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path / "shared"))
+    assert_same_rows(plan(spark, tables), run_sql(tables, statement_of(plan)))
+    assert any((tmp_path / "shared").rglob("*.delta")) == is_on_heap
