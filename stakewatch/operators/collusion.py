@@ -1,18 +1,21 @@
 """Players who mirror each other: the same stake, game and currency in the same second.
 
 Call such a combination a *move*. Two players are linked if they share moves in three different
-clock hours. A popular move in a rush can have a vast crowd, so pairing everyone within each move is
-not an option. Instead the search is for players who share *two* moves, in the manner of Chiba and
-Nishizeki's (1985) search for four-cycles, and only those candidates are compared in full. No move
-and no player is left out, and the result is exact.
+clock hours. Most crowds are small. Each of their players gets one list of the others, and the pairs are
+counted in the task that holds this player's lists, so chance meetings are never shuffled one by one.
+
+A popular move in a rush can have a vast crowd, where pairing everyone is not an option, and the lists
+of a very busy player do not fit one task. Among such players the search is for those who share *two*
+moves, in the manner of Chiba and Nishizeki's (1985) search for four-cycles, and only those candidates
+are compared in full. No move and no player is left out, and the result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import HOUR_SECS, period_number
 from stakewatch.operators.graph import both_ways, connected_components, diffuse
-from stakewatch.operators.relational import having, join_totals, lookup
+from stakewatch.operators.relational import broadcast_if_small, having, hot_keys, join_totals, lookup
 from stakewatch.operators.verdicts import FRAUD, latest_verdicts
 from stakewatch.sources.folders import materialize
 
@@ -20,13 +23,50 @@ LINK_HOURS = 3
 
 # Up to this many players, meeting the others of a move is cheaper than any detour.
 SMALL_CROWD = 16
+# The same where they meet through lists, which cost far less than a row per pair.
+LISTED_CROWD = 256
 
 _MOVE = ["event_time", "game_name", "currency_code", "bet"]
+_ROWS_PER_TASK = 1_000_000
+
+
+def _dealt(rows: DataFrame, work: int, key: Column | str) -> DataFrame:
+    """``rows`` dealt by ``key`` to so many tasks that each can sort its share of ``work`` rows in memory."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, work // _ROWS_PER_TASK), key)
+
+
+def _crowds(placed: DataFrame, busy: DataFrame, rows: int) -> DataFrame:
+    """Each shared move with its ``players``. The ``quiet`` ones, who are not in ``busy``, come first."""
+    marks = F.broadcast(busy.withColumn("is_busy", F.lit(True)))
+    digested = _dealt(placed, rows, F.xxhash64(*_MOVE)).withColumn("digest", F.xxhash64(*_MOVE))
+    # Led by the digest, the keys sort cheaply and need no other shuffle. Most moves occur once and need no set.
+    keys = ["digest", *_MOVE]
+    repeated = digested.withColumn("rows", F.count("*").over(Window.partitionBy(*keys))).where(F.col("rows") > 1)
+    crowds = repeated.join(marks, "player_id", "left").groupBy(*keys).agg(
+        F.collect_set(F.when(F.col("is_busy").isNull(), F.col("player_id"))).alias("quiet"),
+        F.collect_set(F.when(F.col("is_busy"), F.col("player_id"))).alias("busy"),
+    )
+    players = F.concat(F.sort_array("quiet"), "busy")
+    return crowds.select(*_MOVE, players.alias("players"), F.size("quiet").alias("quiet")).where(F.size("players") > 1)
+
 
+def _listed_meetings(crowds: DataFrame) -> DataFrame:
+    """One row per move and pair with a ``quiet`` player in it, for pairs that meet often enough to be linked."""
+    size = F.size("players")
+    (meetings,) = crowds.agg(F.coalesce(F.sum(size.cast("long") * (size - 1)), F.lit(0))).first()
+    hosts = F.posexplode(F.slice("players", 1, F.least("quiet", size - 1))).alias("at", "quiet")
+    lists = crowds.select("event_time", "game_name", "players", hosts).select(
+        "quiet", "event_time", "game_name", F.slice("players", F.col("at") + 2, size).alias("partners")
+    )
+    met = _dealt(lists, meetings // 2, "quiet").withColumn("busy", F.explode("partners")).drop("partners")
+    # A collision of digests only keeps a row.
+    often = F.count("*").over(Window.partitionBy("digest", "quiet")) >= LINK_HOURS
+    return met.withColumn("digest", F.xxhash64("quiet", "busy")).withColumn("often", often).where("often")
 
-def _shared_moves(bets: DataFrame) -> DataFrame:
+
+def _shared_moves(placed: DataFrame) -> DataFrame:
     """``player_id``, ``move``, its ``hour`` and its ``crowd``, for moves that several players made."""
-    placed = having(bets, "player_id", *_MOVE).where(F.col("bet") > 0).withColumn("digest", F.xxhash64(*_MOVE))
+    placed = placed.withColumn("digest", F.xxhash64(*_MOVE))
     # Most moves occur once. Counting their hashes sheds them cheaply; a collision only keeps a row.
     repeated = placed.groupBy("digest").count().where(F.col("count") > 1)
     made = join_totals(placed, repeated, ["digest"], "count").select("player_id", *_MOVE).distinct()
@@ -103,30 +143,61 @@ def _candidates(probes: DataFrame, small_crowd: int) -> DataFrame:
     return met_twice.union(_meetings(doubles, doubles, ["move", "second_move"]).drop("hour")).distinct()
 
 
-def mirror_pairs(bets: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFrame:
-    """Each linked pair once, with the number, hours, games and time span of its mirrored bets.
-
-    ``small_crowd`` only moves work between two exact searches; it never changes the result.
-    """
-    shared = materialize(_shared_moves(bets))
+def _searched_meetings(placed: DataFrame, small_crowd: int) -> DataFrame:
+    """One row per move and pair, for pairs that share probes in two hours."""
+    shared = materialize(_shared_moves(placed))
     candidates = _candidates(materialize(_probes(shared)), small_crowd)
 
     # Walk the quieter player's moves and keep those that the other one made too.
-    moves = lookup(candidates, shared.select(F.col("player_id").alias("quiet"), "move", "hour"), ["quiet"])
+    moves = lookup(candidates, shared.select(F.col("player_id").alias("quiet"), "move"), ["quiet"])
     mirrored = lookup(moves, shared.select(F.col("player_id").alias("busy"), "move"), ["busy", "move"], "left_semi")
+    return mirrored.select("quiet", "busy", "move.event_time", "move.game_name")
+
+
+def _linked(meetings: DataFrame) -> DataFrame:
     return (
-        mirrored.groupBy(F.least("quiet", "busy").alias("player_a"), F.greatest("quiet", "busy").alias("player_b"))
+        meetings.groupBy(F.least("quiet", "busy").alias("player_a"), F.greatest("quiet", "busy").alias("player_b"))
         .agg(
             F.count("*").alias("mirrored_bets"),
-            F.count_distinct("hour").alias("hour_count"),
-            F.count_distinct("move.game_name").alias("game_count"),
-            F.min("move.event_time").alias("first_time"),
-            F.max("move.event_time").alias("last_time"),
+            F.size(F.collect_set(period_number("event_time", HOUR_SECS))).cast("long").alias("hour_count"),
+            F.size(F.collect_set("game_name")).cast("long").alias("game_count"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
         .where(F.col("hour_count") >= LINK_HOURS)
     )
 
 
+def mirror_pairs(bets: DataFrame, small_crowd: int = LISTED_CROWD) -> DataFrame:
+    """Each linked pair once, with the number, hours, games and time span of its mirrored bets.
+
+    ``small_crowd`` only moves work between exact searches; it never changes the result.
+    """
+    placed = having(bets, "player_id", *_MOVE).where(F.col("bet") > 0).select("player_id", *_MOVE)
+    busy = materialize(hot_keys(placed.groupBy("player_id").count(), ["player_id"], "count").drop("count"))
+    digested = placed.withColumn("digest", F.xxhash64(*_MOVE))
+    vast = materialize(hot_keys(digested.groupBy("digest").count(), ["digest"], "count").drop("count"))
+    usual, thronged = (digested.join(F.broadcast(vast), "digest", how).drop("digest") for how in ("anti", "semi"))
+    thronged = thronged.limit(0) if vast.isEmpty() else materialize(thronged.distinct())
+    crowds, is_small = materialize(_crowds(usual, busy, bets.count())), F.size("players") <= small_crowd
+    pairs = _linked(_listed_meetings(crowds.where(is_small)))
+
+    # The lists hold all meetings of a pair, unless each of the two is busy or has been in a larger crowd.
+    player = F.explode("players").alias("player_id")
+    in_large_crowds = crowds.where(~is_small).select(player).union(thronged.select("player_id"))
+    unlisted = materialize(in_large_crowds.union(busy).distinct())
+    if unlisted.limit(2).count() < 2:
+        return pairs
+    unlisted, columns = broadcast_if_small(unlisted), pairs.columns
+    for end in ("a", "b"):
+        marks = unlisted.select(F.col("player_id").alias(f"player_{end}"), F.lit(True).alias(end))
+        pairs = lookup(pairs, marks, [f"player_{end}"], "left")
+    made = crowds.select(player, *_MOVE).unionByName(thronged)
+    theirs = materialize(lookup(made, unlisted, ["player_id"], "left_semi"))
+    searched = _linked(_searched_meetings(theirs, min(small_crowd, SMALL_CROWD)))
+    return pairs.where(F.col("a").isNull() | F.col("b").isNull()).select(*columns).union(searched)
+
+
 def mirror_links(bets: DataFrame) -> DataFrame:
     """The linked pairs as a stored graph with the columns ``a`` and ``b``."""
     return materialize(mirror_pairs(bets).select(F.col("player_a").alias("a"), F.col("player_b").alias("b")))

@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from stakewatch.operators import collusion, graph
+from stakewatch.operators import collusion, graph, relational
 from tests.builders import HOUR, bet, frame
 
 
@@ -21,6 +21,21 @@ def pairs_by_brute_force(rows):
     return {pair: (len(common[pair]), count) for pair, count in hours.items() if count >= 3}
 
 
+def rows_shuffled(collected):
+    """The rows that went through the shuffles of a frame's last run."""
+    waiting, total = [collected._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            total += node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 @pytest.mark.parametrize("small_crowd", [0, 8, 1_000])
 def test_pairs_are_exact_whichever_search_finds_them(spark, small_crowd):
     dice = random.Random(5)
@@ -56,6 +71,42 @@ def test_a_tight_ring_is_linked_throughout(spark):
     assert found == [(20, 60 * 59 // 2)]
 
 
+def test_a_tight_ring_is_linked_throughout_when_it_is_too_large_for_lists(spark):
+    rows = [bet(hour * HOUR, player_id=f"ring{player}") for player in range(60) for hour in range(20)]
+    rows += [bet(hour * HOUR, player_id="visitor") for hour in (3, 4)]
+    found = collusion.mirror_pairs(frame(spark, rows), collusion.SMALL_CROWD).groupBy("mirrored_bets").count().collect()
+    assert found == [(20, 60 * 59 // 2)]
+
+
+def test_chance_meetings_in_small_crowds_are_not_shuffled_pair_by_pair(spark):
+    # In each of four hours, 2,209 players form 47 new crowds. Only the twin meets anyone twice.
+    player, hour = F.floor(F.col("id") / 4), F.col("id") % 4
+    bets = spark.range(4 * 47 * 47).select(
+        player.cast("string").alias("player_id"),
+        F.timestamp_seconds(hour * HOUR).alias("event_time"),
+        F.lit("poker").alias("game_name"),
+        F.lit("EUR").alias("currency_code"),
+        ((player + hour * F.floor(player / 47)) % 47 + 1.0).alias("bet"),
+    )
+    bets = bets.union(bets.where("player_id = '0'").withColumn("player_id", F.lit("twin")))
+    pairs = collusion.mirror_pairs(bets)
+    assert [(row.player_a, row.player_b, row.hour_count) for row in pairs.collect()] == [("0", "twin", 4)]
+    assert rows_shuffled(pairs) < bets.count() + 10
+
+
+def test_busy_players_and_vast_crowds_are_linked_with_everyone_else(spark, monkeypatch):
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 25)
+    dice = random.Random(8)
+    rows = [
+        bet(HOUR * dice.randrange(6) + dice.choice([0, 0, 1, 2]), player_id=f"p{player}", bet=dice.choice([1.0, 2.0]))
+        for player in range(40)
+        for _ in range(dice.choice([3, 5, 8]) if player % 13 else 60)
+    ]
+    found, expected = collusion.mirror_pairs(frame(spark, rows)).collect(), pairs_by_brute_force(rows)
+    assert len(found) == len(expected) > 50
+    assert {(row.player_a, row.player_b): (row.mirrored_bets, row.hour_count) for row in found} == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     names = [f"{number:03}" for number in random.Random(6).sample(range(1_000), 400)]
     chain, hub, cycle = names[:300], names[300:395], names[395:]
