@@ -2,7 +2,8 @@
 
 Call such a combination a *move*. Two players are linked if they share moves in three different
 clock hours. Most crowds are small. Each of their players gets one list of the others, and the pairs are
-counted in the task that holds this player's lists, so chance meetings are never shuffled one by one.
+counted in the task that holds this player's lists. Chance meetings grow with the square of the bets per second,
+so the lists travel in compressed parcels, and only pairs that meet often enough leave that task.
 
 A popular move in a rush can have a vast crowd, where pairing everyone is not an option, and the lists
 of a very busy player do not fit one task. Among such players the search is for those who share *two*
@@ -10,12 +11,15 @@ moves, in the manner of Chiba and Nishizeki's (1985) search for four-cycles, and
 are compared in full. No move and no player is left out, and the result is exact.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import HOUR_SECS, period_number
+from stakewatch.operators.crowds import gather, pack, tally
 from stakewatch.operators.graph import both_ways, connected_components, diffuse
-from stakewatch.operators.relational import broadcast_if_small, having, hot_keys, join_totals, lookup
+from stakewatch.operators.relational import broadcast_if_small, having, hot_digests, hot_keys, join_totals, lookup
 from stakewatch.operators.verdicts import FRAUD, latest_verdicts
 from stakewatch.sources.folders import materialize
 
@@ -30,38 +34,38 @@ _MOVE = ["event_time", "game_name", "currency_code", "bet"]
 _ROWS_PER_TASK = 1_000_000
 
 
-def _dealt(rows: DataFrame, work: int, key: Column | str) -> DataFrame:
-    """``rows`` dealt by ``key`` to so many tasks that each can sort its share of ``work`` rows in memory."""
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, work // _ROWS_PER_TASK), key)
+def _task_count(rows: DataFrame, work: int) -> int:
+    """So many tasks that each can hold its share of ``work`` rows in memory."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, work // _ROWS_PER_TASK)
 
 
 def _crowds(placed: DataFrame, busy: DataFrame, rows: int) -> DataFrame:
     """Each shared move with its ``players``. The ``quiet`` ones, who are not in ``busy``, come first."""
     marks = F.broadcast(busy.withColumn("is_busy", F.lit(True)))
-    digested = _dealt(placed, rows, F.xxhash64(*_MOVE)).withColumn("digest", F.xxhash64(*_MOVE))
-    # Led by the digest, the keys sort cheaply and need no other shuffle. Most moves occur once and need no set.
-    keys = ["digest", *_MOVE]
-    repeated = digested.withColumn("rows", F.count("*").over(Window.partitionBy(*keys))).where(F.col("rows") > 1)
-    crowds = repeated.join(marks, "player_id", "left").groupBy(*keys).agg(
-        F.collect_set(F.when(F.col("is_busy").isNull(), F.col("player_id"))).alias("quiet"),
-        F.collect_set(F.when(F.col("is_busy"), F.col("player_id"))).alias("busy"),
-    )
-    players = F.concat(F.sort_array("quiet"), "busy")
-    return crowds.select(*_MOVE, players.alias("players"), F.size("quiet").alias("quiet")).where(F.size("players") > 1)
+    dealt = placed.repartition(_task_count(placed, rows), F.xxhash64(*_MOVE)).join(marks, "player_id", "left")
+    schema = placed.select(*_MOVE, F.array("player_id").alias("players"), F.lit(0).alias("quiet")).schema
+    return dealt.fillna(False, "is_busy").mapInArrow(partial(gather, _MOVE), schema)
 
 
-def _listed_meetings(crowds: DataFrame) -> DataFrame:
-    """One row per move and pair with a ``quiet`` player in it, for pairs that meet often enough to be linked."""
-    size = F.size("players")
+def _listed_pairs(crowds: DataFrame) -> DataFrame:
+    """The pairs with a ``quiet`` player in them that these ``crowds`` link."""
+    crowds, size = crowds.where(F.col("quiet") > 0), F.size("players")
     (meetings,) = crowds.agg(F.coalesce(F.sum(size.cast("long") * (size - 1)), F.lit(0))).first()
-    hosts = F.posexplode(F.slice("players", 1, F.least("quiet", size - 1))).alias("at", "quiet")
-    lists = crowds.select("event_time", "game_name", "players", hosts).select(
-        "quiet", "event_time", "game_name", F.slice("players", F.col("at") + 2, size).alias("partners")
+    task_count, hosts = _task_count(crowds, meetings // 2), F.slice("players", 1, F.least("quiet", size - 1))
+    # The same player hosts all meetings of a pair, so they reach one task.
+    tasks = F.transform(hosts, lambda host: F.pmod(F.xxhash64(host), F.lit(task_count)).cast("int"))
+    addressed = crowds.select(F.unix_micros("event_time").alias("micros"), "game_name", "players", tasks.alias("tasks"))
+    parcels = addressed.mapInArrow(partial(pack, 4 * _ROWS_PER_TASK), "task int, lists binary")
+    player, counts = crowds.schema["players"].dataType.elementType, ["mirrored_bets", "hour_count", "game_count"]
+    times = ["first_time", "last_time"]
+    schema = [f"{end} {player.simpleString()}" for end in ("host", "partner")] + [f"{n} long" for n in counts + times]
+    totals = parcels.repartitionById(task_count, "task").mapInArrow(partial(tally, LINK_HOURS), ", ".join(schema))
+    return totals.where(F.col("hour_count") >= LINK_HOURS).select(
+        F.least("host", "partner").alias("player_a"),
+        F.greatest("host", "partner").alias("player_b"),
+        *counts,
+        *[F.timestamp_micros(name).alias(name) for name in times],
     )
-    met = _dealt(lists, meetings // 2, "quiet").withColumn("busy", F.explode("partners")).drop("partners")
-    # A collision of digests only keeps a row.
-    often = F.count("*").over(Window.partitionBy("digest", "quiet")) >= LINK_HOURS
-    return met.withColumn("digest", F.xxhash64("quiet", "busy")).withColumn("often", often).where("often")
 
 
 def _shared_moves(placed: DataFrame) -> DataFrame:
@@ -175,12 +179,12 @@ def mirror_pairs(bets: DataFrame, small_crowd: int = LISTED_CROWD) -> DataFrame:
     """
     placed = having(bets, "player_id", *_MOVE).where(F.col("bet") > 0).select("player_id", *_MOVE)
     busy = materialize(hot_keys(placed.groupBy("player_id").count(), ["player_id"], "count").drop("count"))
-    digested = placed.withColumn("digest", F.xxhash64(*_MOVE))
-    vast = materialize(hot_keys(digested.groupBy("digest").count(), ["digest"], "count").drop("count"))
+    digested, rows = placed.withColumn("digest", F.xxhash64(*_MOVE)), bets.count()
+    vast = materialize(hot_digests(digested, rows))
     usual, thronged = (digested.join(F.broadcast(vast), "digest", how).drop("digest") for how in ("anti", "semi"))
     thronged = thronged.limit(0) if vast.isEmpty() else materialize(thronged.distinct())
-    crowds, is_small = materialize(_crowds(usual, busy, bets.count())), F.size("players") <= small_crowd
-    pairs = _linked(_listed_meetings(crowds.where(is_small)))
+    crowds, is_small = materialize(_crowds(usual, busy, rows)), F.size("players") <= small_crowd
+    pairs = _listed_pairs(crowds.where(is_small))
 
     # The lists hold all meetings of a pair, unless each of the two is busy or has been in a larger crowd.
     player = F.explode("players").alias("player_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.operators import collusion, graph, relational
-from tests.builders import HOUR, bet, frame
+from tests.builders import HOUR, bet, frame, settings
 
 
 def pairs_by_brute_force(rows):
@@ -21,8 +21,8 @@ def pairs_by_brute_force(rows):
     return {pair: (len(common[pair]), count) for pair, count in hours.items() if count >= 3}
 
 
-def rows_shuffled(collected):
-    """The rows that went through the shuffles of a frame's last run."""
+def shuffled(collected, metric):
+    """The sum of a metric over the shuffles of a frame's last run."""
     waiting, total = [collected._jdf.queryExecution().executedPlan()], 0
     while waiting:
         node = waiting.pop()
@@ -31,11 +31,16 @@ def rows_shuffled(collected):
         elif node.nodeName().endswith("QueryStage"):
             waiting.append(node.plan())
         else:
-            total += node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+            total += node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
             waiting += [node.children().apply(at) for at in range(node.children().size())]
     return total
 
 
+def rows_shuffled(collected):
+    """The rows that went through the shuffles of a frame's last run."""
+    return shuffled(collected, "shuffleRecordsWritten")
+
+
 @pytest.mark.parametrize("small_crowd", [0, 8, 1_000])
 def test_pairs_are_exact_whichever_search_finds_them(spark, small_crowd):
     dice = random.Random(5)
@@ -94,6 +99,42 @@ def test_chance_meetings_in_small_crowds_are_not_shuffled_pair_by_pair(spark):
     assert rows_shuffled(pairs) < bets.count() + 10
 
 
+def test_a_chance_meeting_costs_the_shuffle_a_few_bytes(spark):
+    # In each of four hours, 50,000 players form 10,000 new crowds of five. Only the twin meets anyone twice.
+    player, hour = F.floor(F.col("id") / 4), F.col("id") % 4
+    bets = spark.range(200_000).select(
+        (10_000_000 + player * 7_919 % 1_000_003).cast("string").alias("player_id"),
+        F.timestamp_seconds(hour * HOUR).alias("event_time"),
+        F.lit("poker").alias("game_name"),
+        F.lit("EUR").alias("currency_code"),
+        ((player + hour * F.floor(player / 10_000)) % 10_000 + 1.0).alias("bet"),
+    )
+    pairs = collusion.mirror_pairs(bets.union(bets.where("id < 4").withColumn("player_id", F.lit("twin"))))
+    assert [(row.player_a, row.player_b, row.hour_count) for row in pairs.collect()] == [("10000000", "twin", 4)]
+    assert shuffled(pairs, "shuffleBytesWritten") < 8 * 400_000
+
+
+def test_pairs_are_exact_however_the_lists_are_portioned(spark, monkeypatch):
+    monkeypatch.setattr(collusion, "_ROWS_PER_TASK", 40)
+    dice = random.Random(3)
+    rows = [
+        bet(HOUR * dice.randrange(5) + dice.randrange(2), player_id=f"p{player}", bet=dice.choice([1.0, 2.0, 3.0]))
+        for player in range(25)
+        for _ in range(10)
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found, expected = collusion.mirror_pairs(frame(spark, rows)).collect(), pairs_by_brute_force(rows)
+    assert len(found) == len(expected) > 30
+    assert {(row.player_a, row.player_b): (row.mirrored_bets, row.hour_count) for row in found} == expected
+
+
+def test_vast_crowds_are_found_without_shuffling_every_move(spark):
+    digest = F.when(F.col("id") <= relational.HOT_KEY_ROWS, -7).otherwise(F.xxhash64("id"))
+    vast = relational.hot_digests(spark.range(400_000, numPartitions=4).select(digest.alias("digest")), 400_000)
+    assert vast.collect() == [(-7,)]
+    assert rows_shuffled(vast) < 10_000
+
+
 def test_busy_players_and_vast_crowds_are_linked_with_everyone_else(spark, monkeypatch):
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 25)
     dice = random.Random(8)
