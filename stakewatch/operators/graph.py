@@ -4,7 +4,7 @@ Every step is an aggregate and a join over the links, so no node's neighbours ar
 Intermediate results go to shared storage, which keeps plans short and survives lost executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.operators.relational import lookup
@@ -59,17 +59,44 @@ def diffuse(links: DataFrame, seeds: DataFrame, *, steps: int, damping: float) -
 
     In each step all nodes at once take ``damping`` times their neighbours' mean, plus the rest if
     they are a seed. Gives ``node``, ``is_seed`` and ``value`` for every linked node.
+
+    A *leaf*, whose only link goes to a node with more, just echoes that node's previous value. All leaves of
+    a node therefore take the steps as one row, so the many chance partners of a hub cost nothing per step.
     """
-    marked = lookup(both_ways(links), seeds.select("node", F.lit(True).alias("is_seed")), ["node"], "left")
-    edges = materialize(marked.fillna(False, "is_seed"))
-    base = F.col("is_seed").cast("double")
-    values = edges.select("node", "is_seed").distinct().withColumn("value", base)
+
+    def stepped(base: Column, mean: Column) -> Column:
+        return F.coalesce((1 - damping) * base + damping * mean, base)
+
+    degrees = both_ways(links).groupBy("node").agg(F.count("*").alias("degree"))
+    marks = seeds.select("node", F.lit(True).alias("is_seed")).distinct()
+    nodes = materialize(lookup(degrees, marks, ["node"], "left").fillna(False, "is_seed"))
+    far_ends = nodes.toDF("neighbour", "far_degree", "far_is_seed")
+    edges = materialize(lookup(lookup(both_ways(links), nodes, ["node"]), far_ends, ["neighbour"]))
+    is_leaf = (F.col("degree") == 1) & (F.col("far_degree") > 1)
+    to_leaves = (F.col("far_degree") == 1) & (F.col("degree") > 1)
+    # The row for a node's leaves leads back to the node itself.
+    source = F.when(to_leaves, F.col("node")).otherwise(F.col("neighbour"))
+    inner = materialize(
+        edges.where(~is_leaf)
+        .groupBy("node", "is_seed", "degree", to_leaves.alias("to_leaves"), source.alias("neighbour"))
+        .agg(F.count("*").alias("links"), F.avg(F.col("far_is_seed").cast("double")).alias("far_base"))
+    )
+
+    base, previous, folded = F.col("is_seed").cast("double"), F.col("previous"), F.col("to_leaves")
+    far_value = F.when(folded, stepped(F.col("far_base"), previous)).otherwise(F.col("value"))
+    values = inner.select("node", "is_seed").distinct()
+    values = values.withColumns({"value": base, "previous": F.lit(None).cast("double")})
     for step in range(1, steps + 1):
         values = (
-            edges.join(values.select(F.col("node").alias("neighbour"), "value"), "neighbour")
-            .groupBy("node", "is_seed")
-            .agg(((1 - damping) * base + damping * F.avg("value")).alias("value"))
+            inner.join(values.select(F.col("node").alias("neighbour"), "value", "previous"), "neighbour")
+            .groupBy("node", "is_seed", "degree")
+            .agg(
+                stepped(base, F.sum(F.col("links") * far_value) / F.col("degree")).alias("value"),
+                F.max(F.when(folded, F.col("value"))).alias("previous"),
+            )
         )
         if step % _STEPS_PER_CHECKPOINT == 0:
             values = materialize(values)
-    return values
+    leaves = lookup(edges.where(is_leaf), values.select(F.col("node").alias("neighbour"), "previous"), ["neighbour"])
+    leaves = leaves.select("node", "is_seed", stepped(base, previous).alias("value"))
+    return values.select(*leaves.columns).union(leaves)

@@ -168,3 +168,29 @@ def test_diffusion_takes_exactly_the_given_steps(spark):
     seeds = spark.createDataFrame([("a",), ("unlinked",)], "node string")
     found = graph.diffuse(spark.createDataFrame(links, "a string, b string"), seeds, steps=7, damping=0.8)
     assert {row.node: row.value for row in found.collect()} == pytest.approx(values)
+
+
+@pytest.mark.parametrize("steps", [0, 1, 6])
+def test_leaves_get_the_values_that_they_would_get_one_by_one(spark, steps):
+    links = [("hub", f"leaf{number}") for number in range(7)] + [("hub", "b"), ("b", "c"), ("x", "y"), ("p", "q")]
+    links += [("r", "q")]
+    seeds, neighbours = ["leaf0", "leaf1", "b", "x"], defaultdict(list)
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    values = base = {node: float(node in seeds) for node in neighbours}
+    for _ in range(steps):
+        values = {node: 0.2 * base[node] + 0.8 * fmean(map(values.get, near)) for node, near in neighbours.items()}
+    marked = spark.createDataFrame([(seed,) for seed in seeds * 2], "node string")
+    stored = spark.createDataFrame(links, "a string, b string")
+    found = graph.diffuse(stored, marked, steps=steps, damping=0.8).collect()
+    assert sorted((row.node, row.is_seed) for row in found) == sorted((node, node in seeds) for node in values)
+    assert {row.node: row.value for row in found} == pytest.approx(values, abs=1e-12)
+
+
+def test_the_leaves_of_a_hub_are_not_shuffled_at_every_step(spark):
+    links = spark.range(1, 5_001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = graph.diffuse(links, spark.range(1).toDF("node"), steps=4, damping=0.5)
+        assert {row.value for row in found.collect()} == {0.6875, 0.3125}
+    assert rows_shuffled(found) < 5_100
