@@ -11,11 +11,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import DAY_SECS, interval, period_number, seconds_between
+from stakewatch.functions.clock import DAY_SECS, HOUR_SECS, interval, period_number, seconds_between
 
 _FIRST_BLOCK = -(2**63)
 
 
+def _blocks(position: Column, reach: int, block_size: int) -> Column:
+    """The block of a ``position``, and in a second row the next block if that lies within ``reach``."""
+    if reach > block_size:
+        raise ValueError("a block must be at least as long as the reach")
+    own_block, last_block = F.floor(position / block_size), F.floor((position + reach) / block_size)
+    return F.explode(F.when(own_block == last_block, F.array(own_block)).otherwise(F.array(own_block, last_block)))
+
+
 def over_recent(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,21 +39,50 @@ def over_recent(
     The last ``reach`` of each block is copied into the next one as context and dropped afterwards.
     Rows further back may or may not be visible, so ``columns`` must not depend on them.
     """
-    if reach > block_size:
-        raise ValueError("a block must be at least as long as the reach")
     at = F.col("_position")
-    own_block, last_block = F.floor(at / block_size), F.floor((at + reach) / block_size)
-    blocks = F.when(own_block == last_block, F.array(own_block)).otherwise(F.array(own_block, last_block))
     in_block = Window.partitionBy(*keys, "_block").orderBy(at, *tie_break)
     return (
         rows.withColumn("_position", position)
-        .withColumn("_block", F.explode(blocks))
+        .withColumn("_block", _blocks(at, reach, block_size))
         .withColumns(dict(columns(in_block)))
-        .where(F.col("_block") == own_block)
+        .where(F.col("_block") == F.floor(at / block_size))
         .drop("_position", "_block")
     )
 
 
+def close_successions(
+    rows: DataFrame, key: str, time: str, within_secs: int, *, tie_break: Column | None = None, tie_bits: int = 0
+) -> DataFrame:
+    """Each distinct moment of a key whose direct predecessor came at most ``within_secs`` earlier.
+
+    A moment is a ``time`` and a ``tie_break``, a whole number of ``tie_bits`` bits. Gives ``key``, ``time``,
+    ``gap_secs``, ``tie`` and ``previous_tie``. Each block is collected as a set of one number per moment,
+    which collapses copies before the only shuffle.
+    """
+    block_secs, ties = max(HOUR_SECS, within_secs), 2**tie_bits
+    block_start = F.col("_block") * (block_secs * 10**6)
+    moment = (F.unix_micros(time) - block_start) * ties + (F.lit(0) if tie_break is None else tie_break)
+    blocks = (
+        rows.withColumn("_block", _blocks(F.unix_seconds(time), within_secs, block_secs))
+        .groupBy(key, "_block")
+        .agg(F.sort_array(F.collect_set(moment)).alias("_moments"))
+    )
+    count = F.size("_moments") - 1
+    steps = F.arrays_zip(F.slice("_moments", 1, count).alias("_last"), F.slice("_moments", 2, count).alias("_this"))
+    last, this = (F.timestamp_micros(block_start + F.shiftright(side, tie_bits)) for side in ("_last", "_this"))
+    return (
+        blocks.select(key, "_block", F.inline(steps))
+        .where((F.col("_this") >= 0) & (seconds_between(last, this) <= within_secs))
+        .select(
+            key,
+            this.alias(time),
+            seconds_between(last, this).alias("gap_secs"),
+            F.pmod("_this", F.lit(ties)).alias("tie"),
+            F.pmod("_last", F.lit(ties)).alias("previous_tie"),
+        )
+    )
+
+
 def over_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -26,7 +26,7 @@ from stakewatch.functions.money import (
     round_money,
     settled,
 )
-from stakewatch.operators.ordered import as_of, over_preceding, over_recent
+from stakewatch.operators.ordered import as_of, close_successions, over_preceding, over_recent
 from stakewatch.operators.relational import having, lookup
 from stakewatch.schemas import BET_FIELDS
 from stakewatch.sources.folders import materialize
@@ -41,33 +41,23 @@ def attributed(bets: DataFrame) -> DataFrame:
     return having(bets, "event_time", "player_id")
 
 
-def _gap_secs(in_order: WindowSpec) -> Column:
-    return seconds_between(F.lag("event_time").over(in_order), "event_time")
-
-
 def country_hops(bets: DataFrame, within_secs: int = 60) -> DataFrame:
     """Bets whose direct predecessor came from another country at most ``within_secs`` earlier.
 
     Only two-letter codes count, and neither case nor padding makes a hop.
     """
     code = F.trim("country")
-    places = (
-        attributed(bets)
-        .where(code.rlike(r"\A[A-Za-z]{2}\z"))
-        .select("player_id", "event_time", F.upper(code).alias("to_country"))
-        .distinct()
+    places = attributed(bets).where(code.rlike(r"\A[A-Za-z]{2}\z"))
+    # Read as a number in base 36, a code loses its case and keeps its order.
+    number = F.conv(code, 36, 10).cast("long")
+    steps = close_successions(places, "player_id", "event_time", within_secs, tie_break=number, tie_bits=11)
+    return steps.where(F.col("previous_tie") != F.col("tie")).select(
+        "player_id",
+        "event_time",
+        F.conv("previous_tie", 10, 36).alias("from_country"),
+        F.conv("tie", 10, 36).alias("to_country"),
+        "gap_secs",
     )
-    steps = over_recent(
-        places,
-        _PLAYER,
-        F.unix_seconds("event_time"),
-        lambda in_order: {"from_country": F.lag("to_country").over(in_order), "gap_secs": _gap_secs(in_order)},
-        reach=within_secs,
-        block_size=max(HOUR_SECS, within_secs),
-        tie_break=["event_time", "to_country"],
-    )
-    hopped = (F.col("from_country") != F.col("to_country")) & (F.col("gap_secs") <= within_secs)
-    return steps.where(hopped).select("player_id", "event_time", "from_country", "to_country", "gap_secs")
 
 
 def trailing_hour_ratio(bets: DataFrame) -> DataFrame:
@@ -164,16 +154,8 @@ def win_streaks(bets: DataFrame, min_length: int = 5) -> DataFrame:
 
 def betting_pace(bets: DataFrame, break_secs: int = 60) -> DataFrame:
     """Per player: the most frequent gap between bets and its share. Longer gaps are breaks."""
-    gaps = over_recent(
-        attributed(bets).select("player_id", "event_time").distinct(),
-        _PLAYER,
-        F.unix_seconds("event_time"),
-        lambda in_order: {"gap_secs": _gap_secs(in_order)},
-        reach=break_secs,
-        block_size=max(HOUR_SECS, break_secs),
-    )
     return (
-        gaps.where(F.col("gap_secs") <= break_secs)
+        close_successions(attributed(bets), "player_id", "event_time", break_secs)
         .groupBy("player_id", "gap_secs")
         .count()
         .groupBy("player_id")
